@@ -8,10 +8,11 @@ The index is a ``struct<edges, starts, base, scale>``: strip ``s`` is the slice
 edge is listed in every strip that it reaches and is marked ``fresh`` in the lowest of them.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions.edges import let
+from gridwright.plans.shaping import pin
 
 # Up to this many edges, one strip is cheaper than sorting.
 SINGLE_STRIP_EDGES = 32
@@ -35,9 +36,14 @@ def strip_size(index: str, y: str) -> Column:
     return F.expr(f"{index}.starts[{_strip_at(index, y)} + 1] - {index}.starts[{_strip_at(index, y)}]")
 
 
-def each_edge_once(entries: str, first_strip_size: str) -> Column:
-    """Drop the repeats from ``strip_entries``: beyond the first strip, only fresh edges are new."""
-    return F.expr(f"filter({entries}, (e, i) -> e.fresh OR i < {first_strip_size})")
+def with_edges_between(rows: DataFrame, low: str, high: str, **indexes: str) -> DataFrame:
+    """Replace each named index by the edges of its strips from ``low`` to ``high``, each edge once."""
+    entries = {f"{name}_entries": strip_entries(index, low, high) for name, index in indexes.items()}
+    firsts = {f"{name}_first": strip_size(index, low) for name, index in indexes.items()}
+    sliced = pin(rows, **entries, **firsts).drop(*indexes.values())
+    # Beyond the first strip, only fresh edges are new.
+    edges = {name: F.expr(f"filter({name}_entries, (e, i) -> e.fresh OR i < {name}_first)") for name in indexes}
+    return pin(sliced, **edges).drop(*entries, *firsts)
 
 
 def edge_list_sql(rings: str) -> str:

@@ -2,9 +2,9 @@
 
 The plane is covered by a ladder of square grids; the cells of level L have the side 2**L. A shape is
 at home on the level where it covers at most three by three cells, so a region-wide window is copied
-no more often than a house-sized one. Two shapes meet on the coarser of their two levels, and only in
-the cell that holds the lower left corner of their overlap. Every pair thus comes out exactly once,
-without a shuffle to remove duplicates (Dittrich and Seeger, ICDE 2000).
+no more often than a house-sized one. Of two shapes, the smaller visits the level of the larger, and
+the pair counts only in the cell that holds the lower left corner of their overlap. Every pair thus
+comes out exactly once, without a shuffle to remove duplicates (Dittrich and Seeger, ICDE 2000).
 
 One pass over the shapes' sizes picks the levels and the strategy. A side that fits the broadcast
 limit is broadcast whole. Otherwise only the levels where most shapes live are shuffled, with hot
@@ -13,7 +13,7 @@ cells salted, and the few large shapes are broadcast, so that they add nothing t
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions.edges import SqlBox
-from gridwright.geometry import BOUNDS, kind_of, shape_columns
+from gridwright.geometry import kind_of, shape_columns
 from gridwright.plans.limits import broadcast_bytes, row_bytes
 from gridwright.plans.skew import salted_join
 
@@ -48,10 +48,10 @@ Refiner = Callable[[DataFrame], DataFrame]
 def profile_layers(*layers: DataFrame) -> list[Profile]:
     """Count the rows and bytes per size class of layers with bounds, all in one job."""
     side = f"greatest(max_x - min_x, max_y - min_y, pow(2, {SMALLEST_SIZE_CLASS}))"
-    exponent = F.expr(f"least(ceil(log2({side})), {LARGEST_SIZE_CLASS}) AS exponent")
-    sized = [layer.select(F.lit(n).alias("n"), exponent, row_bytes(layer).alias("size")) for n, layer in enumerate(layers)]
-    classes = sorted(reduce(DataFrame.union, sized).groupBy("n", "exponent").agg(F.count("*"), F.sum("size")).collect())
-    return [[SizeClass(*row[1:]) for row in classes if row.n == n] for n in range(len(layers))]
+    exponent = F.expr(f"least(ceil(log2({side})), {LARGEST_SIZE_CLASS})")
+    sized = reduce(DataFrame.union, (rows.select(F.lit(n), exponent, row_bytes(rows)) for n, rows in enumerate(layers)))
+    classes = sized.toDF("n", "exponent", "size").groupBy("n", "exponent").agg(F.count("*"), F.sum("size")).collect()
+    return [sorted(SizeClass(*row[1:]) for row in classes if row.n == n) for n in range(len(layers))]
 
 
 def bounds_join(
@@ -70,22 +70,20 @@ def bounds_join(
     """
     renamed = [c for c in windows.columns if c not in on and (c in objects.columns or c in shape_columns(windows))]
     prefixed = windows.withColumnsRenamed({name: WINDOW + name for name in renamed})
-    if kind_of(objects) == "points":
-        profiles = [window_profile if window_profile is not None else profile_layers(windows)[0]]
-    elif objects is windows:
-        profiles = [window_profile if window_profile is not None else profile_layers(windows)[0]] * 2
-    else:
-        profiles = [window_profile, *profile_layers(objects)] if window_profile is not None else profile_layers(windows, objects)
+    has_size = kind_of(objects) != "points"
+    known = [] if window_profile is None else [window_profile]
+    unknown = ([windows, objects] if has_size and objects is not windows else [windows])[len(known) :]
+    profiles = known + (profile_layers(*unknown) if unknown else [])
 
     level_of = _choose_ladder(profiles)
-    right = _Side(prefixed, SqlBox.columns(WINDOW), _bytes_per_level(profiles[0], level_of))
-    if kind_of(objects) == "points":
-        left = _Side(objects, SqlBox("x", "y", "x", "y"), None)
+    right = _Side(prefixed, SqlBox.columns(WINDOW), _bytes_per_level(profiles[0], level_of), is_window=True)
+    if has_size:
+        left = _Side(objects, SqlBox.columns(), _bytes_per_level(profiles[-1], level_of))
     else:
-        left = _Side(objects, SqlBox(*BOUNDS), _bytes_per_level(profiles[1], level_of))
+        left = _Side(objects, SqlBox("x", "y", "x", "y"), None)
     columns = [f"`{name}`" for name in dict.fromkeys([*objects.columns, *prefixed.columns])]
     joins = _plan_joins(left, right, broadcast_bytes(objects.sparkSession))
-    return reduce(DataFrame.union, (refine(_join_on_cells(*join, on).select(*columns)) for join in joins))
+    return reduce(DataFrame.union, (refine(_join_on_cells(*join, on).selectExpr(*columns)) for join in joins))
 
 
 @dataclass(frozen=True)
@@ -94,57 +92,62 @@ class _Side:
     bounds: SqlBox
     # For each level that is home to a shape, the bytes of their copies in one grid. None for points.
     levels: dict[int, int] | None
+    is_window: bool = False
 
-    @property
-    def home(self) -> str:
-        """SQL for each shape's own level."""
+    def by_home(self, value: Callable[[int], str]) -> str:
+        """SQL that picks a value by the level on which each shape is at home."""
         *finer, coarsest = sorted(self.levels)
         side = f"greatest({self.bounds.max_x} - {self.bounds.min_x}, {self.bounds.max_y} - {self.bounds.min_y})"
-        cases = " ".join(f"WHEN {side} <= pow(2, {level + 1}) THEN {level}" for level in finer)
-        return f"CASE {cases} ELSE {coarsest} END" if finer else str(coarsest)
+        cases = " ".join(f"WHEN {side} <= pow(2, {level + 1}) THEN {value(level)}" for level in finer)
+        return f"CASE {cases} ELSE {value(coarsest)} END" if finer else value(coarsest)
 
-    def visits(self, home: int, other: "_Side") -> list[int]:
-        """The levels on which a shape from level ``home`` can meet one of the other side."""
-        return sorted({max(home, level) for level in other.levels or [home]})
+    def grids(self, home: int, other: "_Side") -> list[float]:
+        """The grids in which a shape from level ``home`` meets the other side, by their cells per unit.
+
+        The sign tells whether the window or the object is the host, so that visitors never meet each other.
+        """
+        pairs = [(level, home) if self.is_window else (home, level) for level in other.levels or [home]]
+        return sorted({2.0**-window if window >= shape else -(2.0**-shape) for shape, window in pairs})
 
     def fits(self, other: "_Side", limit: int) -> bool:
         """Whether all copies that this side needs to meet the other may be broadcast."""
         if self.levels is None:
             return False
-        return sum(size * len(self.visits(home, other)) for home, size in self.levels.items()) <= limit
+        return sum(size * len(self.grids(home, other)) for home, size in self.levels.items()) <= limit
 
     def split(self, other: "_Side", limit: int) -> tuple["_Side", "_Side | None"]:
         """Part the bulk of the shapes from as many of the largest as fit the limit."""
-        for cut in sorted(self.levels or [])[:-1]:
-            large = {level: size for level, size in self.levels.items() if level > cut}
-            if _Side(self.rows, self.bounds, large).fits(other, limit):
-                bulk = {level: size for level, size in self.levels.items() if level <= cut}
-                return (
-                    _Side(self.rows.where(f"{self.home} <= {cut}"), self.bounds, bulk),
-                    _Side(self.rows.where(f"{self.home} > {cut}"), self.bounds, large),
-                )
+        levels = sorted(self.levels or [])
+        for cut in range(1, len(levels)):
+            large = self._at_home_on(levels[cut:])
+            if large.fits(other, limit):
+                return self._at_home_on(levels[:cut]), large
         return self, None
 
-    def in_cells(self, other: "_Side", at_home: str) -> DataFrame:
-        """One row per cell ``(_scale, _cx, _cy)`` in which a shape can meet one of the other side."""
+    def in_cells(self, other: "_Side") -> DataFrame:
+        """One row per cell ``(_grid, _cx, _cy)`` in which a shape can meet one of the other side."""
         box = self.bounds
         if self.levels is None:
-            scales = ", ".join(f"pow(2, {-level})" for level in other.levels)
-            scaled = self.rows.selectExpr("*", f"explode(array({scales})) AS _scale")
-            return scaled.selectExpr("*", "floor(x * _scale) AS _cx", "floor(y * _scale) AS _cy")
-
-        def stops(home: int) -> str:
-            visits = self.visits(home, other)
-            return ", ".join(f"named_struct('_scale', pow(2, {-level}), '{at_home}', {level == home})" for level in visits)
-
-        routes = " ".join(f"WHEN {home} THEN array({stops(home)})" for home in self.levels)
+            rows = self.rows.selectExpr("*", f"explode({_array([2.0**-level for level in other.levels])}) AS _grid")
+            return rows.selectExpr("*", f"{_cell('x')} AS _cx", f"{_cell('y')} AS _cy")
         return (
-            self.rows.selectExpr("*", f"{self.home} AS _home")
-            .selectExpr("* EXCEPT (_home)", f"inline(CASE _home {routes} END)")
-            .selectExpr("*", f"explode(sequence(floor({box.min_x} * _scale), floor({box.max_x} * _scale))) AS _cx")
-            .selectExpr("*", f"explode(sequence(floor({box.min_y} * _scale), floor({box.max_y} * _scale))) AS _cy")
+            self.rows.selectExpr("*", f"explode({self.by_home(lambda home: _array(self.grids(home, other)))}) AS _grid")
+            .selectExpr("*", f"explode(sequence({_cell(box.min_x)}, {_cell(box.max_x)})) AS _cx")
+            .selectExpr("*", f"explode(sequence({_cell(box.min_y)}, {_cell(box.max_y)})) AS _cy")
         )
 
+    def _at_home_on(self, levels: list[int]) -> "_Side":
+        rows = self.rows.where(self.by_home(lambda home: str(home in levels)))
+        return replace(self, rows=rows, levels={level: self.levels[level] for level in levels})
+
+
+def _cell(coordinate: str) -> str:
+    return f"floor({coordinate} * abs(_grid))"
+
+
+def _array(values: list[float]) -> str:
+    return f"array({', '.join(f'{value}D' for value in values)})"
+
 
 def _choose_ladder(profiles: Sequence[Profile]) -> Callable[[int], int]:
     """Map size classes to levels. One level has cells twice as wide as the typical shape of the coarser layer.
@@ -182,13 +185,17 @@ def _plan_joins(left: _Side, right: _Side, limit: int) -> list[tuple[_Side, _Sid
         return [(left, right, left)]
     right_bulk, right_large = right.split(left, limit)
     left_bulk, left_large = left.split(right_bulk, limit)
-    joins = [(left_bulk, right_bulk, None), (left, right_large, right_large), (left_large, right_bulk, left_large)]
+    joins = [
+        (left_bulk, right_bulk, right_bulk if right_bulk.fits(left_bulk, limit) else None),
+        (left, right_large, right_large),
+        (left_large, right_bulk, left_large),
+    ]
     return [join for join in joins if join[0] and join[1]]
 
 
 def _join_on_cells(left: _Side, right: _Side, small: _Side | None, on: Sequence[str]) -> DataFrame:
-    keys = [*on, "_scale", "_cx", "_cy"][::-1]
-    left_cells, right_cells = left.in_cells(right, "_left_home"), right.in_cells(left, "_right_home")
+    keys = ["_cx", "_cy", "_grid", *on]
+    left_cells, right_cells = left.in_cells(right), right.in_cells(left)
     if small is right:
         pairs = left_cells.join(F.broadcast(right_cells), keys)
     elif small is left:
@@ -199,5 +206,5 @@ def _join_on_cells(left: _Side, right: _Side, small: _Side | None, on: Sequence[
     meet = f"{a.min_x} <= {b.max_x} AND {a.max_x} >= {b.min_x} AND {a.min_y} <= {b.max_y} AND {a.max_y} >= {b.min_y}"
     if left.levels is None:
         return pairs.where(meet)
-    return pairs.where(f"""{meet} AND (_left_home OR _right_home)
-        AND floor(greatest({a.min_x}, {b.min_x}) * _scale) = _cx AND floor(greatest({a.min_y}, {b.min_y}) * _scale) = _cy""")
+    corner_x, corner_y = _cell(f"greatest({a.min_x}, {b.min_x})"), _cell(f"greatest({a.min_y}, {b.min_y})")
+    return pairs.where(f"{meet} AND {corner_x} = _cx AND {corner_y} = _cy")

@@ -69,11 +69,8 @@ class _Shapes:
         shared = SHARED_BOUNDS
 
         def test(pairs: DataFrame) -> DataFrame:
-            local = pin(
-                pairs.where("_shape < w__shape"),
-                _a=strips.strip_entries("strips", shared.min_y, shared.max_y),
-                _b=strips.strip_entries("w_strips", shared.min_y, shared.max_y),
-            )
+            ordered = pairs.where("_shape < w__shape")
+            local = strips.with_edges_between(ordered, shared.min_y, shared.max_y, _a="strips", _b="w_strips")
             return local.where(polygons.polygons_meet("_a", "_b", shared)).select("_shape", "w__shape")
 
         return bounds_join(self.rows, self.rows, ["_group"], test, self._profile)

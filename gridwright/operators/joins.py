@@ -103,13 +103,9 @@ def relate_polygons(objects: DataFrame, indexed: DataFrame, relations: Sequence[
 
     def relate(pairs: DataFrame) -> DataFrame:
         candidates = pairs if "meets" in relations else pairs.where(within_bounds)
-        local = pin(
-            candidates,
-            _entries=strips.strip_entries("strips", "min_y", "max_y"),
-            _first=strips.strip_size("strips", "min_y"),
-        ).drop("strips")
-        sides = pin(local, _outer=strips.each_edge_once("_entries", "_first"), _inner=polygons.edge_list(rings))
-        return pin(sides, **{name: tests[name]() for name in relations}).drop("_entries", "_first", "_outer", "_inner")
+        local = strips.with_edges_between(candidates, "min_y", "max_y", _outer="strips")
+        sides = pin(local, _inner=polygons.edge_list(rings))
+        return pin(sides, **{name: tests[name]() for name in relations}).drop("_outer", "_inner")
 
     return bounds_join(objects, indexed, on, relate)
 

@@ -94,8 +94,7 @@ class ZoneMap:
         scale = self._scale
         tile = SqlBox(f"_tx / {scale}", f"_ty / {scale}", f"(_tx + 1D) / {scale}", f"(_ty + 1D) / {scale}")
         bands = self._zones.indexed.selectExpr("*", f"explode(sequence(floor(min_y * {scale}), floor(max_y * {scale}))) AS _ty")
-        bands = pin(bands, _entries=strips.strip_entries("strips", tile.min_y, tile.max_y), _first=strips.strip_size("strips", tile.min_y))
-        bands = pin(bands.drop("strips"), _band=strips.each_edge_once("_entries", "_first"))
+        bands = strips.with_edges_between(bands, tile.min_y, tile.max_y, _band="strips")
         tiles = bands.selectExpr("_zone", "_band", "_ty", f"explode(sequence(floor(min_x * {scale}), floor(max_x * {scale}))) AS _tx")
         rightwards = tile._replace(max_x="double('Infinity')")
         tiles = pin(

@@ -13,6 +13,7 @@ from gridwright.geometry import Circle, Point, bounds_of
 from gridwright.jobs.layer_tables import validation_job
 from gridwright.operators import dissolve, layers
 from gridwright.plans.checkpoints import work_folder
+from gridwright.plans.shaping import small_table
 from gridwright.queries import inputs
 from gridwright.queries.inputs import NEAR
 from gridwright.sources.catalog import read_table
@@ -72,7 +73,10 @@ def covered_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground that the parcels cover per land use and in all, counting overlaps once."""
     parcels = inputs.parcels(spark, data_dir, "land_use")
     scoped = parcels.selectExpr("* EXCEPT (land_use)", "stack(2, 'use', land_use, 'all', NULL) AS (scope, land_use)")
-    return dissolve.covered_area(scoped, "parcel_id", ["scope", "land_use"]).withColumnRenamed("n_polygons", "n_parcels")
+    areas = dissolve.covered_area(scoped, "parcel_id", ["scope", "land_use"])
+    # The overall row is reported even if no parcel is usable.
+    areas = areas.union(small_table(spark, [("all", None, 0, 0.0)], areas.schema.toDDL()))
+    return areas.groupBy("scope", "land_use").agg(F.sum("n_polygons").alias("n_parcels"), F.sum("area").alias("area"))
 
 
 def dissolve_counties(spark: SparkSession, data_dir: str) -> DataFrame:
