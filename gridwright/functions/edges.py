@@ -13,6 +13,8 @@ LEFT, RIGHT = 1, 2
 
 
 class SqlBox(NamedTuple):
+    """A box whose sides are SQL expressions."""
+
     min_x: str
     min_y: str
     max_x: str
@@ -22,12 +24,37 @@ class SqlBox(NamedTuple):
     def columns(cls, prefix: str = "") -> "SqlBox":
         return cls(*(prefix + name for name in cls._fields))
 
+    def holds(self, x: str, y: str) -> str:
+        return f"({x} >= {self.min_x} AND {x} <= {self.max_x} AND {y} >= {self.min_y} AND {y} <= {self.max_y})"
+
+    def meets(self, other: "SqlBox") -> str:
+        return (
+            f"({self.min_y} <= {other.max_y} AND {self.max_y} >= {other.min_y}"
+            f" AND {self.max_x} >= {other.min_x} AND {self.min_x} <= {other.max_x})"
+        )
+
+    def shared_with(self, other: "SqlBox") -> "SqlBox":
+        picks = ("greatest", "greatest", "least", "least")
+        return SqlBox(*(f"{pick}({own}, {theirs})" for pick, own, theirs in zip(picks, self, other)))
+
+    def open_to_the_right(self) -> "SqlBox":
+        """All that a ray towards +x from within the box can meet."""
+        return self._replace(max_x="double('Infinity')")
+
 
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and use it as ``name`` in ``body``."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def of_rings(rings: str, **fields: str) -> str:
+    """The edges of all rings. Further ``fields`` may refer to ring number ``r`` and the ends ``ring[i]`` and ``v``."""
+    values = {"x1": "ring[i].x", "y1": "ring[i].y", "x2": "v.x", "y2": "v.y", **fields}
+    struct = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    return f"""flatten(transform({rings}, (ring, r) ->
+        transform(slice(ring, 2, greatest(size(ring), 0)), (v, i) -> named_struct({struct}))))"""
+
+
 def turn(e: str, x: str, y: str) -> str:
     """Positive if the position is left of the edge's line, negative if right, 0 if on it."""
     return f"(({e}.x2 - {e}.x1) * ({y} - {e}.y1) - ({e}.y2 - {e}.y1) * ({x} - {e}.x1))"
@@ -64,17 +91,9 @@ def has_length(e: str) -> str:
     return f"({e}.x1 != {e}.x2 OR {e}.y1 != {e}.y2)"
 
 
-def starts_in(e: str, box: SqlBox) -> str:
-    return f"({e}.x1 >= {box.min_x} AND {e}.x1 <= {box.max_x} AND {e}.y1 >= {box.min_y} AND {e}.y1 <= {box.max_y})"
-
-
 def is_near(e: str, box: SqlBox) -> str:
     """The edge's bounding box meets ``box``."""
-    own = bounds(e)
-    return (
-        f"({own.min_x} <= {box.max_x} AND {own.max_x} >= {box.min_x}"
-        f" AND {own.min_y} <= {box.max_y} AND {own.max_y} >= {box.min_y})"
-    )
+    return bounds(e).meets(box)
 
 
 def meets_box(e: str, box: SqlBox) -> str:
@@ -183,12 +202,13 @@ def side_events(e: str, edges: str) -> str:
 
     def events(condition: str, t: str, sides: int, along: int) -> str:
         event = f"named_struct('t', {t}, 'sides', {sides}, 'along', {along})"
-        return f"transform(filter({edges}, cut -> {condition}), cut -> {event})"
+        return f"transform(filter(in_reach, cut -> {condition}), cut -> {event})"
 
     turns = Turns.of(e, "cut")
     ends = f"{fraction_at(e, 'cut.x1', 'cut.y1')}, {fraction_at(e, 'cut.x2', 'cut.y2')}"
-    return f"""concat(
+    toggles = f"""concat(
         {events(encloses_start(e, "cut", turns), "0D", LEFT | RIGHT, 0)},
         {events(crosses_path(turns), crossing_at(e, "cut", turns), LEFT | RIGHT, 0)},
         {events(runs_along(turns), f"greatest(0D, least({ends}))", RIGHT, 1)},
         {events(runs_along(turns), f"greatest(0D, {ends})", RIGHT, -1)})"""
+    return let("in_reach", f"filter({edges}, cut -> {is_near('cut', bounds(e).open_to_the_right())})", toggles)

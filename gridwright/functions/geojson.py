@@ -36,7 +36,8 @@ def coordinates(shape: Column, *types: str) -> Column:
     """Compact text such as ``Point[1,2]`` if the geometry has one of the types and is nested as that demands."""
     text = F.to_json(F.try_variant_get(shape, "$.coordinates", "variant"))
     well_nested = "|".join(name + _nested(NESTING[name]) for name in types)
-    return F.regexp_substr(F.concat(F.try_variant_get(shape, "$.type", "string"), text), F.lit(rf"\A(?:{well_nested})\z"))
+    tagged = F.concat(F.try_variant_get(shape, "$.type", "string"), text)
+    return F.regexp_substr(tagged, F.lit(rf"\A(?:{well_nested})\z"))
 
 
 def any_coordinates(shape: Column) -> Column:

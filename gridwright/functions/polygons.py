@@ -4,12 +4,14 @@ A polygon is its edges plus its inside, by the even-odd rule over all rings, so
 of a ring and rings that cross themselves need no special cases.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridwright.functions import edges as edge
 from gridwright.functions.edges import LEFT, RIGHT, SqlBox, let
-from gridwright.functions.strips import edge_list_sql, strip_index_sql, strips_sql
+from gridwright.functions.strips import strip_index_sql
 from gridwright.geometry import Box
 
 MIN_RING_VERTICES = 4
@@ -17,44 +19,53 @@ MIN_RING_VERTICES = 4
 
 def ring_defect(rings: str = "rings") -> Column:
     """Why the rings do not make a polygon (missing, short_ring, bad_vertex or open_ring), or null."""
-    finite = "abs(v.x) < double('Infinity') AND abs(v.y) < double('Infinity')"
     return F.expr(f"""CASE
         WHEN {rings} IS NULL OR size({rings}) = 0 THEN 'missing'
         WHEN exists({rings}, ring -> ring IS NULL OR size(ring) < {MIN_RING_VERTICES}) THEN 'short_ring'
-        WHEN exists({rings}, ring -> exists(ring, v -> ({finite}) IS NOT TRUE)) THEN 'bad_vertex'
+        WHEN exists({rings}, ring -> {any_bad_position('ring')}) THEN 'bad_vertex'
         WHEN exists({rings}, ring -> ring[0].x != element_at(ring, -1).x OR ring[0].y != element_at(ring, -1).y)
             THEN 'open_ring' END""")
 
 
+def any_bad_position(positions: str) -> str:
+    """SQL for whether an ``array<struct<x, y>>`` has a null, NaN or infinite entry.
+
+    NaN sorts above infinity, and ``array_contains`` is null rather than false for an array with a null in it.
+    """
+    return " OR ".join(
+        f"array_max({values}) >= double('Infinity') OR array_contains({values}, double('-Infinity')) IS NOT FALSE"
+        for values in (f"{positions}.x", f"{positions}.y")
+    )
+
+
 def crosses_itself(rings: str = "rings") -> Column:
     """Whether two edges cross at a point that is an end of neither. Only edges of one strip are compared."""
-    crossing = f"exists(strip, e -> exists(strip, f -> e.no < f.no AND {edge.cross('e', 'f')}))"
-    return F.expr(let("indexed", strip_index_sql(rings), f"exists({strips_sql('indexed')}, strip -> {crossing})"))
+    crossing = f"exists(strip, e -> exists(strip, f -> e.no + 1 < f.no AND {edge.cross('e', 'f')}))"
+    return F.expr(f"exists({strip_index_sql(rings)}.strips, strip -> {crossing})")
 
 
 def polygon_bounds(rings: str = "rings") -> Box:
+    """The extremes over the vertices of all rings."""
     return Box(*(F.expr(f"array_{extreme}(flatten({rings}).{axis})") for extreme in ("min", "max") for axis in "xy"))
 
 
-def edge_list(rings: str = "rings") -> Column:
-    return F.expr(edge_list_sql(rings))
-
-
 def locate_point(edges: str, x: str = "x", y: str = "y") -> Column:
     """1 inside the polygon, 0 on one of its edges, -1 outside. ``edges`` must hold all that reach height ``y``."""
     return F.expr(f"int({edge.locate(edges, x, y)})")
 
 
-def polygon_distance(rings: str, x: str, y: str) -> Column:
+def polygon_distance(rings: str, bounds: SqlBox, x: str, y: str) -> Column:
     """The distance to the nearest point of the polygon: 0 inside, and from a hole the distance to its edge."""
     nearest = f"array_min(transform(sides, e -> {edge.distance('e', x, y)}))"
-    return F.expr(let("sides", edge_list_sql(rings), f"IF({edge.locate('sides', x, y)} >= 0D, 0D, {nearest})"))
+    inside = f"{bounds.holds(x, y)} AND {edge.locate('sides', x, y)} >= 0D"
+    return F.expr(let("sides", edge.of_rings(rings), f"IF({inside}, 0D, {nearest})"))
 
 
-def polygon_meets_box(edges: str, box: SqlBox) -> Column:
-    """Whether polygon and box share a point. ``edges`` must hold all that reach the heights of the box."""
-    holds_corner = f"{edge.locate(edges, box.min_x, box.min_y)} > 0D"
-    return F.expr(f"exists({edges}, e -> {edge.meets_box('e', box)}) OR {holds_corner}")
+def polygon_meets_box(rings: str, box: SqlBox) -> Column:
+    """Whether polygon and box share a point."""
+    holds_corner = f"{edge.locate('sides', box.min_x, box.min_y)} > 0D"
+    meets = f"exists(sides, e -> {edge.meets_box('e', box)}) OR {holds_corner}"
+    return F.expr(let("sides", edge.of_rings(rings), meets))
 
 
 def polygons_meet(a: str, b: str, shared: SqlBox) -> Column:
@@ -66,19 +77,31 @@ def polygons_meet(a: str, b: str, shared: SqlBox) -> Column:
     return F.expr(f"{_any_vertex_within(a, b, shared)} OR {_any_vertex_within(b, a, shared)} OR {touching}")
 
 
-def polygon_covers(outer: str, inner: str, inner_bounds: SqlBox) -> Column:
-    """Whether every point of one polygon belongs to another; shared borders are allowed.
+def polygon_relations(outer: str, inner_rings: str, inner_bounds: SqlBox, relations: Sequence[str]) -> Column:
+    """A struct with one flag for each of the ``relations`` that a polygon may have to an inner one.
 
-    ``inner`` holds all edges of the one, ``outer`` those of the other at the heights of
-    ``inner_bounds``. The tests go from cheap to dear: only polygons whose borders touch are walked.
+    It ``meets`` the inner polygon if they share a point, and ``contains`` it if every point of that
+    belongs to it, shared borders included. ``outer`` holds its edges at the heights of ``inner_bounds``.
+    The tests go from cheap to dear: one point decides if no border comes near, and only polygons whose
+    borders touch are walked.
     """
-    vertices_covered = f"forall({inner}, e -> {edge.locate(outer, 'e.x1', 'e.y1')} >= 0D)"
-    decision = f"""CASE
-        WHEN size(near) = 0 THEN {edge.locate(outer, inner_bounds.min_x, inner_bounds.min_y)} > 0D
-        WHEN NOT {vertices_covered} THEN false
-        WHEN NOT ({_any_touch("near", inner)} OR {_any_vertex_within("near", inner, inner_bounds)}) THEN true
-        ELSE NOT ({_leaves(inner, outer)} OR {_is_cut_by(inner, "near")}) END"""
-    return F.expr(let("near", f"filter({outer}, e -> {edge.is_near('e', inner_bounds)})", decision))
+    reaches_border = f"{_any_touch('near', 'sides')} OR {_any_vertex_within('near', 'sides', inner_bounds)}"
+    tests = {
+        "meets": f"{_any_vertex_within('sides', outer, inner_bounds)} OR {reaches_border}",
+        "contains": f"""CASE
+            WHEN NOT forall(sides, e -> {edge.locate(outer, "e.x1", "e.y1")} >= 0D) THEN false
+            WHEN NOT ({reaches_border}) THEN true
+            ELSE NOT ({_leaves("sides", outer)} OR {_is_cut_by("sides", "near")}) END""",
+    }
+
+    def flags(values: dict[str, str]) -> str:
+        return "named_struct(" + ", ".join(f"'{name}', {values[name]}" for name in relations) + ")"
+
+    corner_inside = f"{edge.locate(outer, inner_bounds.min_x, inner_bounds.min_y)} > 0D"
+    far_from_border = let("inside", corner_inside, flags(dict.fromkeys(tests, "inside")))
+    near_border = let("sides", edge.of_rings(inner_rings), flags(tests))
+    near = f"filter({outer}, e -> {edge.is_near('e', inner_bounds)})"
+    return F.expr(let("near", near, f"IF(size(near) = 0, {far_from_border}, {near_border})"))
 
 
 def _any_touch(a: str, b: str) -> str:
@@ -86,7 +109,7 @@ def _any_touch(a: str, b: str) -> str:
 
 
 def _any_vertex_within(a: str, b: str, box: SqlBox) -> str:
-    return f"exists({a}, e -> {edge.starts_in('e', box)} AND {edge.locate(b, 'e.x1', 'e.y1')} >= 0D)"
+    return f"exists({a}, e -> {box.holds('e.x1', 'e.y1')} AND {edge.locate(b, 'e.x1', 'e.y1')} >= 0D)"
 
 
 def _leaves(inner: str, outer: str) -> str:
@@ -111,7 +134,7 @@ def _any_stretch(walked: str, inner: str, outer: str, condition: str) -> str:
 
 
 def _sides(events: str) -> str:
-    return f"aggregate({events}, 0, (sides, event) -> IF(event.t <= here.t, sides ^ event.sides, sides))"
+    return f"aggregate({events}, 0, (bits, event) -> IF(event.t <= here.t, bits ^ event.sides, bits))"
 
 
 def _edges_along(events: str) -> str:

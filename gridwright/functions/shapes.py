@@ -1,11 +1,21 @@
 """Predicates and measures on points, boxes and circles. At least one argument must hold columns."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridwright.geometry import Box, Circle, Coordinate, Point
 
 
+def as_array(shapes: Sequence[Point | Box]) -> Column:
+    """A short list of fixed shapes as a constant array of structs."""
+    fields = ([F.lit(float(value)).alias(name) for name, value in shape._asdict().items()] for shape in shapes)
+    return F.array(*map(F.struct, fields))
+
+
 def box_from_corners(x1: Column | str, y1: Column | str, x2: Column | str, y2: Column | str) -> Box:
     """The box between two opposite corners, given in either order."""
     return Box(F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2))
@@ -26,6 +36,10 @@ def boxes_meet(a: Box, b: Box) -> Column:
     return (a.min_x <= b.max_x) & (a.max_x >= b.min_x) & (a.min_y <= b.max_y) & (a.max_y >= b.min_y)
 
 
+def meets_any(box: Box, windows: Sequence[Box]) -> Column:
+    return reduce(or_, (boxes_meet(box, window) for window in windows))
+
+
 def shared_box(a: Box, b: Box) -> Box:
     """The part that two boxes have in common, given that they meet."""
     a, b = Box(*map(F.lit, a)), Box(*map(F.lit, b))

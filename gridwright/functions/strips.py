@@ -1,93 +1,95 @@
 """A polygon's edges, sorted into horizontal strips within its own row.
 
 Whether a position is inside a polygon depends only on the edges at its height. With strips a join
-looks at a handful of edges per candidate, whether the polygon has fifty corners or fifty thousand.
+looks at a handful of edges per candidate, whether the polygon has twenty corners or fifty thousand.
 
-The index is a ``struct<edges, starts, base, scale>``: strip ``s`` is the slice of ``edges`` from
-``starts[s]`` to ``starts[s + 1]``, and height ``y`` lies in strip ``floor((y - base) * scale)``. An
-edge is listed in every strip that it reaches and is marked ``fresh`` in the lowest of them.
+The index is a ``struct<base, scale, strips>``. Height ``y`` lies in strip ``floor((y - base) * scale)``,
+and an edge is listed in every strip from its ``lowest`` to its ``highest``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwright.functions.edges import let
+from gridwright.functions.edges import let, of_rings
 from gridwright.plans.shaping import pin
 
-# Up to this many edges, one strip is cheaper than sorting.
-SINGLE_STRIP_EDGES = 32
+# Up to this many vertices, one strip serves the whole polygon.
+SINGLE_STRIP_VERTICES = 9
+# Strips are twice as high as the mean rise of an edge, which lists each edge about 1.5 times.
+RISES_PER_STRIP = 2
+MIN_STRIPS_PER_BAND = 12
 
 
 def strip_index(rings: str = "rings") -> Column:
     return F.expr(strip_index_sql(rings))
 
 
-def strip_entries(index: str, low: str, high: str) -> Column:
-    """The entries of all strips from height ``low`` to ``high``; an edge comes once for each of them it is in.
+def strip_index_sql(rings: str) -> str:
+    edges = of_rings(
+        rings,
+        no="shiftleft(bigint(r), 32) + i",
+        lowest=_strip_number("frame", "least(ring[i].y, v.y)"),
+        highest=_strip_number("frame", "greatest(ring[i].y, v.y)"),
+    )
+    strips = let("listed", edges, f"IF(frame.scale = 0D, array(listed), {_sort_into_strips('listed')})")
+    index = f"named_struct('base', frame.base, 'scale', frame.scale, 'strips', {strips})"
+    return let("frame", let("heights", f"flatten({rings}).y", _frame("heights")), index)
 
-    This is a plain slice, so it is compiled into the join before it and the whole index is never copied.
-    """
-    first, stop = f"{index}.starts[{_strip_at(index, low)}]", f"{index}.starts[{_strip_at(index, high)} + 1]"
-    return F.expr(f"slice({index}.edges, {first} + 1, greatest({stop} - {first}, 0))")
 
+def strip_at(index: str, y: str) -> Column:
+    """The edges that may reach height ``y``.
 
-def strip_size(index: str, y: str) -> Column:
-    """The number of edges in the strip at height ``y``."""
-    return F.expr(f"{index}.starts[{_strip_at(index, y)} + 1] - {index}.starts[{_strip_at(index, y)}]")
+    This is a plain lookup, so it is compiled into the join before it and the whole index is never copied.
+    """
+    return F.expr(f"{index}.strips[{_nearest_strip(index, y)}]")
 
 
 def with_edges_between(rows: DataFrame, low: str, high: str, **indexes: str) -> DataFrame:
-    """Replace each named index by the edges of its strips from ``low`` to ``high``, each edge once."""
-    entries = {f"{name}_entries": strip_entries(index, low, high) for name, index in indexes.items()}
-    firsts = {f"{name}_first": strip_size(index, low) for name, index in indexes.items()}
-    sliced = pin(rows, **entries, **firsts).drop(*indexes.values())
-    # Beyond the first strip, only fresh edges are new.
-    edges = {name: F.expr(f"filter({name}_entries, (e, i) -> e.fresh OR i < {name}_first)") for name in indexes}
-    return pin(sliced, **edges).drop(*entries, *firsts)
+    """Replace each named index by its edges that may reach the heights from ``low`` to ``high``, each edge once."""
+    sections, edges = {}, {}
+    for name, index in indexes.items():
+        sections[f"{name}_strips"] = F.expr(_strips_between(index, low, high))
+        sections[f"{name}_from"] = F.expr(_nearest_strip(index, low))
+        fresh = f"IF(nth = 0, strip, filter(strip, e -> e.lowest = {name}_from + nth))"
+        edges[name] = F.expr(f"flatten(transform({name}_strips, (strip, nth) -> {fresh}))")
+    return pin(pin(rows, **sections).drop(*indexes.values()), **edges).drop(*sections)
 
 
-def edge_list_sql(rings: str) -> str:
-    """All edges as ``struct<no, x1, y1, x2, y2, fresh>``, where ``no`` is unique within the polygon."""
-    return f"""flatten(transform({rings}, (ring, r) -> transform(slice(ring, 2, greatest(size(ring), 0)), (v, i) ->
-        named_struct('no', shiftleft(bigint(r), 32) + i,
-            'x1', ring[i].x, 'y1', ring[i].y, 'x2', v.x, 'y2', v.y, 'fresh', true))))"""
+def explode_edges_between(rows: DataFrame, index: str, low: str, high: str, name: str) -> DataFrame:
+    """Like ``with_edges_between``, with one row per edge. This form runs in generated code throughout."""
+    return (
+        rows.selectExpr("*", f"posexplode({_strips_between(index, low, high)}) AS (_nth, _strip)")
+        .withColumn(name, F.explode("_strip"))
+        .where(f"_nth = 0 OR {name}.lowest = {_nearest_strip(index, low)} + _nth")
+        .drop("_nth", "_strip")
+    )
 
 
-def strip_index_sql(rings: str) -> str:
-    single = "named_struct('edges', listed, 'starts', array(0, size(listed)), 'base', 0D, 'scale', 0D)"
-    return let("listed", edge_list_sql(rings), f"IF(size(listed) > {SINGLE_STRIP_EDGES}, {_sorted('listed')}, {single})")
-
-
-def strips_sql(index: str) -> str:
-    """The index as an array of strips, each an array of edges."""
-    return f"""transform(slice({index}.starts, 2, size({index}.starts)), (stop, s) ->
-        slice({index}.edges, {index}.starts[s] + 1, stop - {index}.starts[s]))"""
-
-
-def _strip_at(index: str, y: str) -> str:
-    return f"int(least(greatest(floor(({y} - {index}.base) * {index}.scale), 0), size({index}.starts) - 2))"
-
-
-def _sorted(edges: str) -> str:
-    """Sort many edges into strips twice as high as their mean rise, which lists each about 1.5 times."""
-    rise = f"aggregate({edges}, 0D, (rise, e) -> rise + abs(e.y2 - e.y1))"
-    height = f"array_max({edges}.y1) - array_min({edges}.y1)"
-    frame = f"""named_struct('base', array_min({edges}.y1),
-        'scale', size({edges}) / (2 * greatest({rise}, {height}, 1E-100)))"""
-
-    def strip_of(y: str) -> str:
-        return f"floor(({y} - frame.base) * frame.scale)"
-
-    # A marker with i = -1 sorts ahead of each strip, so that empty strips get a start too.
-    markers = f"""transform(sequence(0L, {strip_of(f"array_max({edges}.y1)")} + 1), s ->
-        named_struct('strip', s, 'i', -1, 'fresh', false))"""
-    listings = f"""flatten(transform({edges}, (e, i) ->
-        transform(sequence({strip_of("least(e.y1, e.y2)")}, {strip_of("greatest(e.y1, e.y2)")}), (s, nth) ->
-            named_struct('strip', s, 'i', i, 'fresh', nth = 0))))"""
-    copied = ", ".join(f"'{field}', {edges}[entry.i].{field}" for field in ("no", "x1", "y1", "x2", "y2"))
-    marker_places = "filter(transform(entries, (entry, at) -> IF(entry.i < 0, at, -1)), at -> at >= 0)"
-    index = f"""named_struct(
-        'edges', transform(filter(entries, entry -> entry.i >= 0), entry -> named_struct({copied}, 'fresh', entry.fresh)),
-        'starts', transform({marker_places}, (at, s) -> at - s),
-        'base', frame.base, 'scale', frame.scale)"""
-    return let("frame", frame, let("entries", f"sort_array(concat({markers}, {listings}))", index))
+def _frame(heights: str) -> str:
+    rises = f"transform(slice({heights}, 2, size({heights})), (next, i) -> abs(next - {heights}[i]))"
+    total_rise = f"greatest(aggregate({rises}, 0D, (total, rise) -> total + rise), 1E-100)"
+    scale = f"IF(size({heights}) > {SINGLE_STRIP_VERTICES}, size({heights}) / ({RISES_PER_STRIP} * {total_rise}), 0D)"
+    return f"named_struct('base', array_min({heights}), 'scale', {scale})"
+
+
+def _strip_number(frame: str, y: str) -> str:
+    return f"floor(({y} - {frame}.base) * {frame}.scale)"
+
+
+def _nearest_strip(index: str, y: str) -> str:
+    return f"int(least(greatest({_strip_number(index, y)}, 0), size({index}.strips) - 1))"
+
+
+def _strips_between(index: str, low: str, high: str) -> str:
+    first, last = _nearest_strip(index, low), _nearest_strip(index, high)
+    return f"slice({index}.strips, {first} + 1, greatest({last} - {first} + 1, 0))"
+
+
+def _sort_into_strips(edges: str) -> str:
+    """Filter in two steps, first into bands of strips, so that no strip has to look through all edges."""
+    band_edges = f"filter({edges}, e -> e.lowest < band + width AND e.highest >= band)"
+    band_strips = """transform(sequence(band, least(band + width - 1, top)), s ->
+        filter(in_band, e -> e.lowest <= s AND e.highest >= s))"""
+    bands = f"flatten(transform(sequence(0L, top, width), band -> {let('in_band', band_edges, band_strips)}))"
+    width = f"greatest(ceil(sqrt(top)), {MIN_STRIPS_PER_BAND})"
+    return let("top", f"array_max({edges}.highest)", let("width", width, bands))

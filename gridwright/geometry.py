@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 POSITION = ("x", "y")
 BOUNDS = ("min_x", "min_y", "max_x", "max_y")
+BOUNDS_SCHEMA = "min_x double, min_y double, max_x double, max_y double"
 RINGS_TYPE = "array<array<struct<x:double,y:double>>>"
 
 Coordinate = float | Column

@@ -60,7 +60,7 @@ class Cube:
 
 @dataclass(frozen=True)
 class CubeLayout:
-    """A cube that is fixed in advance, so that runs can be compared. ``steps`` numbers the time steps from ``start``."""
+    """A cube that is fixed in advance, so that runs can be compared. ``steps`` numbers the steps from ``start``."""
 
     area: Box
     cells_per_unit: int
@@ -77,7 +77,8 @@ class CubeLayout:
         """The value of each non-empty cell. Works on a stream as well."""
         start, end = (f"TIMESTAMP_NTZ '{time}'" for time in (self.start, self.start + len(self.steps) * self.step))
         step = f"int((time - {start}) div make_dt_interval(0, 0, 0, {self.step.total_seconds()})) + {self.steps[0]}"
-        inside = events.where(box_contains_point(self.area, Point.columns())).where(f"time >= {start} AND time < {end}")
+        in_period = events.where(f"time >= {start} AND time < {end}")
+        inside = in_period.where(box_contains_point(self.area, Point.columns()))
         return _sum_per_cell(inside, *plane_cell(self.cells_per_unit), F.expr(step))
 
     def cube(self, events: DataFrame) -> Cube:
@@ -96,10 +97,15 @@ def fitted_cube(events: DataFrame, cells_per_unit: int) -> tuple[Cube, Box | Non
     """
     _, extent = measure(events)
     box = extent or Box(0.0, 0.0, 0.0, 0.0)
-    spans = {"x": (box.min_x, box.max_x), "y": (box.min_y, box.max_y)}
-    cell = [F.greatest(F.ceil((F.col(axis) - low) * cells_per_unit) - 1, F.lit(0)).cast("int") for axis, (low, _) in spans.items()]
-    xs, ys = (range(math.floor((high - low) * cells_per_unit) + 2) for low, high in spans.values())
-    return Cube.from_counts(_sum_per_cell(events, *cell, F.dayofmonth("time")), (xs, ys, DAYS_OF_MONTH)), extent
+
+    def index(coordinate: str, low: float) -> Column:
+        return F.greatest(F.ceil((F.col(coordinate) - low) * cells_per_unit) - 1, F.lit(0)).cast("int")
+
+    def axis(low: float, high: float) -> range:
+        return range(math.floor((high - low) * cells_per_unit) + 2)
+
+    cells = _sum_per_cell(events, index("x", box.min_x), index("y", box.min_y), F.dayofmonth("time"))
+    return Cube.from_counts(cells, (axis(box.min_x, box.max_x), axis(box.min_y, box.max_y), DAYS_OF_MONTH)), extent
 
 
 def _sum_per_cell(events: DataFrame, *cell: Column) -> DataFrame:

@@ -19,10 +19,13 @@ RECENT_SHARE = 0.25
 
 
 def persistence(cube: Cube) -> DataFrame:
-    """Per place with a hot step: ``hot_steps``, the ``first_step`` and ``last_step``, the ``longest_run`` and ``max_z``."""
-    run = F.col("step") - F.row_number().over(Window.partitionBy("cx", "cy").orderBy("step"))
-    runs = _hot_cells(cube).withColumn("run", run).groupBy("cx", "cy", "run")
-    runs = runs.agg(F.count("*").cast("int").alias("length"), F.min("step").alias("start"), F.max("z").alias("z"))
+    """Per place with a hot step: ``hot_steps``, ``first_step``, ``last_step``, ``longest_run`` and ``max_z``."""
+    runs = (
+        _hot_cells(cube)
+        .withColumn("run", F.col("step") - F.row_number().over(Window.partitionBy("cx", "cy").orderBy("step")))
+        .groupBy("cx", "cy", "run")
+        .agg(F.count("*").cast("int").alias("length"), F.min("step").alias("start"), F.max("z").alias("z"))
+    )
     return runs.groupBy("cx", "cy").agg(
         F.sum("length").cast("int").alias("hot_steps"),
         F.min("start").alias("first_step"),
@@ -33,9 +36,9 @@ def persistence(cube: Cube) -> DataFrame:
 
 
 def regions(cube: Cube) -> DataFrame:
-    """Chains of adjoining hot cells, each named by its first cell: ``last_step``, ``n_cells``, ``value`` and ``max_z``."""
+    """Chains of adjoining hot cells, each named by its first cell: ``last_step, n_cells, value, max_z``."""
     hot = materialize(_hot_cells(cube).select(*CELL, "value", "z", cube.number().alias("number")))
-    ahead = to_block(hot, [offset for offset in BLOCK if offset > (0, 0, 0)]).select(*CELL, F.col("number").alias("behind"))
+    ahead = to_block(hot, [offset for offset in BLOCK if offset > (0, 0, 0)]).selectExpr(*CELL, "number AS behind")
     members = with_component(hot, "number", ahead.join(hot, list(CELL)).select("behind", "number"), "region")
     summary = members.groupBy("region").agg(
         *(F.min_by(name, "number").alias(name) for name in ("step", "cx", "cy")),
@@ -57,8 +60,8 @@ def trends(cube: Cube) -> DataFrame:
 
 def emerging_patterns(cube: Cube) -> DataFrame:
     """Label every place by its series of Gi* scores; see ``label_patterns``."""
-    scores = score_every_cell(cube).groupBy("cx", "cy").agg(F.expr("sort_array(collect_list(struct(step, z))).z AS series"))
-    return label_patterns(scores).drop("series", "s")
+    series = F.expr("sort_array(collect_list(struct(step, z))).z AS series")
+    return label_patterns(score_every_cell(cube).groupBy("cx", "cy").agg(series)).drop("series", "s")
 
 
 def label_patterns(places: DataFrame) -> DataFrame:
@@ -74,11 +77,16 @@ def label_patterns(places: DataFrame) -> DataFrame:
 
     A place that was never significant has ``no pattern``.
     """
-    signs = pin(with_mann_kendall(places), sign=F.expr(f"signum(try_element_at(filter(series, z -> abs(z) >= {HOT_Z}), -1))"))
+    latest_significant = f"try_element_at(filter(series, z -> abs(z) >= {HOT_Z}), -1)"
+    signs = pin(with_mann_kendall(places), sign=F.expr(f"signum({latest_significant})"))
+    # One character per step: x where the place is significant in that direction.
     marked = pin(signs, marks=F.expr(f"array_join(transform(series, z -> IF(z * sign >= {HOT_Z}, 'x', '.')), '')"))
     share = F.regexp_count("marks", F.lit("x")) / F.length("marks")
-    lasting, one_run, ongoing = share >= LASTING_SHARE, F.regexp_count("marks", F.lit("x+")) == 1, F.col("marks").endswith("x")
-    established, growth = lasting | (one_run & (share > RECENT_SHARE)), F.col("trend_z") * F.col("sign")
+    lasting = share >= LASTING_SHARE
+    one_run = F.regexp_count("marks", F.lit("x+")) == 1
+    ongoing = F.col("marks").endswith("x")
+    established = lasting | (one_run & (share > RECENT_SHARE))
+    growth = F.col("trend_z") * F.col("sign")
     kind = (
         F.when(~ongoing & (lasting | one_run), "former")
         .when(established & (growth >= HOT_Z), "intensifying")
@@ -100,10 +108,10 @@ def label_patterns(places: DataFrame) -> DataFrame:
 
 
 def with_mann_kendall(rows: DataFrame) -> DataFrame:
-    """Test each row's ``series`` for a trend: ``s`` is the rising minus the falling pairs, ``trend_z`` its normal score."""
+    """Test each row's ``series`` for a trend: ``s`` is rising minus falling pairs, ``trend_z`` its normal score."""
     s = """aggregate(transform(series, (later, i) -> aggregate(slice(series, 1, i), 0,
         (s, earlier) -> s + int(later > earlier) - int(later < earlier))), 0, (s, part) -> s + part)"""
-    # A group of t equal values lowers 18 times the variance by t (t - 1) (2 t + 5), here shared out among its members.
+    # A group of t equal values lowers 18 times the variance by t (t - 1) (2 t + 5), shared out among its members.
     variance = """aggregate(transform(series, value -> size(series) - size(array_remove(series, value))),
         size(series) * (size(series) - 1D) * (2 * size(series) + 5), (v, t) -> v - (t - 1D) * (2 * t + 5)) / 18"""
     return pin(rows, s=F.expr(s)).withColumn("trend_z", F.expr(f"IF(s = 0, 0D, (s - signum(s)) / sqrt({variance}))"))

@@ -72,11 +72,14 @@ def block_sums(cube: Cube, empty_cells: bool = False, cells: DataFrame | None =
     if empty_cells:
         sent = sent.union(cube.every_cell().selectExpr("*", "0L AS value", "true AS own"))
     sums = sent.groupBy(*CELL).agg(F.expr("sum(IF(own, value, NULL)) AS value"), F.sum("value").alias("block_sum"))
-    widths = (f"(least({name} + 1, {axis[-1]}) - greatest({name} - 1, {axis[0]}) + 1)" for name, axis in zip(CELL, cube.axes))
-    return sums.where("value IS NOT NULL").selectExpr(*CELL, "value", f"{' * '.join(widths)} AS block_cells", "block_sum")
+    block_cells = " * ".join(
+        f"(least({name} + 1, {axis[-1]}) - greatest({name} - 1, {axis[0]}) + 1)" for name, axis in zip(CELL, cube.axes)
+    )
+    return sums.where("value IS NOT NULL").selectExpr(*CELL, "value", f"{block_cells} AS block_cells", "block_sum")
 
 
 def with_z(blocks: DataFrame, population: Population, whole_numbers: bool = False) -> DataFrame:
+    """Add the score ``z`` to the result of ``block_sums``."""
     statistic = population.whole_number_z if whole_numbers else population.z
     return blocks.withColumn("z", statistic(F.col("block_sum"), F.col("block_cells")))
 

@@ -12,7 +12,11 @@ from gridwright.plans.checkpoints import materialize
 from gridwright.plans.ordering import with_rank
 from gridwright.plans.shaping import small_table
 
-CONFIDENCE_LEVELS = (99, 95, 90)
+# The false discovery rate that goes with each level of confidence.
+FALSE_DISCOVERY_RATES = {99: 0.01, 95: 0.05, 90: 0.10}
+
+# Spark has no erfc of its own, but ships with Commons Math.
+_NORMAL_TAIL = "double(java_method('org.apache.commons.math3.special.Erf', 'erfc', z / sqrt(2))) / 2"
 
 
 def significant_cells(cube: Cube) -> DataFrame:
@@ -21,43 +25,73 @@ def significant_cells(cube: Cube) -> DataFrame:
     The i-th best of n cells passes at the false discovery rate q if its p-value is at most q i / n,
     and then so do all better ones.
     """
-    rates = {confidence: (100 - confidence) / 100 for confidence in CONFIDENCE_LEVELS}
-    hopeful = score_every_cell(cube).where(F.col("z") >= NormalDist().inv_cdf(1 - max(rates.values())))
-    ranked, _ = with_rank(hopeful.select(*CELL, "z"), [F.col("z").desc(), *CELL])
-    # Spark has no erfc of its own, but ships with Commons Math.
-    tested = ranked.selectExpr("z", "rank", "double(java_method('org.apache.commons.math3.special.Erf', 'erfc', z / sqrt(2))) / 2 AS p")
-    lowest_passing = tested.agg(*(F.expr(f"min(IF(p <= {rate}D * (rank + 1) / {cube.size}, z, NULL))") for rate in rates.values())).first()
-    levels = [F.when(F.col("z") >= F.lit(z).cast("double"), confidence) for confidence, z in zip(rates, lowest_passing)]
-    return ranked.select(*CELL, "z", F.coalesce(*levels).alias("confidence")).where("confidence IS NOT NULL")
+    least_z = NormalDist().inv_cdf(1 - max(FALSE_DISCOVERY_RATES.values()))
+    hopeful = materialize(score_every_cell(cube).where(F.col("z") >= least_z).select(*CELL, "z"))
+    ranked, _ = with_rank(hopeful, [F.col("z").desc(), *CELL])
+    lowest_passing = (
+        F.expr(f"min(IF(p <= {rate}D * (rank + 1) / {cube.size}, z, NULL))") for rate in FALSE_DISCOVERY_RATES.values()
+    )
+    thresholds = ranked.withColumn("p", F.expr(_NORMAL_TAIL)).agg(*lowest_passing).first()
+    levels = [
+        F.when(F.col("z") >= F.lit(threshold).cast("double"), confidence)
+        for confidence, threshold in zip(FALSE_DISCOVERY_RATES, thresholds)
+    ]
+    return hopeful.withColumn("confidence", F.coalesce(*levels)).where("confidence IS NOT NULL")
 
 
 def permutation_test(cube: Cube, draws: int = 999, seed: int = 0) -> DataFrame:
-    """For each non-empty cell, its ``neighbour_sum`` and the ``p_value``: how often as many random other cells reach it.
+    """For each non-empty cell, its ``neighbour_sum`` and the ``p_value``: how often as many random others reach it.
 
     All cells share the same draws, so the work is one lookup per drawn cell and one search per tested
-    cell. Where a draw happens to hold the tested cell itself, the draw's spare cell takes its place.
-    """
-    width, generator = min(len(BLOCK), cube.size), random.Random(seed)
-    picks = [(draw, slot, number) for draw in range(draws) for slot, number in enumerate(generator.sample(range(cube.size), width))]
-    picks = small_table(cube.cells.sparkSession, picks, "draw int, slot int, number bigint")
+    cell. A cell with ``m`` neighbours uses the first ``m`` cells of each draw. Where those happen to
+    hold the tested cell itself, the draw's next cell takes its place.
 
-    # Every table that is broadcast here has at most one entry per pick and block size.
-    filled = cube.cells.select(cube.number().alias("number"), "value").join(F.broadcast(picks), "number")
-    drawn = picks.withColumn("value", F.lit(0)).unionByName(filled).groupBy(*picks.columns).agg(F.sum("value").alias("value"))
-    whole_draw = Window.partitionBy("draw").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.sum("value").over(whole_draw.rowsBetween(Window.unboundedPreceding, 0)) - F.col("value")
-    drawn = drawn.withColumn("before", before).withColumn("slots", F.collect_list(F.struct("before", "value")).over(whole_draw))
-    drawn = materialize(drawn)
-    sums = drawn.groupBy(F.col("slot").alias("m")).agg(F.sort_array(F.collect_list("before"), asc=False).alias("sums"))
-    own_draws = drawn.where("value > 0").groupBy("number").agg(F.collect_list(F.struct("slot", "slots")).alias("own_draws"))
+    Every table that is broadcast here has at most one row per drawn cell, whatever the size of the cube.
+    """
+    drawn = _draw_cells(cube, draws, seed)
+    sums_by_size = drawn.groupBy(F.col("slot").alias("m")).agg(
+        F.sort_array(F.collect_list("before"), asc=False).alias("sums")
+    )
+    own_draws = drawn.where("value > 0").groupBy("number").agg(F.expr("collect_list(struct(slot, slots)) AS own_draws"))
 
     cells = block_sums(cube).withColumns(
-        {"neighbour_sum": F.expr("block_sum - value"), "m": F.expr("block_cells - 1"), "number": cube.number(), "reached": F.lit(0)}
+        {"neighbour_sum": F.expr("block_sum - value"), "m": F.expr("block_cells - 1"), "number": cube.number()}
     )
-    cells = cells.join(F.broadcast(sums), "m")
-    for bit in reversed(range(draws.bit_length())):
-        cells = cells.withColumn("reached", F.expr(f"reached + IF(get(sums, reached + {(1 << bit) - 1}) >= neighbour_sum, {1 << bit}, 0)"))
+    cells = _with_draws_reached(cells.join(F.broadcast(sums_by_size), "m"), draws).drop("sums")
     swapped = """aggregate(filter(own_draws, own -> own.slot < m), 0, (change, own) -> change
-        - int(own.slots[m].before >= neighbour_sum) + int(own.slots[m].before - value + own.slots[m].value >= neighbour_sum))"""
+        - int(own.slots[m].before >= neighbour_sum)
+        + int(own.slots[m].before - value + own.slots[m].value >= neighbour_sum))"""
     p_value = f"(1 + reached + coalesce({swapped}, 0)) / {draws + 1} AS p_value"
-    return cells.drop("sums").join(F.broadcast(own_draws), "number", "left").selectExpr(*CELL, "neighbour_sum", p_value)
+    return cells.join(F.broadcast(own_draws), "number", "left").selectExpr(*CELL, "neighbour_sum", p_value)
+
+
+def _draw_cells(cube: Cube, draws: int, seed: int) -> DataFrame:
+    """Per ``draw`` and ``slot``: a cell's ``number`` and ``value``, the sum ``before`` it, and all ``slots``."""
+    generator, width = random.Random(seed), min(len(BLOCK), cube.size)
+    numbers = [
+        (draw, slot, number)
+        for draw in range(draws)
+        for slot, number in enumerate(generator.sample(range(cube.size), width))
+    ]
+    picks = small_table(cube.cells.sparkSession, numbers, "draw int, slot int, number bigint")
+    filled = cube.cells.select(cube.number().alias("number"), "value").join(F.broadcast(picks), "number")
+
+    in_order = Window.partitionBy("draw").orderBy("slot")
+    whole_draw = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return materialize(
+        picks.withColumn("value", F.lit(0))
+        .unionByName(filled)
+        .groupBy(*picks.columns)
+        .agg(F.sum("value").alias("value"))
+        .withColumn("before", F.sum("value").over(in_order) - F.col("value"))
+        .withColumn("slots", F.collect_list(F.struct("before", "value")).over(whole_draw))
+    )
+
+
+def _with_draws_reached(cells: DataFrame, draws: int) -> DataFrame:
+    """Add ``reached``, how many of the descending ``sums`` are at least ``neighbour_sum``, by binary search."""
+    cells = cells.withColumn("reached", F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(draws.bit_length()))):
+        advance = f"IF(get(sums, reached + {stride - 1}) >= neighbour_sum, {stride}, 0)"
+        cells = cells.withColumn("reached", F.expr(f"reached + {advance}"))
+    return cells

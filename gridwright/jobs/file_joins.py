@@ -1,4 +1,4 @@
-"""A spatial join of two text files, as the set of distinct shapes in each distinct window."""
+"""Spatial joins of two text files, as the set of distinct shapes in each distinct window."""
 
 import logging
 from collections.abc import Sequence
@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwright.geometry import Kind
-from gridwright.operators.grids import build_grid, check_grid_type
-from gridwright.operators.joins import spatial_join
+from gridwright.operators.grids import GridBuilder, check_grid_type
+from gridwright.operators.joins import distance_join, spatial_join
 from gridwright.operators.layers import distinct_shapes
 from gridwright.operators.ranges import check_predicate
-from gridwright.operators.tagging import join_on_grid
+from gridwright.operators.tagging import Grid
 from gridwright.operators.window_totals import with_totals
 from gridwright.plans.checkpoints import materialize, materialize_counted
 from gridwright.sources.files import write_table
@@ -63,16 +63,39 @@ def join_job(
     check_predicate(predicate)
     if grid_type is not None:
         check_grid_type(grid_type)
-
-    def distinct(shape_kind: Kind, sources: Sequence[TextSource], name: str) -> DataFrame:
-        return distinct_shapes(load_layer(spark, shape_kind, sources, output, name, partitions).shapes, "line_id").drop("n_copies")
-
-    shapes = materialize(distinct(kind, objects, "objects"))
-    frames, n_windows = materialize_counted(distinct(window_kind, windows, "windows").withColumnRenamed("line_id", WINDOW_ID))
+    shapes = materialize(_load_distinct(spark, kind, objects, output, "objects", partitions))
+    frames, n_windows = _load_windows(spark, window_kind, windows, output)
     if grid_type is None:
         pairs = spatial_join(shapes, frames, predicate)
     else:
-        pairs = join_on_grid(shapes, frames, build_grid(shapes, "line_id", grid_type, partitions), predicate)
-    members = write_table(pairs.select(WINDOW_ID, *shapes.columns), output, "members")
-    log.info("joined %d distinct windows", n_windows)
-    return WindowSets(frames, members, n_windows)
+        pairs = Grid(GridBuilder(shapes, "line_id", partitions).build(grid_type)).join(shapes, frames, predicate)
+    return WindowSets(frames, write_table(pairs.select(WINDOW_ID, *shapes.columns), output, "members"), n_windows)
+
+
+def distance_join_job(
+    spark: SparkSession,
+    kind: Kind,
+    objects: Sequence[TextSource],
+    centres: Sequence[TextSource],
+    radius: float,
+    output: str,
+    partitions: int = DEFAULT_PARTITIONS,
+) -> WindowSets:
+    """Like ``join_job``, where the members of a point are the shapes strictly nearer to it than ``radius``."""
+    shapes = materialize(_load_distinct(spark, kind, objects, output, "objects", partitions))
+    frames, n_windows = _load_windows(spark, "points", centres, output)
+    members = distance_join(shapes, frames, radius).select(WINDOW_ID, *shapes.columns, "dist")
+    return WindowSets(frames, write_table(members, output, "members"), n_windows)
+
+
+def _load_distinct(
+    spark: SparkSession, kind: Kind, sources: Sequence[TextSource], output: str, name: str, partitions: int | None
+) -> DataFrame:
+    loaded = load_layer(spark, kind, sources, output, name, partitions)
+    return distinct_shapes(loaded.shapes, "line_id").drop("n_copies")
+
+
+def _load_windows(spark: SparkSession, kind: Kind, sources: Sequence[TextSource], output: str) -> tuple[DataFrame, int]:
+    frames, count = materialize_counted(_load_distinct(spark, kind, sources, output, "windows", None))
+    log.info("joining %d distinct windows", count)
+    return frames.withColumnRenamed("line_id", WINDOW_ID), count

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.operators.layers import validate_polygons
-from gridwright.operators.tagging import tag
+from gridwright.operators.tagging import Grid
 from gridwright.sources.files import write_table
 
 
@@ -16,4 +16,4 @@ def validation_job(rows: DataFrame, output: str) -> DataFrame:
 
 def tagging_job(layer: DataFrame, grid: DataFrame, output: str, name: str = "tagged") -> DataFrame:
     """Write a layer split by the cells of a grid, which may come from another layer. Full cells get several files."""
-    return write_table(tag(layer, grid).hint("rebalance", "grid_id"), output, name, split_by=["grid_id"])
+    return write_table(Grid(grid).tag(layer).hint("rebalance", "grid_id"), output, name, split_by=["grid_id"])

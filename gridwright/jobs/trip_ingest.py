@@ -13,31 +13,36 @@ from gridwright.taxi import in_study_area
 _SCHEMA = """line_id bigint, source_file string, line_text string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz,
     passenger_count int, pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double,
     fare_amount double, load int, status string, pickup_date date"""
+_SPLIT = ("status", "pickup_date")
 
 
 class TripLoader:
     """Keeps ``folder/lines``, split by load, status and (for good trips) pick-up date, and a ledger of files.
 
-    A line's ``status`` is header, unreadable, outside (the study area) or ok. A load counts once its
-    files are in the ledger; one that stopped before that is written anew by the next call.
+    A line's ``status`` is header, unreadable, outside (the study area) or ok. The header is the very
+    first line ever loaded, and every line equal to it. A load counts once its files are in the ledger;
+    one that stopped before that is written anew by the next call.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self._lines = spark, f"{folder}/lines"
-        self._ledger = AppendTable(spark, f"{folder}/files", "source_file string")
+        self._ledger = AppendTable(spark, f"{folder}/files", "source_file string, header string")
 
     def load(self, path: str, numbered: bool = False) -> int:
         """Load the files under ``path`` that are new, and return how many there were."""
-        known = {row.source_file for row in self._ledger.read().toLocalIterator()}
-        files = [file for file in list_inputs(self.spark, path) if file not in known]
-        if files:
-            number = len(self._ledger.labels)
-            classified = _classify(read_lines(self.spark, files, numbered)).hint("rebalance", "status", "pickup_date")
-            write_table(classified, self._lines, f"load={number}", split_by=["status", "pickup_date"])
-            self._ledger.commit(str(number), small_table(self.spark, zip(files), self._ledger.schema).coalesce(1))
+        headers = dict(self._ledger.read().collect())
+        files = [file for file in list_inputs(self.spark, path) if file not in headers]
+        if not files:
+            return 0
+        lines, number = read_lines(self.spark, files, numbered), len(self._ledger.labels)
+        header = next(filter(None, headers.values()), None) or _first_line(lines)
+        write_table(_classify(lines, header).hint("rebalance", *_SPLIT), self._lines, f"load={number}", _SPLIT)
+        entries = small_table(self.spark, [(file, header) for file in files], self._ledger.schema)
+        self._ledger.commit(str(number), entries.coalesce(1))
         return len(files)
 
     def lines(self) -> DataFrame:
+        """Every line of every load, whatever its status."""
         loads = [f"{self._lines}/load={label}" for label in self._ledger.labels]
         if not loads:
             return small_table(self.spark, [], _SCHEMA)
@@ -47,14 +52,19 @@ class TripLoader:
         return self.lines().where("status = 'ok'").drop("status", "line_text")
 
     def quarantine(self) -> DataFrame:
-        return self.lines().where("status IN ('unreadable', 'outside')").select("line_id", "source_file", "status", "line_text")
+        set_aside = self.lines().where("status IN ('unreadable', 'outside')")
+        return set_aside.select("line_id", "source_file", "status", "line_text")
 
 
-def _classify(lines: DataFrame) -> DataFrame:
-    """The header is the very first line, and every line equal to it. Good trips do not keep their text."""
-    first = lines.orderBy("line_id").first()
+def _first_line(lines: DataFrame) -> str | None:
+    first = lines.select("line_id", "line_text").orderBy("line_id").first()
+    return first.line_text if first else None
+
+
+def _classify(lines: DataFrame, header: str | None) -> DataFrame:
+    """Type the lines and give each its status. Good trips do not keep their text."""
     status = (
-        F.when(F.col("line_text") == F.lit(first and first.line_text), "header")
+        F.when(F.col("line_text") == F.lit(header), "header")
         .when(~F.col("readable"), "unreadable")
         .when(~in_study_area(), "outside")
         .otherwise("ok")

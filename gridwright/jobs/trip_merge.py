@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwright.hotspots.cube import plane_cell
@@ -48,10 +48,16 @@ class CurrentTrips:
         if label in self.labels:
             return
         offered = delivery.select("trip_id", F.struct(*_REPORT).alias("report"))
-        stored = self._table.read_parts_of(offered).selectExpr("trip_id", "report", "report AS former")
-        merged = stored.unionByName(offered, allowMissingColumns=True).groupBy("trip_id")
-        merged = merged.agg(F.max("report").alias("report"), F.max("former").alias("former"))
-        self._table.commit(label, merged.selectExpr("*", "NOT (report <=> former) AS changed", "IF(changed, former, NULL) AS replaced"))
+        parts = self._table.parts_of(offered)
+        merged = (
+            self._table.read(parts)
+            .selectExpr("trip_id", "report AS former")
+            .unionByName(offered, allowMissingColumns=True)
+            .groupBy("trip_id")
+            .agg(F.max(F.coalesce("report", "former")).alias("report"), F.max("former").alias("former"))
+            .selectExpr("*", "NOT (report <=> former) AS changed", "IF(changed, former, NULL) AS replaced")
+        )
+        self._table.commit(label, merged, len(parts))
 
     def read(self) -> DataFrame:
         return self._table.read().select("trip_id", "report.*")
@@ -59,7 +65,8 @@ class CurrentTrips:
     def changes(self, label: str) -> DataFrame:
         """What a delivery did: each report that it made current with ``sign`` 1, each that it replaced with -1."""
         changed = self._table.read_batch(label).where("changed")
-        return changed.selectExpr("stack(2, 1, report, -1, replaced) AS (sign, report)").where("report IS NOT NULL").select("sign", "report.*")
+        signed = changed.selectExpr("stack(2, 1, report, -1, replaced) AS (sign, report)")
+        return signed.where("report IS NOT NULL").select("sign", "report.*")
 
 
 class CurrentCellCounts:
@@ -73,12 +80,18 @@ class CurrentCellCounts:
         """Apply a delivery, and catch up on any that reached the trips but not the counts before a stop."""
         self.trips.merge(label, delivery)
         for pending in self.trips.labels[len(self._counts.labels) :]:
-            moved = pickups(self.trips.changes(pending))
-            self._counts.add(pending, moved.select(*plane_cell(CELLS_PER_DEGREE), F.to_date("time").alias("pickup_date"), F.col("sign").alias("n_trips")))
+            self._counts.add(pending, daily_pickups(self.trips.changes(pending), weight=F.col("sign")))
 
     def read(self) -> DataFrame:
         return self._counts.read().where("n_trips > 0")
 
 
 def daily_count_table(spark: SparkSession, folder: str) -> CountTable:
-    return CountTable(spark, folder, "cx int, cy int, pickup_date date, n_trips bigint", ["n_trips"], month_part("pickup_date"))
+    """Trips per cell and pick-up date, with one part per month."""
+    return CountTable(spark, folder, "cx int, cy int, pickup_date date", ["n_trips"], month_part("pickup_date"))
+
+
+def daily_pickups(trips: DataFrame, weight: Column) -> DataFrame:
+    """The trips that start in the study area, as changes to a ``daily_count_table``."""
+    day = F.to_date("time").alias("pickup_date")
+    return pickups(trips).select(*plane_cell(CELLS_PER_DEGREE), day, weight.alias("n_trips"))

@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from gridwright.kernels.box_tree import LEAF_SIZE, build, search
 
-QUERIES_AT_ONCE = 4096
+QUERIES_AT_ONCE = 1024
 
 # A row is a candidate (target and near) or a referral to another block (block and reach).
 RESULT = pa.schema(
@@ -21,7 +21,9 @@ RESULT = pa.schema(
 )
 
 
-def search_block(queries: pa.Table, targets: pa.Table, k: int, slack: float, directory: dict | None, stretch: float) -> pa.Table:
+def search_block(
+    queries: pa.Table, targets: pa.Table, k: int, slack: float, directory: dict | None, stretch: float
+) -> pa.Table:
     """Find the queries' candidates among the targets and, given the directory, the other blocks to ask."""
     found = [RESULT.empty_table()]
     if queries.num_rows and targets.num_rows:

@@ -23,7 +23,9 @@ def contract(batches: Iterable[pa.RecordBatch], chunk_links: int, seed: int | No
 
 
 def _label(links: np.ndarray, seed: int | None) -> pa.RecordBatch:
-    _, first, ends = np.unique(links if seed is None else _scramble(links, seed), return_index=True, return_inverse=True)
+    """Hook the higher end of every link under the lower and shorten the paths, until no link joins two trees."""
+    order = links if seed is None else _scramble(links, seed)
+    _, first, ends = np.unique(order, return_index=True, return_inverse=True)
     nodes, parent = links.ravel()[first], np.arange(len(first))
     ends = ends.reshape(links.shape)
     while ends.size:

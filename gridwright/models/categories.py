@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwright.functions.numbers import lottery
@@ -14,7 +14,7 @@ from gridwright.plans.skew import attach
 
 log = logging.getLogger(__name__)
 
-VOTE_SIZES = (1, 5, 9, 15)
+VOTE_SIZES = (1, 5, 9)
 VALIDATION_SHARE = 0.1
 
 
@@ -24,23 +24,31 @@ def predict_categories(
     """Add ``predicted`` to the targets, using only their positions. Ids must be unique across both tables.
 
     The number of voters is whichever of ``vote_sizes`` does best on a tenth of the training points,
-    each predicted from the others. Nearer voters weigh more.
+    each predicted from the others.
     """
-    labels = training.select(F.col(id_column).alias("voter"), F.col(category).alias("choice"))
-    held_out = training.where(lottery(id_column) < VALIDATION_SHARE)
-    asked = targets.select(id_column, *POSITION).union(held_out.select(id_column, *POSITION))
-    voters = training.select(F.col(id_column).alias("voter"), *POSITION)
-    near = nearest_join(asked, voters, max(vote_sizes) + 1, id_column, "voter").where(F.col(id_column) != F.col("voter"))
-    ballots = attach(near, labels, ["voter"], "inner").groupBy(id_column).agg(F.expr("sort_array(collect_list(struct(place, choice))).choice AS choices"))
-
-    def winner(size: int) -> str:
-        votes = f"transform(slice(choices, 1, {size}), (choice, i) -> IF(choice = option, {2 * size} - i, 0))"
-        return f"""array_max(transform(array_distinct(slice(choices, 1, {size})), (option, nth) ->
-            named_struct('votes', aggregate({votes}, 0, (total, vote) -> total + vote), 'nearness', -nth, 'option', option))).option"""
-
-    outcomes = ballots.selectExpr(id_column, f"array({', '.join(map(winner, vote_sizes))}) AS winners")
-    outcomes = outcomes.join(held_out.select(id_column, F.col(category).alias("truth")), id_column, "left")
-    outcomes, hits = materialize_measured(outcomes, **{str(n): F.expr(f"count_if(winners[{n}] = truth)") for n in range(len(vote_sizes))})
-    best = max(range(len(vote_sizes)), key=lambda n: hits[str(n)])
-    log.info("voting among the %d nearest points", vote_sizes[best])
-    return targets.join(outcomes.selectExpr(id_column, f"winners[{best}] AS predicted"), id_column, "left")
+    validation = training.where(lottery(id_column) < VALIDATION_SHARE)
+    asked = targets.select(id_column, *POSITION).union(validation.select(id_column, *POSITION))
+    winners = _winners(_ballots(asked, training, id_column, category, max(vote_sizes)), id_column, vote_sizes)
+
+    truth = validation.select(id_column, F.col(category).alias("truth"))
+    hit_counts = {str(size): F.expr(f"count_if(winner_{size} = truth)") for size in vote_sizes}
+    winners, hits = materialize_measured(winners.join(truth, id_column, "left"), **hit_counts)
+    best = max(hit_counts, key=hits.get)
+    log.info("voting among the %s nearest points", best)
+    return targets.join(winners.select(id_column, F.col(f"winner_{best}").alias("predicted")), id_column, "left")
+
+
+def _ballots(asked: DataFrame, training: DataFrame, id_column: str, category: str, n_voters: int) -> DataFrame:
+    """The ``choice`` and ``place`` of the training points nearest to each asked point, other than itself."""
+    voters = training.select(F.col(id_column).alias("voter"), *POSITION, F.col(category).alias("choice"))
+    near = nearest_join(asked, voters, n_voters + 1, id_column, "voter").where(F.col(id_column) != F.col("voter"))
+    place = F.row_number().over(Window.partitionBy(id_column).orderBy("dist", "voter"))
+    return attach(near.withColumn("place", place), voters.select("voter", "choice"), ["voter"], "inner")
+
+
+def _winners(ballots: DataFrame, id_column: str, vote_sizes: Sequence[int]) -> DataFrame:
+    """One column ``winner_<size>`` per size. The nearest voter weighs about twice the farthest, and breaks ties."""
+    votes = (F.expr(f"sum(IF(place <= {size}, {2 * size + 1} - place, 0)) AS votes_{size}") for size in vote_sizes)
+    tallies = ballots.groupBy(id_column, "choice").agg(F.min("place").alias("nearest"), *votes)
+    winners = (F.expr(f"max_by(choice, (votes_{size}, -nearest)) AS winner_{size}") for size in vote_sizes)
+    return tallies.groupBy(id_column).agg(*winners)

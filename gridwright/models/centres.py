@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gridwright.functions.shapes import extent_aggregates
 from gridwright.geometry import Box, Point
 from gridwright.operators.nearest import with_nearest_site
 from gridwright.plans.shaping import small_table
@@ -32,8 +33,8 @@ def find_centres(points: DataFrame, area: Box, k: int, seed: int = 0) -> DataFra
     sites, groups, best_cost = _seed_from_raster(points, area, k, seed), [], math.inf
     while sites:
         assigned = with_nearest_site(points, sorted(set(sites)))
-        sums = assigned.groupBy("site_x", "site_y").agg(F.expr(f"sum({_SQUARED_DISTANCE}) AS cost"), *_position_sums(area))
-        groups = sorted(sums.collect())
+        sums = F.expr(f"sum({_SQUARED_DISTANCE}) AS cost"), *_position_sums(area)
+        groups = sorted(assigned.groupBy("site_x", "site_y").agg(*sums).collect())
         sites, cost = [Point(group.site_x, group.site_y) for group in groups], sum(group.cost for group in groups)
         if len(groups) < k and cost > 0:
             sites += _farthest(assigned, k - len(groups))
@@ -48,13 +49,18 @@ def find_centres(points: DataFrame, area: Box, k: int, seed: int = 0) -> DataFra
 
 
 def _shares(area: Box) -> Point:
-    return Point((F.col("x") - area.min_x) / (area.max_x - area.min_x), (F.col("y") - area.min_y) / (area.max_y - area.min_y))
+    """Each position as shares of the area's width and height."""
+    x, y = Point.columns()
+    return Point((x - area.min_x) / (area.max_x - area.min_x), (y - area.min_y) / (area.max_y - area.min_y))
 
 
 def _position_sums(area: Box) -> list[Column]:
-    ticks = [F.sum(F.floor(share * _TICKS).cast("decimal(14,0)")).alias(f"ticks_{axis}") for axis, share in zip("xy", _shares(area))]
-    extremes = [pick(axis).alias(f"{name}_{axis}") for name, pick in (("min", F.min), ("max", F.max)) for axis in "xy"]
-    return [F.count("*").alias("n"), *ticks, *extremes]
+    """The aggregates from which ``_mean`` works out a group's mean position."""
+    ticks = [
+        F.sum(F.floor(share * _TICKS).cast("decimal(14,0)")).alias(f"ticks_{axis}")
+        for axis, share in _shares(area)._asdict().items()
+    ]
+    return [F.count("*").alias("n"), *ticks, *extent_aggregates(Box(*Point.columns(), *Point.columns()))]
 
 
 def _mean(group: Row, area: Box) -> Point:
@@ -104,7 +110,8 @@ def _settle(places: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> tupl
     previous = np.inf
     while True:
         totals = np.bincount(groups, weights)
-        centres = np.column_stack([np.bincount(groups, weights * axis)[totals > 0] for axis in places.T]) / totals[totals > 0, None]
+        sums = np.column_stack([np.bincount(groups, weights * axis) for axis in places.T])
+        centres = sums[totals > 0] / totals[totals > 0, None]
         squares = (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
         groups, cost = squares.argmin(axis=1), weights @ squares.min(axis=1)
         if cost >= previous * (1 - MIN_GAIN / 10):

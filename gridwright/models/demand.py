@@ -8,7 +8,7 @@ towards 1 where a cell has few events. One-off surges are trimmed first, since t
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwright.hotspots.cube import plane_cell
@@ -19,20 +19,28 @@ HOURS_PER_SLOT = 6
 SLOTS = 24 // HOURS_PER_SLOT
 # The weight, in events, of the belief that a cell follows the common rhythm.
 PRIOR_EVENTS = 8.0
+# A count is a surge beyond this multiple of the median plus this many Poisson deviations.
+SURGE_FACTOR, SURGE_DEVIATIONS = 1.5, 4
 
 _PLACE = ("cx", "cy")
 _KEY = (*_PLACE, "date", "slot")
+_HABIT = (*_PLACE, "weekend", "slot")
 
 
 def count_demand(events: DataFrame, cells_per_unit: int) -> DataFrame:
     """The ``actual`` number of events per ``cx, cy, date, slot``."""
-    slot = F.expr(f"int(hour(time) div {HOURS_PER_SLOT}) AS slot")
-    return events.groupBy(*plane_cell(cells_per_unit), F.to_date("time").alias("date"), slot).agg(F.count("*").alias("actual"))
+    when = F.to_date("time").alias("date"), F.expr(f"int(hour(time) div {HOURS_PER_SLOT}) AS slot")
+    return events.groupBy(*plane_cell(cells_per_unit), *when).agg(F.count("*").alias("actual"))
+
+
+def with_actual(rows: DataFrame, demand: DataFrame) -> DataFrame:
+    """Add what happened in each cell and slot, 0 if nothing."""
+    return rows.join(demand, list(_KEY), "left").fillna(0, ["actual"])
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """``rates`` has the ``predicted`` events per ``cx, cy, weekday, slot``, and the cell's plain mean as a ``baseline``."""
+    """``rates`` has the ``predicted`` events per ``cx, cy, weekday, slot``, and the cell's mean as a ``baseline``."""
 
     rates: DataFrame
 
@@ -41,19 +49,19 @@ class DemandModel:
         """Learn from the days ``first`` to ``last``, which must cover a week. Other days are not looked at."""
         if last - first < timedelta(days=6):
             raise ValueError("the training period must cover at least one week")
-        seen = demand.where(F.col("date").between(first, last))
-        history = with_actual(_calendar(seen.select(*_PLACE).distinct(), first, last), seen).withColumn("weekend", F.expr("weekday >= 5"))
-        cell, habit = Window.partitionBy(*_PLACE), Window.partitionBy(*_PLACE, "weekend", "slot")
-        typical = F.median("actual").over(habit)
-        history = history.repartition(*_PLACE).withColumn("usual", F.least("actual", 1.5 * typical + 4 * F.sqrt(typical + 1)))
-        history = materialize(history.withColumns({"level": F.avg("usual").over(cell), "baseline": F.avg("actual").over(cell)}))
+        history = materialize(_history(demand, first, last))
 
         # One row per weekday and slot.
-        rhythm = history.groupBy("weekday", "slot").agg(((F.sum("usual") + PRIOR_EVENTS) / (F.sum("level") + PRIOR_EVENTS)).alias("rhythm"))
-        expected = history.join(F.broadcast(rhythm), ["weekday", "slot"]).withColumn("expected", F.expr("level * rhythm"))
-        departure = (F.sum("usual").over(habit) + PRIOR_EVENTS) / (F.sum("expected").over(habit) + PRIOR_EVENTS)
-        rates = expected.withColumn("predicted", F.col("expected") * departure).groupBy(*_PLACE, "weekday", "slot")
-        return cls(rates.agg(F.round(F.max("predicted"), 6).alias("predicted"), F.max("baseline").alias("baseline")))
+        rhythm = history.groupBy("weekday", "slot").agg(_ratio(F.sum("usual"), F.sum("level")).alias("rhythm"))
+        expected = history.join(F.broadcast(rhythm), ["weekday", "slot"]).selectExpr("*", "level * rhythm AS expected")
+        habit = Window.partitionBy(*_HABIT)
+        departure = _ratio(F.sum("usual").over(habit), F.sum("expected").over(habit))
+        rates = (
+            expected.withColumn("predicted", F.col("expected") * departure)
+            .groupBy(*_PLACE, "weekday", "slot")
+            .agg(F.round(F.max("predicted"), 6).alias("predicted"), F.max("baseline").alias("baseline"))
+        )
+        return cls(rates)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DemandModel":
@@ -64,15 +72,34 @@ class DemandModel:
 
     def forecast(self, first: date, last: date) -> DataFrame:
         """``predicted`` and ``baseline`` for every known cell, every day from ``first`` to ``last`` and every slot."""
-        days = self.rates.withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        days = self.rates.withColumn("date", _each_day(first, last))
         return days.where("weekday(date) = weekday").select(*_KEY, "predicted", "baseline")
 
 
-def with_actual(rows: DataFrame, demand: DataFrame) -> DataFrame:
-    """Add what happened in each cell and slot, 0 if nothing."""
-    return rows.join(demand, list(_KEY), "left").fillna(0, ["actual"])
-
-
-def _calendar(places: DataFrame, first: date, last: date) -> DataFrame:
-    days = places.withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return days.selectExpr("*", "weekday(date) AS weekday", f"explode(sequence(0, {SLOTS - 1})) AS slot")
+def _history(demand: DataFrame, first: date, last: date) -> DataFrame:
+    """Every slot of every cell seen: the ``usual`` count without surges, its mean ``level`` and the ``baseline``."""
+    seen = demand.where(F.col("date").between(first, last))
+    calendar = (
+        seen.select(*_PLACE)
+        .distinct()
+        .withColumn("date", _each_day(first, last))
+        .withColumn("slot", F.expr(f"explode(sequence(0, {SLOTS - 1}))"))
+        .withColumns({"weekday": F.weekday("date"), "weekend": F.weekday("date") >= 5})
+    )
+    typical = F.median("actual").over(Window.partitionBy(*_HABIT))
+    cell = Window.partitionBy(*_PLACE)
+    return (
+        with_actual(calendar, seen)
+        .repartition(*_PLACE)
+        .withColumn("usual", F.least("actual", SURGE_FACTOR * typical + SURGE_DEVIATIONS * F.sqrt(typical + 1)))
+        .withColumns({"level": F.avg("usual").over(cell), "baseline": F.avg("actual").over(cell)})
+    )
+
+
+def _each_day(first: date, last: date) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
+def _ratio(observed: Column, expected: Column) -> Column:
+    """Near 1 unless there are enough events to show otherwise."""
+    return (observed + PRIOR_EVENTS) / (expected + PRIOR_EVENTS)

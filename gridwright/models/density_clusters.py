@@ -1,16 +1,16 @@
 """DBSCAN without listing all near pairs (after Gunawan 2013, and Gan and Tao, SIGMOD 2015).
 
-Cells are so small that all points of one are near each other. A cell with enough points is thus all
-cores, and acts as one node of the graph. Neighbours are listed only for the points of the other
-cells, which have few points each, so the work stays linear however crowded a place is.
+Cells are so small that all points of one are near each other. A dense cell, one with enough points,
+is thus all cores and acts as one node of the graph. Neighbours are listed only for the positions in
+the other cells, which have few points each, so the work stays linear however crowded a place is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions.shapes import box_distance, extent_aggregates, point_distance
-from gridwright.geometry import BOUNDS, POSITION, Box, Point, bounds_of
-from gridwright.operators.cell_join import bounds_join
+from gridwright.geometry import POSITION, Box, Point, bounds_of
+from gridwright.operators.cell_join import WINDOW, bounds_join
 from gridwright.operators.components import with_component
 from gridwright.operators.joins import distance_join
 from gridwright.plans.checkpoints import materialize
@@ -26,25 +26,54 @@ def find_clusters(points: DataFrame, id_column: str, radius: float, min_points:
     cores form a cluster, named by its lowest core id. A border point is near a core and takes the lowest
     such cluster; the rest is noise.
     """
-    cell = {f"_c{axis}": F.rint(F.col(axis) * (_CELLS_PER_RADIUS / radius)) for axis in POSITION}
-    positions = points.groupBy(*POSITION).agg(F.min(id_column).cast("bigint").alias("id"), F.count("*").alias("n")).withColumns(cell)
-    dense_cells = positions.groupBy(*cell).agg(F.min("id").alias("leader"), F.sum("n").alias("load")).where(F.col("load") >= min_points)
-    positions = attach(positions, dense_cells, list(cell))
-    positions = materialize(positions.selectExpr(*POSITION, "n", "coalesce(leader, id) AS node", "leader IS NOT NULL AS dense"))
-    dense, sparse = positions.where("dense").select("node", *POSITION), positions.where("NOT dense").select("node", *POSITION)
-
-    # A point is near at most 25 cells, each of them one dense node or fewer than min_points sparse ones.
-    surroundings = distance_join(positions, sparse, radius).groupBy("w_node")
-    surroundings = materialize(surroundings.agg((F.sum("n") >= min_points).alias("core"), F.collect_set("node").alias("near")))
-    cores = dense.select("node").distinct().union(surroundings.where("core").select("w_node"))
-    links = surroundings.where("core").select("w_node", F.explode("near").alias("node")).join(cores, "node")
-    clustered = materialize(with_component(cores, "node", links.union(_dense_links(dense, radius)), "cluster_id"))
-
-    fringe = surroundings.where("NOT core").select("w_node", F.explode("near").alias("node")).join(clustered, "node")
-    borders = fringe.groupBy("w_node").agg(F.min("cluster_id"), F.lit("border"))
-    nodes = clustered.withColumn("kind", F.lit("core")).union(borders)
+    positions = _positions_with_nodes(points, id_column, radius, min_points)
+    dense = positions.where("dense").select("node", *POSITION)
+    sparse = _sparse_nodes(positions, radius, min_points)
+
+    cores = dense.select("node").distinct().union(sparse.where("core").select("sparse_node"))
+    sparse_links = sparse.where("core").select("sparse_node", F.explode("near").alias("node")).join(cores, "node")
+    links = sparse_links.union(_dense_links(dense, radius))
+    cores = materialize(with_component(cores, "node", links, "cluster_id"))
+
+    borders = (
+        sparse.where("NOT core")
+        .select("sparse_node", F.explode("near").alias("node"))
+        .join(cores, "node")
+        .groupBy("sparse_node")
+        .agg(F.min("cluster_id"), F.lit("border"))
+    )
+    nodes = cores.withColumn("kind", F.lit("core")).union(borders)
     labels = attach(positions.select("node", *POSITION), nodes, ["node"], "inner").drop("node")
-    return attach(points, labels, POSITION).select(*points.columns, F.expr("coalesce(kind, 'noise') AS kind"), "cluster_id")
+    labelled = attach(points, labels, POSITION).fillna({"kind": "noise"})
+    return labelled.select(*points.columns, "kind", "cluster_id")
+
+
+def _positions_with_nodes(points: DataFrame, id_column: str, radius: float, min_points: int) -> DataFrame:
+    """Each distinct position with its ``n`` points and its ``node``: the lowest id there, or in its ``dense`` cell."""
+    cell = {f"_c{axis}": F.rint(F.col(axis) * (_CELLS_PER_RADIUS / radius)) for axis in POSITION}
+    positions = (
+        points.groupBy(*POSITION)
+        .agg(F.min(id_column).cast("bigint").alias("id"), F.count("*").alias("n"))
+        .withColumns(cell)
+    )
+    dense_cells = (
+        points.withColumns(cell)
+        .groupBy(*cell)
+        .agg(F.min(id_column).alias("leader"), F.count("*").alias("load"))
+        .where(F.col("load") >= min_points)
+    )
+    led = attach(positions, dense_cells, list(cell))
+    return materialize(led.selectExpr(*POSITION, "n", "coalesce(leader, id) AS node", "leader IS NOT NULL AS dense"))
+
+
+def _sparse_nodes(positions: DataFrame, radius: float, min_points: int) -> DataFrame:
+    """Each ``sparse_node``, whether it is a ``core``, and the nodes ``near`` it.
+
+    That list is short: a point is near at most 25 cells, each one dense node or fewer than ``min_points`` others.
+    """
+    centres = positions.where("NOT dense").select(F.col("node").alias("sparse_node"), *POSITION)
+    surroundings = distance_join(positions, centres, radius).groupBy("sparse_node")
+    return materialize(surroundings.agg((F.sum("n") >= min_points).alias("core"), F.collect_set("node").alias("near")))
 
 
 def _dense_links(dense: DataFrame, radius: float) -> DataFrame:
@@ -53,15 +82,25 @@ def _dense_links(dense: DataFrame, radius: float) -> DataFrame:
     Each point is first tried against the four outermost points of the cells around it. That settles
     nearly all pairs of cells; only for the others are the points in doubt compared with whole cells.
     """
-    outermost = [pick(F.struct(*POSITION), axis) for pick in (F.min_by, F.max_by) for axis in POSITION]
-    cells = dense.groupBy("node").agg(F.struct(*extent_aggregates(bounds_of(dense))).alias("box"), F.array(*outermost).alias("outermost"))
+    pair = ["node", "w_node"]
     box, point = Box.columns("box."), Point.columns()
-    approaches = bounds_join(dense, cells.withColumns(dict(zip(BOUNDS, box.grown(radius)))))
-    approaches = approaches.where((F.col("node") < F.col("w_node")) & (box_distance(box, point) < radius))
-    touches = F.exists("outermost", lambda other: point_distance(point, Point(other.x, other.y)) < radius)
-    approaches = materialize(approaches.select("node", "w_node", *POSITION, touches.alias("touches")))
-
-    settled = approaches.where("touches").select("node", "w_node").distinct()
-    in_doubt = approaches.where("NOT touches").join(settled, ["node", "w_node"], "left_anti")
-    compared = salted_join(in_doubt, dense.toDF("w_node", "w_x", "w_y"), ["w_node"])
-    return settled.union(compared.where(point_distance(point, Point.columns("w_")) < radius).select("node", "w_node").distinct())
+    position = F.struct(*POSITION)
+    outermost = {
+        "west": F.min_by(position, "x"),
+        "east": F.max_by(position, "x"),
+        "south": F.min_by(position, "y"),
+        "north": F.max_by(position, "y"),
+    }
+    extent = F.struct(*extent_aggregates(bounds_of(dense)))
+    cells = dense.groupBy("node").agg(extent, *outermost.values()).toDF("node", "box", *outermost)
+
+    touches = F.least(*(point_distance(point, Point.columns(f"{side}.")) for side in outermost)) < radius
+    approaches = materialize(
+        bounds_join(dense, materialize(cells.withColumns(box.grown(radius)._asdict())))
+        .where((F.col("node") < F.col("w_node")) & (box_distance(box, point) < radius))
+        .select(*pair, *POSITION, touches.alias("touches"))
+    )
+    settled = approaches.where("touches").select(pair).distinct()
+    in_doubt = approaches.where("NOT touches").join(settled, pair, "left_anti")
+    compared = salted_join(in_doubt, dense.toDF(*(WINDOW + name for name in dense.columns)), ["w_node"])
+    return settled.union(compared.where(point_distance(point, Point.columns(WINDOW)) < radius).select(pair).distinct())

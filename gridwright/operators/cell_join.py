@@ -6,16 +6,15 @@ no more often than a house-sized one. Of two shapes, the smaller visits the leve
 the pair counts only in the cell that holds the lower left corner of their overlap. Every pair thus
 comes out exactly once, without a shuffle to remove duplicates (Dittrich and Seeger, ICDE 2000).
 
-One pass over the shapes' sizes picks the levels and the strategy. A side that fits the broadcast
-limit is broadcast whole. Otherwise only the levels where most shapes live are shuffled, with hot
-cells salted, and the few large shapes are broadcast, so that they add nothing to the shuffle.
+One pass over the shapes' sizes picks the levels. A side that fits the broadcast limit is broadcast
+whole. Otherwise only the levels where most shapes live are shuffled, with hot cells salted, and the
+few large shapes are broadcast, so that they add nothing to the shuffle.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,97 +22,115 @@ from pyspark.sql import functions as F
 
 from gridwright.functions.edges import SqlBox
 from gridwright.geometry import kind_of, shape_columns
-from gridwright.plans.limits import broadcast_bytes, row_bytes
+from gridwright.operators.profiles import SMALLEST_SIZE_CLASS, Profile, profile_layers
+from gridwright.plans.limits import broadcast_bytes
 from gridwright.plans.skew import salted_join
 
 WINDOW = "w_"
+OBJECT_BOUNDS, WINDOW_BOUNDS = SqlBox.columns(), SqlBox.columns(WINDOW)
+SHARED_BOUNDS = OBJECT_BOUNDS.shared_with(WINDOW_BOUNDS)
 
-# Each level's cells are 16 times as wide as those of the level below.
+# Each level's cells are 2**4 times as wide as those of the level below.
 LEVEL_STEP = 4
-SMALLEST_SIZE_CLASS, LARGEST_SIZE_CLASS = -40, 1024
+# A finer level pays only where every layer has this share of its shapes on it or below.
+MIN_LEVEL_SHARE = 0.1
 
+Refiner = Callable[[DataFrame], DataFrame]
 
-class SizeClass(NamedTuple):
-    """The shapes whose longer side is at most ``2**exponent`` and more than half of that."""
 
-    exponent: int
-    rows: int
-    size: int
+class JoinProfile(NamedTuple):
+    """The measured sides of a join. Points have no size, so they are not read for this."""
 
+    windows: Profile
+    objects: Profile | None = None
 
-Profile = list[SizeClass]
-Refiner = Callable[[DataFrame], DataFrame]
+    @classmethod
+    def measure(cls, objects: DataFrame, windows: DataFrame) -> "JoinProfile":
+        if kind_of(objects) == "points":
+            return cls(*profile_layers(windows))
+        if objects is windows:
+            [profile] = profile_layers(windows)
+            return cls(profile, profile)
+        return cls(*profile_layers(windows, objects))
 
 
-def profile_layers(*layers: DataFrame) -> list[Profile]:
-    """Count the rows and bytes per size class of layers with bounds, all in one job."""
-    side = f"greatest(max_x - min_x, max_y - min_y, pow(2, {SMALLEST_SIZE_CLASS}))"
-    exponent = F.expr(f"least(ceil(log2({side})), {LARGEST_SIZE_CLASS})")
-    sized = reduce(DataFrame.union, (rows.select(F.lit(n), exponent, row_bytes(rows)) for n, rows in enumerate(layers)))
-    classes = sized.toDF("n", "exponent", "size").groupBy("n", "exponent").agg(F.count("*"), F.sum("size")).collect()
-    return [sorted(SizeClass(*row[1:]) for row in classes if row.n == n) for n in range(len(layers))]
+def window_names(objects: DataFrame, windows: DataFrame, on: Sequence[str]) -> dict[str, str]:
+    """New names for the window's shape columns, and for any other that the objects have too."""
+    taken = {*objects.columns, *shape_columns(windows)} - set(on)
+    return {name: WINDOW + name for name in windows.columns if name in taken}
 
 
 def bounds_join(
     objects: DataFrame,
     windows: DataFrame,
     on: Sequence[str] = (),
-    refine: Refiner = lambda pairs: pairs,
-    window_profile: Profile | None = None,
+    refine: Refiner | None = None,
+    profile: JoinProfile | None = None,
 ) -> DataFrame:
     """All pairs of an object and a window whose bounding boxes share a point and that agree on ``on``.
 
-    The result has the columns of both layers. The window's shape columns, and any other that the
-    objects have too, get the prefix ``w_``. ``refine`` is applied right after each underlying join,
-    before a large window column would have to be copied for every pair. Pass ``window_profile`` to
-    reuse the measurement of windows that are joined more than once.
+    The result has the columns of both layers, named by ``window_names``. ``refine`` is applied right
+    after each underlying join, before a large window column would have to be copied for every pair.
+    Pass a ``profile`` to reuse the measurement of layers that are joined more than once.
     """
-    renamed = [c for c in windows.columns if c not in on and (c in objects.columns or c in shape_columns(windows))]
-    prefixed = windows.withColumnsRenamed({name: WINDOW + name for name in renamed})
-    has_size = kind_of(objects) != "points"
-    known = [] if window_profile is None else [window_profile]
-    unknown = ([windows, objects] if has_size and objects is not windows else [windows])[len(known) :]
-    profiles = known + (profile_layers(*unknown) if unknown else [])
-
-    level_of = _choose_ladder(profiles)
-    right = _Side(prefixed, SqlBox.columns(WINDOW), _bytes_per_level(profiles[0], level_of), is_window=True)
-    if has_size:
-        left = _Side(objects, SqlBox.columns(), _bytes_per_level(profiles[-1], level_of))
-    else:
+    profile = profile or JoinProfile.measure(objects, windows)
+    ladder = _Ladder.fitted_to([side for side in profile if side and side.n_rows])
+    prefixed = windows.withColumnsRenamed(window_names(objects, windows, on))
+    right = _Side(prefixed, WINDOW_BOUNDS, ladder.bytes_per_level(profile.windows), is_window=True)
+    if kind_of(objects) == "points":
         left = _Side(objects, SqlBox("x", "y", "x", "y"), None)
+    else:
+        left = _Side(objects, OBJECT_BOUNDS, ladder.bytes_per_level(profile.objects))
+
     columns = [f"`{name}`" for name in dict.fromkeys([*objects.columns, *prefixed.columns])]
-    joins = _plan_joins(left, right, broadcast_bytes(objects.sparkSession))
-    return reduce(DataFrame.union, (refine(_join_on_cells(*join, on).selectExpr(*columns)) for join in joins))
+    parts = _divide(left, right, broadcast_bytes(objects.sparkSession))
+    joined = [part.join(on).selectExpr(*columns) for part in parts]
+    return reduce(DataFrame.union, map(refine, joined) if refine else joined)
+
+
+@dataclass(frozen=True)
+class _Ladder:
+    """The levels in use: ``anchor`` and every ``LEVEL_STEP``-th from there, down to ``finest``."""
+
+    anchor: int
+    finest: int = SMALLEST_SIZE_CLASS
+
+    @classmethod
+    def fitted_to(cls, profiles: Sequence[Profile]) -> "_Ladder":
+        """The anchor's cells are twice as wide as the typical shape of the coarser layer."""
+        ladder = cls(max((profile.exponent_at(0.5) for profile in profiles), default=0) + 1)
+        useful = (ladder.level_of(profile.exponent_at(MIN_LEVEL_SHARE)) for profile in profiles)
+        return replace(ladder, finest=max(useful, default=ladder.anchor))
+
+    def level_of(self, exponent: int) -> int:
+        """The finest level whose cells are at least half as wide as the shapes of a size class."""
+        steps_up = -((self.anchor + 1 - exponent) // LEVEL_STEP)
+        return max(self.anchor + LEVEL_STEP * steps_up, self.finest)
+
+    def bytes_per_level(self, profile: Profile) -> dict[int, int]:
+        """For each level that is home to a shape, at most how large their copies in one grid are."""
+        levels = Counter()
+        for exponent, _, n_bytes in profile.size_classes:
+            level = self.level_of(exponent)
+            cells_per_axis = 2 if exponent <= level else 3
+            levels[level] += n_bytes * cells_per_axis**2
+        return dict(levels) or {self.finest: 0}
 
 
 @dataclass(frozen=True)
 class _Side:
+    """One input of the join. ``levels`` comes from ``_Ladder.bytes_per_level`` and is None for points."""
+
     rows: DataFrame
     bounds: SqlBox
-    # For each level that is home to a shape, the bytes of their copies in one grid. None for points.
     levels: dict[int, int] | None
     is_window: bool = False
 
-    def by_home(self, value: Callable[[int], str]) -> str:
-        """SQL that picks a value by the level on which each shape is at home."""
-        *finer, coarsest = sorted(self.levels)
-        side = f"greatest({self.bounds.max_x} - {self.bounds.min_x}, {self.bounds.max_y} - {self.bounds.min_y})"
-        cases = " ".join(f"WHEN {side} <= pow(2, {level + 1}) THEN {value(level)}" for level in finer)
-        return f"CASE {cases} ELSE {value(coarsest)} END" if finer else value(coarsest)
-
-    def grids(self, home: int, other: "_Side") -> list[float]:
-        """The grids in which a shape from level ``home`` meets the other side, by their cells per unit.
-
-        The sign tells whether the window or the object is the host, so that visitors never meet each other.
-        """
-        pairs = [(level, home) if self.is_window else (home, level) for level in other.levels or [home]]
-        return sorted({2.0**-window if window >= shape else -(2.0**-shape) for shape, window in pairs})
-
     def fits(self, other: "_Side", limit: int) -> bool:
         """Whether all copies that this side needs to meet the other may be broadcast."""
         if self.levels is None:
             return False
-        return sum(size * len(self.grids(home, other)) for home, size in self.levels.items()) <= limit
+        return sum(size * len(self._grids(home, other)) for home, size in self.levels.items()) <= limit
 
     def split(self, other: "_Side", limit: int) -> tuple["_Side", "_Side | None"]:
         """Part the bulk of the shapes from as many of the largest as fit the limit."""
@@ -128,83 +145,78 @@ class _Side:
         """One row per cell ``(_grid, _cx, _cy)`` in which a shape can meet one of the other side."""
         box = self.bounds
         if self.levels is None:
-            rows = self.rows.selectExpr("*", f"explode({_array([2.0**-level for level in other.levels])}) AS _grid")
+            grids = _array([2.0**-level for level in other.levels])
+            rows = self.rows.selectExpr("*", f"explode({grids}) AS _grid")
             return rows.selectExpr("*", f"{_cell('x')} AS _cx", f"{_cell('y')} AS _cy")
+        grids = self._by_home(lambda home: _array(self._grids(home, other)))
         return (
-            self.rows.selectExpr("*", f"explode({self.by_home(lambda home: _array(self.grids(home, other)))}) AS _grid")
+            self.rows.selectExpr("*", f"explode({grids}) AS _grid")
             .selectExpr("*", f"explode(sequence({_cell(box.min_x)}, {_cell(box.max_x)})) AS _cx")
             .selectExpr("*", f"explode(sequence({_cell(box.min_y)}, {_cell(box.max_y)})) AS _cy")
         )
 
-    def _at_home_on(self, levels: list[int]) -> "_Side":
-        rows = self.rows.where(self.by_home(lambda home: str(home in levels)))
-        return replace(self, rows=rows, levels={level: self.levels[level] for level in levels})
-
-
-def _cell(coordinate: str) -> str:
-    return f"floor({coordinate} * abs(_grid))"
-
-
-def _array(values: list[float]) -> str:
-    return f"array({', '.join(f'{value}D' for value in values)})"
-
-
-def _choose_ladder(profiles: Sequence[Profile]) -> Callable[[int], int]:
-    """Map size classes to levels. One level has cells twice as wide as the typical shape of the coarser layer.
+    def _grids(self, home: int, other: "_Side") -> list[float]:
+        """The grids in which a shape from level ``home`` meets the other side, by their cells per unit.
 
-    A finer level pays only where every layer has a tenth of its shapes on it or below.
-    """
-    filled = [profile for profile in profiles if profile]
-    anchor = max((_quantile(profile, 0.5) for profile in filled), default=0) + 1
+        The sign tells whether the window or the object is the host, so that visitors never meet each other.
+        """
+        pairs = [(level, home) if self.is_window else (home, level) for level in other.levels or [home]]
+        return sorted({2.0**-window if window >= shape else -(2.0**-shape) for shape, window in pairs})
 
-    def nearest_level(exponent: int) -> int:
-        return anchor + LEVEL_STEP * ((exponent - anchor + LEVEL_STEP - 2) // LEVEL_STEP)
+    def _by_home(self, value: Callable[[int], str]) -> str:
+        """SQL that picks a value by the level on which each shape is at home."""
+        *finer, coarsest = sorted(self.levels)
+        side = f"greatest({self.bounds.max_x} - {self.bounds.min_x}, {self.bounds.max_y} - {self.bounds.min_y})"
+        cases = " ".join(f"WHEN {side} <= pow(2, {level + 1}) THEN {value(level)}" for level in finer)
+        return f"CASE {cases} ELSE {value(coarsest)} END" if finer else value(coarsest)
 
-    finest = max((nearest_level(_quantile(profile, 0.1)) for profile in filled), default=anchor)
-    return lambda exponent: max(nearest_level(exponent), finest)
+    def _at_home_on(self, levels: list[int]) -> "_Side":
+        rows = self.rows.where(self._by_home(lambda home: str(home in levels)))
+        return replace(self, rows=rows, levels={level: self.levels[level] for level in levels})
 
 
-def _quantile(profile: Profile, share: float) -> int:
-    totals = list(accumulate(size_class.rows for size_class in profile))
-    return next(size_class.exponent for size_class, total in zip(profile, totals) if total >= share * totals[-1])
+class _Part(NamedTuple):
+    """Some objects against some windows. ``small`` is the side to broadcast, if either fits."""
 
+    left: _Side
+    right: _Side
+    small: _Side | None
 
-def _bytes_per_level(profile: Profile, level_of: Callable[[int], int]) -> dict[int, int]:
-    levels = Counter()
-    for exponent, _, size in profile:
-        cells_per_axis = 2 if exponent <= level_of(exponent) else 3
-        levels[level_of(exponent)] += size * cells_per_axis**2
-    return dict(levels) or {level_of(SMALLEST_SIZE_CLASS): 0}
+    def join(self, on: Sequence[str]) -> DataFrame:
+        left, right, small = self
+        keys = ["_cx", "_cy", "_grid", *on]
+        left_cells, right_cells = left.in_cells(right), right.in_cells(left)
+        if small is right:
+            pairs = left_cells.join(F.broadcast(right_cells), keys)
+        elif small is left:
+            pairs = F.broadcast(left_cells).join(right_cells, keys)
+        else:
+            pairs = salted_join(left_cells, right_cells, keys)
+        pairs = pairs.where(left.bounds.meets(right.bounds))
+        if left.levels is None:
+            return pairs
+        return pairs.where(f"{_cell(SHARED_BOUNDS.min_x)} = _cx AND {_cell(SHARED_BOUNDS.min_y)} = _cy")
 
 
-def _plan_joins(left: _Side, right: _Side, limit: int) -> list[tuple[_Side, _Side, _Side | None]]:
-    """Cover all pairs by joins of (left part, right part, the part to broadcast, if any)."""
+def _divide(left: _Side, right: _Side, limit: int) -> list[_Part]:
+    """Cover every pair by exactly one part."""
     if right.fits(left, limit):
-        return [(left, right, right)]
+        return [_Part(left, right, right)]
     if left.fits(right, limit):
-        return [(left, right, left)]
+        return [_Part(left, right, left)]
     right_bulk, right_large = right.split(left, limit)
     left_bulk, left_large = left.split(right_bulk, limit)
-    joins = [
-        (left_bulk, right_bulk, right_bulk if right_bulk.fits(left_bulk, limit) else None),
-        (left, right_large, right_large),
-        (left_large, right_bulk, left_large),
+    parts = [
+        _Part(left_bulk, right_bulk, right_bulk if right_bulk.fits(left_bulk, limit) else None),
+        _Part(left, right_large, right_large),
+        _Part(left_large, right_bulk, left_large),
     ]
-    return [join for join in joins if join[0] and join[1]]
+    return [part for part in parts if part.left and part.right]
 
 
-def _join_on_cells(left: _Side, right: _Side, small: _Side | None, on: Sequence[str]) -> DataFrame:
-    keys = ["_cx", "_cy", "_grid", *on]
-    left_cells, right_cells = left.in_cells(right), right.in_cells(left)
-    if small is right:
-        pairs = left_cells.join(F.broadcast(right_cells), keys)
-    elif small is left:
-        pairs = F.broadcast(left_cells).join(right_cells, keys)
-    else:
-        pairs = salted_join(left_cells, right_cells, keys)
-    a, b = left.bounds, right.bounds
-    meet = f"{a.min_x} <= {b.max_x} AND {a.max_x} >= {b.min_x} AND {a.min_y} <= {b.max_y} AND {a.max_y} >= {b.min_y}"
-    if left.levels is None:
-        return pairs.where(meet)
-    corner_x, corner_y = _cell(f"greatest({a.min_x}, {b.min_x})"), _cell(f"greatest({a.min_y}, {b.min_y})")
-    return pairs.where(f"{meet} AND {corner_x} = _cx AND {corner_y} = _cy")
+def _cell(coordinate: str) -> str:
+    return f"floor({coordinate} * abs(_grid))"
+
+
+def _array(values: list[float]) -> str:
+    return f"array({', '.join(f'{value}D' for value in values)})"

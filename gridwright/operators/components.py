@@ -15,7 +15,7 @@ LINKS_PER_TASK_ROW = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For a table of two bigint columns: every ``node`` in it and its ``component``, the lowest node it is linked to.
+    """For a table of two bigint columns: every ``node`` in it and its ``component``, named by its lowest node.
 
     Each task first contracts the links that it holds. What remains to be done is a much smaller
     graph, of the local components that share a node, and that is contracted in turn until it fits one
@@ -37,7 +37,8 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
 
 def _merge(stars: DataFrame, depth: int) -> DataFrame:
     """Give all nodes of a component one label, where different tasks have given a node different ones."""
-    leaders = materialize(stars.groupBy("node").agg(F.min_by("label", F.xxhash64("label", F.lit(depth))).alias("leader")))
+    leader = F.min_by("label", F.xxhash64("label", F.lit(depth)))
+    leaders = materialize(stars.groupBy("node").agg(leader.alias("leader")))
     bridges = stars.join(leaders, "node").where("label != leader").select("label", "leader").distinct()
     smaller, fits = _contract(bridges.repartition("label"), depth)
     merged = (_finish(smaller) if fits else _merge(smaller, depth + 1)).toDF("leader", "label")
@@ -45,6 +46,7 @@ def _merge(stars: DataFrame, depth: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, depth: int) -> tuple[DataFrame, bool]:
+    """Each task's links as stars of ``node`` and ``label``, and whether all stars together fit one task."""
     stars, count = materialize_counted(_labels(links, depth))
     return stars, count <= _links_per_task(links)
 
@@ -54,7 +56,8 @@ def _finish(stars: DataFrame) -> DataFrame:
 
 
 def _labels(links: DataFrame, seed: int | None) -> DataFrame:
-    return links.mapInArrow(partial(contract, chunk_links=_links_per_task(links), seed=seed), "node bigint, label bigint")
+    label_chunks = partial(contract, chunk_links=_links_per_task(links), seed=seed)
+    return links.mapInArrow(label_chunks, "node bigint, label bigint")
 
 
 def _links_per_task(links: DataFrame) -> int:

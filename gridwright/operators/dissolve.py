@@ -3,43 +3,58 @@
 An edge belongs to the outline of a union wherever there are polygons on exactly one side of it. A
 self-join brings each edge together with the nearby edges of every polygon, its own included. These
 say where along the edge that polygon starts or stops covering its left and right (see
-``functions.edges``), and running sums over these events cut out the outline. Area and length are sums
+``functions.edges``), and one window over these events cuts out the outline. Area and length are sums
 over the outline's segments; they are gathered only where a row has to hold the finished rings.
+
+Ids must be unique integers.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwright.functions import edges as edge
 from gridwright.functions import polygons, strips
-from gridwright.functions.edges import SqlBox, Turns
-from gridwright.geometry import BOUNDS, RINGS_TYPE
+from gridwright.functions.edges import Turns
+from gridwright.geometry import RINGS_TYPE
 from gridwright.kernels.rings import link_rings
-from gridwright.operators.cell_join import WINDOW, bounds_join, profile_layers
+from gridwright.operators.cell_join import SHARED_BOUNDS, WINDOW_BOUNDS, JoinProfile, bounds_join
 from gridwright.operators.components import with_component
-from gridwright.operators.joins import SHARED_BOUNDS, index_polygons
+from gridwright.operators.joins import index_polygons
 from gridwright.operators.layers import distinct_shapes
 from gridwright.plans.shaping import pin
 
-_ENDS = ("x1", "y1", "x2", "y2")
-
 
 def covered_area(layer: DataFrame, id_column: str, by: Sequence[str]) -> DataFrame:
-    """Per value of ``by``: ``n_polygons`` and the ``area`` that they cover, overlaps counted once."""
+    """``n_polygons`` and the ``area`` that they cover, overlaps counted once, without building any outline.
+
+    There is one row per value of ``by``, and one that is marked ``overall`` for the whole layer.
+    """
     shapes = _Shapes(layer, id_column, by)
+    segments = _sweep(shapes.side_events(across_groups=True), in_group="same_group", in_layer="true")
     # Summing per whole unit of x first keeps small areas accurate far from the origin.
-    columns = shapes.outline().groupBy("_group", F.rint("x1").alias("x")).agg(
-        F.expr("sum(((x1 - rint(x1)) + (x2 - rint(x1))) / 2 * (y2 - y1)) AS area"), F.expr("sum(y2 - y1) AS rise")
+    columns = (
+        segments.selectExpr("*", "stack(2, _group, in_group, NULL, in_layer) AS (scope, direction)")
+        .where("direction != 0")
+        .groupBy("scope", F.rint("x1").alias("x"))
+        .agg(
+            F.expr("sum(direction * ((x1 - rint(x1)) + (x2 - rint(x1))) / 2 * (y2 - y1)) AS area"),
+            F.expr("sum(direction * (y2 - y1)) AS rise"),
+        )
+    )
+    totals = (
+        columns.selectExpr("scope", "0L AS n_polygons", "area + x * rise AS area")
+        .union(shapes.rows.selectExpr("_group", "n_polygons", "0D"))
+        .union(shapes.rows.selectExpr("NULL", "coalesce(sum(n_polygons), 0)", "0D"))
+        .groupBy("scope")
+        .agg(F.sum("n_polygons").alias("n_polygons"), F.sum("area").alias("area"))
     )
-    parts = columns.selectExpr("_group", "0L AS n_polygons", "area + x * rise AS area")
-    parts = parts.union(shapes.rows.selectExpr("_group", "n_polygons", "0D AS area"))
-    totals = parts.groupBy("_group").agg(F.sum("n_polygons").alias("n_polygons"), F.sum("area").alias("area"))
-    return totals.select(*(f"_group.{name}" for name in by), "n_polygons", "area")
+    overall = F.col("scope").isNull().alias("overall")
+    return totals.select(overall, *(f"scope.{name}" for name in by), "n_polygons", "area")
 
 
-def dissolve(layer: DataFrame, id_column: str, by: Sequence[str]) -> DataFrame:
+def dissolve(layer: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
     """Merge the polygons per value of ``by``: ``n_polygons``, ``area``, ``outline_length`` and ``rings``."""
     shapes = _Shapes(layer, id_column, by)
     merged = _assemble(shapes.rows, shapes.outline(), "_group")
@@ -50,7 +65,8 @@ def connected_pieces(layer: DataFrame, id_column: str) -> DataFrame:
     """Like ``dissolve`` for the whole layer, with one row per set of touching polygons, named ``piece_id``."""
     shapes = _Shapes(layer, id_column, ())
     pieces = with_component(shapes.rows.select("_shape", "n_polygons"), "_shape", shapes.touching(), "piece_id")
-    return _assemble(pieces, shapes.outline().join(pieces.select("_shape", "piece_id"), "_shape"), "piece_id")
+    outline = shapes.outline().join(pieces.select("_shape", "piece_id"), "_shape")
+    return _assemble(pieces, outline, "piece_id")
 
 
 class _Shapes:
@@ -58,61 +74,51 @@ class _Shapes:
 
     def __init__(self, layer: DataFrame, id_column: str, by: Sequence[str]):
         # As a struct, a group whose values are null still joins with itself.
-        grouped = layer.withColumns({"_group": F.struct(*by) if by else F.lit(0), "_shape": F.col(id_column).cast("bigint")})
-        distinct = distinct_shapes(grouped, "_shape", "n_polygons", within=["_group"])
-        tasks = int(layer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.rows = index_polygons(distinct.repartition(tasks, "_shape"))
-        [self._profile] = profile_layers(self.rows)
+        group = F.struct(*by) if by else F.lit(0)
+        grouped = layer.withColumns({"_group": group, "_shape": F.col(id_column).cast("bigint")})
+        self.rows = index_polygons(distinct_shapes(grouped, "_shape", "n_polygons", within=["_group"]))
+        self._group_key = ["_group"] if by else []
+        self._profile = JoinProfile.measure(self.rows, self.rows)
 
     def touching(self) -> DataFrame:
-        """The pairs of shapes that share a point."""
-        shared = SHARED_BOUNDS
+        """The pairs of shapes of a group that share a point."""
 
         def test(pairs: DataFrame) -> DataFrame:
-            ordered = pairs.where("_shape < w__shape")
-            local = strips.with_edges_between(ordered, shared.min_y, shared.max_y, _a="strips", _b="w_strips")
-            return local.where(polygons.polygons_meet("_a", "_b", shared)).select("_shape", "w__shape")
+            ordered, heights = pairs.where("_shape < w__shape"), (SHARED_BOUNDS.min_y, SHARED_BOUNDS.max_y)
+            local = strips.with_edges_between(ordered, *heights, _a="edge_index", _b="w_edge_index")
+            return local.where(polygons.polygons_meet("_a", "_b", SHARED_BOUNDS)).select("_shape", "w__shape")
+
+        return bounds_join(self.rows, self.rows, self._group_key, test, self._profile)
+
+    def side_events(self, across_groups: bool) -> DataFrame:
+        """What the shapes of its own group, or of all groups, do along each edge of a shape."""
+        on, same_group = ([], "_group = w__group") if across_groups else (self._group_key, "true")
 
-        return bounds_join(self.rows, self.rows, ["_group"], test, self._profile)
+        def events(pairs: DataFrame) -> DataFrame:
+            return _side_events(pairs.withColumn("same_group", F.expr(same_group)))
+
+        return bounds_join(self.rows, self.rows, on, events, self._profile)
 
     def outline(self) -> DataFrame:
-        """The segments ``x1, y1, x2, y2`` that bound each group's union, which lies on their left."""
-        events = bounds_join(self.rows, self.rows, ["_group"], _side_events, self._profile)
-        one_edge = ["_shape", "edge", "_group"]
-        per_polygon = Window.partitionBy(*one_edge, "other").orderBy("t", "x", "y").rowsBetween(Window.unboundedPreceding, 0)
-        along_edge = Window.partitionBy(*one_edge).orderBy("t", "x", "y")
-        so_far = along_edge.rowsBetween(Window.unboundedPreceding, 0)
-
-        # A polygon enters a side on its odd toggles and leaves it on the even ones.
-        changes = {side: F.col(side) * (2 * (F.sum(side).over(per_polygon) % 2) - 1) for side in ("on_left", "on_right")}
-        swept = events.repartition(*one_edge).withColumns(changes).select(
-            "_shape",
-            "_group",
-            F.struct("t", "x", "y").alias("here"),
-            F.lead(F.struct("t", "x", "y")).over(along_edge).alias("next"),
-            *(F.sum(name).over(so_far).alias(name) for name in ("on_left", "on_right", "senior")),
-        )
-        bounding = swept.where("next.t > here.t AND senior = 0 AND (on_left > 0) != (on_right > 0)")
-        directed = bounding.selectExpr("_shape", "_group", "IF(on_left > 0, here, next) AS a", "IF(on_left > 0, next, here) AS b")
-        return directed.selectExpr("_shape", "_group", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2").where("x1 != x2 OR y1 != y2")
+        """Each ``segment`` of the boundary of a group's union, which lies on its left."""
+        forwards = "struct(x1, y1, x2, y2)"
+        backwards = "named_struct('x1', x2, 'y1', y2, 'x2', x1, 'y2', y1)"
+        bounding = _sweep(self.side_events(across_groups=False), direction="true").where("direction != 0")
+        return bounding.selectExpr("_shape", "_group", f"IF(direction > 0, {forwards}, {backwards}) AS segment")
 
 
 def _edge_pairs(pairs: DataFrame) -> DataFrame:
     """Each edge ``e`` of a shape near the other shape, with each edge ``f`` of that which is beside or right of it."""
-    own = _each_edge(pairs, "strips", SHARED_BOUNDS, "e").where(edge.is_near("e", SqlBox.columns(WINDOW)))
-    both = _each_edge(own, "w_strips", edge.bounds("e"), "f")
-    rightwards = edge.bounds("e")._replace(max_x="double('Infinity')")
-    return both.where(edge.is_near("f", rightwards)).select("_shape", "_group", F.col("w__shape").alias("other"), "e", "f")
-
-
-def _each_edge(rows: DataFrame, index: str, heights: SqlBox, name: str) -> DataFrame:
-    entries = rows.select("*", F.posexplode(strips.strip_entries(index, heights.min_y, heights.max_y)).alias("nth", name))
-    once = entries.where(F.col(f"{name}.fresh") | (F.col("nth") < strips.strip_size(index, heights.min_y)))
-    return once.where(edge.has_length(name)).drop("nth")
+    own = strips.explode_edges_between(pairs, "edge_index", SHARED_BOUNDS.min_y, SHARED_BOUNDS.max_y, "e")
+    own = own.where(f"{edge.is_near('e', WINDOW_BOUNDS)} AND {edge.has_length('e')}")
+    reach = edge.bounds("e").open_to_the_right()
+    both = strips.explode_edges_between(own, "w_edge_index", reach.min_y, reach.max_y, "f")
+    both = both.where(f"{edge.is_near('f', reach)} AND {edge.has_length('f')}")
+    return both.selectExpr("_shape", "_group", "w__shape AS other", "same_group", "e", "f")
 
 
 def _side_events(pairs: DataFrame) -> DataFrame:
-    """The places ``t, x, y`` along each edge where the ``other`` polygon toggles its left or right side.
+    """The places ``t, x1, y1`` along each edge where the ``other`` polygon toggles its right side, or ``both_sides``.
 
     Of several edges that run along each other only the first may draw the outline; ``senior`` goes
     up and down where those begin and end that rank before this one.
@@ -123,37 +129,77 @@ def _side_events(pairs: DataFrame) -> DataFrame:
         f_first=F.expr("other < _shape OR (other = _shape AND f.no < e.no)"),
         **{name: F.expr(value) for name, value in Turns.of("e", "f")._asdict().items()},
     )
-    begins = f"IF(f_first, int(signum({edge.alignment('e', 'f')})), 0)"
-    vertex = "CASE WHEN f_start = 0D THEN f.{0}1 WHEN f_end = 0D THEN f.{0}2 END"
-    events = measured.selectExpr(
-        "*",
-        f"""stack(4,
-            {edge.encloses_start("e", "f", turns)}, e.x1, e.y1, 1, 0,
-            {edge.crosses_path(turns)}, {vertex.format("x")}, {vertex.format("y")}, 1, 0,
-            {edge.runs_along(turns)}, f.x1, f.y1, 0, 1,
-            {edge.runs_along(turns)}, f.x2, f.y2, 0, -1
-        ) AS (happens, vertex_x, vertex_y, on_left, end_of_f)""",
-    ).where("happens")
+    touching_vertex = "CASE WHEN f_start = 0D THEN f.{0}1 WHEN f_end = 0D THEN f.{0}2 END"
+    toggles = f"""stack(4,
+        {edge.encloses_start("e", "f", turns)}, e.x1, e.y1, true, 0,
+        {edge.crosses_path(turns)}, {touching_vertex.format("x")}, {touching_vertex.format("y")}, true, 0,
+        {edge.runs_along(turns)}, f.x1, f.y1, false, 1,
+        {edge.runs_along(turns)}, f.x2, f.y2, false, -1
+    ) AS (happens, vertex_x, vertex_y, both_sides, end_of_f)"""
     t = f"coalesce({edge.fraction_at('e', 'vertex_x', 'vertex_y')}, {edge.zero_between('e_start', 'e_end')})"
-    # Both edges of a crossing compute it from the first of the two, so their segments end in the same point.
-    place = """CASE WHEN t = 0D THEN e.{0}1 WHEN t = 1D THEN e.{0}2 WHEN vertex_{0} IS NOT NULL THEN vertex_{0}
-        WHEN f_first THEN f.{0}1 + {1} * (f.{0}2 - f.{0}1) ELSE e.{0}1 + t * (e.{0}2 - e.{0}1) END AS {0}"""
-    return events.selectExpr("*", f"least(greatest({t}, 0D), 1D) AS t").selectExpr(
+    events = pin(measured.selectExpr("*", toggles).where("happens"), t=F.expr(f"greatest({t}, 0D)"))
+
+    def place(axis: str) -> str:
+        # Both edges of a crossing compute it from the first of the two, so their segments end in the same point.
+        return f"""CASE
+            WHEN t = 0D THEN e.{axis}1
+            WHEN vertex_{axis} IS NOT NULL THEN vertex_{axis}
+            WHEN f_first THEN f.{axis}1 + {edge.zero_between("f_start", "f_end")} * (f.{axis}2 - f.{axis}1)
+            ELSE e.{axis}1 + t * (e.{axis}2 - e.{axis}1) END"""
+
+    return events.where("t < 1D").selectExpr(
         "_shape",
-        "e.no AS edge",
         "_group",
-        "other",
+        "e.no AS edge",
         "t",
-        *(place.format(axis, edge.zero_between("f_start", "f_end")) for axis in "xy"),
-        "on_left",
-        "1 AS on_right",
-        f"end_of_f * {begins} AS senior",
+        f"{place('x')} AS x1",
+        f"{place('y')} AS y1",
+        "e.x2 AS end_x",
+        "e.y2 AS end_y",
+        "other",
+        "same_group",
+        "both_sides",
+        f"IF(f_first, end_of_f * int(signum({edge.alignment('e', 'f')})), 0) AS senior",
+    )
+
+
+def _sweep(events: DataFrame, **unions: str) -> DataFrame:
+    """Cut the edges at their events into segments ``x1, y1, x2, y2``, and tell which unions they bound.
+
+    Each union is given as the condition under which an event counts for it. Its column is 1 if the
+    union lies only on the left of a segment, -1 if only on the right, and otherwise 0.
+    """
+    along_edge = Window.partitionBy("_shape", "edge").orderBy("t", "x1", "y1")
+    so_far = along_edge.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def covered(toggles: str) -> Column:
+        # Two toggles by one polygon cancel out, which leaves the hashes of those that still cover the side.
+        return (F.expr(f"bit_xor(IF({toggles}, xxhash64(other), 0))").over(so_far) != 0).cast("int")
+
+    def direction(counts: str) -> Column:
+        drawn_by_another = F.expr(f"sum(IF({counts}, senior, 0))").over(so_far) > 0
+        return F.when(drawn_by_another, 0).otherwise(covered(f"{counts} AND both_sides") - covered(counts))
+
+    segments = events.select(
+        "_shape",
+        "_group",
+        "x1",
+        "y1",
+        F.coalesce(F.lead("x1").over(along_edge), "end_x").alias("x2"),
+        F.coalesce(F.lead("y1").over(along_edge), "end_y").alias("y2"),
+        (F.lead("t", default=1.0).over(along_edge) > F.col("t")).alias("advances"),
+        *(direction(counts).alias(name) for name, counts in unions.items()),
     )
+    return segments.where("advances AND (x1 != x2 OR y1 != y2)")
 
 
 def _assemble(members: DataFrame, outline: DataFrame, key: str) -> DataFrame:
-    parts = members.select(key, "n_polygons").unionByName(outline.select(key, F.struct(*_ENDS).alias("s")), allowMissingColumns=True)
-    gathered = parts.groupBy(key).agg(F.sum("n_polygons").alias("n_polygons"), F.sort_array(F.collect_list("s")).alias("segments"))
+    gathered = (
+        members.select(key, "n_polygons")
+        .unionByName(outline.select(key, "segment"), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.sum("n_polygons").alias("n_polygons"), F.sort_array(F.collect_list("segment")).alias("segments"))
+    )
     trapezoid = "((s.x1 - segments[0].x1) + (s.x2 - segments[0].x1)) / 2 * (s.y2 - s.y1)"
     return gathered.select(
         key,

@@ -1,101 +1,130 @@
-"""A distance join in space and time: how soon each event is followed by another one nearby."""
+"""A distance join in space and time: how soon each event is followed by another one nearby.
 
+Pairing each event with all followers in its horizon grows with the square of the traffic. Where that is
+heavy, events first look within a short span of time and then within ever longer ones. Most are settled
+early, and the others need only the first followers of each position in each shorter span.
+
+Times and spans are in microseconds.
+"""
+
+import math
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwright.functions.shapes import point_distance
 from gridwright.geometry import Point
 from gridwright.plans.checkpoints import materialize
+from gridwright.plans.skew import salt
 
-# With more followers than this in one cell and time span, shorter spans are searched first.
-CROWDED = 2048
+# If the average event would meet more followers than this, shorter spans are searched first.
+CROWDED = 64
 SPAN_RATIO = 32
+RADII_PER_CELL = 8
+SAMPLED_SHARE = 1 / 16
 
 _EVENT = ("owner", "t", "x", "y")
 _KEY = ("_span", "_cx", "_cy")
 
 
-def wait_for_follower(events: DataFrame, followers: DataFrame, radius: float, horizon: timedelta, crowded: int = CROWDED) -> DataFrame:
+def wait_for_follower(
+    events: DataFrame, followers: DataFrame, radius: float, horizon: timedelta, crowded: float = CROWDED
+) -> DataFrame:
     """For every distinct event, its number of ``copies`` and the seconds to ``wait`` for the first follower.
 
     Both tables have the columns ``owner, time, x, y``. A follower counts if it has another owner, is
     nearer than ``radius`` and comes at most ``horizon`` later; without one, ``wait`` is null.
-
-    Pairing each event with all followers in its horizon grows with the square of the traffic. Where
-    that is heavy, events first look within a short span of time and then within ever longer ones. Most
-    are settled early, and the others need only the first followers of each position in each shorter span.
     """
     limit = horizon // timedelta(microseconds=1)
-    waiting = _in_microseconds(events).groupBy(*_EVENT).agg(F.count("*").alias("copies"))
-    followers = _in_microseconds(followers)
-    settled, shorter = [], None
-    for span in _spans(followers, radius, limit, crowded):
-        is_last = span >= limit
-        offered = _in_cells(_earliest(followers, shorter) if shorter else followers, radius, span, also_span_before=is_last)
-        waits = _first_match(waiting, offered, radius, span, limit)
-        if not is_last:
-            waits = materialize(waits)
-            waiting, waits = waits.where("wait IS NULL").drop("wait"), waits.where("wait IS NOT NULL")
-        settled.append(waits)
-        shorter = span
-    time = F.expr("timestampadd(MICROSECOND, t, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS time")
-    return reduce(DataFrame.union, settled).select("owner", time, "x", "y", "copies", (F.col("wait") / 1e6).alias("wait"))
+    events, followers = _in_microseconds(events), _in_microseconds(followers)
+    *short_spans, full_span = _spans(_followers_per_event(events, followers, radius, limit) / crowded, limit)
+
+    waiting, settled = events.groupBy(*_EVENT).agg(F.count("*").alias("copies")), []
+    if short_spans:
+        followers = materialize(_earliest(followers, span=1))
+    for span in short_spans:
+        offered = _in_reach(followers, radius, span, spans_back=0)
+        waits = materialize(_first_match(waiting, offered, radius, span, limit))
+        settled.append(waits.where("wait IS NOT NULL"))
+        waiting, followers = waits.where("wait IS NULL").drop("wait"), materialize(_earliest(followers, span))
+    offered = _in_reach(followers, radius, full_span, spans_back=1)
+    settled.append(_first_match(waiting, offered, radius, full_span, limit))
+
+    time = "timestampadd(MICROSECOND, t, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS time"
+    return reduce(DataFrame.union, settled).selectExpr("owner", time, "x", "y", "copies", "wait / 1E6 AS wait")
 
 
 def _in_microseconds(rows: DataFrame) -> DataFrame:
-    seconds = "unix_date(date(time)) * 86400L + hour(time) * 3600 + minute(time) * 60"
-    return rows.selectExpr("owner", f"({seconds}) * 1000000 + bigint(extract(SECOND FROM time) * 1000000) AS t", "x", "y")
+    minutes = "(unix_date(date(time)) * 24L + hour(time)) * 60 + minute(time)"
+    t = f"({minutes}) * 60000000 + bigint(extract(SECOND FROM time) * 1000000) AS t"
+    return rows.selectExpr("owner", t, "x", "y")
+
+
+def _span_start(time: str, span: int) -> Column:
+    return F.expr(f"{time} - pmod({time}, {span}L)")
+
+
+def _cell(coordinate: Column, radius: float) -> Column:
+    return F.floor(coordinate / (RADII_PER_CELL * radius))
 
 
 def _with_key(rows: DataFrame, radius: float, span: int) -> DataFrame:
-    cell = {f"_c{axis}": F.floor(F.col(axis) / _cell_side(radius)) for axis in "xy"}
-    return rows.withColumns({"_span": F.expr(f"t - pmod(t, {span}L)"), **cell})
+    key = _span_start("t", span), _cell(F.col("x"), radius), _cell(F.col("y"), radius)
+    return rows.withColumns(dict(zip(_KEY, key)))
 
 
-def _cell_side(radius: float) -> float:
-    return 8 * radius
+def _followers_per_event(events: DataFrame, followers: DataFrame, radius: float, limit: int) -> float:
+    """Estimate from a sample how many followers share a cell and a horizon with the average event."""
+    sampled_events = events.sample(SAMPLED_SHARE, seed=1).withColumn("is_event", F.lit(True))
+    sampled_followers = followers.sample(SAMPLED_SHARE, seed=1 << 32).withColumn("is_event", F.lit(False))
+    loads = (
+        _with_key(sampled_events.union(sampled_followers), radius, max(limit, 1))
+        .groupBy(*_KEY)
+        .agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("followers"))
+    )
+    [per_event] = loads.selectExpr("try_divide(sum(double(events) * followers), sum(events))").first()
+    return (per_event or 0) / SAMPLED_SHARE
 
 
-def _spans(followers: DataFrame, radius: float, limit: int, crowded: int) -> list[int]:
-    """Nested spans of time from the shortest, in which no cell is crowded, to one that covers the horizon."""
-    share = min(32 / crowded, 1.0)
-    loads = _with_key(followers.sample(share, seed=0), radius, max(limit, 1)).groupBy(*_KEY).count()
-    busiest = (loads.agg(F.max("count")).first()[0] or 0) / share
+def _spans(overload: float, limit: int) -> list[int]:
+    """Nested spans of time from the shortest, which is not crowded, to one that covers the horizon."""
     steps = 0
-    while busiest > crowded * SPAN_RATIO**steps and SPAN_RATIO ** (steps + 1) <= limit:
+    while overload > SPAN_RATIO**steps and SPAN_RATIO ** (steps + 1) <= limit:
         steps += 1
-    shortest = max(-(-limit // SPAN_RATIO**steps), 1)
+    shortest = max(math.ceil(limit / SPAN_RATIO**steps), 1)
     return [shortest * SPAN_RATIO**step for step in range(steps + 1)]
 
 
 def _earliest(followers: DataFrame, span: int) -> DataFrame:
     """The first two owners per position and span: an event before the span can rule out only its own."""
-    slot = ["x", "y", "_slot"]
-    firsts = followers.withColumn("_slot", F.expr(f"t - pmod(t, {span}L)")).groupBy(*slot, "owner").agg(F.min("t").alias("t"))
-    return firsts.withColumn("_nth", F.row_number().over(Window.partitionBy(slot).orderBy("t", "owner"))).where("_nth <= 2")
+    firsts = followers.groupBy("x", "y", _span_start("t", span).alias("_span"), "owner").agg(F.min("t").alias("t"))
+    nth = F.row_number().over(Window.partitionBy("_span", "x", "y").orderBy("t", "owner"))
+    return firsts.withColumn("_nth", nth).where("_nth <= 2").select(*_EVENT)
 
 
-def _in_cells(followers: DataFrame, radius: float, span: int, also_span_before: bool) -> DataFrame:
-    """Copy each follower to the keys of all events that it could follow."""
+def _in_reach(followers: DataFrame, radius: float, span: int, spans_back: int) -> DataFrame:
+    """Copy each follower, with the prefix ``f_``, to the keys of all events that it could follow."""
     rows = followers.select(*(F.col(name).alias(f"f_{name}") for name in _EVENT))
     for axis in "xy":
-        low, high = (F.floor((F.col(f"f_{axis}") + offset) / _cell_side(radius)) for offset in (-radius, radius))
+        low, high = (_cell(F.col(f"f_{axis}") + offset, radius) for offset in (-radius, radius))
         rows = rows.withColumn(f"_c{axis}", F.explode(F.sequence(low, high)))
-    own = F.expr(f"f_t - pmod(f_t, {span}L)")
-    return rows.withColumn("_span", F.explode(F.array(own, own - span)) if also_span_before else own)
+    starts = (_span_start("f_t", span) - back * span for back in range(spans_back + 1))
+    return rows.withColumn("_span", F.explode(F.array(*starts)))
 
 
 def _first_match(waiting: DataFrame, offered: DataFrame, radius: float, span: int, limit: int) -> DataFrame:
-    keyed, delay = _with_key(waiting, radius, span), F.col("f_t") - F.col("t")
-    offered = offered.withColumnsRenamed({name: f"f{name}" for name in _KEY})
-    follows = [F.col(name) == F.col(f"f{name}") for name in _KEY] + [
+    """Add ``wait`` to the events: the least delay of an offered follower that counts."""
+    keyed, offered, keys = salt(_with_key(waiting, radius, span), offered, _KEY, split_right=False)
+    offered = offered.withColumnsRenamed({name: f"f{name}" for name in keys})
+    delay = F.col("f_t") - F.col("t")
+    follows = [
+        *(F.col(name) == F.col(f"f{name}") for name in keys),
         delay.between(0, limit),
         F.col("owner") != F.col("f_owner"),
         point_distance(Point.columns(), Point.columns("f_")) < radius,
     ]
     # Grouping by the join key as well keeps the join's partitioning, so the pairs are never shuffled.
     pairs = keyed.join(offered.hint("merge"), follows, "left")
-    return pairs.groupBy(*keyed.columns).agg(F.min(delay).alias("wait")).drop(*_KEY)
+    return pairs.groupBy(*keyed.columns).agg(F.min(delay).alias("wait")).drop(*keys)

@@ -1,26 +1,23 @@
 """Grids: small tables of cells (``grid_id`` and a box) that divide a layer into shares of work."""
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwright.functions.hilbert import with_hilbert_value
 from gridwright.functions.numbers import with_bucket
 from gridwright.functions.shapes import extent_aggregates
-from gridwright.geometry import BOUNDS, Box, Point, bounds_of, centre_of
+from gridwright.geometry import BOUNDS, BOUNDS_SCHEMA, Box, Point, bounds_of, centre_of
 from gridwright.operators.layers import bounding_boxes, measure
 from gridwright.operators.nearest import with_nearest_site
 from gridwright.operators.sampling import draw, sample_size
-from gridwright.plans.checkpoints import materialize
 from gridwright.plans.ordering import with_rank
 from gridwright.plans.shaping import small_table
 
 GRID_TYPES = ("equalgrid", "hilbert", "rtree", "voronoi")
-_BOX = "min_x double, min_y double, max_x double, max_y double"
-_QUADTREE_LEVELS_PER_PASS = 4
+GRID_SCHEMA = f"grid_id int, {BOUNDS_SCHEMA}"
 
 
 def check_grid_type(grid_type: str) -> None:
@@ -28,37 +25,54 @@ def check_grid_type(grid_type: str) -> None:
         raise ValueError(f"unknown grid type {grid_type!r}; expected one of {', '.join(GRID_TYPES)}")
 
 
-def build_grid(layer: DataFrame, id_column: str, grid_type: str, partitions: int) -> DataFrame:
-    """A grid of about ``partitions`` cells from a one-percent sample, or one cell if the layer is too small for that.
+class GridBuilder:
+    """Builds grids of about ``partitions`` cells for a layer, all from the same one-percent sample.
 
-    Cells that are fitted to a sample need not cover the whole layer; ``tagging`` sends the rest to overflow.
+    A layer that is too small for a sample gets one cell. Cells that are fitted to a sample need not
+    cover the whole layer; ``tagging`` sends the rest to overflow.
     """
-    check_grid_type(grid_type)
-    count, extent = measure(layer)
-    size = sample_size(count, partitions) if count > partitions else 0
-    if size == 0 or grid_type == "equalgrid":
-        return equal_grid(layer.sparkSession, extent, partitions if size else 1)
-    sample = draw(bounding_boxes(layer).select(id_column, *BOUNDS), id_column, count, size).drop("rank")
-    if grid_type == "hilbert":
-        cells = hilbert_grid(sample, partitions, extent)
-    elif grid_type == "rtree":
-        cells = str_grid(sample, id_column, partitions)
-    else:
-        cells = voronoi_grid(sample, id_column, partitions)
-    return materialize(cells.select("grid_id", *BOUNDS))
+
+    def __init__(self, layer: DataFrame, id_column: str, partitions: int):
+        self._layer, self._id_column, self._partitions = layer, id_column, partitions
+        self.count, self.extent = measure(layer)
+        self._sample_size = sample_size(self.count, partitions) if self.count > partitions else 0
+
+    def build(self, grid_type: str) -> DataFrame:
+        check_grid_type(grid_type)
+        if self._sample_size == 0:
+            cells = equal_grid(self._layer.sparkSession, self.extent, 1)
+        elif grid_type == "equalgrid":
+            cells = equal_grid(self._layer.sparkSession, self.extent, self._partitions)
+        elif grid_type == "hilbert":
+            cells = hilbert_grid(self._sample, self._partitions, self.extent)
+        elif grid_type == "rtree":
+            cells = str_grid(self._sample, self._id_column, self._partitions)
+        else:
+            cells = voronoi_grid(self._sample, self._id_column, self._partitions)
+        return cells.select("grid_id", *BOUNDS)
+
+    @cached_property
+    def _sample(self) -> DataFrame:
+        boxes = bounding_boxes(self._layer).select(self._id_column, *BOUNDS)
+        return draw(boxes, self._id_column, self.count, self._sample_size).drop("rank")
 
 
 def equal_grid(spark: SparkSession, extent: Box | None, partitions: int) -> DataFrame:
-    """``a = floor(sqrt(partitions))`` equal cells along each axis. That in column i and row j is ``i * (a + 1) + j``."""
+    """``a = floor(sqrt(partitions))`` equal cells along each axis; column i and row j give the id ``i (a + 1) + j``."""
     per_axis = math.isqrt(partitions)
+    if extent is None:
+        return small_table(spark, [], GRID_SCHEMA)
 
     def spans(low: float, high: float) -> list[tuple[float, float]]:
         lines = [low + i * ((high - low) / per_axis) for i in range(per_axis)]
         return list(zip(lines, [*lines[1:], high]))
 
-    columns, rows = (spans(extent.min_x, extent.max_x), spans(extent.min_y, extent.max_y)) if extent else ([], [])
-    cells = [(i * (per_axis + 1) + j, x0, y0, x1, y1) for i, (x0, x1) in enumerate(columns) for j, (y0, y1) in enumerate(rows)]
-    return small_table(spark, cells, f"grid_id int, {_BOX}")
+    cells = [
+        (i * (per_axis + 1) + j, min_x, min_y, max_x, max_y)
+        for i, (min_x, max_x) in enumerate(spans(extent.min_x, extent.max_x))
+        for j, (min_y, max_y) in enumerate(spans(extent.min_y, extent.max_y))
+    ]
+    return small_table(spark, cells, GRID_SCHEMA)
 
 
 def hilbert_grid(layer: DataFrame, partitions: int, extent: Box | None = None) -> DataFrame:
@@ -66,11 +80,8 @@ def hilbert_grid(layer: DataFrame, partitions: int, extent: Box | None = None) -
     keyed = with_hilbert_value(layer, extent or measure(layer)[1] or Box(0, 0, 0, 0))
     shares = [(i + 1) / partitions for i in range(partitions)]
     [quantiles] = keyed.agg(F.percentile_approx("h", shares, max(10_000, 100 * partitions))).first()
-    return (
-        with_bucket(keyed, "grid_id", "h", (quantiles or [])[:-1])
-        .groupBy("grid_id")
-        .agg(F.min("h").alias("h_min"), F.max("h").alias("h_max"), F.count("*").alias("n_shapes"), *extent_aggregates(bounds_of(layer)))
-    )
+    runs = with_bucket(keyed, "grid_id", "h", (quantiles or [])[:-1]).groupBy("grid_id")
+    return runs.agg(F.min("h").alias("h_min"), F.max("h").alias("h_max"), *_cell_aggregates(layer))
 
 
 def str_grid(layer: DataFrame, id_column: str, partitions: int) -> DataFrame:
@@ -84,9 +95,13 @@ def str_grid(layer: DataFrame, id_column: str, partitions: int) -> DataFrame:
     by_x, count = with_rank(bounding_boxes(layer).select(id_column, *BOUNDS), [centre.x, id_column])
     sliced = by_x.withColumn("slice", F.expr(f"{n_slices} * rank div {max(count, 1)}")).drop("rank")
     by_y, _ = with_rank(sliced, ["slice", centre.y, id_column])
-    first, stop = (f"(({number} * {count}L + {n_slices - 1}) div {n_slices})" for number in ("slice", "(slice + 1)"))
-    grid_id = F.expr(f"int(slice * {n_tiles} + {n_tiles} * (rank - {first}) div ({stop} - {first})) AS grid_id")
-    return by_y.groupBy(grid_id).agg(F.count("*").alias("n_shapes"), *extent_aggregates(Box.columns()))
+
+    def first_rank(slice_number: str) -> str:
+        return f"(({slice_number}) * {count}L + {n_slices - 1}) div {n_slices}"
+
+    placed = by_y.selectExpr("*", f"{first_rank('slice')} AS start", f"{first_rank('slice + 1')} AS stop")
+    grid_id = F.expr(f"int(slice * {n_tiles} + {n_tiles} * (rank - start) div (stop - start)) AS grid_id")
+    return placed.groupBy(grid_id).agg(*_cell_aggregates(placed))
 
 
 def voronoi_grid(layer: DataFrame, id_column: str, partitions: int) -> DataFrame:
@@ -94,69 +109,11 @@ def voronoi_grid(layer: DataFrame, id_column: str, partitions: int) -> DataFrame
     centre = centre_of(layer)
     ranked, count = with_rank(layer.select(id_column, centre.x.alias("x"), centre.y.alias("y")), [id_column])
     ranks = [i * count // partitions for i in range(partitions)]
-    chosen = {rank: Point(x, y) for rank, x, y in ranked.where(F.col("rank").isin(ranks)).select("rank", "x", "y").collect()}
+    chosen = {row.rank: Point(row.x, row.y) for row in ranked.where(F.col("rank").isin(ranks)).collect()}
     sites = [chosen.get(rank, Point(0.0, 0.0)) for rank in ranks]
-    return (
-        with_nearest_site(layer, sites)
-        .groupBy(F.col("site").alias("grid_id"), "site_x", "site_y")
-        .agg(F.count("*").alias("n_shapes"), *extent_aggregates(bounds_of(layer)))
-    )
+    assigned = with_nearest_site(layer, sites).withColumnRenamed("site", "grid_id")
+    return assigned.groupBy("grid_id", "site_x", "site_y").agg(*_cell_aggregates(layer))
 
 
-def quadtree_grid(layer: DataFrame, partitions: int, max_depth: int = 16) -> DataFrame:
-    """Quarter the extent until no cell has more than its share of shapes: ``path, depth``, box and ``n_shapes``.
-
-    Each shape's path down to ``max_depth`` is worked out once. Every further pass counts four more
-    levels below the cells that are still overloaded, of which there are fewer than ``partitions``.
-    """
-    count, extent = measure(layer)
-    capacity, leaves = math.ceil(count / partitions), []
-    if extent:
-        paths = materialize(_with_path(layer, extent, max_depth).groupBy("_path").agg(F.count("*").alias("n")))
-        frontier, depth, counted_to = [(0, extent, count)], 0, 0
-        while frontier:
-            overloaded = [cell for cell in frontier if cell[2] > capacity and depth < max_depth]
-            leaves += [(_path_name(path, depth), depth, *box, n) for path, box, n in set(frontier) - set(overloaded)]
-            if overloaded and depth == counted_to:
-                counted_to = min(depth + _QUADTREE_LEVELS_PER_PASS, max_depth)
-                loads = _loads_below(paths, [cell[0] for cell in overloaded], depth, counted_to, max_depth)
-            depth += 1
-            frontier = [
-                (4 * path + digit, quarter, loads[depth, 4 * path + digit])
-                for path, box, _ in overloaded
-                for digit, quarter in enumerate(_quarters(box))
-            ]
-    return small_table(layer.sparkSession, sorted(leaves), f"path string, depth int, {_BOX}, n_shapes bigint")
-
-
-def _with_path(layer: DataFrame, extent: Box, depth: int) -> DataFrame:
-    """Add ``_path``, the base-4 digits of the quarters that hold each shape. A split line belongs to the high side."""
-    centre = centre_of(layer)
-    rows = layer.select(
-        centre.x.alias("x"), centre.y.alias("y"), *(F.lit(side).alias(n) for n, side in zip(BOUNDS, extent)), F.expr("0L AS _path")
-    )
-    middle = {axis: f"(min_{axis} + max_{axis}) / 2" for axis in "xy"}
-    halves = [f"IF({axis} >= {mid}, {mid}, min_{axis}) AS min_{axis}" for axis, mid in middle.items()]
-    halves += [f"IF({axis} >= {mid}, max_{axis}, {mid}) AS max_{axis}" for axis, mid in middle.items()]
-    for _ in range(depth):
-        rows = rows.selectExpr("x", "y", *halves, f"4 * _path + int(x >= {middle['x']}) + 2 * int(y >= {middle['y']}) AS _path")
-    return rows
-
-
-def _loads_below(paths: DataFrame, cells: Sequence[int], depth: int, down_to: int, max_depth: int) -> Counter:
-    """The number of shapes by (depth, path) in the descendants of some cells."""
-    below = paths.where(F.shiftright("_path", 2 * (max_depth - depth)).isin(cells))
-    loads = Counter()
-    for path, n in below.groupBy(F.shiftright("_path", 2 * (max_depth - down_to))).agg(F.sum("n")).collect():
-        loads.update({(level, path >> 2 * (down_to - level)): n for level in range(depth + 1, down_to + 1)})
-    return loads
-
-
-def _quarters(box: Box) -> list[Box]:
-    middle = box.centre
-    columns, rows = [(box.min_x, middle.x), (middle.x, box.max_x)], [(box.min_y, middle.y), (middle.y, box.max_y)]
-    return [Box(x0, y0, x1, y1) for y0, y1 in rows for x0, x1 in columns]
-
-
-def _path_name(path: int, depth: int) -> str:
-    return "r" + "".join(str(path >> 2 * level & 3) for level in reversed(range(depth)))
+def _cell_aggregates(layer: DataFrame) -> list[Column]:
+    return [F.count("*").alias("n_shapes"), *extent_aggregates(bounds_of(layer))]

@@ -9,20 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions import polygons, shapes, strips
-from gridwright.functions.edges import SqlBox
 from gridwright.geometry import BOUNDS, Box, bounds_of, kind_of, shape_columns
-from gridwright.operators.cell_join import WINDOW, Profile, Refiner, bounds_join
+from gridwright.operators.cell_join import (
+    OBJECT_BOUNDS,
+    WINDOW,
+    WINDOW_BOUNDS,
+    JoinProfile,
+    Refiner,
+    bounds_join,
+    window_names,
+)
 from gridwright.operators.layers import bounding_boxes, buffer
 from gridwright.operators.nearest import shape_distance
 from gridwright.operators.ranges import check_predicate
 from gridwright.plans.checkpoints import materialize
 from gridwright.plans.shaping import pin
+from gridwright.plans.skew import salted_join
 
-_OBJECT, _WINDOW = SqlBox.columns(), SqlBox.columns(WINDOW)
-SHARED_BOUNDS = SqlBox(*(f"{'greatest' if name.startswith('min') else 'least'}({name}, {WINDOW}{name})" for name in BOUNDS))
+# If the average window has more copies than this, each distinct window is tested only once.
+MANY_COPIES = 32
 
+_BOX_AS_RINGS = """array(array(
+    named_struct('x', min_x, 'y', min_y), named_struct('x', max_x, 'y', min_y), named_struct('x', max_x, 'y', max_y),
+    named_struct('x', min_x, 'y', max_y), named_struct('x', min_x, 'y', min_y)))"""
 
-def spatial_join(objects: DataFrame, windows: DataFrame, predicate: str = "contains", on: Sequence[str] = ()) -> DataFrame:
+
+def spatial_join(
+    objects: DataFrame, windows: DataFrame, predicate: str = "contains", on: Sequence[str] = ()
+) -> DataFrame:
     """Pair points, boxes or polygons with the boxes or polygons that contain or meet them.
 
     Boxes include their edges. A polygon contains a point only strictly, but may share a border with
@@ -32,39 +46,41 @@ def spatial_join(objects: DataFrame, windows: DataFrame, predicate: str = "conta
     check_predicate(predicate)
     if kind_of(objects) == "circles" or kind_of(windows) in ("points", "circles"):
         raise ValueError("windows must be boxes or polygons; use distance_join for points and circles")
-    if predicate == "bounds":
-        return bounds_join(objects, bounding_boxes(windows), on)
-    if kind_of(windows) == "boxes":
-        return bounds_join(objects, windows, on, _box_window_test(objects, predicate))
+    if predicate == "bounds" or kind_of(windows) == "boxes":
+        return _match(objects, bounding_boxes(windows), on, _box_window_test(objects, predicate))
     if kind_of(objects) == "points":
-        located = locate_points(objects, index_polygons(windows), on)
-        return located.where("side > 0" if predicate == "contains" else "side >= 0").drop("side")
-    related = relate_polygons(objects, index_polygons(windows), [predicate], on)
-    return related.where(predicate).drop(predicate)
+        return locate_points(objects, index_polygons(windows), predicate == "meets", on).drop("on_edge")
+    return relate_polygons(objects, index_polygons(windows), predicate, on)
 
 
 def distance_join(objects: DataFrame, centres: DataFrame, radius: float, include_rim: bool = False) -> DataFrame:
     """Pair each centre with the shapes nearer to it than ``radius``, adding their ``dist``."""
-    pairs = bounds_join(objects, buffer(centres, radius))
-    measured = pairs.withColumn("dist", shape_distance(kind_of(objects), "w_x", "w_y"))
-    near = measured.where(F.col("dist") <= radius if include_rim else F.col("dist") < radius)
-    return near.drop("w_radius", *_WINDOW)
+
+    def keep_near(pairs: DataFrame) -> DataFrame:
+        measured = pairs.withColumn("dist", shape_distance(kind_of(objects), "w_x", "w_y"))
+        return measured.where(F.col("dist") <= radius if include_rim else F.col("dist") < radius)
+
+    return _match(objects, buffer(centres, radius), (), keep_near).drop("w_radius", *WINDOW_BOUNDS)
 
 
 def square_join(objects: DataFrame, centres: DataFrame, half_side: float) -> DataFrame:
     """The coarse form of ``distance_join``: the shapes whose bounds meet the square around each centre."""
-    return bounds_join(objects, buffer(centres, half_side)).drop("w_radius", *_WINDOW)
+    return _match(objects, buffer(centres, half_side), (), None).drop("w_radius", *WINDOW_BOUNDS)
 
 
 def overlapping_boxes(boxes: DataFrame, id_column: str) -> DataFrame:
-    """Each pair of boxes of one layer that share a point, lower id first, with their ``relation`` and shared area."""
+    """The pairs of boxes of one layer that share a point, lower id first, with their ``relation`` and shared area."""
     boxes = boxes.select(id_column, *BOUNDS)
+    pairs = _match(boxes, boxes, (), None).withColumnRenamed(WINDOW + id_column, "other_id")
+
     box, other = Box.columns(), Box.columns(WINDOW)
     contains, within = shapes.box_contains_box(box, other), shapes.box_contains_box(other, box)
     relation = F.when(contains & within, "equal").when(contains, "contains").when(within, "within").otherwise("meets")
-    pairs = bounds_join(boxes, boxes).withColumnRenamed(WINDOW + id_column, "other_id")
     return pairs.where(F.col(id_column) < F.col("other_id")).select(
-        id_column, "other_id", relation.alias("relation"), shapes.box_area(shapes.shared_box(box, other)).alias("overlap_area")
+        id_column,
+        "other_id",
+        relation.alias("relation"),
+        shapes.box_area(shapes.shared_box(box, other)).alias("overlap_area"),
     )
 
 
@@ -76,45 +92,80 @@ def unmatched(objects: DataFrame, windows: DataFrame, id_column: str, predicate:
 
 
 def index_polygons(layer: DataFrame) -> DataFrame:
-    """Ready polygons to be windows, once for any number of joins: their ``rings`` become ``strips``."""
-    return materialize(layer.withColumn("strips", strips.strip_index()).drop("rings"))
+    """Ready polygons to be windows, once for any number of joins: their ``rings`` become an ``edge_index``."""
+    return materialize(layer.withColumn("edge_index", strips.strip_index()).drop("rings"))
 
 
-def locate_points(points: DataFrame, indexed: DataFrame, on: Sequence[str] = (), profile: Profile | None = None) -> DataFrame:
-    """Pair points with the indexed polygons whose bounds hold them; ``side`` is 1 inside, 0 on an edge, -1 outside."""
+def locate_points(
+    points: DataFrame,
+    indexed: DataFrame,
+    include_edges: bool,
+    on: Sequence[str] = (),
+    profile: JoinProfile | None = None,
+) -> DataFrame:
+    """Pair points with the indexed polygons that they are inside or, if asked for, ``on_edge`` of."""
 
     def locate(pairs: DataFrame) -> DataFrame:
-        local = pin(pairs, _edges=strips.strip_entries("strips", "y", "y")).drop("strips")
-        return pin(local, side=polygons.locate_point("_edges")).drop("_edges")
+        local = pin(pairs, _edges=strips.strip_at("edge_index", "y")).drop("edge_index")
+        located = pin(local, _side=polygons.locate_point("_edges"))
+        kept = located.where("_side >= 0" if include_edges else "_side > 0")
+        return kept.withColumn("on_edge", F.col("_side") == 0).drop("_edges", "_side")
+
+    return _match(points, indexed, on, locate, profile)
 
-    return bounds_join(points, indexed, on, locate, profile)
 
+def relate_polygons(
+    objects: DataFrame, indexed: DataFrame, predicate: str, on: Sequence[str] = (), flags: Sequence[str] = ()
+) -> DataFrame:
+    """Pair polygons or boxes with the indexed polygons that contain or meet them.
 
-def relate_polygons(objects: DataFrame, indexed: DataFrame, relations: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
-    """Pair polygons or boxes with the indexed polygons near them, adding the flags ``contains`` and ``meets`` asked for."""
-    corners = [("min_x", "min_y"), ("max_x", "min_y"), ("max_x", "max_y"), ("min_x", "max_y"), ("min_x", "min_y")]
-    outline = ", ".join(f"named_struct('x', {x}, 'y', {y})" for x, y in corners)
-    rings = "rings" if kind_of(objects) == "polygons" else f"array(array({outline}))"
-    within_bounds = shapes.box_contains_box(Box.columns(WINDOW), Box.columns())
-    tests = {
-        "contains": lambda: within_bounds & polygons.polygon_covers("_outer", "_inner", _OBJECT),
-        "meets": lambda: polygons.polygons_meet("_inner", "_outer", SHARED_BOUNDS),
-    }
+    ``flags`` names further predicates, which are added as columns.
+    """
+    rings = "rings" if kind_of(objects) == "polygons" else _BOX_AS_RINGS
+    relations = polygons.polygon_relations("_outer", rings, OBJECT_BOUNDS, [predicate, *flags])
 
     def relate(pairs: DataFrame) -> DataFrame:
-        candidates = pairs if "meets" in relations else pairs.where(within_bounds)
-        local = strips.with_edges_between(candidates, "min_y", "max_y", _outer="strips")
-        sides = pin(local, _inner=polygons.edge_list(rings))
-        return pin(sides, **{name: tests[name]() for name in relations}).drop("_outer", "_inner")
+        if predicate == "contains":
+            pairs = pairs.where(shapes.box_contains_box(Box.columns(WINDOW), Box.columns()))
+        local = strips.with_edges_between(pairs, "min_y", "max_y", _outer="edge_index")
+        related = pin(local, _relations=relations).where(F.col("_relations")[predicate])
+        return related.select("*", *(f"_relations.{name}" for name in flags)).drop("_outer", "_relations")
 
-    return bounds_join(objects, indexed, on, relate)
+    return _match(objects, indexed, on, relate)
 
 
-def _box_window_test(objects: DataFrame, predicate: str) -> Refiner:
+def _box_window_test(objects: DataFrame, predicate: str) -> Refiner | None:
+    """What remains to be tested once the object's bounds are known to meet a box."""
     contained = shapes.box_contains_box(Box.columns(WINDOW), bounds_of(objects))
     if predicate == "contains" and kind_of(objects) != "points":
         return lambda pairs: pairs.where(contained)
     if predicate == "meets" and kind_of(objects) == "polygons":
-        meets = contained | polygons.polygon_meets_box(strips.edge_list_sql("rings"), _WINDOW)
+        meets = contained | polygons.polygon_meets_box("rings", WINDOW_BOUNDS)
         return lambda pairs: pin(pairs, _meets=meets).where("_meets").drop("_meets")
-    return lambda pairs: pairs
+    return None
+
+
+def _match(
+    objects: DataFrame,
+    windows: DataFrame,
+    on: Sequence[str],
+    test: Refiner | None,
+    profile: JoinProfile | None = None,
+) -> DataFrame:
+    """``bounds_join`` for a ``test`` that looks only at the two shapes.
+
+    Many copies of a window next to many copies of an object would be compared pair by pair even if they
+    do not match. Such windows are therefore tested once, and only the matches are joined to their copies.
+    """
+    profile = profile or JoinProfile.measure(objects, windows)
+    if profile.windows.mean_copies <= MANY_COPIES:
+        return bounds_join(objects, windows, on, test, profile)
+
+    shape = [name for name in (*shape_columns(windows), "edge_index") if name in windows.columns]
+    hashed = windows.withColumn("_shape_hash", F.xxhash64(*shape))
+    distinct = materialize(hashed.select(*on, *shape, "_shape_hash").distinct())
+    matches = materialize(bounds_join(objects, distinct, on, test))
+    copies = hashed.drop("edge_index").withColumnsRenamed(window_names(objects, windows, on))
+    pairs = salted_join(matches, copies, [name for name in copies.columns if name in matches.columns])
+    ordered = dict.fromkeys([*objects.columns, *copies.columns, *matches.columns])
+    return pairs.select(*(f"`{name}`" for name in ordered)).drop("_shape_hash")

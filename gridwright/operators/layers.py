@@ -40,6 +40,7 @@ def circles_from_boxes(boxes: DataFrame) -> DataFrame:
 
 
 def centres(circles: DataFrame) -> DataFrame:
+    """The centres of circles as a point layer."""
     return circles.drop("radius", *BOUNDS)
 
 
@@ -50,7 +51,8 @@ def bounding_boxes(layer: DataFrame) -> DataFrame:
 
 def distinct_shapes(layer: DataFrame, id_column: str, count: str = "n_copies", within: Sequence[str] = ()) -> DataFrame:
     """One row per shape, with its lowest id and its number of copies. Copies are combined before the shuffle."""
-    return layer.groupBy(*within, *shape_columns(layer)).agg(F.min(id_column).alias(id_column), F.count("*").alias(count))
+    copies = layer.groupBy(*within, *shape_columns(layer))
+    return copies.agg(F.min(id_column).alias(id_column), F.count("*").alias(count))
 
 
 def measure(layer: DataFrame) -> tuple[int, Box | None]:
@@ -71,15 +73,14 @@ def extent_summary(rows: DataFrame, usable: Column, bounds: Box) -> DataFrame:
 
 def extreme_shapes(layer: DataFrame, id_column: str) -> DataFrame:
     """For each side of the bounding boxes, its lowest and highest ``coordinate`` and the lowest id that has it."""
-    candidates = F.array(
-        *(
-            F.struct(F.lit(name).alias("side"), F.lit(extreme).alias("extreme"), (side * sign).alias("key"))
-            for name, side in bounds_of(layer)._asdict().items()
-            for extreme, sign in (("lowest", 1), ("highest", -1))
-        )
-    )
-    best = layer.select(id_column, F.inline(candidates)).groupBy("side", "extreme").agg(F.min(F.struct("key", id_column)).alias("best"))
-    return best.select("side", "extreme", f"best.{id_column}", F.expr("IF(extreme = 'lowest', best.key, -best.key) AS coordinate"))
+    extremes = []
+    for name, side in bounds_of(layer)._asdict().items():
+        for extreme, sign in (("lowest", 1), ("highest", -1)):
+            first = F.min(F.struct((side * sign).alias("key"), id_column))
+            labels = F.lit(name).alias("side"), F.lit(extreme).alias("extreme")
+            values = first[id_column].alias(id_column), (first["key"] * sign).alias("coordinate")
+            extremes.append(F.struct(*labels, *values))
+    return layer.agg(F.array(*extremes).alias("extremes")).select(F.inline("extremes")).where("coordinate IS NOT NULL")
 
 
 def validate_polygons(rows: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridwright.functions.edges import SqlBox
 from gridwright.functions.numbers import constant_array
 from gridwright.functions.polygons import polygon_distance
-from gridwright.functions.shapes import box_distance, point_distance
+from gridwright.functions.shapes import as_array, box_distance, point_distance
 from gridwright.geometry import Box, Kind, Point, centre_of, kind_of
+from gridwright.plans.limits import shuffle_partitions
 from gridwright.plans.ordering import top_rows
 from gridwright.plans.shaping import pin
 
@@ -19,7 +21,7 @@ POLYGON_TIE_DECIMALS = 10
 def shape_distance(kind: Kind, x: str, y: str) -> Column:
     """The distance from a position, given as SQL expressions, to the nearest point of each row's shape."""
     if kind == "polygons":
-        return polygon_distance("rings", x, y)
+        return polygon_distance("rings", SqlBox.columns(), x, y)
     point = Point(F.expr(x), F.expr(y))
     if kind == "boxes":
         return box_distance(Box.columns(), point)
@@ -35,8 +37,7 @@ def nearest(layer: DataFrame, point: Point, k: int, id_column: str) -> DataFrame
 
 def nearest_each(layer: DataFrame, points: Sequence[Point], k: int, id_column: str) -> DataFrame:
     """Answer a short list of points in one scan; ``query_no`` is the place in the list. Join for many points."""
-    listed = F.array(*(F.struct(F.lit(float(x)).alias("x"), F.lit(float(y)).alias("y")) for x, y in points))
-    measured = layer.select("*", F.posexplode(listed).alias("query_no", "_query"))
+    measured = layer.select("*", F.posexplode(as_array(points)).alias("query_no", "_query"))
     measured = measured.withColumn("dist", shape_distance(kind_of(layer), "_query.x", "_query.y")).drop("_query")
 
     def best(rows: DataFrame, *groups: Column | str) -> DataFrame:
@@ -44,9 +45,9 @@ def nearest_each(layer: DataFrame, points: Sequence[Point], k: int, id_column: s
         return rows.withColumn("place", place).where(F.col("place") <= k)
 
     # Up to this k, Spark itself cuts every task's rows to its best k before the shuffle.
-    settings = layer.sparkSession.conf
-    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        measured = best(measured, "query_no", F.pmod(F.hash(id_column), int(settings.get("spark.sql.shuffle.partitions"))))
+    spark = layer.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        measured = best(measured, "query_no", F.pmod(F.hash(id_column), shuffle_partitions(spark)))
     return best(measured, "query_no")
 
 

@@ -10,8 +10,9 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -52,7 +53,9 @@ def nearest_join(
     return ranked.toDF(query_id, "place", target_id, "dist")
 
 
-def snap_to_nearest(queries: DataFrame, targets: DataFrame, query_id: str, target_id: str, tie: float = 1e-12) -> DataFrame:
+def snap_to_nearest(
+    queries: DataFrame, targets: DataFrame, query_id: str, target_id: str, tie: float = 1e-12
+) -> DataFrame:
     """The ``dist`` from each query point to the nearest shape of any kind, and the lowest id within ``tie`` of it.
 
     Both are null if there are no targets.
@@ -118,11 +121,14 @@ class _Cuts:
 def _directory(boxes: DataFrame) -> Broadcast:
     """A search tree over the extents of the non-empty blocks."""
     blocks = boxes.groupBy("block").agg(F.count("*").alias("n"), *extent_aggregates(Box.columns())).toArrow()
-    tree = box_tree.build(np.vstack([blocks[name].to_numpy() for name in BOUNDS]), blocks["n"].to_numpy(), leaf_size=2)
+    extents = np.vstack([blocks[name].to_numpy() for name in BOUNDS])
+    tree = box_tree.build(extents, blocks["n"].to_numpy(), leaf_size=2)
     return boxes.sparkSession.sparkContext.broadcast({"tree": tree, "blocks": blocks["block"].to_numpy()})
 
 
-def _search(asked: DataFrame, boxes: DataFrame, k: int, slack: float, directory: Broadcast | None, stretch: float) -> DataFrame:
+def _search(
+    asked: DataFrame, boxes: DataFrame, k: int, slack: float, directory: Broadcast | None, stretch: float
+) -> DataFrame:
     """Bring the queries to their blocks. Blocks that nobody asks are not shuffled; busy ones are copied."""
     loads = dict(asked.groupBy("block").count().collect())
     per_task = task_rows(asked.sparkSession)
@@ -131,8 +137,10 @@ def _search(asked: DataFrame, boxes: DataFrame, k: int, slack: float, directory:
     asked = asked.withColumn("copy", F.pmod(F.hash("query"), n_copies))
     boxes = boxes.withColumn("copy", F.explode(F.when(n_copies > 0, F.sequence(F.lit(0), n_copies - 1))))
 
-    def answer(queries, targets):
+    def answer(queries: pa.Table, targets: pa.Table) -> pa.Table:
         return search_block(queries, targets, k, slack, directory and directory.value, stretch)
 
-    groups = [side.repartition(max(sum(copies), 1), "block", "copy").groupBy("block", "copy") for side in (asked, boxes)]
-    return groups[0].cogroup(groups[1]).applyInArrow(answer, from_arrow_schema(RESULT))
+    def grouped(side: DataFrame) -> GroupedData:
+        return side.repartition(max(sum(copies), 1), "block", "copy").groupBy("block", "copy")
+
+    return grouped(asked).cogroup(grouped(boxes)).applyInArrow(answer, from_arrow_schema(RESULT))

@@ -1,16 +1,13 @@
 """Range queries: the shapes of one layer in a given window or circle."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridwright.functions import shapes
 from gridwright.functions.edges import SqlBox
 from gridwright.functions.polygons import polygon_meets_box
-from gridwright.functions.shapes import box_contains_box, box_contains_point, boxes_meet, circle_meets_box, point_distance
-from gridwright.functions.strips import edge_list_sql
 from gridwright.geometry import Box, Circle, Point, bounds_of, kind_of
 
 # contains: wholly in the window. meets: shares a point with it. bounds: the shape's bounding box does.
@@ -29,26 +26,26 @@ def in_window(layer: DataFrame, window: Box, predicate: str = "contains") -> Dat
 
 def in_windows(layer: DataFrame, windows: Sequence[Box], predicate: str = "contains") -> DataFrame:
     """Answer a short list of windows in one scan; ``window_no`` is the place in the list. Join for many windows."""
-    listed = F.array(*(F.struct(*(F.lit(float(side)).alias(name) for name, side in w._asdict().items())) for w in windows))
-    near = layer.where(reduce(or_, (boxes_meet(bounds_of(layer), window) for window in windows)))
-    paired = near.select("*", F.posexplode(listed).alias("window_no", "_window"))
+    near = layer.where(shapes.meets_any(bounds_of(layer), windows))
+    paired = near.select("*", F.posexplode(shapes.as_array(windows)).alias("window_no", "_window"))
     return paired.where(_matches(layer, Box.columns("_window."), SqlBox.columns("_window."), predicate)).drop("_window")
 
 
 def in_circle(points: DataFrame, circle: Circle) -> DataFrame:
     """The points that a circle meets, with their ``dist`` from its centre and whether they are strictly ``inside``."""
-    near = points.where(box_contains_point(circle.bounds, Point.columns()))
-    measured = near.withColumn("dist", point_distance(Point.columns(), circle.centre))
+    near = points.where(shapes.box_contains_point(circle.bounds, Point.columns()))
+    measured = near.withColumn("dist", shapes.point_distance(Point.columns(), circle.centre))
     return measured.where(F.col("dist") <= circle.radius).withColumn("inside", F.col("dist") < circle.radius)
 
 
 def _matches(layer: DataFrame, window: Box, window_sql: SqlBox, predicate: str) -> Column:
     check_predicate(predicate)
-    contained, near = box_contains_box(window, bounds_of(layer)), boxes_meet(bounds_of(layer), window)
+    contained = shapes.box_contains_box(window, bounds_of(layer))
+    near = shapes.boxes_meet(bounds_of(layer), window)
     if predicate == "contains":
         return contained
     if predicate == "meets" and kind_of(layer) == "polygons":
-        return near & (contained | polygon_meets_box(edge_list_sql("rings"), window_sql))
+        return near & (contained | polygon_meets_box("rings", window_sql))
     if predicate == "meets" and kind_of(layer) == "circles":
-        return near & circle_meets_box(Circle.columns(), window)
+        return near & shapes.circle_meets_box(Circle.columns(), window)
     return near

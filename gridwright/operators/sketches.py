@@ -9,7 +9,8 @@ LOG_REGISTERS = 14
 
 def position_sketches(points: DataFrame, *by: Column | str) -> DataFrame:
     """Per group, the exact ``n_points`` and a ``sketch`` of its positions."""
-    return points.groupBy(*by).agg(F.count("*").alias("n_points"), F.hll_sketch_agg(F.xxhash64("x", "y"), LOG_REGISTERS).alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("x", "y"), LOG_REGISTERS)
+    return points.groupBy(*by).agg(F.count("*").alias("n_points"), sketch.alias("sketch"))
 
 
 def estimate_positions(sketches: DataFrame, *by: Column | str) -> DataFrame:

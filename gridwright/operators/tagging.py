@@ -1,80 +1,100 @@
 """Putting layers on a grid, and joining them cell by cell."""
 
 import math
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwright.functions.shapes import box_contains_box
+from gridwright.functions.shapes import box_contains_box, boxes_meet, extent_aggregates, shared_box
 from gridwright.geometry import BOUNDS, Box, bounds_of, kind_of
-from gridwright.operators.cell_join import bounds_join
 from gridwright.operators.joins import spatial_join
-from gridwright.operators.layers import measure
 from gridwright.operators.window_totals import with_totals
-from gridwright.plans.checkpoints import materialize
+from gridwright.plans.checkpoints import materialize, materialize_measured
 from gridwright.plans.shaping import pin
-from gridwright.plans.skew import attach
+from gridwright.plans.skew import Lookup
 
 # The extra cell for whatever the grid does not cover.
 OVERFLOW = -1
+TILES_PER_CELL_SIDE = 4
 
 
-def with_cells_met(layer: DataFrame, grid: DataFrame) -> DataFrame:
-    """Each shape once for every cell that its bounding box meets, edges included."""
-    return bounds_join(layer, grid.select("grid_id", *BOUNDS)).select(*layer.columns, "grid_id")
+class Grid:
+    """A table of cells (``grid_id`` and a box) that any number of layers can be put on.
 
-
-def with_home_cell(layer: DataFrame, grid: DataFrame) -> DataFrame:
-    """Each shape exactly once, with the lowest cell that wholly contains it, or with ``OVERFLOW``.
-
-    The cells are listed per tile of a coarse raster, and a shape looks up the tile of its corner.
+    The cells may overlap and leave gaps. They are listed per tile of a raster whose size follows the
+    number of cells, so a shape is compared only with the cells around it.
     """
-    n_cells, extent = measure(grid)
-    if not extent:
-        return layer.withColumn("grid_id", F.lit(OVERFLOW))
-    tiles_per_axis = 4 * math.isqrt(n_cells)
-    width, height = (extent.max_x - extent.min_x) / tiles_per_axis or 1.0, (extent.max_y - extent.min_y) / tiles_per_axis or 1.0
-
-    def tiles(box: Box) -> Box:
-        column, row = (lambda x: F.floor((x - extent.min_x) / width)), (lambda y: F.floor((y - extent.min_y) / height))
-        return Box(column(box.min_x), row(box.min_y), column(box.max_x), row(box.max_y))
-
-    covered, shape = tiles(Box.columns()), bounds_of(layer)
-    raster = (
-        grid.withColumn("_tx", F.explode(F.sequence(covered.min_x, covered.max_x)))
-        .withColumn("_ty", F.explode(F.sequence(covered.min_y, covered.max_y)))
-        .groupBy("_tx", "_ty")
-        .agg(F.collect_list(F.struct("grid_id", *BOUNDS)).alias("_cells"))
-    )
-    listed = attach(layer.withColumns({"_tx": tiles(shape).min_x, "_ty": tiles(shape).min_y}), raster, ["_tx", "_ty"])
-    holding = F.filter("_cells", lambda cell: box_contains_box(Box(*(cell[name] for name in BOUNDS)), shape))
-    return pin(listed, grid_id=F.coalesce(F.array_min(holding["grid_id"]), F.lit(OVERFLOW))).select(*layer.columns, "grid_id")
-
-
-def tag(layer: DataFrame, grid: DataFrame) -> DataFrame:
-    """Each shape with every cell that it meets, such that any two shapes that meet share a ``grid_id``.
-
-    To that end a shape that no single cell contains also goes to ``OVERFLOW``, as does every point.
-    """
-    if kind_of(layer) == "points":
-        overflow = layer.withColumn("grid_id", F.lit(OVERFLOW))
-    else:
-        overflow = with_home_cell(layer, grid).where(F.col("grid_id") == OVERFLOW)
-    return with_cells_met(layer, grid).union(overflow)
-
 
-def cell_loads(layer: DataFrame, grid: DataFrame, count: int) -> DataFrame:
-    """The skew report: every cell with the ``n_shapes`` that meet it and their ``share`` of the layer's ``count``."""
-    loads = with_cells_met(layer, grid).groupBy("grid_id").agg(F.count("*").alias("n_shapes"))
-    return with_totals(grid, loads, ["grid_id"]).withColumn("share", F.try_divide("n_shapes", F.lit(count)))
-
-
-def join_on_grid(objects: DataFrame, windows: DataFrame, grid: DataFrame, predicate: str = "contains") -> DataFrame:
-    """``spatial_join`` with the grid cell as part of the join key; the pairs do not depend on the grid.
-
-    An object stays in its home cell. A window visits the cells that it meets and the overflow cell,
-    so every pair is found once, also outside the grid.
-    """
-    visitors = with_cells_met(windows, grid).union(windows.withColumn("grid_id", F.lit(OVERFLOW)))
-    homed = objects if "grid_id" in objects.columns else with_home_cell(objects, grid)
-    return spatial_join(homed, materialize(visitors), predicate, on=["grid_id"])
+    def __init__(self, cells: DataFrame):
+        self.cells, measured = materialize_measured(
+            cells, n_cells=F.count("*"), **dict(zip(BOUNDS, extent_aggregates(Box.columns())))
+        )
+        self.n_cells = measured["n_cells"]
+        self._extent = Box(*(measured[name] or 0.0 for name in BOUNDS))
+        self._tiles_per_axis = TILES_PER_CELL_SIDE * max(math.isqrt(self.n_cells), 1)
+
+    def with_cells_met(self, layer: DataFrame) -> DataFrame:
+        """Each shape once for every cell that its bounding box meets, edges included."""
+        shape, cell = bounds_of(layer), Box.columns("_cell.")
+        near = self._raster.attach_to(self._in_tiles(layer), "inner").withColumn("_cell", F.explode("_cells"))
+        # A pair counts only in the tile that holds the lower left corner of its overlap.
+        corner = self._tiles(shared_box(shape, cell))
+        met = near.where(boxes_meet(shape, cell) & (F.col("_tx") == corner.min_x) & (F.col("_ty") == corner.min_y))
+        return met.select(*layer.columns, "_cell.grid_id")
+
+    def with_home_cell(self, layer: DataFrame) -> DataFrame:
+        """Each shape exactly once, with the lowest cell that wholly contains it, or with ``OVERFLOW``."""
+        shape = bounds_of(layer)
+        corner = self._tiles(shape)
+        listed = self._raster.attach_to(layer.withColumns({"_tx": corner.min_x, "_ty": corner.min_y}))
+        holding = F.filter("_cells", lambda cell: box_contains_box(Box(*(cell[name] for name in BOUNDS)), shape))
+        home = F.coalesce(F.array_min(holding["grid_id"]), F.lit(OVERFLOW))
+        return pin(listed, grid_id=home).select(*layer.columns, "grid_id")
+
+    def tag(self, layer: DataFrame) -> DataFrame:
+        """Each shape with every cell that it meets, such that any two shapes that meet share a ``grid_id``.
+
+        To that end a shape that no single cell contains also goes to ``OVERFLOW``, as does every point.
+        """
+        if kind_of(layer) == "points":
+            overflow = layer.withColumn("grid_id", F.lit(OVERFLOW))
+        else:
+            overflow = self.with_home_cell(layer).where(F.col("grid_id") == OVERFLOW)
+        return self.with_cells_met(layer).union(overflow)
+
+    def loads(self, layer: DataFrame) -> DataFrame:
+        """The skew report: every cell with the ``n_shapes`` that meet it."""
+        loads = self.with_cells_met(layer).groupBy("grid_id").agg(F.count("*").alias("n_shapes"))
+        return with_totals(self.cells, loads, ["grid_id"])
+
+    def join(self, objects: DataFrame, windows: DataFrame, predicate: str = "contains") -> DataFrame:
+        """``spatial_join`` with ``grid_id`` as part of the join key; the pairs do not depend on the grid.
+
+        An object stays in its home cell. A window visits the cells that it meets and the overflow cell,
+        so every pair is found once, also outside the grid.
+        """
+        visitors = self.with_cells_met(windows).union(windows.withColumn("grid_id", F.lit(OVERFLOW)))
+        return spatial_join(self.with_home_cell(objects), materialize(visitors), predicate, on=["grid_id"])
+
+    @cached_property
+    def _raster(self) -> Lookup:
+        listed = self._in_tiles(self.cells.select("grid_id", *BOUNDS)).groupBy("_tx", "_ty")
+        return Lookup(listed.agg(F.collect_list(F.struct("grid_id", *BOUNDS)).alias("_cells")), ["_tx", "_ty"])
+
+    def _in_tiles(self, layer: DataFrame) -> DataFrame:
+        tiles = self._tiles(bounds_of(layer))
+        if kind_of(layer) == "points":
+            return layer.withColumns({"_tx": tiles.min_x, "_ty": tiles.min_y})
+        columns = layer.withColumn("_tx", F.explode(F.sequence(tiles.min_x, tiles.max_x)))
+        return columns.withColumn("_ty", F.explode(F.sequence(tiles.min_y, tiles.max_y)))
+
+    def _tiles(self, box: Box) -> Box:
+        """The first and last tile under a box. The outermost tiles also take all that lies beyond the grid."""
+
+        def tile(value: Column, low: float, high: float) -> Column:
+            number = F.floor((value - low) / ((high - low) / self._tiles_per_axis or 1.0))
+            return F.least(F.greatest(number, F.lit(0)), F.lit(self._tiles_per_axis - 1)).cast("int")
+
+        xs, ys = (self._extent.min_x, self._extent.max_x), (self._extent.min_y, self._extent.max_y)
+        return Box(tile(box.min_x, *xs), tile(box.min_y, *ys), tile(box.max_x, *xs), tile(box.max_y, *ys))

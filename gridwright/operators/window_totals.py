@@ -1,6 +1,7 @@
 """Join results per window, keeping the windows that match nothing.
 
-Copies of a position or of a window are combined before the join, so neither multiplies its work.
+Totals are summed in the tasks that find the pairs, so a window that holds a third of all points
+adds one row per task to the shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridwright.functions.shapes import box_contains_box
 from gridwright.geometry import BOUNDS, POSITION, Box, bounds_of, shape_columns
-from gridwright.operators.cell_join import WINDOW
+from gridwright.operators.cell_join import WINDOW, WINDOW_BOUNDS
 from gridwright.operators.joins import distance_join, index_polygons, locate_points, spatial_join
 from gridwright.operators.layers import distinct_shapes
 from gridwright.plans.checkpoints import materialize
@@ -28,7 +29,12 @@ def estimate_points_in_boxes(points: DataFrame, windows: DataFrame, tolerance: f
     Points move to the centres of cells twice that wide, so the join grows with the area covered
     and no longer with the number of points.
     """
-    snapped = points.select(*(((2 * F.floor(F.col(axis) / (2 * tolerance)).cast("double") + 1) * tolerance).alias(axis) for axis in POSITION))
+
+    def cell_centre(axis: str) -> Column:
+        cell = F.floor(F.col(axis) / (2 * tolerance)).cast("double")
+        return ((2 * cell + 1) * tolerance).alias(axis)
+
+    snapped = points.select(*map(cell_centre, POSITION))
     return _totals_per_box(_weighted(snapped), windows, est_points=F.sum("_copies"))
 
 
@@ -41,18 +47,20 @@ def count_shapes_in_boxes(layer: DataFrame, windows: DataFrame) -> DataFrame:
 
 def count_points_in_polygons(points: DataFrame, polygons: DataFrame, id_column: str) -> DataFrame:
     """Add to every polygon the number of points strictly inside it, ``n_inside``, and on its edges, ``n_on_edge``."""
-    located = locate_points(_weighted(points), index_polygons(polygons.select(id_column, *shape_columns(polygons))))
+    indexed = index_polygons(polygons.select(id_column, *shape_columns(polygons)))
+    located = locate_points(points.select(*POSITION), indexed, include_edges=True)
     totals = located.groupBy(id_column).agg(
-        F.expr("sum(IF(side > 0, _copies, 0)) AS n_inside"), F.expr("sum(IF(side = 0, _copies, 0)) AS n_on_edge")
+        F.count_if(~F.col("on_edge")).alias("n_inside"), F.count_if("on_edge").alias("n_on_edge")
     )
     return with_totals(polygons, totals, [id_column])
 
 
 def set_sizes(objects: DataFrame, windows: DataFrame, id_column: str, predicate: str = "contains") -> DataFrame:
-    """The join as sets: each distinct window, under its lowest id, with its number of distinct shapes, ``n_members``."""
+    """The join as sets: each distinct window, under its lowest id, with ``n_members``, its distinct shapes."""
     frames = materialize(distinct_shapes(windows, id_column).drop("n_copies"))
     pairs = spatial_join(objects.select(*shape_columns(objects)).distinct(), frames, predicate)
-    return with_totals(frames.select(id_column), pairs.groupBy(id_column).agg(F.count("*").alias("n_members")), [id_column])
+    sizes = pairs.groupBy(id_column).agg(F.count("*").alias("n_members"))
+    return with_totals(frames.select(id_column), sizes, [id_column])
 
 
 def near_sets(points: DataFrame, id_column: str, radius: float) -> DataFrame:
@@ -67,7 +75,8 @@ def near_sets(points: DataFrame, id_column: str, radius: float) -> DataFrame:
 
 def with_totals(windows: DataFrame, totals: DataFrame, unique_keys: Sequence[str]) -> DataFrame:
     """Join totals to the windows that they belong to; the other windows get zeros."""
-    return windows.join(totals, list(unique_keys), "left").fillna(0, [c for c in totals.columns if c not in unique_keys])
+    counters = [name for name in totals.columns if name not in unique_keys]
+    return windows.join(totals, list(unique_keys), "left").fillna(0, counters)
 
 
 def _weighted(points: DataFrame) -> DataFrame:
@@ -75,6 +84,7 @@ def _weighted(points: DataFrame) -> DataFrame:
 
 
 def _totals_per_box(objects: DataFrame, windows: DataFrame, **totals: Column) -> DataFrame:
+    """Work out the totals once per distinct box, so that copies of a window do not multiply the pairs."""
     pairs = spatial_join(objects, windows.select(*BOUNDS).distinct(), "meets")
-    per_shape = pairs.groupBy(*(WINDOW + name for name in BOUNDS)).agg(*totals.values()).toDF(*BOUNDS, *totals)
+    per_shape = pairs.groupBy(*WINDOW_BOUNDS).agg(*totals.values()).toDF(*BOUNDS, *totals)
     return attach(windows, per_shape, BOUNDS).fillna(0, list(totals))

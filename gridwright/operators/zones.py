@@ -1,6 +1,6 @@
 """Labelling rows with the polygons in which their positions lie."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions import edges as edge
@@ -8,15 +8,15 @@ from gridwright.functions import strips
 from gridwright.functions.edges import SqlBox
 from gridwright.functions.numbers import all_finite
 from gridwright.geometry import POSITION, shape_columns
-from gridwright.operators.cell_join import LARGEST_SIZE_CLASS, SMALLEST_SIZE_CLASS, profile_layers
+from gridwright.operators.cell_join import JoinProfile
 from gridwright.operators.joins import index_polygons, locate_points, relate_polygons
 from gridwright.operators.layers import as_points
-from gridwright.plans.checkpoints import materialize_measured
-from gridwright.plans.limits import broadcast_bytes, row_bytes
+from gridwright.operators.profiles import LARGEST_SIZE_CLASS, SMALLEST_SIZE_CLASS, Profile, profile_layers
+from gridwright.plans.limits import broadcast_bytes, shuffle_partitions
 from gridwright.plans.shaping import pin
-from gridwright.plans.skew import attach
+from gridwright.plans.skew import Lookup, attach
 
-TILE_BUDGET = 30_000
+MAX_TILES = 400_000
 
 
 def assign_to_zones(shapes: DataFrame, zones: DataFrame, shape_id: str, zone_id: str) -> DataFrame:
@@ -25,13 +25,18 @@ def assign_to_zones(shapes: DataFrame, zones: DataFrame, shape_id: str, zone_id:
     The status is contained, outside (it meets no zone) or straddling.
     """
     indexed = index_polygons(zones.select(zone_id, *shape_columns(zones)))
-    related = relate_polygons(shapes.select(shape_id, *shape_columns(shapes)), indexed, ["contains", "meets"])
-    everyone = related.select(shape_id, zone_id, "contains", "meets").unionByName(shapes.select(shape_id), allowMissingColumns=True)
-    assigned = everyone.groupBy(shape_id).agg(
-        F.min(F.when(F.col("contains"), F.col(zone_id))).alias(zone_id), F.count_if("meets").cast("int").alias("n_zones")
+    meeting = relate_polygons(shapes.select(shape_id, *shape_columns(shapes)), indexed, "meets", flags=["contains"])
+    assigned = (
+        meeting.select(shape_id, zone_id, "contains")
+        .unionByName(shapes.select(shape_id), allowMissingColumns=True)
+        .groupBy(shape_id)
+        .agg(
+            F.min(F.when(F.col("contains"), F.col(zone_id))).alias(zone_id),
+            F.count("contains").cast("int").alias("n_zones"),
+        )
     )
-    status = F.when(F.col(zone_id).isNotNull(), "contained").when(F.col("n_zones") == 0, "outside").otherwise("straddling")
-    return assigned.withColumn("status", status)
+    status = F.when(F.col(zone_id).isNotNull(), "contained").when(F.col("n_zones") == 0, "outside")
+    return assigned.withColumn("status", status.otherwise("straddling"))
 
 
 class Geofences:
@@ -44,7 +49,8 @@ class Geofences:
 
     def holding(self, points: DataFrame) -> DataFrame:
         """Each point once for every polygon that it is strictly inside."""
-        return locate_points(points, self.indexed, profile=self.profile).where("side > 0")
+        located = locate_points(points, self.indexed, include_edges=False, profile=JoinProfile(self.profile))
+        return located.drop("on_edge")
 
     def memberships(self, points: DataFrame, point_id: str, name: str) -> DataFrame:
         """One row per point id with the ascending ids of all polygons around it, as the array ``name``."""
@@ -63,51 +69,62 @@ class ZoneMap:
 
     def __init__(self, zones: DataFrame, id_column: str):
         self._zones = Geofences(zones.withColumnRenamed(id_column, "_zone"), "_zone")
+        self._tile_level = _tile_level(self._zones.profile)
         self._tiles = None
-        limit = broadcast_bytes(zones.sparkSession)
-        level = self._tile_level()
-        if level is not None and sum(size_class.size for size_class in self._zones.profile) <= limit:
-            self._scale = f"pow(2, {-level})"
-            tiles = self._cut_tiles()
-            tiles, measured = materialize_measured(tiles, size=F.sum(row_bytes(tiles)))
-            self._tiles = tiles if (measured["size"] or 0) <= limit else None
+        if self._tile_level is not None and self._zones.profile.n_bytes <= broadcast_bytes(zones.sparkSession):
+            self._tiles = Lookup(_cut_tiles(self._zones.indexed, self._tile_level), ["_tx", "_ty"])
 
     def label(self, rows: DataFrame, x: str, y: str, name: str) -> DataFrame:
         """Add the column ``name``: the zone of ``(x, y)``, or null if it has none or is not a finite position."""
-        if self._tiles is None:
+        if self._tiles is None or not self._tiles.is_small:
             inside = self._zones.holding(as_points(rows.select(x, y), x, y).distinct())
             return attach(rows, inside.groupBy(*POSITION).agg(F.min("_zone")).toDF(x, y, name), [x, y])
-        tile = {key: F.when(all_finite(axis), F.expr(f"floor({axis} * {self._scale})")) for key, axis in (("_tx", x), ("_ty", y))}
+
+        def tile(coordinate: str) -> Column:
+            return F.when(all_finite(coordinate), F.expr(_tile_number(coordinate, self._tile_level)))
+
+        tiled = self._tiles.attach_to(rows.withColumns({"_tx": tile(x), "_ty": tile(y)}))
         holding = f"filter(_partial, part -> {edge.locate('part._edges', x, y)} > 0D)"
-        tiled = rows.withColumns(tile).join(F.broadcast(self._tiles), list(tile), "left")
-        return pin(tiled, **{name: F.expr(f"least(_whole, array_min({holding}._zone))")}).select(*rows.columns, name)
-
-    def _tile_level(self) -> int | None:
-        """The smallest tiles of which the zones' bounding boxes cover no more than the budget."""
-        for level in range(SMALLEST_SIZE_CLASS, LARGEST_SIZE_CLASS):
-            if sum(rows * (2 ** max(exponent - level, 0) + 1) ** 2 for exponent, rows, _ in self._zones.profile) <= TILE_BUDGET:
-                return level
-        return None
-
-    def _cut_tiles(self) -> DataFrame:
-        """Per tile: the lowest zone that holds it ``_whole``, and the zones whose border runs through it."""
-        scale = self._scale
-        tile = SqlBox(f"_tx / {scale}", f"_ty / {scale}", f"(_tx + 1D) / {scale}", f"(_ty + 1D) / {scale}")
-        bands = self._zones.indexed.selectExpr("*", f"explode(sequence(floor(min_y * {scale}), floor(max_y * {scale}))) AS _ty")
-        bands = strips.with_edges_between(bands, tile.min_y, tile.max_y, _band="strips")
-        tiles = bands.selectExpr("_zone", "_band", "_ty", f"explode(sequence(floor(min_x * {scale}), floor(max_x * {scale}))) AS _tx")
-        rightwards = tile._replace(max_x="double('Infinity')")
-        tiles = pin(
-            tiles,
-            _edges=F.expr(f"filter(_band, e -> {edge.is_near('e', rightwards)})"),
-            _crossed=F.expr(f"exists(_band, e -> {edge.is_near('e', tile)})"),
-            _inside=F.expr(f"{edge.locate('_band', tile.min_x, tile.min_y)} > 0D"),
-        )
-        return (
-            tiles.where("_crossed OR _inside")
-            .groupBy("_tx", "_ty")
-            .agg(
-                F.expr("min(IF(_crossed, NULL, _zone)) AS _whole"),
-                F.expr("collect_list(IF(_crossed, struct(_zone, _edges), NULL)) AS _partial"),
-            )
+        zone = F.expr(f"least(_whole, array_min({holding}._zone))")
+        return pin(tiled, **{name: zone}).select(*rows.columns, name)
+
+
+def _tile_level(zones: Profile) -> int | None:
+    """Tiles have the side ``2**level``: the least at which the zones' bounds cannot cover more than ``MAX_TILES``."""
+    for level in range(SMALLEST_SIZE_CLASS, LARGEST_SIZE_CLASS):
+        covered = sum(n_rows * (2 ** max(exponent - level, 0) + 1) ** 2 for exponent, n_rows, _ in zones.size_classes)
+        if covered <= MAX_TILES:
+            return level
+    return None
+
+
+def _tile_number(coordinate: str, level: int) -> str:
+    return f"floor({coordinate} * pow(2, {-level}))"
+
+
+def _cut_tiles(indexed: DataFrame, level: int) -> DataFrame:
+    """Per tile: the lowest zone that holds it ``_whole``, and the ``_partial`` ones whose border runs through it."""
+
+    def each_tile(axis: str) -> Column:
+        return F.expr(f"explode(sequence({_tile_number(f'min_{axis}', level)}, {_tile_number(f'max_{axis}', level)}))")
+
+    tile = SqlBox(*(f"({number}) * pow(2, {level})" for number in ("_tx", "_ty", "_tx + 1D", "_ty + 1D")))
+    bands = indexed.withColumn("_ty", each_tile("y"))
+    bands = strips.with_edges_between(bands, tile.min_y, tile.max_y, _near="edge_index")
+    bands = bands.repartition(shuffle_partitions(indexed.sparkSession), "_ty")
+    whole_band = tile._replace(min_x="min_x", max_x="max_x")
+    bands = pin(bands, _band=F.expr(f"filter(_near, e -> {edge.is_near('e', whole_band)})"))
+    tiles = pin(
+        bands.select("_zone", "_band", "_ty", each_tile("x").alias("_tx")),
+        _crossed=F.expr(f"exists(_band, e -> {edge.is_near('e', tile)})"),
+        _inside=F.expr(f"{edge.locate('_band', tile.min_x, tile.min_y)} > 0D"),
+    )
+    deciding = f"filter(_band, e -> {edge.is_near('e', tile.open_to_the_right())})"
+    return (
+        tiles.where("_crossed OR _inside")
+        .groupBy("_tx", "_ty")
+        .agg(
+            F.expr("min(IF(_crossed, NULL, _zone)) AS _whole"),
+            F.expr(f"collect_list(IF(_crossed, struct(_zone, {deciding} AS _edges), NULL)) AS _partial"),
         )
+    )

@@ -1,4 +1,4 @@
-"""The two sizes that steer the plans, both read from the session, and a measure of row size."""
+"""The sizes that steer the plans, all read from the session, and a measure of row size."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 BROADCAST_BYTES = "spark.gridwright.broadcastBytes"
 TASK_ROWS = "spark.gridwright.taskRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _WORD = 8
 
@@ -20,6 +21,10 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes in a join, with its strings and arrays."""
     fixed, variable = _fields_size("", rows.schema, 0)

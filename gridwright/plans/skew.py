@@ -1,48 +1,95 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+The rows of a hot key are dealt into splits, and the other side's rows of that key are copied to each
+split. A row's split follows from its values and its input partition, never from chance, so a task
+that is run again after a failure sends every row the same way.
+"""
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import NumericType
 
 from gridwright.plans.checkpoints import materialize_measured
-from gridwright.plans.limits import broadcast_bytes, row_bytes, task_rows
+from gridwright.plans.limits import broadcast_bytes, row_bytes, shuffle_partitions, task_rows
 from gridwright.plans.shaping import small_table
 
 # Any key beyond the heaviest 10,000 holds too small a share to matter; it is joined unsalted.
 MAX_SALTED_KEYS = 10_000
 SAMPLED_ROWS_PER_TASK = 100
+MAX_SPLITS_PER_PARTITION = 4
+
+_SALTS = ("_left_salt", "_right_salt")
+
 
+class _HotKey(NamedTuple):
+    key_hash: int
+    left_splits: int
+    right_splits: int
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with at most one row per key.
 
-    The lookup is computed and measured first. A small one is broadcast; otherwise both sides are
-    shuffled and the hot keys of ``rows`` are salted.
+class Lookup:
+    """A table with at most one row per key, computed and measured once for any number of joins.
+
+    A small one is broadcast; otherwise both sides are shuffled and the hot keys of the other are salted.
     """
-    lookup, measured = materialize_measured(lookup, size=F.sum(row_bytes(lookup)))
-    if (measured["size"] or 0) <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _join_salted(rows, lookup, keys, how, _hot_keys(keys, rows))
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
+        self.is_small = (measured["size"] or 0) <= broadcast_bytes(table.sparkSession)
+
+    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        rows, table, keys = salt(rows, self._table, self._keys, split_right=False)
+        return rows.join(table.hint("merge"), keys, how).drop(*_SALTS)
+
+
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``Lookup`` that is needed only once."""
+    return Lookup(table, keys).attach_to(rows, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner shuffle join in which keys that are hot on either side are spread over many tasks.
+    """An inner shuffle join in which keys that are hot on either side are spread over many tasks."""
+    left, right, salted_keys = salt(left, right, keys)
+    return left.join(right.hint("merge"), salted_keys).drop(*_SALTS)
+
 
-    The rows of a hot key are dealt into splits by a hash of their values, and the other side's
-    rows of that key are copied to each split. A hash sends a row the same way when its task is
-    retried, but cannot part rows that are equal in every column: aggregate those beforehand.
+def salt(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool = True
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys to join them on, with salt columns added if a sample shows hot keys.
+
+    Without ``split_right`` no left row is copied, as outer and semi joins require.
     """
-    return _join_salted(left, right, keys, "inner", _hot_keys(keys, left, right))
+    hot_keys = _hot_keys(keys, left, right if split_right else None)
+    if not hot_keys:
+        return left, right, list(keys)
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
+    splits = small_table(left.sparkSession, hot_keys, "_key bigint, _left_splits int, _right_splits int")
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.join(F.broadcast(splits), F.xxhash64(*keys) == F.col("_key"), "left")
+            .withColumn(f"_{own}_salt", F.pmod(_row_hash(side), F.expr(f"coalesce(_{own}_splits, 1)")))
+            .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, coalesce(_{other}_splits, 1) - 1))"))
+            .drop(*splits.columns)
+        )
 
+    return salted(left, "left", "right"), salted(right, "right", "left"), [*keys, *_SALTS]
 
-def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> list[tuple[int, int, int]]:
-    """Estimate from a sample which keys overfill a task: (hash of the key, left splits, right splits)."""
+
+def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None) -> list[_HotKey]:
+    """Estimate from a sample which keys overfill a task, and into how many splits each side must go."""
     spark = left.sparkSession
     per_split = min(SAMPLED_ROWS_PER_TASK, task_rows(spark))
-    max_splits = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    max_splits = MAX_SPLITS_PER_PARTITION * shuffle_partitions(spark)
 
     def sampled(side: DataFrame, is_left: bool) -> DataFrame:
         hashed = side.select(F.xxhash64(*keys).alias("key"), F.lit(is_left).alias("is_left"))
@@ -59,31 +106,10 @@ def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = No
         .orderBy(F.greatest("n_left", "n_right").desc())
         .take(MAX_SALTED_KEYS)
     )
-    return [(key, splits(n_left), splits(n_right)) for key, n_left, n_right in heaviest]
-
-
-def _join_salted(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_keys: list[tuple[int, int, int]]
-) -> DataFrame:
-    if not hot_keys:
-        return left.join(right.hint("merge"), list(keys), how)
-    if left.select(*keys).dtypes != right.select(*keys).dtypes:
-        raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
-    splits = F.broadcast(small_table(left.sparkSession, hot_keys, "_key bigint, _left_splits int, _right_splits int"))
-
-    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            side.join(splits, F.xxhash64(*keys) == F.col("_key"), "left")
-            .withColumn(f"_{own}_salt", F.pmod(_row_hash(side), F.expr(f"coalesce(_{own}_splits, 1)")))
-            .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, coalesce(_{other}_splits, 1) - 1))"))
-            .drop(*splits.columns)
-        )
-
-    salts = ["_left_salt", "_right_salt"]
-    right = salted(right, "right", "left").hint("merge")
-    return salted(left, "left", "right").join(right, [*keys, *salts], how).drop(*salts)
+    return [_HotKey(key, splits(n_left), splits(n_right)) for key, n_left, n_right in heaviest]
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    scalars = [f for f in rows.schema if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, VariantType)]
-    return F.hash(*(f"`{field.name}`" for field in scalars))
+    """Numbers tell most rows apart, and the partition tells apart those that are equal."""
+    numbers = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return F.hash(F.spark_partition_id(), *numbers)

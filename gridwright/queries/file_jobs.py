@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridwright.geometry import BOUNDS, Kind, Point
-from gridwright.jobs.file_joins import WindowSets, join_job
+from gridwright.jobs.file_joins import WindowSets, distance_join_job, join_job
 from gridwright.jobs.file_queries import nearest_job, range_job, store_job, stored_nearest, stored_ranges
 from gridwright.jobs.hotspot_report import report_hot_spots
 from gridwright.plans.checkpoints import work_folder
 from gridwright.queries import inputs
-from gridwright.queries.inputs import DELIMITED, NEIGHBOURS, QUERY_POINT, WINDOW
-from gridwright.sources.catalog import read_table
-from gridwright.sources.lines import write_numbered
+from gridwright.queries.inputs import DELIMITED, NEAR, NEIGHBOURS, QUERY_POINT, WINDOW
 from gridwright.sources.spatial_store import SpatialStore
 
 # A series of queries moves north-east by these numbers of degrees.
@@ -20,8 +18,7 @@ SHIFTS = range(10)
 def hotspot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 hottest space-time cells by pick-ups, from the raw trip files to a CSV report."""
     folder = work_folder(spark, "hotspot-job")
-    path = write_numbered(read_table(spark, data_dir, "trip_lines"), folder, "trip_files")
-    return report_hot_spots(spark, path, folder, numbered=True)
+    return report_hot_spots(spark, inputs.trip_files(spark, data_dir, folder), folder, numbered=True)
 
 
 def box_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +39,8 @@ def box_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_range_stored_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the box files once, then list the distinct boxes that meet each of a series of windows."""
     windows = [WINDOW.shifted(shift, shift) for shift in SHIFTS]
-    return stored_ranges(_box_store(spark, data_dir), windows, "line_id").selectExpr("window_no AS shift", "line_id", *BOUNDS)
+    found = stored_ranges(_box_store(spark, data_dir), windows, "line_id")
+    return found.selectExpr("window_no AS shift", "line_id", *BOUNDS)
 
 
 def box_knn_stored_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +65,23 @@ def box_join_meets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _join_files(spark, data_dir, "boxes", "meets", "equalgrid").pairs().toDF("window_line_id", "box_line_id")
 
 
+def point_polygon_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct positions of the point files lie strictly inside each distinct polygon of the polygon files."""
+    folder = work_folder(spark, "join-job")
+    points = inputs.map_files(spark, data_dir, folder, ["points"], DELIMITED)
+    polygons = inputs.map_files(spark, data_dir, folder, ["polygons"], DELIMITED)
+    joined = join_job(spark, "points", points, polygons, folder, window_kind="polygons")
+    return joined.sizes("n_points").select("window_line_id", "n_points")
+
+
+def point_distance_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct positions of the point files are within about 100 metres of each, itself included."""
+    folder = work_folder(spark, "distance-join-job")
+    points = inputs.map_files(spark, data_dir, folder, ["points"], DELIMITED)
+    joined = distance_join_job(spark, "points", points, points, NEAR, folder)
+    return joined.sizes("n_near").withColumnRenamed("window_line_id", "line_id")
+
+
 def _box_store(spark: SparkSession, data_dir: str) -> SpatialStore:
     folder = work_folder(spark, "store-job")
     return store_job(spark, "boxes", inputs.map_files(spark, data_dir, folder, ["boxes"], DELIMITED), folder)

@@ -1,12 +1,15 @@
 """The results of ``file_jobs`` in DuckDB SQL."""
 
+from gridwright.queries import inputs_sql as sql
 from gridwright.queries.hotspots_sql import fitted_cube
 from gridwright.queries.inputs_sql import BOUNDS, QUERY_POINT, WINDOW, box_distance, contains, holds, meets
-from gridwright.queries.readers_sql import CLASSIFIED_TRIP_LINES, DELIMITED_POINTS, READABLE_BOXES
+from gridwright.queries.readers_sql import CLASSIFIED_TRIP_LINES, DELIMITED_POINTS, DELIMITED_POLYGONS, READABLE_BOXES
 
 _BOXES = f"(SELECT * EXCLUDE (layer) FROM {READABLE_BOXES} WHERE layer = 'boxes')"
 _DISTINCT_BOXES = f"(SELECT min(line_id) line_id, {BOUNDS} FROM {_BOXES} GROUP BY {BOUNDS})"
 _WINDOWS = f"(SELECT min(line_id) window_line_id, {BOUNDS} FROM {READABLE_BOXES} WHERE layer = 'windows' GROUP BY ALL)"
+_POSITIONS = f"(SELECT min(line_id) line_id, x, y FROM ({DELIMITED_POINTS}) WHERE ok GROUP BY x, y)"
+_POLYGONS = f"(SELECT min(line_id) window_line_id, rings FROM ({DELIMITED_POLYGONS}) WHERE ok GROUP BY rings)"
 _SHIFTS = "(SELECT range::INT shift FROM range(10))"
 
 HOT_SPOT_REPORT = f"""{fitted_cube(f"({CLASSIFIED_TRIP_LINES})")}
@@ -41,3 +44,13 @@ GROUP BY ALL"""
 
 WINDOWS_MEETING_BOXES = f"""
 SELECT window_line_id, line_id box_line_id FROM {_WINDOWS} w LEFT JOIN {_DISTINCT_BOXES} b ON {meets("w", "b")}"""
+
+POSITIONS_PER_POLYGON = f"""
+WITH shapes AS MATERIALIZED {_POLYGONS}
+SELECT window_line_id, count(*) FILTER (inside) n_points
+FROM shapes LEFT JOIN {sql.located(_POSITIONS, "shapes", "window_line_id")} ON id = window_line_id GROUP BY ALL"""
+
+NEAR_POSITIONS_PER_POSITION = f"""
+WITH positions AS MATERIALIZED {_POSITIONS}
+SELECT a.*, count(*) n_near FROM positions a JOIN positions b ON b.x BETWEEN a.x - 0.01 AND a.x + 0.01
+WHERE {sql.distance("a", "b")} < {sql.NEAR} GROUP BY ALL"""

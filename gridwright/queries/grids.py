@@ -9,8 +9,9 @@ from gridwright.geometry import BOUNDS
 from gridwright.jobs.layer_tables import tagging_job
 from gridwright.operators import grids
 from gridwright.operators.layers import measure
+from gridwright.operators.quadtree import quadtree_grid
 from gridwright.operators.sampling import draw, sample_size
-from gridwright.operators.tagging import cell_loads
+from gridwright.operators.tagging import Grid
 from gridwright.plans.checkpoints import work_folder
 from gridwright.queries import inputs
 from gridwright.sources.files import write_table
@@ -27,7 +28,8 @@ def grid_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal cells over the landmarks' extent, and how unevenly the landmarks fall into them."""
     landmarks = inputs.landmarks(spark, data_dir)
     count, extent = measure(landmarks)
-    return _saved(cell_loads(landmarks, grids.equal_grid(spark, extent, FINE_PARTITIONS), count), "n_points")
+    loads = Grid(grids.equal_grid(spark, extent, FINE_PARTITIONS)).loads(landmarks)
+    return _saved(loads.withColumn("share", F.try_divide("n_shapes", F.lit(count))), "n_points")
 
 
 def grid_hilbert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def grid_voronoi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_quadtree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landmarks' extent, quartered until no cell holds more than an eightieth of them."""
-    return _saved(grids.quadtree_grid(inputs.landmarks(spark, data_dir), FINE_PARTITIONS), "n_points")
+    return _saved(quadtree_grid(inputs.landmarks(spark, data_dir), FINE_PARTITIONS), "n_points")
 
 
 def grid_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +68,8 @@ def grid_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landmark with the equal cells that hold it and with the overflow cell, written split by cell."""
-    folder = work_folder(spark, "tag-points")
-    tagged = tagging_job(inputs.landmarks(spark, data_dir), _landmark_grid(spark, data_dir, folder), folder)
-    return tagged.select("point_id", "grid_id")
+    folder, landmarks = work_folder(spark, "tag-points"), inputs.landmarks(spark, data_dir)
+    return tagging_job(landmarks, _saved_equal_grid(landmarks, folder), folder).select("point_id", "grid_id")
 
 
 def tag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,21 @@ def tag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "tag-windows")
     boxes = inputs.postal_windows(spark, data_dir).selectExpr("'box' AS layer", "window_id AS shape_id", *BOUNDS)
     polygons = inputs.districts(spark, data_dir).selectExpr("'polygon'", "district_id", *BOUNDS)
-    tagged = tagging_job(boxes.union(polygons), _landmark_grid(spark, data_dir, folder), folder)
-    return tagged.select("layer", "shape_id", "grid_id")
+    grid = _saved_equal_grid(inputs.landmarks(spark, data_dir), folder)
+    return tagging_job(boxes.union(polygons), grid, folder).select("layer", "shape_id", "grid_id")
+
+
+def tag_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature box with the packed cells of its own layer that it meets, written split by cell."""
+    folder, boxes = work_folder(spark, "tag-boxes"), inputs.feature_boxes(spark, data_dir)
+    grid = write_table(grids.str_grid(boxes, "box_id", BALANCED_PARTITIONS), folder, "grid")
+    return tagging_job(boxes, grid, folder).select("box_id", "grid_id")
+
+
+def tag_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parcel with the equal cells of its own layer that its bounds meet, and with overflow if none holds it."""
+    folder, parcels = work_folder(spark, "tag-polygons"), inputs.parcels(spark, data_dir)
+    return tagging_job(parcels, _saved_equal_grid(parcels, folder), folder).select("parcel_id", "grid_id")
 
 
 def hilbert_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +100,9 @@ def hilbert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return SpatialStore.write(landmarks, "point_id", work_folder(spark, "point-store")).shapes
 
 
-def _landmark_grid(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    _, extent = measure(inputs.landmarks(spark, data_dir))
-    return write_table(grids.equal_grid(spark, extent, FINE_PARTITIONS).coalesce(1), folder, "grid")
+def _saved_equal_grid(layer: DataFrame, folder: str) -> DataFrame:
+    _, extent = measure(layer)
+    return write_table(grids.equal_grid(layer.sparkSession, extent, FINE_PARTITIONS).coalesce(1), folder, "grid")
 
 
 def _saved(cells: DataFrame, count_name: str) -> DataFrame:

@@ -3,11 +3,20 @@
 from gridwright.queries import inputs_sql as sql
 from gridwright.queries.inputs_sql import BOUNDS, FEATURE_BOXES, LANDMARKS, POSTAL_WINDOWS
 
-_EQUAL_GRID = f"""(SELECT (i * 9 + j)::INT grid_id,
-        x0 + i * ((x1 - x0) / 8) min_x, y0 + j * ((y1 - y0) / 8) min_y,
+
+def _equal_grid(extent: str) -> str:
+    return f"""(SELECT (i * 9 + j)::INT grid_id, x0 + i * ((x1 - x0) / 8) min_x, y0 + j * ((y1 - y0) / 8) min_y,
         IF(i = 7, x1, x0 + (i + 1) * ((x1 - x0) / 8)) max_x, IF(j = 7, y1, y0 + (j + 1) * ((y1 - y0) / 8)) max_y
-    FROM (SELECT min(x) x0, min(y) y0, max(x) x1, max(y) y1 FROM {LANDMARKS}), range(8) a(i), range(8) b(j)
-    WHERE x0 IS NOT NULL)"""
+        FROM ({extent}) extent(x0, y0, x1, y1), range(8) a(i), range(8) b(j) WHERE x0 IS NOT NULL)"""
+
+
+def _tagged(ids: str, shapes: str, grid: str) -> str:
+    return f"""WITH shapes AS MATERIALIZED {shapes}, cells AS MATERIALIZED {grid}
+        SELECT {ids}, grid_id FROM shapes s JOIN cells g ON {sql.meets("g", "s")}
+        UNION ALL SELECT {ids}, -1 FROM shapes s ANTI JOIN cells g ON {sql.contains("g", "s")}"""
+
+
+_EQUAL_GRID = _equal_grid(f"SELECT min(x), min(y), max(x), max(y) FROM {LANDMARKS}")
 
 EQUAL_CELL_LOADS = f"""
 SELECT *, n_points / (SELECT count(*) FROM {LANDMARKS}) AS share FROM (
@@ -39,9 +48,15 @@ TAGGED_POINTS = f"""
 SELECT point_id, grid_id FROM {LANDMARKS} p JOIN {_EQUAL_GRID} g ON {sql.holds("g", "p")}
 UNION ALL SELECT point_id, -1 FROM {LANDMARKS}"""
 
-TAGGED_WINDOWS = f"""
-WITH shapes AS (
-    SELECT 'box' layer, window_id shape_id, {BOUNDS} FROM {POSTAL_WINDOWS}
-    UNION ALL SELECT 'polygon', district_id, {BOUNDS} FROM {sql.polygons("districts")})
-SELECT layer, shape_id, grid_id FROM shapes s JOIN {_EQUAL_GRID} g ON {sql.meets("g", "s")}
-UNION ALL SELECT layer, shape_id, -1 FROM shapes s ANTI JOIN {_EQUAL_GRID} g ON {sql.contains("g", "s")}"""
+_WINDOWS = f"""(SELECT 'box' layer, window_id shape_id, {BOUNDS} FROM {POSTAL_WINDOWS}
+    UNION ALL SELECT 'polygon', district_id, {BOUNDS} FROM {sql.polygons("districts")})"""
+
+TAGGED_WINDOWS = _tagged("layer, shape_id", _WINDOWS, _EQUAL_GRID)
+
+TAGGED_BOXES = _tagged("box_id", FEATURE_BOXES, f"({PACKED_CELLS})")
+
+TAGGED_POLYGONS = _tagged(
+    "parcel_id",
+    sql.polygons("parcels"),
+    _equal_grid("SELECT min(min_x), min(min_y), max(max_x), max(max_y) FROM shapes"),
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridwright.geometry import Box, Point
 from gridwright.operators.layers import CORNERS, as_boxes, as_points, as_polygons
 from gridwright.sources.catalog import read_table
+from gridwright.sources.lines import write_numbered
 from gridwright.sources.shape_files import TextSource, unpack_archive
 
 # The standing query window and query point, and how many neighbours of that point are listed.
@@ -56,7 +57,14 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_trips")
 
 
-def map_files(spark: SparkSession, data_dir: str, folder: str, layers: Sequence[str], formats: Sequence[str]) -> list[TextSource]:
+def map_files(
+    spark: SparkSession, data_dir: str, folder: str, layers: Sequence[str], formats: Sequence[str]
+) -> list[TextSource]:
     """Restore the archived map files of some layers and formats into ``folder``."""
-    lines = read_table(spark, data_dir, "geo_lines").where(F.col("layer").isin(*layers) & F.col("file_format").isin(*formats))
-    return unpack_archive(lines, folder, f"{layers[0]}_files")
+    wanted = F.col("layer").isin(*layers) & F.col("file_format").isin(*formats)
+    return unpack_archive(read_table(spark, data_dir, "geo_lines").where(wanted), folder, f"{layers[0]}_files")
+
+
+def trip_files(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Restore the archived trip files into ``folder``, as numbered lines, and return their path."""
+    return write_numbered(read_table(spark, data_dir, "trip_lines"), folder, "trip_files")

@@ -104,8 +104,8 @@ def uncovered_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landmarks, and their distinct positions, in every postal window, empty ones included."""
-    counts = window_totals.count_points_in_boxes(inputs.landmarks(spark, data_dir), inputs.postal_windows(spark, data_dir))
-    return counts.select("window_id", "n_points", "n_positions")
+    landmarks, windows = inputs.landmarks(spark, data_dir), inputs.postal_windows(spark, data_dir)
+    return window_totals.count_points_in_boxes(landmarks, windows).select("window_id", "n_points", "n_positions")
 
 
 def approx_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,8 @@ def approx_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_polygon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many parcels every postal window contains and how many it meets."""
-    counts = window_totals.count_shapes_in_boxes(inputs.parcels(spark, data_dir), inputs.postal_windows(spark, data_dir))
-    return counts.select("window_id", "n_contained", "n_meeting")
+    parcels, windows = inputs.parcels(spark, data_dir), inputs.postal_windows(spark, data_dir)
+    return window_totals.count_shapes_in_boxes(parcels, windows).select("window_id", "n_contained", "n_meeting")
 
 
 def county_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +129,8 @@ def county_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_county_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county that contains each parcel, or whether the parcel straddles a border or lies outside all."""
-    assigned = assign_to_zones(inputs.parcels(spark, data_dir), inputs.counties(spark, data_dir), "parcel_id", "county_id")
-    return assigned.withColumnRenamed("n_zones", "n_counties")
+    parcels, counties = inputs.parcels(spark, data_dir), inputs.counties(spark, data_dir)
+    return assign_to_zones(parcels, counties, "parcel_id", "county_id").withColumnRenamed("n_zones", "n_counties")
 
 
 def knn_join_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,8 @@ def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snap every query point to its nearest parcel."""
-    return snap_to_nearest(inputs.query_points(spark, data_dir), inputs.parcels(spark, data_dir), "query_id", "parcel_id")
+    queries, parcels = inputs.query_points(spark, data_dir), inputs.parcels(spark, data_dir)
+    return snap_to_nearest(queries, parcels, "query_id", "parcel_id")
 
 
 def join_grid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

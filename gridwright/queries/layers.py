@@ -13,7 +13,6 @@ from gridwright.geometry import Circle, Point, bounds_of
 from gridwright.jobs.layer_tables import validation_job
 from gridwright.operators import dissolve, layers
 from gridwright.plans.checkpoints import work_folder
-from gridwright.plans.shaping import small_table
 from gridwright.queries import inputs
 from gridwright.queries.inputs import NEAR
 from gridwright.sources.catalog import read_table
@@ -36,14 +35,17 @@ def polygon_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable and skipped rows and the overall boundary of the point, circle, box and polygon layers."""
-    landmarks, boxes, parcels = (read_table(spark, data_dir, name) for name in ("landmarks", "feature_boxes", "parcels"))
+    landmarks = read_table(spark, data_dir, "landmarks")
+    boxes = read_table(spark, data_dir, "feature_boxes")
+    parcels = read_table(spark, data_dir, "parcels")
     summaries = {
         "points": layers.extent_summary(landmarks, all_finite("x", "y"), bounds_of(landmarks)),
         "circles": layers.extent_summary(landmarks, all_finite("x", "y"), Circle(*Point.columns(), NEAR).bounds),
         "boxes": layers.extent_summary(boxes, all_finite(*layers.CORNERS), box_from_corners(*layers.CORNERS)),
         "polygons": layers.extent_summary(parcels, ring_defect().isNull(), bounds_of_rings()),
     }
-    return reduce(DataFrame.union, (summary.select(F.lit(name).alias("layer"), "*") for name, summary in summaries.items()))
+    named = (summary.select(F.lit(name).alias("layer"), "*") for name, summary in summaries.items())
+    return reduce(DataFrame.union, named)
 
 
 def distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +73,8 @@ def polygon_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covered_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground that the parcels cover per land use and in all, counting overlaps once."""
-    parcels = inputs.parcels(spark, data_dir, "land_use")
-    scoped = parcels.selectExpr("* EXCEPT (land_use)", "stack(2, 'use', land_use, 'all', NULL) AS (scope, land_use)")
-    areas = dissolve.covered_area(scoped, "parcel_id", ["scope", "land_use"])
-    # The overall row is reported even if no parcel is usable.
-    areas = areas.union(small_table(spark, [("all", None, 0, 0.0)], areas.schema.toDDL()))
-    return areas.groupBy("scope", "land_use").agg(F.sum("n_polygons").alias("n_parcels"), F.sum("area").alias("area"))
+    areas = dissolve.covered_area(inputs.parcels(spark, data_dir, "land_use"), "parcel_id", ["land_use"])
+    return areas.selectExpr("IF(overall, 'all', 'use') AS scope", "land_use", "n_polygons AS n_parcels", "area")
 
 
 def dissolve_counties(spark: SparkSession, data_dir: str) -> DataFrame:

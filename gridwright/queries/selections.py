@@ -56,6 +56,12 @@ def range_polygons_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_window(inputs.parcels(spark, data_dir), WINDOW, "bounds").select("parcel_id", *BOUNDS)
 
 
+def range_polygons_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same candidates from a spatial store, whose stored bounds spare reading any rings."""
+    store = SpatialStore.write(inputs.parcels(spark, data_dir), "parcel_id", work_folder(spark, "polygon-store"))
+    return store.meeting([WINDOW]).select("parcel_id", *BOUNDS)
+
+
 def knn_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 landmarks nearest to the standing point."""
     found = nearest(inputs.landmarks(spark, data_dir, "user_data"), QUERY_POINT, NEIGHBOURS, "point_id")
@@ -78,7 +84,8 @@ def knn_points_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """``knn_points`` from a spatial store, of which only the files that can hold a neighbour are read."""
     landmarks = inputs.landmarks(spark, data_dir, "user_data")
     store = SpatialStore.write(landmarks, "point_id", work_folder(spark, "point-store"))
-    return stored_nearest(store, [QUERY_POINT], NEIGHBOURS, "point_id").select("place", "point_id", "x", "y", "dist", "user_data")
+    found = stored_nearest(store, [QUERY_POINT], NEIGHBOURS, "point_id")
+    return found.select("place", "point_id", "x", "y", "dist", "user_data")
 
 
 def knn_polygons_stored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = _zone_map(spark, data_dir)
     started = zones.label(inputs.trips(spark, data_dir), "pickup_lon", "pickup_lat", "from_zone_id")
     ended = zones.label(started.where("from_zone_id IS NOT NULL"), "dropoff_lon", "dropoff_lat", "to_zone_id")
-    flows = ended.where("to_zone_id IS NOT NULL").groupBy("from_zone_id", "to_zone_id").agg(F.count("*").alias("n_trips"))
+    flows = ended.groupBy("from_zone_id", "to_zone_id").agg(F.count("*").alias("n_trips")).dropna()
     return flows.withColumn("share", F.col("n_trips") / F.sum("n_trips").over(Window.partitionBy("from_zone_id")))
 
 
@@ -69,7 +69,8 @@ def pickup_heatmap_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pick-up positions per date and overall, both estimated from one stored sketch per date."""
-    sketches = position_sketches(taxi.pickups(inputs.trips(spark, data_dir)), F.to_date("time").alias("pickup_date"))
+    pickups = taxi.pickups(inputs.trips(spark, data_dir))
+    sketches = position_sketches(pickups, F.to_date("time").alias("pickup_date"))
     stored = write_table(sketches, work_folder(spark, "position-sketches"), "sketches")
     daily = estimate_positions(stored, F.col("pickup_date").cast("string").alias("period"))
     overall = estimate_positions(stored).select(F.lit("all"), "*")

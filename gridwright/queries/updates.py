@@ -35,7 +35,8 @@ def cell_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick-ups per cell and date from a folder in which raw trip files arrive."""
     folder = work_folder(spark, "stream-trip-files")
-    return trip_counts.count_trip_lines(replay_lines(read_table(spark, data_dir, "trip_lines"), folder, BATCHES), folder)
+    lines = replay_lines(read_table(spark, data_dir, "trip_lines"), folder, BATCHES)
+    return trip_counts.count_trip_lines(lines, folder)
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

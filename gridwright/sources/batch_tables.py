@@ -20,6 +20,8 @@ from gridwright.sources.files import find
 
 IDS_PER_PART = 1 << 22
 MAX_ID_PARTS = 1024
+# Beyond this many parts, a batch is first shuffled by part, so that not every task writes a file to each.
+FEW_PARTS = 16
 
 
 def id_range_part(id_column: str) -> Column:
@@ -51,15 +53,16 @@ class AppendTable:
         """The committed batches, oldest first."""
         return [batch.label for batch in self._batches]
 
-    def commit(self, label: str, rows: DataFrame) -> None:
-        """Store a batch, unless one with this label is already in the table."""
+    def commit(self, label: str, rows: DataFrame, n_parts: int = 1) -> None:
+        """Store a batch that falls into about ``n_parts`` parts, unless the table already has one with this label."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
         if label in self.labels:
             return
         path = f"{self.folder}/batch-{len(self._batches):08d}-{uuid.uuid4().hex[:8]}-{label}"
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        rows.select(*columns, self.part.alias("part")).write.partitionBy("part").parquet(path)
+        rows = rows.select(*columns, self.part.alias("part"))
+        (rows.hint("rebalance", "part") if n_parts > FEW_PARTS else rows).write.partitionBy("part").parquet(path)
         self._batches.append(self._describe(path))
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
@@ -69,14 +72,9 @@ class AppendTable:
     def read_batch(self, label: str) -> DataFrame:
         return self._scan(list(self._batches[self.labels.index(label)].parts.values()))
 
-    def read_parts_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the parts in which the given rows fall."""
-        return self.read(set(rows.agg(F.collect_set(self.part)).first()[0]) if self._batches else ())
-
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Like ``read_parts_of`` for rows that are dear to compute: returns them, computed once, as well."""
-        rows, measured = materialize_measured(rows, parts=F.collect_set(self.part))
-        return rows, self.read(set(measured["parts"]))
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts into which some rows would fall."""
+        return set(rows.agg(F.collect_set(self.part)).first()[0])
 
     def _live_parts(self) -> list[tuple[int, str]]:
         return [entry for batch in self._batches for entry in batch.parts.items()]
@@ -86,7 +84,9 @@ class AppendTable:
         return _Batch(label, {int(part.rsplit("=", 1)[1]): part for part in find(self.spark, path, "part=*")})
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(self.spark, [], self.schema)
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class ReplaceTable(AppendTable):
@@ -104,17 +104,18 @@ class SnapshotTable(AppendTable):
 
 
 class CountTable(ReplaceTable):
-    """Running totals: the ``counters`` of a batch are added to those stored under the same other columns."""
+    """Running totals: the ``counters`` of a batch are added to those stored under the same key."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, counters: Sequence[str], part: Column):
-        super().__init__(spark, folder, schema, part)
-        self.counters = counters
+    def __init__(self, spark: SparkSession, folder: str, key_schema: str, counters: Sequence[str], part: Column):
+        super().__init__(spark, folder, ", ".join([key_schema, *(f"{name} bigint" for name in counters)]), part)
+        self._keys, self._counters = StructType.fromDDL(key_schema).names, counters
 
     def add(self, label: str, changes: DataFrame) -> None:
-        if label not in self.labels:
-            changes, stored = self.stage(self._summed(changes))
-            self.commit(label, self._summed(stored.unionByName(changes)))
+        if label in self.labels:
+            return
+        changes, measured = materialize_measured(self._summed(changes), parts=F.collect_set(self.part))
+        parts = set(measured["parts"])
+        self.commit(label, self._summed(self.read(parts).unionByName(changes)), len(parts))
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        keys = [name for name in StructType.fromDDL(self.schema).names if name not in self.counters]
-        return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in self.counters))
+        return rows.groupBy(self._keys).agg(*(F.sum(name).alias(name) for name in self._counters))

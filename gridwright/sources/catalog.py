@@ -11,7 +11,8 @@ SCHEMAS = {
         passenger_count int, trip_miles double, pickup_lon double, pickup_lat double,
         dropoff_lon double, dropoff_lat double, fare_amount double, received_ts timestamp_ntz""",
     "trip_lines": "line_id bigint, file_name string, line_text string",
-    "geo_lines": "line_id bigint, file_name string, layer string, file_format string, field_offset int, line_text string",
+    "geo_lines": """line_id bigint, file_name string, layer string, file_format string,
+        field_offset int, line_text string""",
     "landmarks": "point_id bigint, x double, y double, category string, user_data string",
     "query_points": "query_id bigint, x double, y double",
     "feature_boxes": f"box_id bigint, {_CORNERS}, user_data string",

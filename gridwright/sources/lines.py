@@ -14,6 +14,8 @@ from gridwright.plans.shaping import small_table
 from gridwright.plans.skew import attach
 from gridwright.sources.files import write_text_table
 
+LINE_SCHEMA = "line_id bigint, source_file string, line_text string"
+
 Parser = Callable[[DataFrame], DataFrame]
 
 
@@ -54,8 +56,9 @@ def write_numbered(lines: DataFrame, folder: str, name: str, split_by: Sequence[
 def _renumber(lines: DataFrame) -> DataFrame:
     """Close the gaps between the ids of input splits. One row per split is collected, as for the file listing."""
     split = ["source_file", "_block"]
+    splits = lines.groupBy(split).agg(F.min("line_id"), F.count("*")).collect()
     shifts, next_id = [], 1
-    for source_file, block, first_id, n_lines in sorted(lines.groupBy(split).agg(F.min("line_id"), F.count("*")).collect()):
+    for source_file, block, first_id, n_lines in sorted(splits):
         shifts.append((source_file, block, next_id - first_id))
         next_id += n_lines
     table = small_table(lines.sparkSession, shifts, "source_file string, _block bigint, _shift bigint")

@@ -1,5 +1,6 @@
 """Layers from and to text files."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -50,14 +51,19 @@ class LoadedLayer:
         return self.lines.where("status = 'quarantine'").select("line_id", "source_file", "reason", "user_data")
 
 
-def read_shapes(spark: SparkSession, kind: Kind, sources: Sequence[TextSource], partitions: int | None = None) -> DataFrame:
+def read_shapes(
+    spark: SparkSession, kind: Kind, sources: Sequence[TextSource], partitions: int | None = None
+) -> DataFrame:
     """One row per line: its shape or the ``reason`` why it has none, with the whole line as ``user_data``.
 
-    ``partitions`` is a minimum per source; inputs with more splits keep them.
+    ``partitions`` is a minimum for all sources together; inputs with more splits keep them.
     """
 
+    def with_share_of_partitions(scan: DataFrame) -> DataFrame:
+        return spread(scan, math.ceil(partitions / len(sources))) if partitions else scan
+
     def read(source: TextSource) -> DataFrame:
-        lines = read_lines(spark, source.path, source.numbered, lambda scan: spread(scan, partitions) if partitions else scan)
+        lines = read_lines(spark, source.path, source.numbered, with_share_of_partitions)
         return parse_shapes(lines, kind, source.file_format, source.field_offset)
 
     return reduce(DataFrame.unionByName, map(read, sources)).withColumnRenamed("line_text", "user_data")

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions import geojson, wkt
-from gridwright.functions.polygons import ring_defect
+from gridwright.functions.polygons import any_bad_position, ring_defect
 from gridwright.functions.text import parse_decimal
 from gridwright.geometry import Kind
 from gridwright.plans.shaping import pin
 
 FORMATS = ("csv", "tsv", "geojson", "wkt")
+READABLE_KINDS = ("points", "boxes", "polygons")
 SEPARATORS = {"csv": ",", "tsv": "\t", "wkt": "\t"}
 
 # A point is the lower left corner of a line's positions, and a box is their extent.
@@ -24,11 +25,9 @@ _SHAPE_FROM_POSITIONS = {
 }
 _DELIMITED_POSITIONS = {"points": 1, "boxes": 2}
 
-# arrays_overlap is null, rather than false, for an array with a null in it.
-_POSITIONS_DEFECT = """CASE
+_POSITIONS_DEFECT = f"""CASE
     WHEN size(_shape) = 0 THEN 'empty_geometry'
-    WHEN arrays_overlap(concat(_shape.x, _shape.y), array(double('Infinity'), double('-Infinity'))) IS NOT FALSE
-        THEN 'bad_number' END"""
+    WHEN {any_bad_position("_shape")} THEN 'bad_number' END"""
 
 
 def check_format(file_format: str) -> None:
@@ -74,7 +73,8 @@ def _with_source(lines: DataFrame, file_format: str, field_offset: int) -> DataF
 def _positions(kind: Kind, file_format: str) -> Column:
     source = F.col("_source")
     if file_format == "geojson":
-        return geojson.positions(geojson.coordinates(source, "Point") if kind == "points" else geojson.any_coordinates(source))
+        coordinates = geojson.coordinates(source, "Point") if kind == "points" else geojson.any_coordinates(source)
+        return geojson.positions(coordinates)
     if file_format == "wkt":
         return wkt.positions(source)
     count = _DELIMITED_POSITIONS[kind]

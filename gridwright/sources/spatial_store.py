@@ -7,14 +7,13 @@ each of its files. Both are ordinary Parquet tables.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridwright.functions.hilbert import with_hilbert_value
-from gridwright.functions.shapes import boxes_meet, extent_aggregates
+from gridwright.functions.shapes import boxes_meet, extent_aggregates, meets_any
 from gridwright.geometry import BOUNDS, Box, Point, bounds_of
 from gridwright.operators.layers import measure
 from gridwright.sources.files import is_complete, write_table
@@ -59,7 +58,7 @@ class SpatialStore:
             return self.shapes.limit(0)
         reader = self.shapes.sparkSession.read.schema(self.shapes.schema)
         scan = reader.parquet(*(f"{self.folder}/shapes/{name}" for name in names))
-        return scan.where(reduce(or_, (boxes_meet(bounds_of(scan), window) for window in windows)))
+        return scan.where(meets_any(bounds_of(scan), windows))
 
     def around(self, points: Sequence[Point], k: int) -> DataFrame:
         """A part of the layer that is sure to hold the ``k`` shapes nearest to each of the points."""

@@ -48,7 +48,8 @@ def is_header(line: Column) -> Column:
 
 def unreadable_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine: all that are neither a trip nor a header."""
-    return parsed.where(~F.col("readable") & ~is_header(F.col("line_text"))).select("line_id", "source_file", "line_text")
+    unreadable = parsed.where(~F.col("readable") & ~is_header(F.col("line_text")))
+    return unreadable.select("line_id", "source_file", "line_text")
 
 
 def parse_pickups(lines: DataFrame) -> DataFrame:

@@ -6,18 +6,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridwright.plans.limits import SHUFFLE_PARTITIONS
 from gridwright.sources.files import list_inputs, write_table
 from gridwright.sources.lines import split_numbered, write_numbered
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def watch_lines(spark: SparkSession, path: str, files_per_batch: int, numbered: bool = False) -> DataFrame:
     """The lines of text files as they arrive in a folder. Plain lines have a ``source_file`` but no ``line_id``."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if numbered:
         return split_numbered(reader.text(path, lineSep="\n"))
-    return reader.text(path).selectExpr("bigint(NULL) AS line_id", "_metadata.file_path AS source_file", "value AS line_text")
+    text = reader.text(path)
+    return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_path AS source_file", "value AS line_text")
 
 
 def replay_table(table: DataFrame, key: str, folder: str, batches: int) -> DataFrame:
@@ -47,12 +47,12 @@ def run_batches(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A query takes the number of its state partitions from the session at the moment it first starts.
     settings = stream.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+    usual = settings.get(SHUFFLE_PARTITIONS)
+    settings.set(SHUFFLE_PARTITIONS, state_partitions or usual)
     try:
         query = writer.start()
     finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+        settings.set(SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:

@@ -8,9 +8,12 @@ from gridwright.sources.batch_tables import AppendTable
 from gridwright.streaming.feeds import run_batches
 
 
-def answer_positions(points: DataFrame, id_column: str, areas: Geofences, output: str, interval: str | None = None) -> DataFrame:
+def answer_positions(
+    points: DataFrame, id_column: str, areas: Geofences, output: str, interval: str | None = None
+) -> DataFrame:
     """Append one row per point to ``output/answers``: its id, ``n_areas`` and the ascending ``area_ids``."""
-    answers = AppendTable(points.sparkSession, f"{output}/answers", f"{id_column} bigint, n_areas int, area_ids array<bigint>")
+    schema = f"{id_column} bigint, n_areas int, area_ids array<bigint>"
+    answers = AppendTable(points.sparkSession, f"{output}/answers", schema)
 
     def handle(batch: DataFrame, label: str) -> None:
         answers.commit(label, areas.memberships(batch, id_column, "area_ids").withColumn("n_areas", F.size("area_ids")))

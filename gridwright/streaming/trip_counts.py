@@ -12,28 +12,33 @@ from pyspark.sql import functions as F
 
 from gridwright.hotspots.cube import Cube, CubeLayout, plane_cell
 from gridwright.hotspots.scores import hottest
-from gridwright.jobs.trip_merge import daily_count_table
+from gridwright.jobs.trip_merge import daily_count_table, daily_pickups
 from gridwright.operators.zones import ZoneMap
 from gridwright.plans.checkpoints import materialize
-from gridwright.plans.limits import task_rows
+from gridwright.plans.limits import shuffle_partitions, task_rows
 from gridwright.sources.batch_tables import AppendTable, CountTable, SnapshotTable, id_range_part, month_part
+from gridwright.sources.lines import LINE_SCHEMA
 from gridwright.sources.trip_files import parse_pickups, unreadable_lines
 from gridwright.streaming.feeds import run_batches
 from gridwright.taxi import CELLS_PER_DEGREE, pickups
 
 LATE_AFTER = "2 HOURS"
 
+_CELL_HOUR = "cx int, cy int, hour_start timestamp_ntz"
+_ZONE_HOUR = "zone_id bigint, hour_start timestamp_ntz"
+_HOT_SPOT = "place int, cx int, cy int, step int, value bigint, z double"
+
 
 def count_trip_lines(lines: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep ``output/counts`` of pick-ups per cell and date; unreadable lines go to ``output/quarantine``."""
-    counts = daily_count_table(lines.sparkSession, f"{output}/counts")
-    quarantine = AppendTable(lines.sparkSession, f"{output}/quarantine", "line_id bigint, source_file string, line_text string")
+    spark = lines.sparkSession
+    counts = daily_count_table(spark, f"{output}/counts")
+    quarantine = AppendTable(spark, f"{output}/quarantine", LINE_SCHEMA)
 
     def handle(batch: DataFrame, label: str) -> None:
         parsed = materialize(parse_pickups(batch))
         quarantine.commit(label, unreadable_lines(parsed))
-        day = F.to_date("time").alias("pickup_date")
-        counts.add(label, pickups(parsed).select(*plane_cell(CELLS_PER_DEGREE), day, F.lit(1).alias("n_trips")))
+        counts.add(label, daily_pickups(parsed, weight=F.lit(1)))
 
     run_batches(lines, output, handle, interval)
     return counts.read()
@@ -41,48 +46,53 @@ def count_trip_lines(lines: DataFrame, output: str, interval: str | None = None)
 
 def count_distinct_trips(trips: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep ``output/counts`` of distinct trips per cell and hour; ``output/seen`` tells repeats however late."""
-    cell_hour = "cx int, cy int, hour_start timestamp_ntz"
-    seen = AppendTable(trips.sparkSession, f"{output}/seen", f"trip_id bigint, {cell_hour}", id_range_part("trip_id"))
-    counts = CountTable(trips.sparkSession, f"{output}/counts", f"{cell_hour}, n_trips bigint", ["n_trips"], month_part("hour_start"))
+    spark = trips.sparkSession
+    seen = AppendTable(spark, f"{output}/seen", f"trip_id bigint, {_CELL_HOUR}", id_range_part("trip_id"))
+    counts = CountTable(spark, f"{output}/counts", _CELL_HOUR, ["n_trips"], month_part("hour_start"))
 
     def handle(batch: DataFrame, label: str) -> None:
-        seen.commit(label, batch.distinct().join(seen.read_parts_of(batch), batch.columns, "left_anti"))
+        parts = seen.parts_of(batch)
+        seen.commit(label, batch.distinct().join(seen.read(parts), batch.columns, "left_anti"), len(parts))
         counts.add(label, seen.read_batch(label).withColumn("n_trips", F.lit(1)))
 
-    run_batches(pickups(trips).select("trip_id", *plane_cell(CELLS_PER_DEGREE), _hour_start("time")), output, handle, interval)
+    reports = pickups(trips).select("trip_id", *plane_cell(CELLS_PER_DEGREE), _hour_start("time"))
+    run_batches(reports, output, handle, interval)
     return counts.read()
 
 
 def count_zone_hours(trips: DataFrame, zones: ZoneMap, output: str, interval: str | None = None) -> DataFrame:
-    """Keep ``output/counts`` of punctual and late reports per zone and hour; the late ones also go to ``output/late``."""
-    counters = ["n_on_time", "n_late"]
-    schema = "zone_id bigint, hour_start timestamp_ntz, n_on_time bigint, n_late bigint"
-    counts = CountTable(trips.sparkSession, f"{output}/counts", schema, counters, month_part("hour_start"))
-    late_reports = AppendTable(trips.sparkSession, f"{output}/late", f"{trips.schema.toDDL()}, zone_id bigint")
+    """Keep ``output/counts`` of punctual and late reports per zone and hour; late ones also go to ``output/late``."""
+    spark = trips.sparkSession
     is_late = F.expr(f"received_ts > pickup_ts + INTERVAL {LATE_AFTER}")
+    counters = {"n_on_time": (~is_late).cast("int"), "n_late": is_late.cast("int")}
+    counts = CountTable(spark, f"{output}/counts", _ZONE_HOUR, list(counters), month_part("hour_start"))
+    late_reports = AppendTable(spark, f"{output}/late", f"{trips.schema.toDDL()}, zone_id bigint")
 
     def handle(batch: DataFrame, label: str) -> None:
         zoned = materialize(zones.label(batch, "pickup_lon", "pickup_lat", "zone_id").where("zone_id IS NOT NULL"))
         late_reports.commit(label, zoned.where(is_late))
-        flags = {"n_on_time": (~is_late).cast("int"), "n_late": is_late.cast("int")}
-        counts.add(label, zoned.withColumns(flags).select("zone_id", _hour_start("pickup_ts"), *counters))
+        counts.add(label, zoned.withColumns(counters).select("zone_id", _hour_start("pickup_ts"), *counters))
 
     run_batches(trips.where("pickup_ts IS NOT NULL"), output, handle, interval)
     return counts.read()
 
 
-def publish_hot_spots(events: DataFrame, layout: CubeLayout, k: int, output: str, interval: str | None = None) -> DataFrame:
-    """Count events into a cube in streaming state, and replace ``output/hottest`` by its best ``k`` after each batch."""
+def publish_hot_spots(
+    events: DataFrame, layout: CubeLayout, k: int, output: str, interval: str | None = None
+) -> DataFrame:
+    """Count events into a cube in streaming state; after each batch its best ``k`` replace ``output/hottest``."""
     spark = events.sparkSession
-    published = SnapshotTable(spark, f"{output}/hottest", "place int, cx int, cy int, step int, value bigint, z double")
+    published = SnapshotTable(spark, f"{output}/hottest", _HOT_SPOT)
 
     def handle(cells: DataFrame, label: str) -> None:
         published.commit(label, hottest(Cube.from_counts(cells, layout.axes), k))
 
-    partitions = math.ceil(math.prod(map(len, layout.axes)) / task_rows(spark))
-    run_batches(layout.count(events), output, handle, interval, "complete", min(partitions, spark.sparkContext.defaultParallelism))
+    n_cells = math.prod(map(len, layout.axes))
+    state_partitions = min(math.ceil(n_cells / task_rows(spark)), shuffle_partitions(spark))
+    run_batches(layout.count(events), output, handle, interval, "complete", state_partitions)
     return published.read()
 
 
 def _hour_start(time: str) -> Column:
+    """Unlike ``date_trunc``, this does not pass the wall-clock time through the session's time zone."""
     return F.expr(f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS timestamp_ntz)) AS hour_start")

@@ -17,7 +17,9 @@ CELLS_PER_DEGREE = 100
 REPORTED_HOT_SPOTS = 50
 
 
-def study_layout(cells_per_degree: int = CELLS_PER_DEGREE, step: timedelta = timedelta(days=1), first_step: int = 1) -> CubeLayout:
+def study_layout(
+    cells_per_degree: int = CELLS_PER_DEGREE, step: timedelta = timedelta(days=1), first_step: int = 1
+) -> CubeLayout:
     """The cube over the study's area and period; by default its steps are the days of the month."""
     n_steps = math.ceil((STUDY_END - STUDY_START) / step)
     return CubeLayout(STUDY_AREA, cells_per_degree, STUDY_START, step, range(first_step, first_step + n_steps))
@@ -30,12 +32,15 @@ def in_study_area(end: str = "pickup") -> Column:
 
 def places(trips: DataFrame, end: str = "pickup") -> DataFrame:
     """One end of the trips as points in the study area, whether or not its time is known."""
-    return trips.where(in_study_area(end)).withColumnsRenamed({f"{end}_ts": "time", f"{end}_lon": "x", f"{end}_lat": "y"})
+    names = {f"{end}_ts": "time", f"{end}_lon": "x", f"{end}_lat": "y"}
+    return trips.where(in_study_area(end)).withColumnsRenamed(names)
 
 
 def pickups(trips: DataFrame) -> DataFrame:
+    """The pick-ups in the study area whose time is known."""
     return places(trips, "pickup").where("time IS NOT NULL")
 
 
 def dropoffs(trips: DataFrame) -> DataFrame:
+    """The drop-offs in the study area whose time is known."""
     return places(trips, "dropoff").where("time IS NOT NULL")

@@ -13,7 +13,8 @@ from tests.odd_tables import write_empty, write_odd
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any step that does not treat times as wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",

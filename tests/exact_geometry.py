@@ -102,7 +102,8 @@ def components(nodes, links):
 def _within_x(rings, other_rings):
     """The edges that reach into the other polygon's range of x, which are all that can matter there."""
     low, _, high, _ = bounds_of(other_rings)
-    return edges_of([(a, b) for ring in rings for a, b in pairwise(ring) if min(a[0], b[0]) <= high and max(a[0], b[0]) >= low])
+    edges = (edge for ring in rings for edge in pairwise(ring))
+    return edges_of([(a, b) for a, b in edges if min(a[0], b[0]) <= high and max(a[0], b[0]) >= low])
 
 
 def _turn(a, b, c):
@@ -129,7 +130,8 @@ def _common_points(e, f):
 
 
 def _nodes(edges):
-    return {point for edge in edges for point in edge} | {p for e, f in combinations(edges, 2) for p in _common_points(e, f)}
+    crossings = {point for e, f in combinations(edges, 2) for point in _common_points(e, f)}
+    return crossings | {point for edge in edges for point in edge}
 
 
 def _pieces(edge, others):

@@ -11,6 +11,12 @@ from gridwright.operators.layers import as_boxes, as_points, as_polygons
 from gridwright.plans.shaping import small_table
 from gridwright.sources.catalog import SCHEMAS
 
+TRIP_HEADER = "vendor,pickup_time,dropoff_time,passengers,miles,pickup_lon,pickup_lat"
+
+
+def trip_line(time, lon, lat):
+    return f"1,{time},{time},1,2.5,{lon},{lat}"
+
 
 def points_of(spark, positions, id_column="id"):
     rows = [(n, *position) for n, position in enumerate(positions)]

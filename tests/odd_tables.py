@@ -34,7 +34,8 @@ def write_odd(source, target):
                 if generator.random() < 0.03:
                     row[column] = _odd_value(row[column], generator)
         if name == "postal_boxes":
-            rows = [row for row in {row[id_column]: row for row in rows}.values() for _ in range(generator.randint(1, 3))]
+            one_per_id = {row[id_column]: row for row in rows}
+            rows = [row for row in one_per_id.values() for _ in range(generator.randint(1, 3))]
         if name == "taxi_trips":
             rows += [dict(row, trip_id=rows[0][id_column]) for row in rows[::5]] + rows[::7]
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet", row_group_size=200)

@@ -49,7 +49,8 @@ def test_groups_of_degenerate_polygons(spark, origin):
         assert row.outline_length == pytest.approx(exact.outline_length(members), abs=1e-10)
         assert ring_length(row.rings) == pytest.approx(row.outline_length, abs=1e-10)
         check_rings(row.rings, members, row.area)
-    assert_same_rows(covered_area(layer, "id", ["group"]).collect(), [row[:3] for row in merged])
+    areas = covered_area(layer, "id", ["group"]).where("NOT overall").drop("overall")
+    assert_same_rows(areas.collect(), [row[:3] for row in merged])
 
 
 def test_shared_borders_vanish_and_holes_stay(spark):
@@ -62,10 +63,16 @@ def test_pieces_follow_chains_and_corners(spark, any_size):
     generator = random.Random(3)
     stairs = [[rectangle(100 + n, n, 101 + n, n + 1)] for n in range(200)]
     generator.shuffle(stairs)
-    stars = [[star(generator, 10, 10, 12, 60), rectangle(8, 8, 13, 13)], [rectangle(10, 10, 11, 11)], [star(generator, 24, 10, 9, 40)]]
+    stars = [
+        [star(generator, 10, 10, 12, 60), rectangle(8, 8, 13, 13)],
+        [rectangle(10, 10, 11, 11)],
+        [star(generator, 24, 10, 9, 40)],
+    ]
     shapes = dict(enumerate(stars + stairs + [lattice_polygon(generator, 3 * n, 40) for n in range(20)]))
-    expected = [(piece, len(ids), exact.union_area([shapes[n] for n in ids])) for piece, ids in pieces_of(shapes).items()]
-    assert_same_rows(tuples(connected_pieces(polygons_of(spark, shapes.values()), "id"), "piece_id", "n_polygons", "area"), expected)
+    pieces = pieces_of(shapes).items()
+    expected = [(piece, len(ids), exact.union_area([shapes[n] for n in ids])) for piece, ids in pieces]
+    found = connected_pieces(polygons_of(spark, shapes.values()), "id")
+    assert_same_rows(tuples(found, "piece_id", "n_polygons", "area"), expected)
 
 
 def test_parcel_union_and_covered_area(spark, tables):
@@ -101,4 +108,5 @@ def test_provinces_keep_the_borders_that_only_one_of_their_counties_has(spark, t
         length = sum(math.dist(*edge) for edge, owners in borders.items() if owners == 1)
         area = sum(enclosed(outline) - sum(map(enclosed, holes)) for outline, *holes in shapes)
         expected.append((province, len(shapes), float(area), length, length))
-    assert_same_rows([(*row[:4], ring_length(row.rings)) for row in layers.dissolve_counties(spark, str(tables)).collect()], expected)
+    found = layers.dissolve_counties(spark, str(tables)).collect()
+    assert_same_rows([(*row[:4], ring_length(row.rings)) for row in found], expected)

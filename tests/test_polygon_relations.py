@@ -24,7 +24,8 @@ def mixed_polygons(seed):
     generator = random.Random(seed)
     stars = [[star(generator, 10, 10, 14, 90), star(generator, 10, 10, 4, 40)], [star(generator, 4, 4, 9, 50)]]
     far_apart = [[star(generator, 3, -6, 3, 20), star(generator, 3, 20, 3, 20)]]
-    return stars + far_apart + [lattice_polygon(generator, generator.randint(0, 14), generator.randint(0, 14)) for _ in range(40)]
+    small = [lattice_polygon(generator, generator.randint(0, 14), generator.randint(0, 14)) for _ in range(40)]
+    return stars + far_apart + small
 
 
 def test_containment_in_named_cases(spark):
@@ -67,7 +68,8 @@ def test_boxes_in_polygons_and_polygons_in_boxes(spark):
     corners = [(x, y, x + size, y + size // 2) for x, y, size in product(range(0, 20, 5), range(0, 20, 5), (0, 1, 4))]
     boxes, polygons = boxes_of(spark, corners), polygons_of(spark, shapes)
     pairs = list(product(enumerate(shapes), enumerate([rectangle(*box)] for box in corners)))
-    assert tuples(spatial_join(boxes, polygons), "w_id", "id") == [(i, j) for (i, a), (j, b) in pairs if exact.covers(a, b)]
+    covering = [(i, j) for (i, a), (j, b) in pairs if exact.covers(a, b)]
+    assert tuples(spatial_join(boxes, polygons), "w_id", "id") == covering
     meeting = [(i, j) for (i, a), (j, b) in pairs if exact.meets(a, b)]
     assert tuples(spatial_join(polygons, boxes, "meets"), "id", "w_id") == meeting
 
@@ -84,16 +86,18 @@ def test_points_are_located_inside_on_edges_and_outside(spark, any_size):
     edges = [exact.edges_of(rings) for rings in shapes]
     sides = [(i, j, exact.locate(edges[j], point)) for i, point in enumerate(positions) for j in range(len(shapes))]
     points, polygons = points_of(spark, positions), polygons_of(spark, shapes, "zone")
-    located = locate_points(points, index_polygons(polygons)).where("side >= 0")
-    assert tuples(located, "id", "zone", "side") == [row for row in sides if row[2] >= 0]
+    located = locate_points(points, index_polygons(polygons), include_edges=True)
+    assert tuples(located, "id", "zone", "on_edge") == [(i, j, side == 0) for i, j, side in sides if side >= 0]
 
     around = {i: () for i in range(len(positions))}
     for i, j, side in sides:
         around[i] += (j,) * (side > 0)
     assert tuples(Geofences(polygons, "zone").memberships(points, "id", "zones")) == list(around.items())
-    nowhere = small_table(spark, [(-1, None, 1.0), (-2, float("nan"), 1.0), (-3, 1.0, float("inf"))], "id bigint, x double, y double")
+    unusable = [(-1, None, 1.0), (-2, float("nan"), 1.0), (-3, 1.0, float("inf"))]
+    nowhere = small_table(spark, unusable, "id bigint, x double, y double")
     labelled = ZoneMap(polygons, "zone").label(points.union(nowhere), "x", "y", "lowest")
-    assert tuples(labelled, "id", "lowest") == [(i, min(around.get(i, ()), default=None)) for i in range(-3, len(positions))]
+    lowest = [(i, min(around.get(i, ()), default=None)) for i in range(-3, len(positions))]
+    assert tuples(labelled, "id", "lowest") == lowest
 
 
 @pytest.mark.parametrize("point", [Point(10, 10), Point(4, 4.5), Point(-30, 7)])
@@ -110,7 +114,8 @@ def stored_polygons(tables, name, id_column):
 
 
 def test_parcels_in_districts(spark, tables):
-    parcels, districts = stored_polygons(tables, "parcels", "parcel_id"), stored_polygons(tables, "districts", "district_id")
+    parcels = stored_polygons(tables, "parcels", "parcel_id")
+    districts = stored_polygons(tables, "districts", "district_id")
     near = [(d, p) for d, p in product(districts, parcels) if exact.bounds_meet(d[2], p[2])]
     pairs = [(d, p) for d, p in near if exact.covers(d[1], p[1])]
     assert tuples(joins.join_polygon_contains(spark, str(tables))) == [(d[0], p[0]) for d, p in pairs]
@@ -125,5 +130,6 @@ def test_parcels_are_assigned_to_counties(spark, tables):
     for number, rings, bounds in stored_polygons(tables, "parcels", "parcel_id"):
         met = [county for county in counties if exact.bounds_meet(county[2], bounds) and exact.meets(county[1], rings)]
         home = min((county[0] for county in met if exact.covers(county[1], rings)), default=None)
-        expected.append((number, home, len(met), "contained" if home is not None else "straddling" if met else "outside"))
+        status = "contained" if home is not None else "straddling" if met else "outside"
+        expected.append((number, home, len(met), status))
     assert tuples(joins.parcel_county_assignment(spark, str(tables))) == expected
