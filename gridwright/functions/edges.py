@@ -1,52 +1,18 @@
 """SQL fragments about straight edges, from which the polygon functions are assembled.
 
-An edge is a ``struct<x1, y1, x2, y2>``. Arguments and results are SQL text: the polygon predicates
-nest several lambdas deep, and text is both easier to read there and much faster to hand to Spark
-than a tree of Column calls. Every decision rests on the sign of a cross product, never on a
-computed crossing point, so shared vertices and shared borders are recognised exactly.
+An edge is a ``struct<x1, y1, x2, y2>``, and arguments and results are SQL text (see ``sql_text``).
+Every decision rests on the sign of a cross product, never on a computed crossing point, so shared
+vertices and shared borders are recognised exactly.
 """
 
 from typing import NamedTuple
 
+from gridwright.functions.sql_text import SqlBox, first_that_applies, let
+
 # Bits for the two sides of a directed edge.
 LEFT, RIGHT = 1, 2
 
 
-class SqlBox(NamedTuple):
-    """A box whose sides are SQL expressions."""
-
-    min_x: str
-    min_y: str
-    max_x: str
-    max_y: str
-
-    @classmethod
-    def columns(cls, prefix: str = "") -> "SqlBox":
-        return cls(*(prefix + name for name in cls._fields))
-
-    def holds(self, x: str, y: str) -> str:
-        return f"({x} >= {self.min_x} AND {x} <= {self.max_x} AND {y} >= {self.min_y} AND {y} <= {self.max_y})"
-
-    def meets(self, other: "SqlBox") -> str:
-        return (
-            f"({self.min_y} <= {other.max_y} AND {self.max_y} >= {other.min_y}"
-            f" AND {self.max_x} >= {other.min_x} AND {self.min_x} <= {other.max_x})"
-        )
-
-    def shared_with(self, other: "SqlBox") -> "SqlBox":
-        picks = ("greatest", "greatest", "least", "least")
-        return SqlBox(*(f"{pick}({own}, {theirs})" for pick, own, theirs in zip(picks, self, other)))
-
-    def open_to_the_right(self) -> "SqlBox":
-        """All that a ray towards +x from within the box can meet."""
-        return self._replace(max_x="double('Infinity')")
-
-
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and use it as ``name`` in ``body``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def of_rings(rings: str, **fields: str) -> str:
     """The edges of all rings. Further ``fields`` may refer to ring number ``r`` and the ends ``ring[i]`` and ``v``."""
     values = {"x1": "ring[i].x", "y1": "ring[i].y", "x2": "v.x", "y2": "v.y", **fields}
@@ -127,10 +93,12 @@ def length(e: str) -> str:
 
 def distance(e: str, x: str, y: str) -> str:
     """The distance from a position to the nearest point of the edge."""
-    return f"""CASE
-        WHEN {_projection(e, x, y)} <= 0D THEN {_span(x, y, f"{e}.x1", f"{e}.y1")}
-        WHEN {_projection(e, x, y)} >= {_projection(e, f"{e}.x2", f"{e}.y2")} THEN {_span(x, y, f"{e}.x2", f"{e}.y2")}
-        ELSE try_divide(abs({turn(e, x, y)}), {length(e)}) END"""
+    start, end = (f"{e}.x1", f"{e}.y1"), (f"{e}.x2", f"{e}.y2")
+    return first_that_applies(
+        (f"{_projection(e, x, y)} <= 0D", _span(x, y, *start)),
+        (f"{_projection(e, x, y)} >= {_projection(e, *end)}", _span(x, y, *end)),
+        otherwise=f"try_divide(abs({turn(e, x, y)}), {length(e)})",
+    )
 
 
 def locate(edges: str, x: str, y: str) -> str:
@@ -138,10 +106,14 @@ def locate(edges: str, x: str, y: str) -> str:
 
     Each edge met by a ray towards +x flips the sign. ``edges`` needs only those that reach height ``y``.
     """
-    return f"""aggregate({edges}, -1D, (side, hit) -> CASE
-        WHEN (hit.y1 > {y}) != (hit.y2 > {y}) THEN side * signum({turn("hit", x, y)}) * signum(hit.y1 - hit.y2)
-        WHEN hit.y1 = {y} AND (hit.x1 = {x} OR (hit.y2 = {y} AND (hit.x1 < {x}) = ({x} < hit.x2))) THEN 0D
-        ELSE side END)"""
+    spans_height = f"(hit.y1 > {y}) != (hit.y2 > {y})"
+    on_start_or_level_edge = f"hit.y1 = {y} AND (hit.x1 = {x} OR (hit.y2 = {y} AND (hit.x1 < {x}) = ({x} < hit.x2)))"
+    next_side = first_that_applies(
+        (spans_height, f"side * signum({turn('hit', x, y)}) * signum(hit.y1 - hit.y2)"),
+        (on_start_or_level_edge, "0D"),
+        otherwise="side",
+    )
+    return f"aggregate({edges}, -1D, (side, hit) -> {next_side})"
 
 
 # Walking along an edge e from t = 0 to t = 1, a polygon lies just left of e, just right, on both

@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridwright.functions import edges as edge
-from gridwright.functions.edges import LEFT, RIGHT, SqlBox, let
+from gridwright.functions.edges import LEFT, RIGHT
+from gridwright.functions.sql_text import SqlBox, let
 from gridwright.functions.strips import strip_index_sql
 from gridwright.geometry import Box
 

@@ -64,13 +64,6 @@ def box_distance(box: Box, point: Point) -> Column:
     return _length(dx, dy)
 
 
-def box_reach(box: Box, point: Point) -> Column:
-    """The distance to the farthest corner of the box; nothing in the box is farther away."""
-    dx = F.greatest(point.x - box.min_x, box.max_x - point.x)
-    dy = F.greatest(point.y - box.min_y, box.max_y - point.y)
-    return _length(dx, dy)
-
-
 def circle_contains_point(circle: Circle, point: Point) -> Column:
     """Strictly inside: a point on the rim is not contained."""
     return point_distance(point, circle.centre) < circle.radius

@@ -10,7 +10,8 @@ and an edge is listed in every strip from its ``lowest`` to its ``highest``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwright.functions.edges import let, of_rings
+from gridwright.functions.edges import of_rings
+from gridwright.functions.sql_text import let
 from gridwright.plans.shaping import pin
 
 # Up to this many vertices, one strip serves the whole polygon.

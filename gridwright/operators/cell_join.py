@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwright.functions.edges import SqlBox
+from gridwright.functions.sql_text import SqlBox
 from gridwright.geometry import kind_of, shape_columns
 from gridwright.operators.profiles import SMALLEST_SIZE_CLASS, Profile, profile_layers
 from gridwright.plans.limits import broadcast_bytes
@@ -35,6 +35,8 @@ LEVEL_STEP = 4
 # A finer level pays only where every layer has this share of its shapes on it or below.
 MIN_LEVEL_SHARE = 0.1
 
+_INDEX_BITS = 26
+
 Refiner = Callable[[DataFrame], DataFrame]
 
 
@@ -77,10 +79,7 @@ def bounds_join(
     ladder = _Ladder.fitted_to([side for side in profile if side and side.n_rows])
     prefixed = windows.withColumnsRenamed(window_names(objects, windows, on))
     right = _Side(prefixed, WINDOW_BOUNDS, ladder.bytes_per_level(profile.windows), is_window=True)
-    if kind_of(objects) == "points":
-        left = _Side(objects, SqlBox("x", "y", "x", "y"), None)
-    else:
-        left = _Side(objects, OBJECT_BOUNDS, ladder.bytes_per_level(profile.objects))
+    left = _Side(objects, SqlBox.of(objects), profile.objects and ladder.bytes_per_level(profile.objects))
 
     columns = [f"`{name}`" for name in dict.fromkeys([*objects.columns, *prefixed.columns])]
     parts = _divide(left, right, broadcast_bytes(objects.sparkSession))
@@ -117,6 +116,17 @@ class _Ladder:
         return dict(levels) or {self.finest: 0}
 
 
+class _CellGrid(NamedTuple):
+    """Each level has one grid for its windows and one for its objects, so that visitors never meet each other."""
+
+    level: int
+    hosts_windows: bool
+
+    @property
+    def number(self) -> int:
+        return 2 * (self.level - SMALLEST_SIZE_CLASS) + self.hosts_windows
+
+
 @dataclass(frozen=True)
 class _Side:
     """One input of the join. ``levels`` comes from ``_Ladder.bytes_per_level`` and is None for points."""
@@ -142,26 +152,28 @@ class _Side:
         return self, None
 
     def in_cells(self, other: "_Side") -> DataFrame:
-        """One row per cell ``(_grid, _cx, _cy)`` in which a shape can meet one of the other side."""
-        box = self.bounds
+        """One row per ``_cell`` in which a shape can meet one of the other side.
+
+        ``_starts`` has one bit for a shape's leftmost column of cells and one for its lowest row.
+        """
         if self.levels is None:
-            grids = _array([2.0**-level for level in other.levels])
-            rows = self.rows.selectExpr("*", f"explode({grids}) AS _grid")
-            return rows.selectExpr("*", f"{_cell('x')} AS _cx", f"{_cell('y')} AS _cy")
+            grids = _array([_CellGrid(level, hosts_windows=True) for level in other.levels])
+            rows = self.rows.selectExpr("*", f"inline({grids})")
+            return rows.selectExpr("* EXCEPT (_grid, _scale)", f"{_key(_index('x'), _index('y'))} AS _cell")
         grids = self._by_home(lambda home: _array(self._grids(home, other)))
+        cells = SqlBox(*map(_index, self.bounds))
+        starts = f"IF(_cx = {cells.min_x}, 1, 0) | IF(_cy = {cells.min_y}, 2, 0)"
         return (
-            self.rows.selectExpr("*", f"explode({grids}) AS _grid")
-            .selectExpr("*", f"explode(sequence({_cell(box.min_x)}, {_cell(box.max_x)})) AS _cx")
-            .selectExpr("*", f"explode(sequence({_cell(box.min_y)}, {_cell(box.max_y)})) AS _cy")
+            self.rows.selectExpr("*", f"inline({grids})")
+            .selectExpr("*", f"explode(sequence({cells.min_x}, {cells.max_x})) AS _cx")
+            .selectExpr("*", f"explode(sequence({cells.min_y}, {cells.max_y})) AS _cy")
+            .selectExpr("* EXCEPT (_grid, _scale, _cx, _cy)", f"{_key('_cx', '_cy')} AS _cell", f"{starts} AS _starts")
         )
 
-    def _grids(self, home: int, other: "_Side") -> list[float]:
-        """The grids in which a shape from level ``home`` meets the other side, by their cells per unit.
-
-        The sign tells whether the window or the object is the host, so that visitors never meet each other.
-        """
+    def _grids(self, home: int, other: "_Side") -> list[_CellGrid]:
+        """The grids in which a shape from level ``home`` meets the other side."""
         pairs = [(level, home) if self.is_window else (home, level) for level in other.levels or [home]]
-        return sorted({2.0**-window if window >= shape else -(2.0**-shape) for shape, window in pairs})
+        return sorted({_CellGrid(max(shape, window), window >= shape) for shape, window in pairs})
 
     def _by_home(self, value: Callable[[int], str]) -> str:
         """SQL that picks a value by the level on which each shape is at home."""
@@ -184,8 +196,8 @@ class _Part(NamedTuple):
 
     def join(self, on: Sequence[str]) -> DataFrame:
         left, right, small = self
-        keys = ["_cx", "_cy", "_grid", *on]
-        left_cells, right_cells = left.in_cells(right), right.in_cells(left)
+        keys = ["_cell", *on]
+        left_cells, right_cells = left.in_cells(right), right.in_cells(left).withColumnRenamed("_starts", "_w_starts")
         if small is right:
             pairs = left_cells.join(F.broadcast(right_cells), keys)
         elif small is left:
@@ -193,9 +205,7 @@ class _Part(NamedTuple):
         else:
             pairs = salted_join(left_cells, right_cells, keys)
         pairs = pairs.where(left.bounds.meets(right.bounds))
-        if left.levels is None:
-            return pairs
-        return pairs.where(f"{_cell(SHARED_BOUNDS.min_x)} = _cx AND {_cell(SHARED_BOUNDS.min_y)} = _cy")
+        return pairs if left.levels is None else pairs.where("(_starts | _w_starts) = 3")
 
 
 def _divide(left: _Side, right: _Side, limit: int) -> list[_Part]:
@@ -214,9 +224,19 @@ def _divide(left: _Side, right: _Side, limit: int) -> list[_Part]:
     return [part for part in parts if part.left and part.right]
 
 
-def _cell(coordinate: str) -> str:
-    return f"floor({coordinate} * abs(_grid))"
+def _array(grids: list[_CellGrid]) -> str:
+    structs = (f"named_struct('_grid', {grid.number}L, '_scale', {2.0**-grid.level}D)" for grid in grids)
+    return f"array({', '.join(structs)})"
+
 
+def _index(coordinate: str) -> str:
+    return f"floor({coordinate} * _scale)"
 
-def _array(values: list[float]) -> str:
-    return f"array({', '.join(f'{value}D' for value in values)})"
+
+def _key(column: str, row: str) -> str:
+    """A cell as one number, which Spark sorts and looks up much faster than three.
+
+    Cells that are millions of cells apart may share a key; comparing the bounds tells their shapes apart.
+    """
+    mask = (1 << _INDEX_BITS) - 1
+    return f"(shiftleft(shiftleft(_grid, {_INDEX_BITS}) | ({column} & {mask}), {_INDEX_BITS}) | ({row} & {mask}))"

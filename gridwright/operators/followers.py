@@ -22,11 +22,12 @@ from gridwright.plans.skew import salt
 # If the average event would meet more followers than this, shorter spans are searched first.
 CROWDED = 64
 SPAN_RATIO = 32
+# Where traffic is light, spans last this many horizons, so that fewer followers are needed in two of them.
+HORIZONS_PER_QUIET_SPAN = 4
 RADII_PER_CELL = 8
 SAMPLED_SHARE = 1 / 16
 
 _EVENT = ("owner", "t", "x", "y")
-_KEY = ("_span", "_cx", "_cy")
 
 
 def wait_for_follower(
@@ -45,11 +46,11 @@ def wait_for_follower(
     if short_spans:
         followers = materialize(_earliest(followers, span=1))
     for span in short_spans:
-        offered = _in_reach(followers, radius, span, spans_back=0)
+        offered = _in_reach(followers, radius, span, reach_back=0)
         waits = materialize(_first_match(waiting, offered, radius, span, limit))
         settled.append(waits.where("wait IS NOT NULL"))
         waiting, followers = waits.where("wait IS NULL").drop("wait"), materialize(_earliest(followers, span))
-    offered = _in_reach(followers, radius, full_span, spans_back=1)
+    offered = _in_reach(followers, radius, full_span, reach_back=limit)
     settled.append(_first_match(waiting, offered, radius, full_span, limit))
 
     time = "timestampadd(MICROSECOND, t, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS time"
@@ -70,18 +71,19 @@ def _cell(coordinate: Column, radius: float) -> Column:
     return F.floor(coordinate / (RADII_PER_CELL * radius))
 
 
-def _with_key(rows: DataFrame, radius: float, span: int) -> DataFrame:
-    key = _span_start("t", span), _cell(F.col("x"), radius), _cell(F.col("y"), radius)
-    return rows.withColumns(dict(zip(_KEY, key)))
+def _with_bucket(rows: DataFrame, radius: float, span: int) -> DataFrame:
+    """Add ``_bucket``, one number for the row's span and cell."""
+    cell = _cell(F.col("x"), radius), _cell(F.col("y"), radius)
+    return rows.withColumn("_bucket", F.xxhash64(_span_start("t", span), *cell))
 
 
 def _followers_per_event(events: DataFrame, followers: DataFrame, radius: float, limit: int) -> float:
     """Estimate from a sample how many followers share a cell and a horizon with the average event."""
-    sampled_events = events.sample(SAMPLED_SHARE, seed=1).withColumn("is_event", F.lit(True))
-    sampled_followers = followers.sample(SAMPLED_SHARE, seed=1 << 32).withColumn("is_event", F.lit(False))
+    sampled_events = events.sample(fraction=SAMPLED_SHARE, seed=1).withColumn("is_event", F.lit(True))
+    sampled_followers = followers.sample(fraction=SAMPLED_SHARE, seed=1 << 32).withColumn("is_event", F.lit(False))
     loads = (
-        _with_key(sampled_events.union(sampled_followers), radius, max(limit, 1))
-        .groupBy(*_KEY)
+        _with_bucket(sampled_events.union(sampled_followers), radius, max(limit, 1))
+        .groupBy("_bucket")
         .agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("followers"))
     )
     [per_event] = loads.selectExpr("try_divide(sum(double(events) * followers), sum(events))").first()
@@ -90,6 +92,8 @@ def _followers_per_event(events: DataFrame, followers: DataFrame, radius: float,
 
 def _spans(overload: float, limit: int) -> list[int]:
     """Nested spans of time from the shortest, which is not crowded, to one that covers the horizon."""
+    if overload * HORIZONS_PER_QUIET_SPAN <= 1:
+        return [max(limit, 1) * HORIZONS_PER_QUIET_SPAN]
     steps = 0
     while overload > SPAN_RATIO**steps and SPAN_RATIO ** (steps + 1) <= limit:
         steps += 1
@@ -104,19 +108,19 @@ def _earliest(followers: DataFrame, span: int) -> DataFrame:
     return firsts.withColumn("_nth", nth).where("_nth <= 2").select(*_EVENT)
 
 
-def _in_reach(followers: DataFrame, radius: float, span: int, spans_back: int) -> DataFrame:
-    """Copy each follower, with the prefix ``f_``, to the keys of all events that it could follow."""
+def _in_reach(followers: DataFrame, radius: float, span: int, reach_back: int) -> DataFrame:
+    """Copy each follower, with the prefix ``f_``, to the buckets of all events that it could follow."""
     rows = followers.select(*(F.col(name).alias(f"f_{name}") for name in _EVENT))
     for axis in "xy":
         low, high = (_cell(F.col(f"f_{axis}") + offset, radius) for offset in (-radius, radius))
         rows = rows.withColumn(f"_c{axis}", F.explode(F.sequence(low, high)))
-    starts = (_span_start("f_t", span) - back * span for back in range(spans_back + 1))
-    return rows.withColumn("_span", F.explode(F.array(*starts)))
+    starts = F.sequence(_span_start(f"f_t - {reach_back}L", span), _span_start("f_t", span), F.lit(span))
+    return rows.withColumn("_span", F.explode(starts)).withColumn("_bucket", F.xxhash64("_span", "_cx", "_cy"))
 
 
 def _first_match(waiting: DataFrame, offered: DataFrame, radius: float, span: int, limit: int) -> DataFrame:
     """Add ``wait`` to the events: the least delay of an offered follower that counts."""
-    keyed, offered, keys = salt(_with_key(waiting, radius, span), offered, _KEY, split_right=False)
+    keyed, offered, keys = salt(_with_bucket(waiting, radius, span), offered, ["_bucket"], split_right=False)
     offered = offered.withColumnsRenamed({name: f"f{name}" for name in keys})
     delay = F.col("f_t") - F.col("t")
     follows = [

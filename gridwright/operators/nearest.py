@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwright.functions.edges import SqlBox
 from gridwright.functions.numbers import constant_array
 from gridwright.functions.polygons import polygon_distance
 from gridwright.functions.shapes import as_array, box_distance, point_distance
+from gridwright.functions.sql_text import SqlBox, sql_double
 from gridwright.geometry import Box, Kind, Point, centre_of, kind_of
 from gridwright.plans.limits import shuffle_partitions
 from gridwright.plans.ordering import top_rows
@@ -31,7 +31,7 @@ def shape_distance(kind: Kind, x: str, y: str) -> Column:
 
 def nearest(layer: DataFrame, point: Point, k: int, id_column: str) -> DataFrame:
     """The ``k`` nearest shapes with their ``place`` and ``dist``; ties go to the lower id."""
-    measured = pin(layer, dist=shape_distance(kind_of(layer), f"double('{point.x}')", f"double('{point.y}')"))
+    measured = pin(layer, dist=shape_distance(kind_of(layer), *map(sql_double, point)))
     return top_rows(measured, k, _by_distance(layer, id_column))
 
 
@@ -58,7 +58,7 @@ def with_nearest_site(layer: DataFrame, sites: Sequence[Point]) -> DataFrame:
     """
     centre = centre_of(layer)
     xs, ys = (constant_array(axis, "double") for axis in zip(*sites))
-    offsets = [(f"(_x - double('{x}'))", f"(_y - double('{y}'))") for x, y in sites]
+    offsets = [(f"(_x - {sql_double(x)})", f"(_y - {sql_double(y)})") for x, y in sites]
     squares = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
     return (
         layer.withColumns({"_x": F.coalesce(centre.x, F.lit(0.0)), "_y": F.coalesce(centre.y, F.lit(0.0))})

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions import shapes
-from gridwright.functions.edges import SqlBox
 from gridwright.functions.polygons import polygon_meets_box
+from gridwright.functions.sql_text import SqlBox, sql_double
 from gridwright.geometry import Box, Circle, Point, bounds_of, kind_of
 
 # contains: wholly in the window. meets: shares a point with it. bounds: the shape's bounding box does.
@@ -21,7 +21,7 @@ def check_predicate(predicate: str) -> None:
 
 def in_window(layer: DataFrame, window: Box, predicate: str = "contains") -> DataFrame:
     """The shapes that match one window, edges included. The comparisons are pushed down to the scan."""
-    return layer.where(_matches(layer, window, SqlBox(*(f"double('{side}')" for side in window)), predicate))
+    return layer.where(_matches(layer, window, SqlBox(*map(sql_double, window)), predicate))
 
 
 def in_windows(layer: DataFrame, windows: Sequence[Box], predicate: str = "contains") -> DataFrame:

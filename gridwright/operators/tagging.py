@@ -3,11 +3,12 @@
 import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwright.functions.shapes import box_contains_box, boxes_meet, extent_aggregates, shared_box
-from gridwright.geometry import BOUNDS, Box, bounds_of, kind_of
+from gridwright.functions.shapes import extent_aggregates
+from gridwright.functions.sql_text import SqlBox, sql_double
+from gridwright.geometry import BOUNDS, Box, kind_of
 from gridwright.operators.joins import spatial_join
 from gridwright.operators.window_totals import with_totals
 from gridwright.plans.checkpoints import materialize, materialize_measured
@@ -36,20 +37,20 @@ class Grid:
 
     def with_cells_met(self, layer: DataFrame) -> DataFrame:
         """Each shape once for every cell that its bounding box meets, edges included."""
-        shape, cell = bounds_of(layer), Box.columns("_cell.")
+        shape, cell = SqlBox.of(layer), SqlBox.columns("_cell.")
         near = self._raster.attach_to(self._in_tiles(layer), "inner").withColumn("_cell", F.explode("_cells"))
         # A pair counts only in the tile that holds the lower left corner of its overlap.
-        corner = self._tiles(shared_box(shape, cell))
-        met = near.where(boxes_meet(shape, cell) & (F.col("_tx") == corner.min_x) & (F.col("_ty") == corner.min_y))
+        corner = self._tiles(shape.shared_with(cell))
+        met = near.where(f"{shape.meets(cell)} AND _tx = {corner.min_x} AND _ty = {corner.min_y}")
         return met.select(*layer.columns, "_cell.grid_id")
 
     def with_home_cell(self, layer: DataFrame) -> DataFrame:
         """Each shape exactly once, with the lowest cell that wholly contains it, or with ``OVERFLOW``."""
-        shape = bounds_of(layer)
+        shape = SqlBox.of(layer)
         corner = self._tiles(shape)
-        listed = self._raster.attach_to(layer.withColumns({"_tx": corner.min_x, "_ty": corner.min_y}))
-        holding = F.filter("_cells", lambda cell: box_contains_box(Box(*(cell[name] for name in BOUNDS)), shape))
-        home = F.coalesce(F.array_min(holding["grid_id"]), F.lit(OVERFLOW))
+        listed = self._raster.attach_to(layer.selectExpr("*", f"{corner.min_x} AS _tx", f"{corner.min_y} AS _ty"))
+        holding = f"filter(_cells, cell -> {SqlBox.columns('cell.').contains(shape)})"
+        home = F.expr(f"coalesce(array_min({holding}.grid_id), {OVERFLOW})")
         return pin(listed, grid_id=home).select(*layer.columns, "grid_id")
 
     def tag(self, layer: DataFrame) -> DataFrame:
@@ -83,18 +84,19 @@ class Grid:
         return Lookup(listed.agg(F.collect_list(F.struct("grid_id", *BOUNDS)).alias("_cells")), ["_tx", "_ty"])
 
     def _in_tiles(self, layer: DataFrame) -> DataFrame:
-        tiles = self._tiles(bounds_of(layer))
+        tiles = self._tiles(SqlBox.of(layer))
         if kind_of(layer) == "points":
-            return layer.withColumns({"_tx": tiles.min_x, "_ty": tiles.min_y})
-        columns = layer.withColumn("_tx", F.explode(F.sequence(tiles.min_x, tiles.max_x)))
-        return columns.withColumn("_ty", F.explode(F.sequence(tiles.min_y, tiles.max_y)))
+            return layer.selectExpr("*", f"{tiles.min_x} AS _tx", f"{tiles.min_y} AS _ty")
+        columns = layer.selectExpr("*", f"explode(sequence({tiles.min_x}, {tiles.max_x})) AS _tx")
+        return columns.selectExpr("*", f"explode(sequence({tiles.min_y}, {tiles.max_y})) AS _ty")
 
-    def _tiles(self, box: Box) -> Box:
+    def _tiles(self, box: SqlBox) -> SqlBox:
         """The first and last tile under a box. The outermost tiles also take all that lies beyond the grid."""
 
-        def tile(value: Column, low: float, high: float) -> Column:
-            number = F.floor((value - low) / ((high - low) / self._tiles_per_axis or 1.0))
-            return F.least(F.greatest(number, F.lit(0)), F.lit(self._tiles_per_axis - 1)).cast("int")
+        def tile(value: str, low: float, high: float) -> str:
+            side = (high - low) / self._tiles_per_axis or 1.0
+            number = f"floor(({value} - {sql_double(low)}) / {sql_double(side)})"
+            return f"int(least(greatest({number}, 0), {self._tiles_per_axis - 1}))"
 
         xs, ys = (self._extent.min_x, self._extent.max_x), (self._extent.min_y, self._extent.max_y)
-        return Box(tile(box.min_x, *xs), tile(box.min_y, *ys), tile(box.max_x, *xs), tile(box.max_y, *ys))
+        return SqlBox(tile(box.min_x, *xs), tile(box.min_y, *ys), tile(box.max_x, *xs), tile(box.max_y, *ys))

@@ -66,11 +66,10 @@ def set_sizes(objects: DataFrame, windows: DataFrame, id_column: str, predicate:
 def near_sets(points: DataFrame, id_column: str, radius: float) -> DataFrame:
     """For every distinct position, ``near_ids``: the positions nearer than ``radius``, each named by its lowest id."""
     positions = materialize(distinct_shapes(points, id_column).select(id_column, *POSITION))
-    centre = [F.col(WINDOW + name).alias(name) for name in positions.columns]
-    pairs = distance_join(positions, positions, radius).select(*centre, F.col(id_column).alias("_near"))
-    return pairs.groupBy(*positions.columns).agg(
-        F.count("*").alias("n_near"), F.sort_array(F.collect_list("_near")).alias("near_ids")
-    )
+    # Nearness is mutual, so group by the side that is not copied to several cells: each list is then made in one task.
+    near_ids = F.sort_array(F.collect_list(WINDOW + id_column)).alias("near_ids")
+    sets = distance_join(positions, positions, radius).groupBy(*positions.columns).agg(near_ids)
+    return sets.select(*positions.columns, F.size("near_ids").cast("bigint").alias("n_near"), "near_ids")
 
 
 def with_totals(windows: DataFrame, totals: DataFrame, unique_keys: Sequence[str]) -> DataFrame:

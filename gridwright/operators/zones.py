@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gridwright.functions import edges as edge
 from gridwright.functions import strips
-from gridwright.functions.edges import SqlBox
 from gridwright.functions.numbers import all_finite
+from gridwright.functions.sql_text import SqlBox
 from gridwright.geometry import POSITION, shape_columns
 from gridwright.operators.cell_join import JoinProfile
 from gridwright.operators.joins import index_polygons, locate_points, relate_polygons

@@ -93,7 +93,7 @@ def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None) ->
 
     def sampled(side: DataFrame, is_left: bool) -> DataFrame:
         hashed = side.select(F.xxhash64(*keys).alias("key"), F.lit(is_left).alias("is_left"))
-        return hashed.sample(per_split / task_rows(spark), seed=0)
+        return hashed.sample(fraction=per_split / task_rows(spark), seed=0)
 
     def splits(sampled_rows: int) -> int:
         return min(max(math.ceil(sampled_rows / per_split), 1), max_splits)

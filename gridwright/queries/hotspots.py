@@ -56,7 +56,7 @@ def hotspot_dropoff_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the 50 hottest cells from a repeatable random tenth of the trips."""
-    sample = taxi.pickups(inputs.trips(spark, data_dir)).sample(PREVIEW_SHARE, seed=0)
+    sample = taxi.pickups(inputs.trips(spark, data_dir)).sample(fraction=PREVIEW_SHARE, seed=0)
     return hottest(taxi.study_layout().cube(sample), REPORTED_HOT_SPOTS).selectExpr("place", *_CELL, "z AS est_z")
 
 

@@ -7,6 +7,7 @@ from gridwright.operators import window_totals
 from gridwright.operators.joins import distance_join, overlapping_boxes, spatial_join, square_join, unmatched
 from gridwright.operators.nearest_join import nearest_join, snap_to_nearest
 from gridwright.operators.zones import assign_to_zones
+from gridwright.plans.shaping import spread
 from gridwright.queries import inputs
 from gridwright.queries.inputs import NEAR
 
@@ -35,7 +36,7 @@ def join_box_meets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_point_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landmark with every district that it is strictly inside."""
-    pairs = spatial_join(inputs.landmarks(spark, data_dir), inputs.districts(spark, data_dir))
+    pairs = spatial_join(spread(inputs.landmarks(spark, data_dir)), spread(inputs.districts(spark, data_dir)))
     return pairs.select("district_id", "point_id")
 
 
@@ -47,7 +48,7 @@ def join_point_polygon_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_polygon_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel with every district that wholly contains it; they may share a border."""
-    pairs = spatial_join(inputs.parcels(spark, data_dir), inputs.districts(spark, data_dir))
+    pairs = spatial_join(spread(inputs.parcels(spark, data_dir)), spread(inputs.districts(spark, data_dir)))
     return pairs.select("district_id", "parcel_id")
 
 

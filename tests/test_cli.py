@@ -110,7 +110,8 @@ def test_trip_tables(spark, run, tmp_path, data_root):
     run("ingest-trips @/trips.csv @/loaded")
     assert TripLoader(spark, str(tmp_path / "loaded")).trips().count() == 900
     run("watch-trips @/trip*.csv @/watched")
-    assert sum(n for (n,) in tuples(daily_count_table(spark, str(tmp_path / "watched/counts")).read(), "n_trips")) == 900
+    counts = daily_count_table(spark, str(tmp_path / "watched" / "counts")).read()
+    assert sum(row.n_trips for row in counts.collect()) == 900
 
     delivery = data_root / "sf0.001" / "taxi_trips.parquet"
     run(f"merge-trips {delivery} @/merged --label first")

@@ -12,6 +12,8 @@ from gridwright.plans.shaping import small_table
 from tests.helpers import assert_same_rows
 
 SCHEMA = "owner bigint, time timestamp_ntz, x double, y double"
+# Shortly before an hour that the session's time zone skips.
+START = datetime(2015, 3, 8, 1, 50)
 HORIZON = timedelta(seconds=300)
 
 
@@ -19,7 +21,7 @@ def random_events(seed, count):
     """Few owners, times and positions, so that ties are common; a third of the events are at one position."""
     generator, events = random.Random(seed), []
     for _ in range(count):
-        time = datetime(2015, 3, 8, 1, 50) + timedelta(seconds=generator.choice([0.25, 5, 30]) * generator.randint(0, 60))
+        time = START + timedelta(seconds=generator.choice([0.25, 5, 30]) * generator.randint(0, 60))
         scattered = generator.randint(-24, 24) / 2, generator.randint(-2, 2) / 2
         events.append((generator.randint(0, 2), time, *((0, 0) if generator.random() < 1 / 3 else scattered)))
     return events
@@ -34,8 +36,9 @@ def first_wait(event, followers):
 @pytest.mark.parametrize("crowded", [10_000, 0.5], ids=["one span", "several spans"])
 def test_waits(spark, any_size, crowded):
     events, followers = random_events(1, 500), random_events(2, 700)
-    found = wait_for_follower(small_table(spark, events, SCHEMA), small_table(spark, followers, SCHEMA), 1, HORIZON, crowded)
-    assert_same_rows(found.collect(), [(*event, n, first_wait(event, followers)) for event, n in Counter(events).items()])
+    expected = [(*event, copies, first_wait(event, followers)) for event, copies in Counter(events).items()]
+    frames = small_table(spark, events, SCHEMA), small_table(spark, followers, SCHEMA)
+    assert_same_rows(wait_for_follower(*frames, 1, HORIZON, crowded).collect(), expected)
 
 
 def test_a_crowd_at_one_place_and_time_is_not_compared_pair_by_pair(spark):

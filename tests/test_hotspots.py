@@ -61,7 +61,8 @@ def test_equal_counts_have_no_hot_spots_and_huge_ones_do_not_overflow(spark):
     assert hottest(cube_of(spark, dict.fromkeys(product(*AXES), 3)), 5).isEmpty()
     counts = skewed_counts(2)
     plain, huge = cube_of(spark, counts), cube_of(spark, {cell: n * 10**12 for cell, n in counts.items()})
-    assert_same_rows(tuples(hottest(huge, 5).drop("value")), tuples(hottest(plain, 5).drop("value")))
+    ranking = "place", "cx", "cy", "step", "z"
+    assert_same_rows(tuples(hottest(huge, 5), *ranking), tuples(hottest(plain, 5), *ranking))
 
 
 def test_significant_cells(spark, tables):
@@ -144,7 +145,8 @@ def test_patterns_of_the_month(spark, tables):
         significant = [z for z in series[row.cx, row.cy] if abs(z) >= 1.96]
         assert (row.hot_days, row.cold_days) == (sum(z > 0 for z in significant), sum(z < 0 for z in significant))
         assert row.last_z == pytest.approx(series[row.cx, row.cy][-1])
-        assert row.pattern.endswith(("hot spot" if significant[-1] > 0 else "cold spot") if significant else "no pattern")
+        ending = "no pattern" if not significant else "hot spot" if significant[-1] > 0 else "cold spot"
+        assert row.pattern.endswith(ending)
 
 
 def test_the_preview_finds_truly_hot_cells(spark, data_root):

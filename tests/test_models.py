@@ -90,7 +90,8 @@ def test_the_forecast_follows_the_week_and_ignores_surges_and_later_days(spark):
     def forecast(counts):
         rows = [(0, 0, day, slot, n) for (day, slot), n in counts.items()]
         demand = small_table(spark, rows, "cx int, cy int, date date, slot int, actual bigint")
-        return tuples(DemandModel.fit(demand, days[0], days[23]).forecast(days[24], days[30]), "date", "slot", "predicted")
+        model = DemandModel.fit(demand, days[0], days[23])
+        return tuples(model.forecast(days[24], days[30]), "date", "slot", "predicted")
 
     surged = {**weekly, (days[8], 1): 20_000}
     predicted = forecast(surged)

@@ -48,9 +48,11 @@ def test_keys_that_are_hot_on_both_sides_give_every_pair_once(spark):
 
 
 def test_row_sizes_count_strings_and_nested_arrays(spark):
-    rows = small_table(spark, [(None, None), ("x" * 5000, None), ("", [[1.0] * 400] * 2)], "a string, b array<array<double>>")
+    values = [(None, None), ("x" * 5000, None), ("", [[1.0] * 400] * 2)]
+    rows = small_table(spark, values, "text string, nested array<array<double>>")
     [(empty,), (text,), (nested,)] = tuples(rows.select(row_bytes(rows)))
-    assert (text - empty, nested - empty >= 800 * 8) == (5000, True)
+    assert text - empty == 5000
+    assert nested - empty >= 800 * 8
 
 
 def test_ranks_run_through_all_partitions(spark):

@@ -117,7 +117,8 @@ def test_odd_geometries(spark, kind, file_format, texts):
     ],
 )
 def test_archived_map_files(spark, tables, query, kind, file_format):
-    text = "line_text" if file_format == "geojson" else "coalesce(string_split(line_text, chr(9))[field_offset + 1], '')"
+    field = "coalesce(string_split(line_text, chr(9))[field_offset + 1], '')"
+    text = "line_text" if file_format == "geojson" else field
     wanted = f"layer = '{kind}' AND file_format = '{file_format}'"
     lines = sql_rows(tables, f"SELECT line_id, {text}, line_text FROM geo_lines WHERE {wanted} ORDER BY line_id")
     shapes = [(number, expected_shape(kind, file_format, geometry), line) for number, geometry, line in lines]

@@ -29,8 +29,8 @@ def test_a_circle_meets_boxes_at_sides_and_corners(spark):
 
 
 def test_windows_include_their_edges(spark):
-    boxes = boxes_of(spark, [(4, 4, 0, 0), (1, 1, 1, 1), (4, 4, 5, 5), (-1, 1, 5, 2), (5, 5, 6, 6), (0, 0, math.inf, 1)])
-    window = Box(0, 0, 4, 4)
+    corners = [(4, 4, 0, 0), (1, 1, 1, 1), (4, 4, 5, 5), (-1, 1, 5, 2), (5, 5, 6, 6), (0, 0, math.inf, 1)]
+    boxes, window = boxes_of(spark, corners), Box(0, 0, 4, 4)
     assert ids(in_window(boxes, window, "contains")) == [0, 1]
     assert ids(in_window(boxes, window, "meets")) == [0, 1, 2, 3]
     found = in_windows(boxes, [window, window.shifted(4, 4)])
