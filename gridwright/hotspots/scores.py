@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridwright.hotspots.cube import CELL, Cube
 from gridwright.plans.limits import task_rows
 from gridwright.plans.ordering import top_rows
+from gridwright.plans.shaping import pin
 from gridwright.plans.skew import attach
 
 # Two-sided 95% confidence.
@@ -81,7 +82,7 @@ def block_sums(cube: Cube, empty_cells: bool = False, cells: DataFrame | None =
 def with_z(blocks: DataFrame, population: Population, whole_numbers: bool = False) -> DataFrame:
     """Add the score ``z`` to the result of ``block_sums``."""
     statistic = population.whole_number_z if whole_numbers else population.z
-    return blocks.withColumn("z", statistic(F.col("block_sum"), F.col("block_cells")))
+    return pin(blocks, z=statistic(F.col("block_sum"), F.col("block_cells")))
 
 
 def score_every_cell(cube: Cube) -> DataFrame:

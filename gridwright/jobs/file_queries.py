@@ -1,6 +1,6 @@
 """Range and nearest-neighbour queries on text files, directly or through a spatial store.
 
-Each job first loads its input to ``output/<kind>``, where unreadable lines are quarantined.
+A direct query writes no copy of the layer: only its answer and, as ``output/quarantine``, the unreadable lines.
 """
 
 import logging
@@ -13,7 +13,7 @@ from gridwright.operators.layers import distinct_shapes
 from gridwright.operators.nearest import nearest, nearest_each
 from gridwright.operators.ranges import check_predicate, in_window, in_windows
 from gridwright.sources.files import write_table
-from gridwright.sources.shape_files import TextSource, load_layer
+from gridwright.sources.shape_files import TextSource, load_layer, read_layer
 from gridwright.sources.spatial_store import SpatialStore
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def range_job(
 ) -> DataFrame:
     """Write the shapes that match a window, with their source lines, to ``output/matches``."""
     check_predicate(predicate)
-    shapes = load_layer(spark, kind, sources, output, partitions=partitions).shapes
+    shapes = _readable_shapes(spark, kind, sources, output, partitions)
     matches = write_table(in_window(shapes, window, predicate), output, "matches")
     log.info("%d shapes match the window", matches.count())
     return matches
@@ -46,14 +46,14 @@ def nearest_job(
     partitions: int | None = None,
 ) -> DataFrame:
     """Write the ``k`` shapes nearest to a point, with their source lines, to ``output/nearest``."""
-    shapes = load_layer(spark, kind, sources, output, partitions=partitions).shapes
+    shapes = _readable_shapes(spark, kind, sources, output, partitions)
     return write_table(nearest(shapes, point, k, "line_id"), output, "nearest")
 
 
 def store_job(
     spark: SparkSession, kind: Kind, sources: Sequence[TextSource], output: str, partitions: int | None = None
 ) -> SpatialStore:
-    """Load the shapes once into ``output/store``, in at least ``partitions`` files, for many later queries."""
+    """Load the files to ``output/<kind>``, and order their shapes into ``partitions`` or more files of a store."""
     shapes = load_layer(spark, kind, sources, output, partitions=partitions).shapes
     return SpatialStore.write(shapes, "line_id", f"{output}/store", partitions)
 
@@ -66,3 +66,11 @@ def stored_ranges(store: SpatialStore, windows: Sequence[Box], id_column: str, p
 def stored_nearest(store: SpatialStore, points: Sequence[Point], k: int, id_column: str) -> DataFrame:
     """Per ``query_no``, the ``k`` shapes of a store that are nearest to it."""
     return nearest_each(store.around(points, k), points, k, id_column)
+
+
+def _readable_shapes(
+    spark: SparkSession, kind: Kind, sources: Sequence[TextSource], output: str, partitions: int | None
+) -> DataFrame:
+    layer = read_layer(spark, kind, sources, partitions)
+    write_table(layer.quarantine, output, "quarantine")
+    return layer.shapes

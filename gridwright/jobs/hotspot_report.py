@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gridwright.geometry import Box
 from gridwright.hotspots.cube import Cube, fitted_cube
 from gridwright.hotspots.scores import Population, hottest
-from gridwright.plans.checkpoints import materialize
 from gridwright.plans.shaping import small_table
 from gridwright.sources.files import write_report, write_table
 from gridwright.sources.lines import read_lines
@@ -32,7 +31,7 @@ def report_hot_spots(
     neither a trip nor a header go to ``output/quarantine``.
     """
     started = time.monotonic()
-    lines = materialize(read_lines(spark, path, numbered, parse_pickups))
+    lines = read_lines(spark, path, numbered, parse_pickups, parse_once=True)
     write_table(unreadable_lines(lines), output, "quarantine")
     cube, extent = fitted_cube(pickups(lines), CELLS_PER_DEGREE)
     corner = extent or STUDY_AREA

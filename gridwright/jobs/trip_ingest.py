@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridwright.plans.shaping import small_table
 from gridwright.sources.batch_tables import AppendTable
-from gridwright.sources.files import list_inputs, write_table
+from gridwright.sources.files import escape_glob, find, list_inputs
 from gridwright.sources.lines import read_lines
 from gridwright.sources.trip_files import TRIP_FIELDS, parse_trips
 from gridwright.taxi import in_study_area
@@ -21,7 +21,7 @@ class TripLoader:
 
     A line's ``status`` is header, unreadable, outside (the study area) or ok. The header is the very
     first line ever loaded, and every line equal to it. A load counts once its files are in the ledger;
-    one that stopped before that is written anew by the next call.
+    one that stopped before that is ignored, and the next call loads its files again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,9 +34,10 @@ class TripLoader:
         files = [file for file in list_inputs(self.spark, path) if file not in headers]
         if not files:
             return 0
-        lines, number = read_lines(self.spark, files, numbered), len(self._ledger.labels)
+        lines, number = read_lines(self.spark, list(map(escape_glob, files)), numbered), self._next_load()
         header = next(filter(None, headers.values()), None) or _first_line(lines)
-        write_table(_classify(lines, header).hint("rebalance", *_SPLIT), self._lines, f"load={number}", _SPLIT)
+        classified = _classify(lines, header).hint("rebalance", *_SPLIT)
+        classified.write.partitionBy(*_SPLIT).parquet(f"{self._lines}/load={number}")
         entries = small_table(self.spark, [(file, header) for file in files], self._ledger.schema)
         self._ledger.commit(str(number), entries.coalesce(1))
         return len(files)
@@ -55,6 +56,9 @@ class TripLoader:
         set_aside = self.lines().where("status IN ('unreadable', 'outside')")
         return set_aside.select("line_id", "source_file", "status", "line_text")
 
+    def _next_load(self) -> int:
+        return 1 + max((int(path.rsplit("=", 1)[1]) for path in find(self.spark, self._lines, "load=*")), default=-1)
+
 
 def _first_line(lines: DataFrame) -> str | None:
     first = lines.select("line_id", "line_text").orderBy("line_id").first()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridwright.hotspots.cube import plane_cell
 from gridwright.plans.checkpoints import materialize
-from gridwright.sources.files import write_table
+from gridwright.sources.files import read_latest, write_table
 
 HOURS_PER_SLOT = 6
 SLOTS = 24 // HOURS_PER_SLOT
@@ -65,7 +65,7 @@ class DemandModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DemandModel":
-        return cls(spark.read.parquet(f"{folder}/demand_model"))
+        return cls(read_latest(spark, folder, "demand_model"))
 
     def save(self, folder: str) -> None:
         write_table(self.rates, folder, "demand_model")

@@ -16,6 +16,8 @@ from gridwright.plans.shaping import pin
 
 # The distance to a border that two polygons share depends on the direction of their rings in the last bits.
 POLYGON_TIE_DECIMALS = 10
+# The distances to this many sites are spelled out, so that Spark compiles them; more take a loop.
+FEW_SITES = 32
 
 
 def shape_distance(kind: Kind, x: str, y: str) -> Column:
@@ -58,14 +60,18 @@ def with_nearest_site(layer: DataFrame, sites: Sequence[Point]) -> DataFrame:
     """
     centre = centre_of(layer)
     xs, ys = (constant_array(axis, "double") for axis in zip(*sites))
-    offsets = [(f"(_x - {sql_double(x)})", f"(_y - {sql_double(y)})") for x, y in sites]
-    squares = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
+    square = "(_x - {0}) * (_x - {0}) + (_y - {1}) * (_y - {1})"
+    if len(sites) <= FEW_SITES:
+        squares = f"array({', '.join(square.format(*map(sql_double, site)) for site in sites)})"
+    else:
+        squares = f"zip_with(_xs, _ys, (sx, sy) -> {square.format('sx', 'sy')})"
+    inputs = {"_x": F.coalesce(centre.x, F.lit(0.0)), "_y": F.coalesce(centre.y, F.lit(0.0)), "_xs": xs, "_ys": ys}
     return (
-        layer.withColumns({"_x": F.coalesce(centre.x, F.lit(0.0)), "_y": F.coalesce(centre.y, F.lit(0.0))})
-        .withColumn("_squares", F.expr(f"array({squares})"))
-        .withColumn("site", F.expr("int(array_position(_squares, array_min(_squares))) - 1"))
-        .withColumns({"site_x": xs[F.col("site")], "site_y": ys[F.col("site")]})
-        .drop("_x", "_y", "_squares")
+        layer.withColumns(inputs)
+        .selectExpr("*", f"{squares} AS _squares")
+        .selectExpr("*", "int(array_position(_squares, array_min(_squares))) - 1 AS site")
+        .selectExpr("*", "_xs[site] AS site_x", "_ys[site] AS site_y")
+        .drop(*inputs, "_squares")
     )
 
 

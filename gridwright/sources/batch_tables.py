@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from gridwright.plans.checkpoints import materialize_measured
 from gridwright.plans.shaping import small_table
-from gridwright.sources.files import find
+from gridwright.sources.files import COMPLETE, find
 
 IDS_PER_PART = 1 << 22
 MAX_ID_PARTS = 1024
@@ -45,8 +45,8 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column | None = None):
         self.spark, self.folder, self.schema = spark, folder, schema
         self.part = F.lit(0) if part is None else part
-        markers = find(spark, folder, "batch-*/_SUCCESS")
-        self._batches = [self._describe(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        markers = find(spark, folder, f"batch-*/{COMPLETE}")
+        self._batches = [self._describe(marker.removesuffix(f"/{COMPLETE}")) for marker in markers]
 
     @property
     def labels(self) -> list[str]:

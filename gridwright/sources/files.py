@@ -1,7 +1,8 @@
 """Outputs and listings on any file system that Spark can reach.
 
-A job never clears the folder that it is given. It writes under names of its own inside that folder,
-and a rerun replaces those outputs alone.
+Nothing is ever deleted. A table is written as a new numbered version, ``<name>/v00001`` and so on, and
+the newest complete version is the table. A rerun thus replaces a result in one step, and one that
+fails leaves the last good result in place.
 """
 
 import re
@@ -10,23 +11,37 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The file with which Spark marks a folder as completely written.
+COMPLETE = "_SUCCESS"
+_VERSION_DIGITS = 5
+_ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
+
 
 def write_table(rows: DataFrame, folder: str, name: str, split_by: Sequence[str] = ()) -> DataFrame:
-    """Write the Parquet table ``folder/name`` and return it as read back, so later steps do not recompute it."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).parquet(path)
+    """Write a new version of the Parquet table ``folder/name`` and return it as read back."""
+    return write_parquet(rows, new_version(rows.sparkSession, f"{folder}/{name}"), split_by)
+
+
+def read_latest(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``folder/name`` as it was last written."""
+    return spark.read.parquet(latest_version(spark, f"{folder}/{name}"))
+
+
+def write_parquet(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Write to a path that does not exist yet. The rows are read back, so later steps do not recompute them."""
+    rows.write.partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_text_table(lines: DataFrame, folder: str, name: str, split_by: Sequence[str] = ()) -> str:
-    """Write one text column as the files of ``folder/name`` and return that path."""
-    path = f"{folder}/{name}"
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by).text(path)
+    """Write one text column as a new version of ``folder/name`` and return the path of its files."""
+    path = new_version(lines.sparkSession, f"{folder}/{name}")
+    lines.write.partitionBy(*split_by).text(path)
     return path
 
 
 def write_report(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text as exactly one file."""
+    """Write a short text as exactly one file, in place of its former content."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -35,10 +50,23 @@ def write_report(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def new_version(spark: SparkSession, table: str) -> str:
+    """The path for the next version. That of an unfinished one is not used again."""
+    numbers = [int(path[-_VERSION_DIGITS:]) for path in find(spark, table, _ANY_VERSION)]
+    return f"{table}/v{max(numbers, default=0) + 1:0{_VERSION_DIGITS}d}"
+
+
+def latest_version(spark: SparkSession, table: str, marker: str = COMPLETE) -> str:
+    """The path of the newest version that holds the ``marker`` file."""
+    markers = find(spark, table, f"{_ANY_VERSION}/{marker}")
+    if not markers:
+        raise FileNotFoundError(f"{table} has no complete version; it has to be written first")
+    return markers[-1].removesuffix(f"/{marker}")
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted."""
-    literal_folder = re.sub(r"([][{}*?\\])", r"\\\1", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -47,11 +75,12 @@ def list_inputs(spark: SparkSession, path: str) -> list[str]:
     return sorted(map(unquote, spark.read.text(path).inputFiles()))
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has finished writing the folder."""
-    return bool(find(spark, folder, "_SUCCESS"))
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
 
 
 def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path behind a path string. PySpark has no public way to list or write one file."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -20,15 +20,21 @@ Parser = Callable[[DataFrame], DataFrame]
 
 
 def read_lines(
-    spark: SparkSession, paths: str | list[str], numbered: bool = False, parse: Parser = lambda lines: lines
+    spark: SparkSession,
+    paths: str | list[str],
+    numbered: bool = False,
+    parse: Parser = lambda lines: lines,
+    parse_once: bool = False,
 ) -> DataFrame:
     """Read ``line_id``, ``source_file`` and ``line_text``.
 
     ``parse`` may add or replace columns but must keep every row. Plain lines are checkpointed to be
-    numbered, and parsing first keeps that checkpoint small.
+    numbered, and parsing first keeps that checkpoint small. Numbered lines need none, but get one
+    with ``parse_once``, for a result that is used several times.
     """
     if numbered:
-        return parse(split_numbered(spark.read.text(paths, lineSep="\n")))
+        parsed = parse(split_numbered(spark.read.text(paths, lineSep="\n")))
+        return materialize(parsed) if parse_once else parsed
     scanned = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gridwright.functions import geojson
 from gridwright.functions.polygons import polygon_bounds
 from gridwright.geometry import Kind
-from gridwright.plans.checkpoints import materialize
 from gridwright.plans.shaping import spread
 from gridwright.sources.files import find, write_table, write_text_table
 from gridwright.sources.lines import read_lines, write_numbered
@@ -36,7 +35,7 @@ class TextSource:
 
 @dataclass(frozen=True)
 class LoadedLayer:
-    """A table split into ``status=ok``, the typed shapes, and ``status=quarantine``, the other lines."""
+    """One row per line, with the ``status`` ok and its shape, or quarantine and the ``reason`` why it has none."""
 
     lines: DataFrame
 
@@ -51,10 +50,10 @@ class LoadedLayer:
         return self.lines.where("status = 'quarantine'").select("line_id", "source_file", "reason", "user_data")
 
 
-def read_shapes(
+def read_layer(
     spark: SparkSession, kind: Kind, sources: Sequence[TextSource], partitions: int | None = None
-) -> DataFrame:
-    """One row per line: its shape or the ``reason`` why it has none, with the whole line as ``user_data``.
+) -> LoadedLayer:
+    """Parse the files each time the result is used. The whole line is kept as ``user_data``.
 
     ``partitions`` is a minimum for all sources together; inputs with more splits keep them.
     """
@@ -66,7 +65,8 @@ def read_shapes(
         lines = read_lines(spark, source.path, source.numbered, with_share_of_partitions)
         return parse_shapes(lines, kind, source.file_format, source.field_offset)
 
-    return reduce(DataFrame.unionByName, map(read, sources)).withColumnRenamed("line_text", "user_data")
+    lines = reduce(DataFrame.unionByName, map(read, sources)).withColumnRenamed("line_text", "user_data")
+    return LoadedLayer(lines.withColumn("status", F.expr("IF(reason IS NULL, 'ok', 'quarantine')")))
 
 
 def load_layer(
@@ -78,14 +78,13 @@ def load_layer(
     partitions: int | None = None,
 ) -> LoadedLayer:
     """Parse the files once, writing the typed table and the quarantine side by side under ``output/name``."""
-    lines = read_shapes(spark, kind, sources, partitions)
-    lines = lines.withColumn("status", F.expr("IF(reason IS NULL, 'ok', 'quarantine')"))
+    lines = read_layer(spark, kind, sources, partitions).lines
     return LoadedLayer(write_table(lines, output, name or kind, split_by=["status"]))
 
 
 def export_geojson(points: DataFrame, output: str) -> DataFrame:
-    """Write one GeoJSON Point per line to ``output/geojson``, and return the points with their ``geojson``."""
-    exported = materialize(points.withColumn("geojson", geojson.point_text("x", "y")))
+    """Write one GeoJSON Point per line as the text table ``output/geojson``; return the points with those lines."""
+    exported = points.withColumn("geojson", geojson.point_text("x", "y"))
     write_text_table(exported.select("geojson"), output, "geojson")
     return exported
 

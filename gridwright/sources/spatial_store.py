@@ -1,7 +1,7 @@
 """A layer written in Hilbert order, so that a query reads only the files and row groups near it.
 
 This takes the place of a tree index. ``shapes`` holds the rows and ``files`` the count and extent of
-each of its files. Both are ordinary Parquet tables.
+each of its files. Both are ordinary Parquet tables, and a new version of the store replaces them together.
 """
 
 import math
@@ -16,7 +16,7 @@ from gridwright.functions.hilbert import with_hilbert_value
 from gridwright.functions.shapes import boxes_meet, extent_aggregates, meets_any
 from gridwright.geometry import BOUNDS, Box, Point, bounds_of
 from gridwright.operators.layers import measure
-from gridwright.sources.files import is_complete, write_table
+from gridwright.sources.files import COMPLETE, latest_version, new_version, write_parquet
 
 ROWS_PER_FILE = 4_000_000
 DEFAULT_MIN_FILES = 8
@@ -24,7 +24,7 @@ DEFAULT_MIN_FILES = 8
 
 @dataclass(frozen=True)
 class SpatialStore:
-    folder: str
+    path: str
     shapes: DataFrame
     files: DataFrame
 
@@ -35,21 +35,21 @@ class SpatialStore:
         n_files = max(min_files or DEFAULT_MIN_FILES, math.ceil(count / ROWS_PER_FILE))
         keyed = with_hilbert_value(layer, extent or Box(0, 0, 0, 0))
         ordered = keyed.repartitionByRange(n_files, "h", id_column).sortWithinPartitions("h", id_column)
-        shapes = write_table(ordered, folder, "shapes")
+        version = new_version(layer.sparkSession, folder)
+        shapes = write_parquet(ordered, f"{version}/shapes")
         files = shapes.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
             F.count("*").alias("n_rows"),
             F.min("h").alias("h_min"),
             F.max("h").alias("h_max"),
             *extent_aggregates(bounds_of(shapes)),
         )
-        return cls(folder, shapes, write_table(files, folder, "files"))
+        return cls(version, shapes, write_parquet(files, f"{version}/files"))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "SpatialStore":
-        tables = [f"{folder}/shapes", f"{folder}/files"]
-        if not all(is_complete(spark, table) for table in tables):
-            raise FileNotFoundError(f"no complete spatial store in {folder}; write one with SpatialStore.write first")
-        return cls(folder, *map(spark.read.parquet, tables))
+        """The store as it was last written. Raises ``FileNotFoundError`` if there is none."""
+        version = latest_version(spark, folder, marker=f"files/{COMPLETE}")
+        return cls(version, spark.read.parquet(f"{version}/shapes"), spark.read.parquet(f"{version}/files"))
 
     def meeting(self, windows: Sequence[Box]) -> DataFrame:
         """The shapes whose bounding box meets one of the windows. Other files are not opened."""
@@ -57,7 +57,7 @@ class SpatialStore:
         if not names:
             return self.shapes.limit(0)
         reader = self.shapes.sparkSession.read.schema(self.shapes.schema)
-        scan = reader.parquet(*(f"{self.folder}/shapes/{name}" for name in names))
+        scan = reader.parquet(*(f"{self.path}/shapes/{name}" for name in names))
         return scan.where(meets_any(bounds_of(scan), windows))
 
     def around(self, points: Sequence[Point], k: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwright.plans.limits import SHUFFLE_PARTITIONS
-from gridwright.sources.files import list_inputs, write_table
+from gridwright.sources.files import list_inputs, write_parquet
 from gridwright.sources.lines import split_numbered, write_numbered
 
 
@@ -22,7 +22,7 @@ def watch_lines(spark: SparkSession, path: str, files_per_batch: int, numbered:
 
 def replay_table(table: DataFrame, key: str, folder: str, batches: int) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, dealt by ``key``, to backfill a streaming job."""
-    files = write_table(_dealt(table, key, batches), folder, "feed", split_by=["_batch"]).inputFiles()
+    files = write_parquet(_dealt(table, key, batches), f"{folder}/feed", split_by=["_batch"]).inputFiles()
     reader = table.sparkSession.readStream.schema(table.schema).option("maxFilesPerTrigger", _share(files, batches))
     return reader.parquet(f"{folder}/feed").select(*table.columns)
 

@@ -9,6 +9,7 @@ from gridwright import cli
 from gridwright.jobs.trip_ingest import TripLoader
 from gridwright.jobs.trip_merge import CurrentTrips, daily_count_table
 from gridwright.queries.index import all_queries
+from gridwright.sources.files import read_latest
 from tests.helpers import TRIP_HEADER, trip_line, tuples
 
 FILES = {
@@ -35,7 +36,7 @@ def run(spark, tmp_path, monkeypatch):
 
 @pytest.fixture
 def written(spark, tmp_path):
-    return lambda name, *columns: tuples(spark.read.parquet(str(tmp_path / "out" / name)), *columns)
+    return lambda name, *columns: tuples(read_latest(spark, f"{tmp_path}/out", name), *columns)
 
 
 @pytest.mark.parametrize(
@@ -75,6 +76,7 @@ def test_the_hot_spot_report_is_one_file_that_a_rerun_replaces(run, written, tmp
 def test_range_and_nearest(run, written, caplog):
     run(f"in-range @/points.tsv @/out {POINTS} --partitions 3 --window 2 2 -3 0")
     assert written("matches", "line_id") == [(1,), (2,), (5,)]
+    assert written("quarantine", "line_id", "user_data") == [(4, "d\tnowhere\t")]
     assert "3 shapes match" in caplog.text
     run(f"nearest @/points.tsv @/out {POINTS} --point 4 4 -k 2")
     assert written("nearest", "place", "line_id") == [(1, 3), (2, 1)]
@@ -102,7 +104,7 @@ def test_joins(run, written, caplog):
 
 def test_conversions(run, written):
     run("to-geojson @/points.tsv @/exported --format tsv --offset 1")
-    run("load @/exported/geojson @/out --kind points --format geojson")
+    run("load @/exported/geojson/v00001 @/out --kind points --format geojson")
     assert written("points", "x", "y") == [(-3, 2), (1, 1), (1, 1), (5, 5)]
 
 

@@ -59,13 +59,14 @@ def test_landmarks_in_hilbert_order(spark, tables):
 
 def test_store_files_are_even_sorted_and_replaced_by_a_rerun(spark, tmp_path):
     SpatialStore.write(points_of(spark, crowded_points(1, 50)), "id", str(tmp_path), min_files=9)
-    store = SpatialStore.write(points_of(spark, crowded_points(2, 3000)[:3000]), "id", str(tmp_path), min_files=6)
+    SpatialStore.write(points_of(spark, crowded_points(2, 3000)[:3000]), "id", str(tmp_path), min_files=6)
+    store = SpatialStore.open(spark, str(tmp_path))
     files = store.files.orderBy("file_name").collect()
     assert len(files) == len(store.shapes.inputFiles()) == 6
     assert all(350 <= file.n_rows <= 650 for file in files)
     assert all(earlier.h_max <= later.h_min for earlier, later in pairwise(files))
     for file in files:
-        rows = spark.read.parquet(str(tmp_path / "shapes" / file.file_name)).collect()
+        rows = spark.read.parquet(f"{store.path}/shapes/{file.file_name}").collect()
         assert [row.h for row in rows] == sorted(row.h for row in rows)
         assert (len(rows), *bounds_of([[(row.x, row.y) for row in rows]])) == (file.n_rows, *file[-4:])
 

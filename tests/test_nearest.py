@@ -7,7 +7,7 @@ import pytest
 
 from gridwright.geometry import BOUNDS, Box, Point
 from gridwright.jobs.file_queries import stored_nearest
-from gridwright.operators.nearest import nearest, nearest_each
+from gridwright.operators.nearest import FEW_SITES, nearest, nearest_each, with_nearest_site
 from gridwright.operators.nearest_join import nearest_join, snap_to_nearest
 from gridwright.queries import inputs_sql, joins, joins_sql
 from gridwright.sources.spatial_store import SpatialStore
@@ -71,6 +71,13 @@ def test_a_short_list_of_query_points(spark, pushed_down_up_to):
         assert_same_rows(tuples(found, "query_no", "place", "id", "dist"), expected)
 
 
+@pytest.mark.parametrize("n_sites", [FEW_SITES, 500])
+def test_the_nearest_site(spark, n_sites):
+    positions, sites = crowded_points(8, 200), [Point(*site) for site in crowded_points(9, n_sites)[:n_sites]]
+    expected = [(n, site) for n, _, site, _ in brute_force(positions, [site * 2 for site in sites], 1)]
+    assert tuples(with_nearest_site(points_of(spark, positions), sites), "id", "site") == expected
+
+
 def test_a_store_opens_only_the_files_that_matter(spark, tmp_path):
     lattice = spark.range(10_000).selectExpr("id", "double(id % 100) AS x", "double(id div 100) AS y")
     SpatialStore.write(lattice, "id", str(tmp_path), min_files=16)
@@ -81,7 +88,7 @@ def test_a_store_opens_only_the_files_that_matter(spark, tmp_path):
     assert len(store.around([corner], 20).inputFiles()) < 8
     found = stored_nearest(store, [corner], 20, "id")
     assert tuples(found, "place", "id") == tuples(nearest(lattice, corner, 20, "id"), "place", "id")
-    with pytest.raises(FileNotFoundError, match="no complete spatial store"):
+    with pytest.raises(FileNotFoundError, match="has no complete version"):
         SpatialStore.open(spark, str(tmp_path / "elsewhere"))
 
 

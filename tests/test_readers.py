@@ -8,6 +8,7 @@ import pytest
 from gridwright.geometry import BOUNDS, POSITION
 from gridwright.plans.shaping import small_table
 from gridwright.queries import inputs_sql, readers
+from gridwright.sources.files import latest_version
 from gridwright.sources.lines import read_lines, write_numbered
 from gridwright.sources.shape_files import TextSource, export_geojson, load_layer
 from gridwright.sources.shape_formats import parse_shapes
@@ -159,7 +160,8 @@ def test_exported_points_read_back_exactly_also_after_a_rerun(spark, tmp_path):
     positions = [(0.1 + 0.2, -1 / 3), (5e-324, 1.7976931348623157e308), (1, 2), (1, 2)]
     export_geojson(points_of(spark, [(9, 9)] * 20), str(tmp_path))
     export_geojson(points_of(spark, positions), str(tmp_path))
-    loaded = load_layer(spark, "points", [TextSource(str(tmp_path / "geojson"), "geojson")], str(tmp_path))
+    exported = TextSource(latest_version(spark, f"{tmp_path}/geojson"), "geojson")
+    loaded = load_layer(spark, "points", [exported], str(tmp_path))
     assert tuples(loaded.lines, "x", "y") == sorted(positions)
 
 

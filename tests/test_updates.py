@@ -17,6 +17,7 @@ from gridwright.jobs.trip_merge import CurrentCellCounts, CurrentTrips
 from gridwright.operators.zones import Geofences, ZoneMap
 from gridwright.plans.shaping import small_table
 from gridwright.sources.batch_tables import AppendTable, CountTable
+from gridwright.sources.files import read_latest, write_table
 from gridwright.streaming import trip_counts
 from gridwright.streaming.feeds import watch_lines
 from gridwright.streaming.geofence import answer_positions
@@ -62,6 +63,17 @@ class Feed:
         return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1).parquet(self.folder)
 
 
+def test_a_rerun_replaces_a_table_only_once_it_is_complete(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "numbers")
+    (tmp_path / "numbers" / "notes.txt").write_text("not written by the job")
+    with pytest.raises(PySparkException):
+        write_table(spark.range(9).where("assert_true(id < 8) IS NULL"), str(tmp_path), "numbers")
+    assert read_latest(spark, str(tmp_path), "numbers").count() == 3
+    write_table(spark.range(5), str(tmp_path), "numbers")
+    assert read_latest(spark, str(tmp_path), "numbers").count() == 5
+    assert (tmp_path / "numbers" / "notes.txt").exists()
+
+
 def test_a_batch_that_fails_half_way_leaves_no_trace(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.commit("a", spark.range(3))
@@ -117,12 +129,12 @@ def test_trip_files_are_loaded_once(spark, tmp_path):
 
     (inbox / "a.csv").write_text("\n".join([TRIP_HEADER, good, "cut,off", TRIP_HEADER, trip_line(NOON, 0, 0)]))
     assert (load(), load()) == (1, 0)
-    (inbox / "b.csv").write_text("\n".join([good, TRIP_HEADER]))
+    (inbox / "b[1].csv").write_text("\n".join([good, TRIP_HEADER]))
     with stopping_at("files", "1", after_commit=False):
         load()
     assert load() == 1
     loader = TripLoader(spark, str(tmp_path / "out"))
-    assert tuples(loader.trips(), "load", "line_id", "pickup_date") == [(0, 2, NOON.date()), (1, 1, NOON.date())]
+    assert tuples(loader.trips(), "load", "line_id", "pickup_date") == [(0, 2, NOON.date()), (2, 1, NOON.date())]
     assert tuples(loader.quarantine(), "line_id", "status") == [(3, "unreadable"), (5, "outside")]
 
 
