@@ -1,6 +1,6 @@
 """Merging deliveries of trip reports into a table of current trips, and into cell counts."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,6 @@ _REPORT = {
     "pickup_lat": "double",
     "fare_amount": "double",
 }
-_REPORT_TYPE = f"struct<{', '.join(f'{name}: {data_type}' for name, data_type in _REPORT.items())}>"
 
 
 def deliveries(reports: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
@@ -33,10 +32,14 @@ def deliveries(reports: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]
 
 
 class CurrentTrips:
-    """One row per ``trip_id``, from its latest report. Order, grouping and repeats of deliveries do not matter."""
+    """One row per ``trip_id``, from its latest report. Order, grouping and repeats of deliveries do not matter.
+
+    Each stored batch also tells what its delivery did. A report's ``change`` is 1 if it became current,
+    0 if it stayed so, and -1 if it was replaced.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"trip_id bigint, report {_REPORT_TYPE}, changed boolean, replaced {_REPORT_TYPE}"
+        schema = ", ".join(["trip_id bigint", *map(" ".join, _REPORT.items()), "change int"])
         self._table = ReplaceTable(spark, f"{folder}/trips", schema, id_range_part("trip_id"))
 
     @property
@@ -47,26 +50,27 @@ class CurrentTrips:
         """Insert new trips and replace corrected ones, rewriting only the id ranges that the delivery touches."""
         if label in self.labels:
             return
-        offered = delivery.select("trip_id", F.struct(*_REPORT).alias("report"))
-        parts = self._table.parts_of(offered)
+        parts = self._table.parts_of(delivery)
+        stored = self.read(parts).select("trip_id", F.struct(*_REPORT).alias("former"))
+        offered = delivery.select("trip_id", F.struct(*_REPORT).alias("offered"))
+        outcomes = "stack(2, IF(wins, offered, NULL), 1, former, IF(wins, -1, 0)) AS (report, change)"
         merged = (
-            self._table.read(parts)
-            .selectExpr("trip_id", "report AS former")
-            .unionByName(offered, allowMissingColumns=True)
+            stored.unionByName(offered, allowMissingColumns=True)
             .groupBy("trip_id")
-            .agg(F.max(F.coalesce("report", "former")).alias("report"), F.max("former").alias("former"))
-            .selectExpr("*", "NOT (report <=> former) AS changed", "IF(changed, former, NULL) AS replaced")
+            .agg(F.max("offered").alias("offered"), F.max("former").alias("former"))
+            .withColumn("wins", F.expr("former IS NULL OR offered > former"))
+            .selectExpr("trip_id", outcomes)
+            .where("report IS NOT NULL")
         )
-        self._table.commit(label, merged, len(parts))
+        self._table.commit(label, merged.select("trip_id", "report.*", "change"), len(parts))
 
-    def read(self) -> DataFrame:
-        return self._table.read().select("trip_id", "report.*")
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current trips, or only those of some id ranges."""
+        return self._table.read(parts).where("change >= 0").drop("change")
 
     def changes(self, label: str) -> DataFrame:
-        """What a delivery did: each report that it made current with ``sign`` 1, each that it replaced with -1."""
-        changed = self._table.read_batch(label).where("changed")
-        signed = changed.selectExpr("stack(2, 1, report, -1, replaced) AS (sign, report)")
-        return signed.where("report IS NOT NULL").select("sign", "report.*")
+        """The reports that a delivery made current or replaced."""
+        return self._table.read_batch(label).where("change != 0")
 
 
 class CurrentCellCounts:
@@ -80,7 +84,7 @@ class CurrentCellCounts:
         """Apply a delivery, and catch up on any that reached the trips but not the counts before a stop."""
         self.trips.merge(label, delivery)
         for pending in self.trips.labels[len(self._counts.labels) :]:
-            self._counts.add(pending, daily_pickups(self.trips.changes(pending), weight=F.col("sign")))
+            self._counts.add(pending, daily_pickups(self.trips.changes(pending), weight=F.col("change")))
 
     def read(self) -> DataFrame:
         return self._counts.read().where("n_trips > 0")

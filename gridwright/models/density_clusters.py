@@ -30,10 +30,18 @@ def find_clusters(points: DataFrame, id_column: str, radius: float, min_points:
     dense = positions.where("dense").select("node", *POSITION)
     sparse = _sparse_nodes(positions, radius, min_points)
 
-    cores = dense.select("node").distinct().union(sparse.where("core").select("sparse_node"))
-    sparse_links = sparse.where("core").select("sparse_node", F.explode("near").alias("node")).join(cores, "node")
-    links = sparse_links.union(_dense_links(dense, radius))
-    cores = materialize(with_component(cores, "node", links, "cluster_id"))
+    dense_cores = dense.selectExpr("node", "true AS dense").distinct()
+    cores = dense_cores.union(sparse.where("core").selectExpr("sparse_node", "false"))
+    # Two sparse cores list each other, and one direction is enough.
+    links = (
+        sparse.where("core")
+        .select("sparse_node", F.explode("near").alias("node"))
+        .join(cores, "node")
+        .where("dense OR node < sparse_node")
+        .select("sparse_node", "node")
+        .union(_dense_links(dense, radius))
+    )
+    cores = materialize(with_component(cores.select("node"), "node", links, "cluster_id"))
 
     borders = (
         sparse.where("NOT core")

@@ -1,17 +1,15 @@
 """The join under all spatial joins: the pairs of shapes whose bounding boxes meet, as an equi-join.
 
-The plane is covered by a ladder of square grids; the cells of level L have the side 2**L. A shape is
-at home on the level where it covers at most three by three cells, so a region-wide window is copied
-no more often than a house-sized one. Of two shapes, the smaller visits the level of the larger, and
-the pair counts only in the cell that holds the lower left corner of their overlap. Every pair thus
-comes out exactly once, without a shuffle to remove duplicates (Dittrich and Seeger, ICDE 2000).
+Every shape is at home on the level of a ``ladder`` of grids that suits its size. Of two shapes, the
+smaller visits the level of the larger, and the pair counts only in the cell that holds the lower left
+corner of their overlap. Every pair thus comes out exactly once, without a shuffle to remove duplicates
+(Dittrich and Seeger, ICDE 2000).
 
 One pass over the shapes' sizes picks the levels. A side that fits the broadcast limit is broadcast
 whole. Otherwise only the levels where most shapes live are shuffled, with hot cells salted, and the
 few large shapes are broadcast, so that they add nothing to the shuffle.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -22,7 +20,8 @@ from pyspark.sql import functions as F
 
 from gridwright.functions.sql_text import SqlBox
 from gridwright.geometry import kind_of, shape_columns
-from gridwright.operators.profiles import SMALLEST_SIZE_CLASS, Profile, profile_layers
+from gridwright.operators.ladder import CellGrid, Home, Ladder, cell_index, cell_key, grids_sql
+from gridwright.operators.profiles import Profile, profile_layers
 from gridwright.plans.limits import broadcast_bytes
 from gridwright.plans.skew import salted_join
 
@@ -30,13 +29,6 @@ WINDOW = "w_"
 OBJECT_BOUNDS, WINDOW_BOUNDS = SqlBox.columns(), SqlBox.columns(WINDOW)
 SHARED_BOUNDS = OBJECT_BOUNDS.shared_with(WINDOW_BOUNDS)
 
-# Each level's cells are 2**4 times as wide as those of the level below.
-LEVEL_STEP = 4
-# A finer level pays only where every layer has this share of its shapes on it or below.
-MIN_LEVEL_SHARE = 0.1
-
-_INDEX_BITS = 26
-
 Refiner = Callable[[DataFrame], DataFrame]
 
 
@@ -76,10 +68,10 @@ def bounds_join(
     Pass a ``profile`` to reuse the measurement of layers that are joined more than once.
     """
     profile = profile or JoinProfile.measure(objects, windows)
-    ladder = _Ladder.fitted_to([side for side in profile if side and side.n_rows])
+    ladder = Ladder.fitted_to([side for side in profile if side and side.n_rows])
     prefixed = windows.withColumnsRenamed(window_names(objects, windows, on))
-    right = _Side(prefixed, WINDOW_BOUNDS, ladder.bytes_per_level(profile.windows), is_window=True)
-    left = _Side(objects, SqlBox.of(objects), profile.objects and ladder.bytes_per_level(profile.objects))
+    right = _Side(prefixed, WINDOW_BOUNDS, ladder.homes(profile.windows), is_window=True)
+    left = _Side(objects, SqlBox.of(objects), ladder.homes(profile.objects) if profile.objects else [])
 
     columns = [f"`{name}`" for name in dict.fromkeys([*objects.columns, *prefixed.columns])]
     parts = _divide(left, right, broadcast_bytes(objects.sparkSession))
@@ -87,68 +79,25 @@ def bounds_join(
     return reduce(DataFrame.union, map(refine, joined) if refine else joined)
 
 
-@dataclass(frozen=True)
-class _Ladder:
-    """The levels in use: ``anchor`` and every ``LEVEL_STEP``-th from there, down to ``finest``."""
-
-    anchor: int
-    finest: int = SMALLEST_SIZE_CLASS
-
-    @classmethod
-    def fitted_to(cls, profiles: Sequence[Profile]) -> "_Ladder":
-        """The anchor's cells are twice as wide as the typical shape of the coarser layer."""
-        ladder = cls(max((profile.exponent_at(0.5) for profile in profiles), default=0) + 1)
-        useful = (ladder.level_of(profile.exponent_at(MIN_LEVEL_SHARE)) for profile in profiles)
-        return replace(ladder, finest=max(useful, default=ladder.anchor))
-
-    def level_of(self, exponent: int) -> int:
-        """The finest level whose cells are at least half as wide as the shapes of a size class."""
-        steps_up = -((self.anchor + 1 - exponent) // LEVEL_STEP)
-        return max(self.anchor + LEVEL_STEP * steps_up, self.finest)
-
-    def bytes_per_level(self, profile: Profile) -> dict[int, int]:
-        """For each level that is home to a shape, at most how large their copies in one grid are."""
-        levels = Counter()
-        for exponent, _, n_bytes in profile.size_classes:
-            level = self.level_of(exponent)
-            cells_per_axis = 2 if exponent <= level else 3
-            levels[level] += n_bytes * cells_per_axis**2
-        return dict(levels) or {self.finest: 0}
-
-
-class _CellGrid(NamedTuple):
-    """Each level has one grid for its windows and one for its objects, so that visitors never meet each other."""
-
-    level: int
-    hosts_windows: bool
-
-    @property
-    def number(self) -> int:
-        return 2 * (self.level - SMALLEST_SIZE_CLASS) + self.hosts_windows
-
-
 @dataclass(frozen=True)
 class _Side:
-    """One input of the join. ``levels`` comes from ``_Ladder.bytes_per_level`` and is None for points."""
+    """One input of the join. Points have no ``homes``; they only visit."""
 
     rows: DataFrame
     bounds: SqlBox
-    levels: dict[int, int] | None
+    homes: list[Home]
     is_window: bool = False
 
     def fits(self, other: "_Side", limit: int) -> bool:
         """Whether all copies that this side needs to meet the other may be broadcast."""
-        if self.levels is None:
-            return False
-        return sum(size * len(self._grids(home, other)) for home, size in self.levels.items()) <= limit
+        return bool(self.homes) and sum(home.n_bytes * len(self._grids(home, other)) for home in self.homes) <= limit
 
     def split(self, other: "_Side", limit: int) -> tuple["_Side", "_Side | None"]:
         """Part the bulk of the shapes from as many of the largest as fit the limit."""
-        levels = sorted(self.levels or [])
-        for cut in range(1, len(levels)):
-            large = self._at_home_on(levels[cut:])
+        for cut in range(1, len(self.homes)):
+            large = self._only(self.homes[cut:])
             if large.fits(other, limit):
-                return self._at_home_on(levels[:cut]), large
+                return self._only(self.homes[:cut]), large
         return self, None
 
     def in_cells(self, other: "_Side") -> DataFrame:
@@ -156,35 +105,36 @@ class _Side:
 
         ``_starts`` has one bit for a shape's leftmost column of cells and one for its lowest row.
         """
-        if self.levels is None:
-            grids = _array([_CellGrid(level, hosts_windows=True) for level in other.levels])
-            rows = self.rows.selectExpr("*", f"inline({grids})")
-            return rows.selectExpr("* EXCEPT (_grid, _scale)", f"{_key(_index('x'), _index('y'))} AS _cell")
-        grids = self._by_home(lambda home: _array(self._grids(home, other)))
-        cells = SqlBox(*map(_index, self.bounds))
+        if not self.homes:
+            grids = grids_sql([CellGrid(home.level, hosts_windows=True) for home in other.homes])
+            key = F.expr(cell_key(cell_index("x"), cell_index("y")))
+            return self.rows.selectExpr("*", f"inline({grids})").withColumn("_cell", key).drop("_grid", "_scale")
+        grids = self._by_home(lambda home: grids_sql(self._grids(home, other)))
+        cells = SqlBox(*map(cell_index, self.bounds))
         starts = f"IF(_cx = {cells.min_x}, 1, 0) | IF(_cy = {cells.min_y}, 2, 0)"
         return (
             self.rows.selectExpr("*", f"inline({grids})")
             .selectExpr("*", f"explode(sequence({cells.min_x}, {cells.max_x})) AS _cx")
             .selectExpr("*", f"explode(sequence({cells.min_y}, {cells.max_y})) AS _cy")
-            .selectExpr("* EXCEPT (_grid, _scale, _cx, _cy)", f"{_key('_cx', '_cy')} AS _cell", f"{starts} AS _starts")
+            .selectExpr("*", f"{cell_key('_cx', '_cy')} AS _cell", f"{starts} AS _starts")
+            .drop("_grid", "_scale", "_cx", "_cy")
         )
 
-    def _grids(self, home: int, other: "_Side") -> list[_CellGrid]:
-        """The grids in which a shape from level ``home`` meets the other side."""
-        pairs = [(level, home) if self.is_window else (home, level) for level in other.levels or [home]]
-        return sorted({_CellGrid(max(shape, window), window >= shape) for shape, window in pairs})
+    def _grids(self, home: Home, other: "_Side") -> list[CellGrid]:
+        """The grids in which a shape from this home meets the other side."""
+        levels = [theirs.level for theirs in other.homes or [home]]
+        pairs = [(level, home.level) if self.is_window else (home.level, level) for level in levels]
+        return sorted({CellGrid(max(shape, window), window >= shape) for shape, window in pairs})
 
-    def _by_home(self, value: Callable[[int], str]) -> str:
+    def _by_home(self, value: Callable[[Home], str]) -> str:
         """SQL that picks a value by the level on which each shape is at home."""
-        *finer, coarsest = sorted(self.levels)
+        *finer, coarsest = self.homes
         side = f"greatest({self.bounds.max_x} - {self.bounds.min_x}, {self.bounds.max_y} - {self.bounds.min_y})"
-        cases = " ".join(f"WHEN {side} <= pow(2, {level + 1}) THEN {value(level)}" for level in finer)
+        cases = " ".join(f"WHEN {side} <= pow(2, {home.largest_exponent}) THEN {value(home)}" for home in finer)
         return f"CASE {cases} ELSE {value(coarsest)} END" if finer else value(coarsest)
 
-    def _at_home_on(self, levels: list[int]) -> "_Side":
-        rows = self.rows.where(self._by_home(lambda home: str(home in levels)))
-        return replace(self, rows=rows, levels={level: self.levels[level] for level in levels})
+    def _only(self, homes: list[Home]) -> "_Side":
+        return replace(self, rows=self.rows.where(self._by_home(lambda home: str(home in homes))), homes=homes)
 
 
 class _Part(NamedTuple):
@@ -205,7 +155,8 @@ class _Part(NamedTuple):
         else:
             pairs = salted_join(left_cells, right_cells, keys)
         pairs = pairs.where(left.bounds.meets(right.bounds))
-        return pairs if left.levels is None else pairs.where("(_starts | _w_starts) = 3")
+        # The overlap begins in the first column of one of the two shapes, and in the first row of one of them.
+        return pairs.where("(_starts | _w_starts) = 3") if left.homes else pairs
 
 
 def _divide(left: _Side, right: _Side, limit: int) -> list[_Part]:
@@ -222,21 +173,3 @@ def _divide(left: _Side, right: _Side, limit: int) -> list[_Part]:
         _Part(left_large, right_bulk, left_large),
     ]
     return [part for part in parts if part.left and part.right]
-
-
-def _array(grids: list[_CellGrid]) -> str:
-    structs = (f"named_struct('_grid', {grid.number}L, '_scale', {2.0**-grid.level}D)" for grid in grids)
-    return f"array({', '.join(structs)})"
-
-
-def _index(coordinate: str) -> str:
-    return f"floor({coordinate} * _scale)"
-
-
-def _key(column: str, row: str) -> str:
-    """A cell as one number, which Spark sorts and looks up much faster than three.
-
-    Cells that are millions of cells apart may share a key; comparing the bounds tells their shapes apart.
-    """
-    mask = (1 << _INDEX_BITS) - 1
-    return f"(shiftleft(shiftleft(_grid, {_INDEX_BITS}) | ({column} & {mask}), {_INDEX_BITS}) | ({row} & {mask}))"

@@ -25,6 +25,9 @@ from gridwright.operators.joins import index_polygons
 from gridwright.operators.layers import distinct_shapes
 from gridwright.plans.shaping import pin
 
+# Why an edge toggles a side of another; ``functions.edges`` explains the rules.
+_ENCLOSES, _CROSSES, _STARTS_ALONG, _ENDS_ALONG = 1, 2, 3, 4
+
 
 def covered_area(layer: DataFrame, id_column: str, by: Sequence[str]) -> DataFrame:
     """``n_polygons`` and the ``area`` that they cover, overlaps counted once, without building any outline.
@@ -117,37 +120,49 @@ def _edge_pairs(pairs: DataFrame) -> DataFrame:
     return both.selectExpr("_shape", "_group", "w__shape AS other", "same_group", "e", "f")
 
 
+def _toggles(edge_pairs: DataFrame) -> DataFrame:
+    """One row for each ``cause`` by which ``f`` toggles a side of ``e``, with the ``vertex`` where, if it is one."""
+    turns = Turns(*Turns._fields)
+    causes = f"""array(
+        IF({edge.encloses_start("e", "f", turns)}, {_ENCLOSES}, 0),
+        IF({edge.crosses_path(turns)}, {_CROSSES}, IF({edge.runs_along(turns)}, {_STARTS_ALONG}, 0)),
+        IF({edge.runs_along(turns)}, {_ENDS_ALONG}, 0))"""
+
+    def vertex(axis: str) -> str:
+        return f"""CASE
+            WHEN cause = {_ENCLOSES} THEN e.{axis}1
+            WHEN cause != {_ENDS_ALONG} AND f_start = 0D THEN f.{axis}1
+            WHEN f_end = 0D THEN f.{axis}2 END AS vertex_{axis}"""
+
+    return (
+        edge_pairs.selectExpr("*", *(f"{value} AS {name}" for name, value in Turns.of("e", "f")._asdict().items()))
+        .selectExpr("*", f"explode({causes}) AS cause")
+        .where("cause != 0")
+        .selectExpr("*", vertex("x"), vertex("y"))
+    )
+
+
 def _side_events(pairs: DataFrame) -> DataFrame:
     """The places ``t, x1, y1`` along each edge where the ``other`` polygon toggles its right side, or ``both_sides``.
 
     Of several edges that run along each other only the first may draw the outline; ``senior`` goes
     up and down where those begin and end that rank before this one.
     """
-    turns = Turns(*Turns._fields)
-    measured = pin(
-        _edge_pairs(pairs),
-        f_first=F.expr("other < _shape OR (other = _shape AND f.no < e.no)"),
-        **{name: F.expr(value) for name, value in Turns.of("e", "f")._asdict().items()},
-    )
-    touching_vertex = "CASE WHEN f_start = 0D THEN f.{0}1 WHEN f_end = 0D THEN f.{0}2 END"
-    toggles = f"""stack(4,
-        {edge.encloses_start("e", "f", turns)}, e.x1, e.y1, true, 0,
-        {edge.crosses_path(turns)}, {touching_vertex.format("x")}, {touching_vertex.format("y")}, true, 0,
-        {edge.runs_along(turns)}, f.x1, f.y1, false, 1,
-        {edge.runs_along(turns)}, f.x2, f.y2, false, -1
-    ) AS (happens, vertex_x, vertex_y, both_sides, end_of_f)"""
     t = f"coalesce({edge.fraction_at('e', 'vertex_x', 'vertex_y')}, {edge.zero_between('e_start', 'e_end')})"
-    events = pin(measured.selectExpr("*", toggles).where("happens"), t=F.expr(f"greatest({t}, 0D)"))
+    events = pin(_toggles(_edge_pairs(pairs)), t=F.expr(f"greatest({t}, 0D)")).where("t < 1D")
+    f_first = "(other < _shape OR (other = _shape AND f.no < e.no))"
+    both_sides = f"cause IN ({_ENCLOSES}, {_CROSSES})"
+    run_begins = f"(cause = {_STARTS_ALONG}) = ({edge.alignment('e', 'f')} > 0D)"
 
     def place(axis: str) -> str:
         # Both edges of a crossing compute it from the first of the two, so their segments end in the same point.
         return f"""CASE
             WHEN t = 0D THEN e.{axis}1
             WHEN vertex_{axis} IS NOT NULL THEN vertex_{axis}
-            WHEN f_first THEN f.{axis}1 + {edge.zero_between("f_start", "f_end")} * (f.{axis}2 - f.{axis}1)
+            WHEN {f_first} THEN f.{axis}1 + {edge.zero_between("f_start", "f_end")} * (f.{axis}2 - f.{axis}1)
             ELSE e.{axis}1 + t * (e.{axis}2 - e.{axis}1) END"""
 
-    return events.where("t < 1D").selectExpr(
+    return events.selectExpr(
         "_shape",
         "_group",
         "e.no AS edge",
@@ -158,8 +173,8 @@ def _side_events(pairs: DataFrame) -> DataFrame:
         "e.y2 AS end_y",
         "other",
         "same_group",
-        "both_sides",
-        f"IF(f_first, end_of_f * int(signum({edge.alignment('e', 'f')})), 0) AS senior",
+        f"{both_sides} AS both_sides",
+        f"IF({both_sides} OR NOT {f_first}, 0, IF({run_begins}, 1, -1)) AS senior",
     )
 
 

@@ -109,13 +109,14 @@ class _Cuts:
         return cls(depth, axes.tolist(), cuts.tolist())
 
     def with_block(self, layer: DataFrame) -> DataFrame:
-        centre, split = centre_of(layer), F.col("block")
-        axes, cuts = constant_array(self.axes, "int"), constant_array(self.cuts, "double")
-        above = F.when(axes[split] == 0, centre.x).otherwise(centre.y) >= cuts[split]
-        layer = layer.withColumn("block", F.lit(1))
-        for _ in range(self.depth):
-            layer = layer.withColumn("block", 2 * split + above.cast("int"))
-        return layer.withColumn("block", split - (1 << self.depth))
+        """Add the ``block`` of each shape's centre, one binary digit per level of cuts."""
+        centre, block = centre_of(layer), F.col("block")
+        layer = layer.withColumn("block", F.lit(0))
+        for level in (slice(1 << depth, 2 << depth) for depth in range(self.depth)):
+            axes, cuts = constant_array(self.axes[level], "int"), constant_array(self.cuts[level], "double")
+            above = F.when(axes[block] == 0, centre.x).otherwise(centre.y) >= cuts[block]
+            layer = layer.withColumn("block", 2 * block + above.cast("int"))
+        return layer
 
 
 def _directory(boxes: DataFrame) -> Broadcast:

@@ -19,10 +19,15 @@ def pin(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give a scan at least this many partitions (default: one per core). Large inputs are not shuffled."""
-    wanted = partitions or scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
+def with_min_partitions(scan: DataFrame, partitions: int) -> DataFrame:
+    """Give a scan at least this many partitions. Large inputs have enough and are not shuffled."""
+    return scan.repartition(partitions) if scan.rdd.getNumPartitions() < partitions else scan
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Before costly work per row, deal out a scan that would leave most cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

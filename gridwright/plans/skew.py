@@ -19,7 +19,9 @@ from gridwright.plans.shaping import small_table
 
 # Any key beyond the heaviest 10,000 holds too small a share to matter; it is joined unsalted.
 MAX_SALTED_KEYS = 10_000
+# What a full task looks like in the sample. By default, these stand for 250,000 rows and 100 million pairs.
 SAMPLED_ROWS_PER_TASK = 100
+SAMPLED_PAIRS_PER_TASK = 16
 MAX_SPLITS_PER_PARTITION = 4
 
 _SALTS = ("_left_salt", "_right_salt")
@@ -86,7 +88,7 @@ def salt(
 
 
 def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None) -> list[_HotKey]:
-    """Estimate from a sample which keys overfill a task, and into how many splits each side must go."""
+    """Estimate from a sample which keys have too many rows or pairs for a task, and how to split each side."""
     spark = left.sparkSession
     per_split = min(SAMPLED_ROWS_PER_TASK, task_rows(spark))
     max_splits = MAX_SPLITS_PER_PARTITION * shuffle_partitions(spark)
@@ -95,18 +97,22 @@ def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None) ->
         hashed = side.select(F.xxhash64(*keys).alias("key"), F.lit(is_left).alias("is_left"))
         return hashed.sample(fraction=per_split / task_rows(spark), seed=0)
 
-    def splits(sampled_rows: int) -> int:
-        return min(max(math.ceil(sampled_rows / per_split), 1), max_splits)
+    def splits(n_left: int, n_right: int) -> list[int]:
+        needed = [max(math.ceil(n_rows / per_split), 1) for n_rows in (n_left, n_right)]
+        overload = n_left * n_right / (math.prod(needed) * SAMPLED_PAIRS_PER_TASK)
+        needed[0 if n_left >= n_right else 1] *= max(math.ceil(overload), 1)
+        return [min(count, max_splits) for count in needed]
 
     sample = sampled(left, True) if right is None else sampled(left, True).union(sampled(right, False))
+    load = F.expr(f"greatest(n_left / {per_split}, n_right / {per_split}, n_left / {SAMPLED_PAIRS_PER_TASK} * n_right)")
     heaviest = (
         sample.groupBy("key")
         .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-        .where(F.greatest("n_left", "n_right") > per_split)
-        .orderBy(F.greatest("n_left", "n_right").desc())
+        .where(load > 1)
+        .orderBy(load.desc())
         .take(MAX_SALTED_KEYS)
     )
-    return [_HotKey(key, splits(n_left), splits(n_right)) for key, n_left, n_right in heaviest]
+    return [_HotKey(key, *splits(n_left, n_right)) for key, n_left, n_right in heaviest]
 
 
 def _row_hash(rows: DataFrame) -> Column:

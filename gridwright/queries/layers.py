@@ -9,7 +9,7 @@ from gridwright.functions.numbers import all_finite
 from gridwright.functions.polygons import polygon_bounds as bounds_of_rings
 from gridwright.functions.polygons import ring_defect
 from gridwright.functions.shapes import box_from_corners
-from gridwright.geometry import Circle, Point, bounds_of
+from gridwright.geometry import Box, bounds_of
 from gridwright.jobs.layer_tables import validation_job
 from gridwright.operators import dissolve, layers
 from gridwright.plans.checkpoints import work_folder
@@ -38,9 +38,10 @@ def layer_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     landmarks = read_table(spark, data_dir, "landmarks")
     boxes = read_table(spark, data_dir, "feature_boxes")
     parcels = read_table(spark, data_dir, "parcels")
+    points = layers.extent_summary(landmarks, all_finite("x", "y"), bounds_of(landmarks))
     summaries = {
-        "points": layers.extent_summary(landmarks, all_finite("x", "y"), bounds_of(landmarks)),
-        "circles": layers.extent_summary(landmarks, all_finite("x", "y"), Circle(*Point.columns(), NEAR).bounds),
+        "points": points,
+        "circles": points.withColumns(Box.columns().grown(NEAR)._asdict()),
         "boxes": layers.extent_summary(boxes, all_finite(*layers.CORNERS), box_from_corners(*layers.CORNERS)),
         "polygons": layers.extent_summary(parcels, ring_defect().isNull(), bounds_of_rings()),
     }

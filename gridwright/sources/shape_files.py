@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridwright.functions import geojson
 from gridwright.functions.polygons import polygon_bounds
 from gridwright.geometry import Kind
-from gridwright.plans.shaping import spread
+from gridwright.plans.shaping import with_min_partitions
 from gridwright.sources.files import find, write_table, write_text_table
 from gridwright.sources.lines import read_lines, write_numbered
 from gridwright.sources.shape_formats import check_format, parse_shapes
@@ -59,7 +59,7 @@ def read_layer(
     """
 
     def with_share_of_partitions(scan: DataFrame) -> DataFrame:
-        return spread(scan, math.ceil(partitions / len(sources))) if partitions else scan
+        return with_min_partitions(scan, math.ceil(partitions / len(sources))) if partitions else scan
 
     def read(source: TextSource) -> DataFrame:
         lines = read_lines(spark, source.path, source.numbered, with_share_of_partitions)

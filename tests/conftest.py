@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        # Some tests lose shuffle output on purpose, many times over.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Thousands of tiny jobs never pay back the time of the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

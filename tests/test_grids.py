@@ -159,6 +159,16 @@ def test_grid_comparison(spark, tables):
     assert tuples(joins.join_grid_comparison(spark, str(tables))) == expected
 
 
+def test_fitted_grids_balance_a_skewed_layer_better_than_equal_cells(spark):
+    points = points_of(spark, [((n % 83) ** 3, (n % 97) ** 3) for n in range(8000)])
+    windows = boxes_of(spark, [(0, 0, 1000, 1000), (-9, -9, -1, -1), (0, 0, 1e6, 1e6)], "window")
+    rows = {row.grid_type: row for row in compare_grids(points, windows, "id", "window", 4).collect()}
+    n_pairs = 8000 + sum(n % 83 <= 10 and n % 97 <= 10 for n in range(8000))
+    assert {row[1:4] for row in rows.values()} == {(3, 1, n_pairs)}
+    assert [rows[grid_type].n_cells for grid_type in GRID_TYPES] == [4] * 4
+    assert max(rows["hilbert"].max_cell_shapes, rows["rtree"].max_cell_shapes) < rows["equalgrid"].max_cell_shapes
+
+
 def test_grid_comparison_fails_if_a_join_loses_pairs(spark, monkeypatch):
     monkeypatch.setattr(Grid, "join", lambda grid, objects, windows: spatial_join(objects.where("id > 0"), windows))
     with pytest.raises(RuntimeError, match="disagree"):

@@ -47,6 +47,12 @@ def test_keys_that_are_hot_on_both_sides_give_every_pair_once(spark):
         assert tuples(salted_join(left, right, ["key"])) == tuples(left.join(right, "key"))
 
 
+def test_a_key_with_few_enough_rows_but_too_many_pairs_is_split(spark):
+    side = spark.range(100_000).selectExpr("id", "0 AS key")
+    left, _, keys = salt(side, side, ["key"])
+    assert left.select(keys).distinct().count() >= 16
+
+
 def test_row_sizes_count_strings_and_nested_arrays(spark):
     values = [(None, None), ("x" * 5000, None), ("", [[1.0] * 400] * 2)]
     rows = small_table(spark, values, "text string, nested array<array<double>>")
