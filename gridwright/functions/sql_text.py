@@ -28,6 +28,10 @@ class SqlBox(NamedTuple):
         """Each row's bounding box; that of a point has no size."""
         return cls("x", "y", "x", "y") if kind_of(layer) == "points" else cls.columns()
 
+    @property
+    def longer_side(self) -> str:
+        return f"greatest({self.max_x} - {self.min_x}, {self.max_y} - {self.min_y})"
+
     def holds(self, x: str, y: str) -> str:
         return f"({x} >= {self.min_x} AND {x} <= {self.max_x} AND {y} >= {self.min_y} AND {y} <= {self.max_y})"
 

@@ -33,7 +33,7 @@ Refiner = Callable[[DataFrame], DataFrame]
 
 
 class JoinProfile(NamedTuple):
-    """The measured sides of a join. Points have no size, so they are not read for this."""
+    """The measured sides of a join. Points need no measuring, but without it they are never broadcast."""
 
     windows: Profile
     objects: Profile | None = None
@@ -68,10 +68,14 @@ def bounds_join(
     Pass a ``profile`` to reuse the measurement of layers that are joined more than once.
     """
     profile = profile or JoinProfile.measure(objects, windows)
-    ladder = Ladder.fitted_to([side for side in profile if side and side.n_rows])
+    has_size = kind_of(objects) != "points"
+    ladder = Ladder.fitted_to(profile if has_size else [profile.windows])
     prefixed = windows.withColumnsRenamed(window_names(objects, windows, on))
     right = _Side(prefixed, WINDOW_BOUNDS, ladder.homes(profile.windows), is_window=True)
-    left = _Side(objects, SqlBox.of(objects), ladder.homes(profile.objects) if profile.objects else [])
+    if has_size:
+        left = _Side(objects, OBJECT_BOUNDS, ladder.homes(profile.objects))
+    else:
+        left = _Side(objects, SqlBox.of(objects), [], point_bytes=profile.objects and profile.objects.n_bytes)
 
     columns = [f"`{name}`" for name in dict.fromkeys([*objects.columns, *prefixed.columns])]
     parts = _divide(left, right, broadcast_bytes(objects.sparkSession))
@@ -87,10 +91,13 @@ class _Side:
     bounds: SqlBox
     homes: list[Home]
     is_window: bool = False
+    point_bytes: int | None = None
 
     def fits(self, other: "_Side", limit: int) -> bool:
         """Whether all copies that this side needs to meet the other may be broadcast."""
-        return bool(self.homes) and sum(home.n_bytes * len(self._grids(home, other)) for home in self.homes) <= limit
+        if not self.homes:
+            return self.point_bytes is not None and self.point_bytes * len(other.homes) <= limit
+        return sum(home.n_bytes * len(self._grids(home, other)) for home in self.homes) <= limit
 
     def split(self, other: "_Side", limit: int) -> tuple["_Side", "_Side | None"]:
         """Part the bulk of the shapes from as many of the largest as fit the limit."""
@@ -129,7 +136,7 @@ class _Side:
     def _by_home(self, value: Callable[[Home], str]) -> str:
         """SQL that picks a value by the level on which each shape is at home."""
         *finer, coarsest = self.homes
-        side = f"greatest({self.bounds.max_x} - {self.bounds.min_x}, {self.bounds.max_y} - {self.bounds.min_y})"
+        side = self.bounds.longer_side
         cases = " ".join(f"WHEN {side} <= pow(2, {home.largest_exponent}) THEN {value(home)}" for home in finer)
         return f"CASE {cases} ELSE {value(coarsest)} END" if finer else value(coarsest)
 

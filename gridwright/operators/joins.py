@@ -4,30 +4,20 @@ Results have the columns of both layers, with the prefix ``w_`` on the shape of
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions import polygons, shapes, strips
 from gridwright.geometry import BOUNDS, Box, bounds_of, kind_of, shape_columns
-from gridwright.operators.cell_join import (
-    OBJECT_BOUNDS,
-    WINDOW,
-    WINDOW_BOUNDS,
-    JoinProfile,
-    Refiner,
-    bounds_join,
-    window_names,
-)
+from gridwright.operators.cell_join import OBJECT_BOUNDS, WINDOW, WINDOW_BOUNDS, Refiner
 from gridwright.operators.layers import bounding_boxes, buffer
 from gridwright.operators.nearest import shape_distance
 from gridwright.operators.ranges import check_predicate
+from gridwright.operators.repeats import match_shapes
 from gridwright.plans.checkpoints import materialize
 from gridwright.plans.shaping import pin
-from gridwright.plans.skew import salted_join
-
-# If the average window has more copies than this, each distinct window is tested only once.
-MANY_COPIES = 32
 
 _BOX_AS_RINGS = """array(array(
     named_struct('x', min_x, 'y', min_y), named_struct('x', max_x, 'y', min_y), named_struct('x', max_x, 'y', max_y),
@@ -47,7 +37,7 @@ def spatial_join(
     if kind_of(objects) == "circles" or kind_of(windows) in ("points", "circles"):
         raise ValueError("windows must be boxes or polygons; use distance_join for points and circles")
     if predicate == "bounds" or kind_of(windows) == "boxes":
-        return _match(objects, bounding_boxes(windows), on, _box_window_test(objects, predicate))
+        return match_shapes(objects, bounding_boxes(windows), _box_window_test(objects, predicate), on)
     if kind_of(objects) == "points":
         return locate_points(objects, index_polygons(windows), predicate == "meets", on).drop("on_edge")
     return relate_polygons(objects, index_polygons(windows), predicate, on)
@@ -60,18 +50,18 @@ def distance_join(objects: DataFrame, centres: DataFrame, radius: float, include
         measured = pairs.withColumn("dist", shape_distance(kind_of(objects), "w_x", "w_y"))
         return measured.where(F.col("dist") <= radius if include_rim else F.col("dist") < radius)
 
-    return _match(objects, buffer(centres, radius), (), keep_near).drop("w_radius", *WINDOW_BOUNDS)
+    return match_shapes(objects, buffer(centres, radius), keep_near).drop("w_radius", *WINDOW_BOUNDS)
 
 
 def square_join(objects: DataFrame, centres: DataFrame, half_side: float) -> DataFrame:
     """The coarse form of ``distance_join``: the shapes whose bounds meet the square around each centre."""
-    return _match(objects, buffer(centres, half_side), (), None).drop("w_radius", *WINDOW_BOUNDS)
+    return match_shapes(objects, buffer(centres, half_side)).drop("w_radius", *WINDOW_BOUNDS)
 
 
 def overlapping_boxes(boxes: DataFrame, id_column: str) -> DataFrame:
     """The pairs of boxes of one layer that share a point, lower id first, with their ``relation`` and shared area."""
     boxes = boxes.select(id_column, *BOUNDS)
-    pairs = _match(boxes, boxes, (), None).withColumnRenamed(WINDOW + id_column, "other_id")
+    pairs = match_shapes(boxes, boxes).withColumnRenamed(WINDOW + id_column, "other_id")
 
     box, other = Box.columns(), Box.columns(WINDOW)
     contains, within = shapes.box_contains_box(box, other), shapes.box_contains_box(other, box)
@@ -96,22 +86,17 @@ def index_polygons(layer: DataFrame) -> DataFrame:
     return materialize(layer.withColumn("edge_index", strips.strip_index()).drop("rings"))
 
 
-def locate_points(
-    points: DataFrame,
-    indexed: DataFrame,
-    include_edges: bool,
-    on: Sequence[str] = (),
-    profile: JoinProfile | None = None,
-) -> DataFrame:
+def locate_points(points: DataFrame, indexed: DataFrame, include_edges: bool, on: Sequence[str] = ()) -> DataFrame:
     """Pair points with the indexed polygons that they are inside or, if asked for, ``on_edge`` of."""
+    return match_shapes(points, indexed, partial(keep_points_inside, include_edges=include_edges), on)
 
-    def locate(pairs: DataFrame) -> DataFrame:
-        local = pin(pairs, _edges=strips.strip_at("edge_index", "y")).drop("edge_index")
-        located = pin(local, _side=polygons.locate_point("_edges"))
-        kept = located.where("_side >= 0" if include_edges else "_side > 0")
-        return kept.withColumn("on_edge", F.col("_side") == 0).drop("_edges", "_side")
 
-    return _match(points, indexed, on, locate, profile)
+def keep_points_inside(pairs: DataFrame, include_edges: bool = False) -> DataFrame:
+    """The exact test for pairs of a point and an indexed polygon."""
+    local = pin(pairs, _edges=strips.strip_at("edge_index", "y")).drop("edge_index")
+    located = pin(local, _side=polygons.locate_point("_edges"))
+    kept = located.where("_side >= 0" if include_edges else "_side > 0")
+    return kept.withColumn("on_edge", F.col("_side") == 0).drop("_edges", "_side")
 
 
 def relate_polygons(
@@ -131,7 +116,7 @@ def relate_polygons(
         related = pin(local, _relations=relations).where(F.col("_relations")[predicate])
         return related.select("*", *(f"_relations.{name}" for name in flags)).drop("_outer", "_relations")
 
-    return _match(objects, indexed, on, relate)
+    return match_shapes(objects, indexed, relate, on)
 
 
 def _box_window_test(objects: DataFrame, predicate: str) -> Refiner | None:
@@ -143,29 +128,3 @@ def _box_window_test(objects: DataFrame, predicate: str) -> Refiner | None:
         meets = contained | polygons.polygon_meets_box("rings", WINDOW_BOUNDS)
         return lambda pairs: pin(pairs, _meets=meets).where("_meets").drop("_meets")
     return None
-
-
-def _match(
-    objects: DataFrame,
-    windows: DataFrame,
-    on: Sequence[str],
-    test: Refiner | None,
-    profile: JoinProfile | None = None,
-) -> DataFrame:
-    """``bounds_join`` for a ``test`` that looks only at the two shapes.
-
-    Many copies of a window next to many copies of an object would be compared pair by pair even if they
-    do not match. Such windows are therefore tested once, and only the matches are joined to their copies.
-    """
-    profile = profile or JoinProfile.measure(objects, windows)
-    if profile.windows.mean_copies <= MANY_COPIES:
-        return bounds_join(objects, windows, on, test, profile)
-
-    shape = [name for name in (*shape_columns(windows), "edge_index") if name in windows.columns]
-    hashed = windows.withColumn("_shape_hash", F.xxhash64(*shape))
-    distinct = materialize(hashed.select(*on, *shape, "_shape_hash").distinct())
-    matches = materialize(bounds_join(objects, distinct, on, test))
-    copies = hashed.drop("edge_index").withColumnsRenamed(window_names(objects, windows, on))
-    pairs = salted_join(matches, copies, [name for name in copies.columns if name in matches.columns])
-    ordered = dict.fromkeys([*objects.columns, *copies.columns, *matches.columns])
-    return pairs.select(*(f"`{name}`" for name in ordered)).drop("_shape_hash")

@@ -55,6 +55,7 @@ class Ladder:
     @classmethod
     def fitted_to(cls, profiles: Sequence[Profile]) -> "Ladder":
         """The anchor is home to shapes of up to four times the typical size in the coarser layer."""
+        profiles = [profile for profile in profiles if profile.n_rows]
         typical = max((profile.exponent_at(0.5) for profile in profiles), default=0)
         overhang = 0 if any(profile.n_bytes > HEAVY_ROW_BYTES * profile.n_rows for profile in profiles) else 1
         ladder = cls(typical + 2 - overhang, overhang)

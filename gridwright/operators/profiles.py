@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridwright.geometry import BOUNDS
+from gridwright.functions.sql_text import SqlBox
 from gridwright.plans.limits import row_bytes
 
 SMALLEST_SIZE_CLASS, LARGEST_SIZE_CLASS = -40, 1024
@@ -45,7 +45,7 @@ class Profile:
 
 
 def profile_layers(*layers: DataFrame) -> list[Profile]:
-    """Measure layers that have bounds, all in one job that returns one row per size class."""
+    """Measure some layers, all in one job that returns one row per size class."""
     measured = reduce(DataFrame.union, (_measure_rows(layer, number) for number, layer in enumerate(layers)))
     tosses = F.array(*(F.expr(f"sum(2 * getbit(coins, {toss}) - 1)") for toss in range(_COIN_TOSSES)))
     classes = (
@@ -57,12 +57,13 @@ def profile_layers(*layers: DataFrame) -> list[Profile]:
 
 
 def _measure_rows(layer: DataFrame, number: int) -> DataFrame:
-    side = f"greatest(max_x - min_x, max_y - min_y, pow(2, {SMALLEST_SIZE_CLASS}))"
+    bounds = SqlBox.of(layer)
+    side = f"greatest({bounds.longer_side}, pow(2, {SMALLEST_SIZE_CLASS}))"
     return layer.select(
         F.lit(number).alias("layer"),
         F.expr(f"least(ceil(log2({side})), {LARGEST_SIZE_CLASS}) AS exponent"),
         row_bytes(layer).alias("n_bytes"),
-        F.xxhash64(*BOUNDS).alias("coins"),
+        F.xxhash64(*bounds).alias("coins"),
     )
 
 

@@ -8,10 +8,10 @@ from gridwright.functions import strips
 from gridwright.functions.numbers import all_finite
 from gridwright.functions.sql_text import SqlBox
 from gridwright.geometry import POSITION, shape_columns
-from gridwright.operators.cell_join import JoinProfile
-from gridwright.operators.joins import index_polygons, locate_points, relate_polygons
+from gridwright.operators.joins import index_polygons, keep_points_inside, relate_polygons
 from gridwright.operators.layers import as_points
 from gridwright.operators.profiles import LARGEST_SIZE_CLASS, SMALLEST_SIZE_CLASS, Profile, profile_layers
+from gridwright.operators.repeats import PreparedWindows
 from gridwright.plans.limits import broadcast_bytes, shuffle_partitions
 from gridwright.plans.shaping import pin
 from gridwright.plans.skew import Lookup, attach
@@ -46,11 +46,14 @@ class Geofences:
         self.id_column = id_column
         self.indexed = index_polygons(polygons.select(id_column, *shape_columns(polygons)))
         [self.profile] = profile_layers(self.indexed)
+        self._windows = PreparedWindows(self.indexed, self.profile)
 
     def holding(self, points: DataFrame) -> DataFrame:
-        """Each point once for every polygon that it is strictly inside."""
-        located = locate_points(points, self.indexed, include_edges=False, profile=JoinProfile(self.profile))
-        return located.drop("on_edge")
+        """Each point once for every polygon that it is strictly inside.
+
+        The points are measured too, so that a small batch is sent to a large map instead of shuffling that.
+        """
+        return self._windows.match(points, keep_points_inside, *profile_layers(points)).drop("on_edge")
 
     def memberships(self, points: DataFrame, point_id: str, name: str) -> DataFrame:
         """One row per point id with the ascending ids of all polygons around it, as the array ``name``."""

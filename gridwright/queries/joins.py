@@ -130,7 +130,7 @@ def county_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_county_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county that contains each parcel, or whether the parcel straddles a border or lies outside all."""
-    parcels, counties = inputs.parcels(spark, data_dir), inputs.counties(spark, data_dir)
+    parcels, counties = spread(inputs.parcels(spark, data_dir)), inputs.counties(spark, data_dir)
     return assign_to_zones(parcels, counties, "parcel_id", "county_id").withColumnRenamed("n_zones", "n_counties")
 
 

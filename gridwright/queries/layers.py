@@ -13,6 +13,7 @@ from gridwright.geometry import Box, bounds_of
 from gridwright.jobs.layer_tables import validation_job
 from gridwright.operators import dissolve, layers
 from gridwright.plans.checkpoints import work_folder
+from gridwright.plans.shaping import spread
 from gridwright.queries import inputs
 from gridwright.queries.inputs import NEAR
 from gridwright.sources.catalog import read_table
@@ -62,7 +63,7 @@ def extreme_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polygon_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel with the first fault of its rings, or ok; the clean ones and the others are written apart."""
-    checked = validation_job(read_table(spark, data_dir, "parcels"), work_folder(spark, "polygon-validation"))
+    checked = validation_job(spread(read_table(spark, data_dir, "parcels")), work_folder(spark, "polygon-validation"))
     return checked.select("parcel_id", "status")
 
 

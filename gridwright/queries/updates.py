@@ -7,6 +7,7 @@ from gridwright.jobs.trip_merge import CurrentCellCounts, CurrentTrips, deliveri
 from gridwright.operators.layers import as_points
 from gridwright.operators.zones import Geofences, ZoneMap
 from gridwright.plans.checkpoints import work_folder
+from gridwright.plans.shaping import spread
 from gridwright.queries import inputs
 from gridwright.sources.catalog import read_table
 from gridwright.streaming import trip_counts
@@ -64,8 +65,8 @@ def stream_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts around every query point, answered as the points arrive."""
     folder = work_folder(spark, "stream-geofence")
     points = as_points(replay_table(read_table(spark, data_dir, "query_points"), "query_id", folder, BATCHES))
-    answers = answer_positions(points, "query_id", Geofences(inputs.districts(spark, data_dir), "district_id"), folder)
-    return answers.toDF("query_id", "n_districts", "district_ids")
+    districts = Geofences(spread(inputs.districts(spark, data_dir)), "district_id")
+    return answer_positions(points, "query_id", districts, folder).toDF("query_id", "n_districts", "district_ids")
 
 
 def _trip_feed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

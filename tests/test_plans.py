@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridwright.operators.components import connected_components
+from gridwright.operators.joins import spatial_join
+from gridwright.operators.zones import Geofences
 from gridwright.plans.checkpoints import CHECKPOINT_DIR, shared_folder
 from gridwright.plans.limits import BROADCAST_BYTES, TASK_ROWS, row_bytes
 from gridwright.plans.ordering import with_rank
 from gridwright.plans.shaping import small_table
 from gridwright.plans.skew import attach, salt, salted_join
-from gridwright.queries import joins, selections, trips
+from gridwright.queries import inputs, joins, selections, trips
 from tests.exact_geometry import components
 from tests.helpers import plan_of, session_settings, tuples
 
@@ -96,6 +98,15 @@ def test_points_are_not_shuffled_to_meet_a_small_map(spark, data_root, query):
     assert all(keys.startswith(("zone_id", "county_id")) for keys in shuffle_keys)
 
 
+def test_a_large_map_is_not_shuffled_to_meet_a_small_batch(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    batch, districts = inputs.query_points(spark, tables), inputs.districts(spark, tables)
+    with session_settings(spark, {BROADCAST_BYTES: "200000"}):
+        pairs = Geofences(districts, "district_id").holding(batch)
+    assert "hashpartitioning" not in plan_of(pairs)
+    assert tuples(pairs) == tuples(spatial_join(batch, districts))
+
+
 def test_windows_beyond_the_limit_are_not_broadcast(spark, data_root):
     tables = str(data_root / "sf0.001")
     assert "SortMergeJoin" not in plan_of(joins.join_point_polygon(spark, tables))

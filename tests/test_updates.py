@@ -200,3 +200,11 @@ def test_every_position_is_answered_exactly_once(spark, tmp_path):
     feed.send((3, 9.0, 9.0))
     answers = answer_positions(feed.stream(), "query", areas, str(tmp_path))
     assert tuples(answers) == [(1, 2, (0, 1)), (2, 1, (1,)), (3, 0, ())]
+
+
+def test_positions_in_an_area_with_many_copies(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "query bigint, x double, y double")
+    areas = Geofences(polygons_of(spark, [[rectangle(0, 0, 4, 4)]] * 100 + [[rectangle(2, 2, 6, 6)]]), "id")
+    feed.send((1, 3.0, 3.0), (2, 5.0, 5.0))
+    answers = answer_positions(feed.stream(), "query", areas, str(tmp_path))
+    assert tuples(answers) == [(1, 101, tuple(range(101))), (2, 1, (100,))]
