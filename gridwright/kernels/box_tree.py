@@ -12,12 +12,12 @@ LEAF_SIZE = 8
 def halve(centres: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split positions at the median of their wider axis, ``depth`` times over.
 
-    Returns their order, and the axis and cut of every split. Split 1 is the root; positions below the
-    cut of split ``s`` go on to ``2 * s`` and the others to ``2 * s + 1``.
+    Returns their order, and the axis and median position of every split. Split 1 is the root; positions
+    below the median of split ``s`` go on to ``2 * s`` and the others to ``2 * s + 1``. Ties keep their order.
     """
     n = centres.shape[1]
     ranks = np.argsort(np.argsort(centres, axis=1, kind="stable"), axis=1)
-    order, axes, cuts = np.arange(n), [np.zeros(1, int)], [np.zeros(1)]
+    order, axes, medians = np.arange(n), [np.zeros(1, int)], [np.zeros((2, 1))]
     for level in range(depth):
         limits = _run_limits(n, level)
         placed = centres[:, order] / 2
@@ -25,16 +25,16 @@ def halve(centres: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.n
         node = np.repeat(np.arange(1 << level), np.diff(limits))
         order = order[np.argsort(node * n + ranks[axis[node], order])]
         axes.append(axis)
-        cuts.append(centres[axis, order[_run_limits(n, level + 1)[1::2]]])
-    return order, np.concatenate(axes), np.concatenate(cuts)
+        medians.append(centres[:, order[_run_limits(n, level + 1)[1::2]]])
+    return order, np.concatenate(axes), np.hstack(medians)
 
 
 def build(boxes: np.ndarray, weights: np.ndarray, leaf_size: int = LEAF_SIZE) -> dict:
     """A tree over one or more boxes, where box ``i`` holds ``weights[i]`` whole shapes."""
     n = boxes.shape[1]
     depth = max((n // leaf_size).bit_length() - 1, 0)
-    order, axes, cuts = halve(boxes[:2] / 2 + boxes[2:] / 2, depth)
-    boxes, weights = boxes[:, order], weights[order]
+    order, axes, medians = halve(boxes[:2] / 2 + boxes[2:] / 2, depth)
+    boxes, weights, cuts = boxes[:, order], weights[order], np.choose(axes, medians)
     levels = []
     for level in range(1, depth + 1):
         starts = _run_limits(n, level)[:-1]

@@ -7,7 +7,7 @@ beforehand, and a block with many queries is copied over several tasks.
 """
 
 import math
-from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +16,18 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridwright.functions.numbers import constant_array, lottery
+from gridwright.functions.numbers import constant_array
 from gridwright.functions.shapes import extent_aggregates
-from gridwright.geometry import BOUNDS, POSITION, Box, bounds_of, centre_of, kind_of, shape_columns
+from gridwright.geometry import BOUNDS, POSITION, Box, bounds_of, kind_of, shape_columns
 from gridwright.kernels import box_tree
 from gridwright.kernels.block_search import RESULT, search_block
+from gridwright.operators.blocks import MedianCuts
 from gridwright.operators.layers import distinct_shapes
 from gridwright.operators.nearest import shape_distance
 from gridwright.plans.checkpoints import materialize, materialize_counted
 from gridwright.plans.limits import task_rows
 from gridwright.plans.skew import attach
 
-# These bound what is collected: the sample that places the cuts, and the directory.
-MAX_BLOCK_DEPTH = 17
-SAMPLES_PER_BLOCK = 16
-MIN_SAMPLES = 1024
-# A smaller block is not worth a task of its own.
-MIN_BLOCK_ROWS = 4096
-
 
 def nearest_join(
     queries: DataFrame, targets: DataFrame, k: int, query_id: str, target_id: str, stretch: float = 1.0
@@ -77,7 +71,7 @@ def _candidates(
     """``query, x, y, target, near`` for all targets that their bounding box does not rule out."""
     bounds = (side.alias(name) for name, side in bounds_of(targets)._asdict().items())
     boxes, count = materialize_counted(targets.select(F.col(target_id).cast("bigint").alias("target"), *bounds))
-    cuts = _Cuts.from_sample(boxes, count)
+    cuts = MedianCuts.fitted_to(boxes, "target", count)
     boxes = cuts.with_block(boxes)
     asked = queries.select(F.col(query_id).cast("bigint").alias("query"), *POSITION, F.lit(math.inf).alias("reach"))
     at_home = _search(cuts.with_block(asked), boxes, k, slack, _directory(boxes) if cuts.depth else None, stretch)
@@ -88,39 +82,8 @@ def _candidates(
     return at_home.where("target IS NOT NULL").select("query", *POSITION, "target", "near")
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Median cuts that divide the plane into ``2**depth`` blocks."""
-
-    depth: int
-    axes: list[int]
-    cuts: list[float]
-
-    @classmethod
-    def from_sample(cls, boxes: DataFrame, count: int) -> "_Cuts":
-        spark = boxes.sparkSession
-        blocks = max(count / task_rows(spark), min(spark.sparkContext.defaultParallelism, count / MIN_BLOCK_ROWS), 2)
-        depth = min(math.ceil(math.log2(blocks)), MAX_BLOCK_DEPTH)
-        share = max(SAMPLES_PER_BLOCK << depth, MIN_SAMPLES) / max(count, 1)
-        sample = boxes.where(lottery("target") < share).select(*centre_of(boxes)).toArrow()
-        centres = np.vstack([column.to_numpy() for column in sample.columns])
-        depth = min(depth, max(sample.num_rows.bit_length() - 1, 0))
-        _, axes, cuts = box_tree.halve(centres[:, np.lexsort(centres)], depth)
-        return cls(depth, axes.tolist(), cuts.tolist())
-
-    def with_block(self, layer: DataFrame) -> DataFrame:
-        """Add the ``block`` of each shape's centre, one binary digit per level of cuts."""
-        centre, block = centre_of(layer), F.col("block")
-        layer = layer.withColumn("block", F.lit(0))
-        for level in (slice(1 << depth, 2 << depth) for depth in range(self.depth)):
-            axes, cuts = constant_array(self.axes[level], "int"), constant_array(self.cuts[level], "double")
-            above = F.when(axes[block] == 0, centre.x).otherwise(centre.y) >= cuts[block]
-            layer = layer.withColumn("block", 2 * block + above.cast("int"))
-        return layer
-
-
 def _directory(boxes: DataFrame) -> Broadcast:
-    """A search tree over the extents of the non-empty blocks."""
+    """A search tree over the extents of the non-empty blocks, whose number ``MedianCuts`` bounds."""
     blocks = boxes.groupBy("block").agg(F.count("*").alias("n"), *extent_aggregates(Box.columns())).toArrow()
     extents = np.vstack([blocks[name].to_numpy() for name in BOUNDS])
     tree = box_tree.build(extents, blocks["n"].to_numpy(), leaf_size=2)
@@ -134,14 +97,15 @@ def _search(
     loads = dict(asked.groupBy("block").count().collect())
     per_task = task_rows(asked.sparkSession)
     copies = [math.ceil(loads.get(block, 0) / per_task) for block in range(max(loads, default=0) + 1)]
-    n_copies = F.get(constant_array(copies, "int"), F.col("block"))
-    asked = asked.withColumn("copy", F.pmod(F.hash("query"), n_copies))
-    boxes = boxes.withColumn("copy", F.explode(F.when(n_copies > 0, F.sequence(F.lit(0), n_copies - 1))))
+    n_tasks = F.get(constant_array(copies, "int"), F.col("block"))
+    first_task = F.get(constant_array(accumulate(copies, initial=0), "int"), F.col("block"))
+    asked = asked.withColumn("task", first_task + F.pmod(F.hash("query"), n_tasks))
+    boxes = boxes.withColumn("task", F.explode(F.when(n_tasks > 0, F.sequence(first_task, first_task + n_tasks - 1))))
 
     def answer(queries: pa.Table, targets: pa.Table) -> pa.Table:
         return search_block(queries, targets, k, slack, directory and directory.value, stretch)
 
     def grouped(side: DataFrame) -> GroupedData:
-        return side.repartition(max(sum(copies), 1), "block", "copy").groupBy("block", "copy")
+        return side.repartitionById(max(sum(copies), 1), "task").groupBy("task")
 
     return grouped(asked).cogroup(grouped(boxes)).applyInArrow(answer, from_arrow_schema(RESULT))

@@ -7,8 +7,10 @@ import pytest
 
 from gridwright.geometry import BOUNDS, Box, Point
 from gridwright.jobs.file_queries import stored_nearest
+from gridwright.operators.blocks import MedianCuts
 from gridwright.operators.nearest import FEW_SITES, nearest, nearest_each, with_nearest_site
 from gridwright.operators.nearest_join import nearest_join, snap_to_nearest
+from gridwright.plans.limits import TASK_ROWS
 from gridwright.queries import inputs_sql, joins, joins_sql
 from gridwright.sources.spatial_store import SpatialStore
 from tests import exact_geometry as exact
@@ -50,6 +52,13 @@ def test_fewer_targets_than_neighbours(spark, targets):
     assert_same_rows(found.collect(), brute_force(asked, [point * 2 for point in targets], 5))
 
 
+def test_blocks_stay_even_when_a_third_of_the_points_share_one_coordinate(spark):
+    points = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 5D, 10 * rand(1)) AS x", "rand(2) AS y")
+    with session_settings(spark, {TASK_ROWS: "2000"}):
+        blocks = MedianCuts.fitted_to(points, "id", 60_000).with_block(points)
+    assert max(size for _, size in blocks.groupBy("block").count().collect()) <= 4000
+
+
 def test_snapping_to_polygons(spark, any_size):
     generator = random.Random(5)
     shapes = [lattice_polygon(generator, generator.randint(-20, 20), generator.randint(-20, 20)) for _ in range(45)] * 2
