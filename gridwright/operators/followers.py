@@ -9,7 +9,7 @@ Times and spans are in microseconds.
 
 import math
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from gridwright.functions.shapes import point_distance
 from gridwright.geometry import Point
 from gridwright.plans.checkpoints import materialize
+from gridwright.plans.limits import task_rows
 from gridwright.plans.skew import salt
 
 # If the average event would meet more followers than this, shorter spans are searched first.
 CROWDED = 64
 SPAN_RATIO = 32
-# Where traffic is light, spans last this many horizons, so that fewer followers are needed in two of them.
-HORIZONS_PER_QUIET_SPAN = 4
 RADII_PER_CELL = 8
 SAMPLED_SHARE = 1 / 16
 
@@ -40,18 +39,20 @@ def wait_for_follower(
     """
     limit = horizon // timedelta(microseconds=1)
     events, followers = _in_microseconds(events), _in_microseconds(followers)
-    *short_spans, full_span = _spans(_followers_per_event(events, followers, radius, limit) / crowded, limit)
+    followers_per_event, most_events = _traffic(events, followers, radius, limit)
+    *short_spans, full_span = _spans(followers_per_event / crowded, limit)
+    first_match = partial(_first_match, radius=radius, limit=limit, salted=most_events > task_rows(events.sparkSession))
 
     waiting, settled = events.groupBy(*_EVENT).agg(F.count("*").alias("copies")), []
     if short_spans:
         followers = materialize(_earliest(followers, span=1))
     for span in short_spans:
         offered = _in_reach(followers, radius, span, reach_back=0)
-        waits = materialize(_first_match(waiting, offered, radius, span, limit))
+        waits = materialize(first_match(waiting, offered, span))
         settled.append(waits.where("wait IS NOT NULL"))
         waiting, followers = waits.where("wait IS NULL").drop("wait"), materialize(_earliest(followers, span))
     offered = _in_reach(followers, radius, full_span, reach_back=limit)
-    settled.append(_first_match(waiting, offered, radius, full_span, limit))
+    settled.append(first_match(waiting, offered, full_span))
 
     time = "timestampadd(MICROSECOND, t, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS time"
     return reduce(DataFrame.union, settled).selectExpr("owner", time, "x", "y", "copies", "wait / 1E6 AS wait")
@@ -77,8 +78,8 @@ def _with_bucket(rows: DataFrame, radius: float, span: int) -> DataFrame:
     return rows.withColumn("_bucket", F.xxhash64(_span_start("t", span), *cell))
 
 
-def _followers_per_event(events: DataFrame, followers: DataFrame, radius: float, limit: int) -> float:
-    """Estimate from a sample how many followers share a cell and a horizon with the average event."""
+def _traffic(events: DataFrame, followers: DataFrame, radius: float, limit: int) -> tuple[float, float]:
+    """Per cell and horizon, estimated from a sample: the followers of the average event, and the most events."""
     sampled_events = events.sample(fraction=SAMPLED_SHARE, seed=1).withColumn("is_event", F.lit(True))
     sampled_followers = followers.sample(fraction=SAMPLED_SHARE, seed=1 << 32).withColumn("is_event", F.lit(False))
     loads = (
@@ -86,14 +87,12 @@ def _followers_per_event(events: DataFrame, followers: DataFrame, radius: float,
         .groupBy("_bucket")
         .agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("followers"))
     )
-    [per_event] = loads.selectExpr("try_divide(sum(double(events) * followers), sum(events))").first()
-    return (per_event or 0) / SAMPLED_SHARE
+    mean, most = loads.selectExpr("try_divide(sum(double(events) * followers), sum(events))", "max(events)").first()
+    return (mean or 0) / SAMPLED_SHARE, (most or 0) / SAMPLED_SHARE
 
 
 def _spans(overload: float, limit: int) -> list[int]:
     """Nested spans of time from the shortest, which is not crowded, to one that covers the horizon."""
-    if overload * HORIZONS_PER_QUIET_SPAN <= 1:
-        return [max(limit, 1) * HORIZONS_PER_QUIET_SPAN]
     steps = 0
     while overload > SPAN_RATIO**steps and SPAN_RATIO ** (steps + 1) <= limit:
         steps += 1
@@ -118,9 +117,13 @@ def _in_reach(followers: DataFrame, radius: float, span: int, reach_back: int) -
     return rows.withColumn("_span", F.explode(starts)).withColumn("_bucket", F.xxhash64("_span", "_cx", "_cy"))
 
 
-def _first_match(waiting: DataFrame, offered: DataFrame, radius: float, span: int, limit: int) -> DataFrame:
+def _first_match(
+    waiting: DataFrame, offered: DataFrame, span: int, radius: float, limit: int, salted: bool
+) -> DataFrame:
     """Add ``wait`` to the events: the least delay of an offered follower that counts."""
-    keyed, offered, keys = salt(_with_bucket(waiting, radius, span), offered, ["_bucket"], split_right=False)
+    keyed, keys = _with_bucket(waiting, radius, span), ["_bucket"]
+    if salted:
+        keyed, offered, keys = salt(keyed, offered, keys, split_right=False)
     offered = offered.withColumnsRenamed({name: f"f{name}" for name in keys})
     delay = F.col("f_t") - F.col("t")
     follows = [
