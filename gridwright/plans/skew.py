@@ -5,32 +5,21 @@ split. A row's split follows from its values and its input partition, never from
 that is run again after a failure sends every row the same way.
 """
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gridwright.plans.checkpoints import materialize_measured
-from gridwright.plans.limits import broadcast_bytes, row_bytes, shuffle_partitions, task_rows
-from gridwright.plans.shaping import small_table
+from gridwright.plans.checkpoints import materialize_counted, materialize_measured
+from gridwright.plans.limits import broadcast_bytes, row_bytes, task_rows
 
-# Any key beyond the heaviest 10,000 holds too small a share to matter; it is joined unsalted.
-MAX_SALTED_KEYS = 10_000
 # What a full task looks like in the sample. By default, these stand for 250,000 rows and 100 million pairs.
 SAMPLED_ROWS_PER_TASK = 100
 SAMPLED_PAIRS_PER_TASK = 16
-MAX_SPLITS_PER_PARTITION = 4
 
 _SALTS = ("_left_salt", "_right_salt")
-
-
-class _HotKey(NamedTuple):
-    key_hash: int
-    left_splits: int
-    right_splits: int
+_HOT_KEY_BYTES = 32
 
 
 class Lookup:
@@ -41,13 +30,13 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
+        self.table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
         self.is_small = (measured["size"] or 0) <= broadcast_bytes(table.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self.is_small:
-            return rows.join(F.broadcast(self._table), self._keys, how)
-        rows, table, keys = salt(rows, self._table, self._keys, split_right=False)
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        rows, table, keys = salt(rows, self.table, self._keys, split_right=False)
         return rows.join(table.hint("merge"), keys, how).drop(*_SALTS)
 
 
@@ -69,12 +58,13 @@ def salt(
 
     Without ``split_right`` no left row is copied, as outer and semi joins require.
     """
-    hot_keys = _hot_keys(keys, left, right if split_right else None)
-    if not hot_keys:
+    splits, n_hot = materialize_counted(_hot_keys(keys, left, right if split_right else None))
+    if not n_hot:
         return left, right, list(keys)
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
-    splits = small_table(left.sparkSession, hot_keys, "_key bigint, _left_splits int, _right_splits int")
+    if n_hot * _HOT_KEY_BYTES <= broadcast_bytes(left.sparkSession):
+        splits = F.broadcast(splits)
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -87,32 +77,30 @@ def salt(
     return salted(left, "left", "right"), salted(right, "right", "left"), [*keys, *_SALTS]
 
 
-def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None) -> list[_HotKey]:
-    """Estimate from a sample which keys have too many rows or pairs for a task, and how to split each side."""
+def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None) -> DataFrame:
+    """Estimate from a sample which keys have too many rows or pairs for a task, and how to split each side.
+
+    Every such key is listed, and gets as many splits as its load asks for.
+    """
     spark = left.sparkSession
     per_split = min(SAMPLED_ROWS_PER_TASK, task_rows(spark))
-    max_splits = MAX_SPLITS_PER_PARTITION * shuffle_partitions(spark)
 
     def sampled(side: DataFrame, is_left: bool) -> DataFrame:
-        hashed = side.select(F.xxhash64(*keys).alias("key"), F.lit(is_left).alias("is_left"))
+        hashed = side.select(F.xxhash64(*keys).alias("_key"), F.lit(is_left).alias("is_left"))
         return hashed.sample(fraction=per_split / task_rows(spark), seed=0)
 
-    def splits(n_left: int, n_right: int) -> list[int]:
-        needed = [max(math.ceil(n_rows / per_split), 1) for n_rows in (n_left, n_right)]
-        overload = n_left * n_right / (math.prod(needed) * SAMPLED_PAIRS_PER_TASK)
-        needed[0 if n_left >= n_right else 1] *= max(math.ceil(overload), 1)
-        return [min(count, max_splits) for count in needed]
+    def splits(own: str, other: str) -> Column:
+        """Square tiles of pairs copy the fewest rows; against a short side, a tile is longer."""
+        tile_side = f"greatest(sqrt({SAMPLED_PAIRS_PER_TASK}), {SAMPLED_PAIRS_PER_TASK} / greatest(n_{other}, 1))"
+        return F.expr(f"int(greatest(ceil(n_{own} / least({tile_side}, {per_split})), 1))").alias(f"_{own}_splits")
 
     sample = sampled(left, True) if right is None else sampled(left, True).union(sampled(right, False))
-    load = F.expr(f"greatest(n_left / {per_split}, n_right / {per_split}, n_left / {SAMPLED_PAIRS_PER_TASK} * n_right)")
-    heaviest = (
-        sample.groupBy("key")
+    return (
+        sample.groupBy("_key")
         .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-        .where(load > 1)
-        .orderBy(load.desc())
-        .take(MAX_SALTED_KEYS)
+        .select("_key", splits("left", "right"), splits("right", "left"))
+        .where("_left_splits > 1 OR _right_splits > 1")
     )
-    return [_HotKey(key, *splits(n_left, n_right)) for key, n_left, n_right in heaviest]
 
 
 def _row_hash(rows: DataFrame) -> Column:
