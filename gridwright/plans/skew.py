@@ -23,15 +23,16 @@ _HOT_KEY_BYTES = 32
 
 
 class Lookup:
-    """A table with at most one row per key, computed and measured once for any number of joins.
+    """A table with one or a few rows per key, computed and measured once for any number of joins.
 
     A small one is broadcast; otherwise both sides are shuffled and the hot keys of the other are salted.
+    Further ``aggregates`` over the table are evaluated in the same pass and kept in ``measured``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column):
         self._keys = list(keys)
-        self.table, measured = materialize_measured(table, size=F.sum(row_bytes(table)))
-        self.is_small = (measured["size"] or 0) <= broadcast_bytes(table.sparkSession)
+        self.table, self.measured = materialize_measured(table, n_bytes=F.sum(row_bytes(table)), **aggregates)
+        self.is_small = (self.measured["n_bytes"] or 0) <= broadcast_bytes(table.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self.is_small:
@@ -45,20 +46,23 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).attach_to(rows, how)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], like_left: DataFrame | None = None
+) -> DataFrame:
     """An inner shuffle join in which keys that are hot on either side are spread over many tasks."""
-    left, right, salted_keys = salt(left, right, keys)
+    left, right, salted_keys = salt(left, right, keys, like_left=like_left)
     return left.join(right.hint("merge"), salted_keys).drop(*_SALTS)
 
 
 def salt(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool = True
+    left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool = True, like_left: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the keys to join them on, with salt columns added if a sample shows hot keys.
 
-    Without ``split_right`` no left row is copied, as outer and semi joins require.
+    Without ``split_right`` no left row is copied, as outer and semi joins require. If the left side is dear
+    to compute, ``like_left`` names a table with the same keys, which is sampled in its place.
     """
-    splits, n_hot = materialize_counted(_hot_keys(keys, left, right if split_right else None))
+    splits, n_hot = materialize_counted(_hot_keys(keys, like_left or left, right if split_right else None))
     if not n_hot:
         return left, right, list(keys)
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
