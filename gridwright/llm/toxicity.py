@@ -1,8 +1,8 @@
 """Toxicity by a linear classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning (2012). A feature is the presence of a hashed n-gram of the lower-cased
-text, so one insult weighs the same in a long text as in a short one. Spark counts the n-grams of both classes
-and picks the most telling; logistic regression then learns how far to trust each one's ratio.
+The method is that of Wang and Manning (2012). A feature is a hashed n-gram of a lower-cased word with a space on
+either side. Its value is the logarithm of its count, damped by the length of the text. Spark sums the values of
+both classes and picks the most telling n-grams; logistic regression then learns how far to trust each one's ratio.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,32 +14,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwright.llm.batches import each_bytes
+from gridwright.llm.batches import byte_buffer, each_bytes
 from gridwright.llm.training import Adam, balanced_sample
 from gridwright.plans.checkpoints import materialize_measured
 
-SHORTEST, LONGEST = 3, 5
+SHORTEST, LONGEST = 3, 10
 HASH_BITS = 22
+PASSAGE_CHARS = 4096
 THRESHOLD = 0.5
 
-_PIECE = 1 << 16
 _MULTIPLIER = 0x9E3779B1
-_SMOOTHING = 0.5
-_STEPS, _BATCH, _RATE, _PENALTY = 600, 256, 0.01, 0.5
+_SPACE = 0x20
+_PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256))
+# In training, values are whole numbers of this unit: they fit a byte, and their sums do not depend on any order.
+_UNIT = 1 / 24
+_SMOOTHING, _STANDARD_ERRORS = 0.5, 3
+_STEPS, _BATCH, _RATE, _PENALTY = 800, 256, 0.01, 0.5
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the chosen n-grams, what the presence of each adds to the log-odds, and the log-odds of none."""
+    """The hashes of the chosen n-grams, the log-odds per unit of each one's value, and the log-odds of none."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, n_features: int = 2048) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = 16_000, n_features: int = 1024) -> ToxicityModel:
     """Learn from the whole texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    At most ``max_docs`` labelled documents are used, up to half of them from each class; a bit for each of them
+    At most ``max_docs`` labelled documents are used, up to half of them from each class; a byte for each of them
     and each feature is all that leaves the cluster. Rows with a null label, id or text teach nothing. Equal
     texts count once, as toxic if any of them is. With one class the model gives its smoothed share to every text,
     and with no example a score below the threshold.
@@ -57,21 +61,24 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, n_features
     prior = float(np.log((counts["toxic"] + _SMOOTHING) / (counts["clean"] + 1)))
     if not (counts["toxic"] and counts["clean"]):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
-    features, ratios = _telling_features(examples, counts["toxic"], counts["clean"], n_features)
-    present = examples.mapInArrow(partial(_presence_bits, features=features), "label int, bits binary").toArrow()
-    present = present.sort_by([("bits", "ascending"), ("label", "ascending")])
-    bits = np.frombuffer(b"".join(present["bits"].to_pylist()), np.uint8).reshape(len(present), -1)
-    return ToxicityModel(features, *_fit(bits, present["label"].to_numpy(), ratios, prior))
+    features, ratios = _telling_features(examples, n_features)
+    rows = examples.mapInArrow(partial(_feature_rows, features=features), "label int, units binary").toArrow()
+    rows = rows.sort_by([("units", "ascending"), ("label", "ascending")])
+    units = byte_buffer(rows["units"].combine_chunks())[0].reshape(len(rows), len(features))
+    return ToxicityModel(features, *_fit(units, rows["label"].to_numpy(), ratios, prior))
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """The score of a whole text, from 0 to 1. Null counts as empty, which has no features."""
+    """From 0 to 1: the score of the whole text or of its worst passage, so that length cannot hide an insult.
+
+    Null counts as empty, which has no features.
+    """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = _FeatureFinder(model.features)
+        counter = _FeatureCounter(model.features)
         for texts in batches:
-            odds = np.array([model.weights[finder.present(value)].sum() for value in each_bytes(texts)])
-            yield pa.array(_logistic(odds + model.bias))
+            odds = [max(values @ model.weights for values in counter.values(value)) for value in each_bytes(texts)]
+            yield pa.array(_logistic(np.array(odds) + model.bias))
 
     return F.arrow_udf(score, "double")(text)
 
@@ -90,32 +97,31 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(toxicity("text", model) < THRESHOLD)
 
 
-def _telling_features(examples: DataFrame, n_toxic: int, n_clean: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose share of toxic texts exceeds that of clean ones most surely, and their log-count ratios."""
-    toxic, clean = F.col("toxic") + _SMOOTHING, F.col("clean") + _SMOOTHING
-    ratio = F.log((toxic / (n_toxic + 2 * _SMOOTHING)) / (clean / (n_clean + 2 * _SMOOTHING)))
-    error = F.sqrt(1 / toxic + 1 / (clean + 2))
-    best = (
-        examples.mapInArrow(_count_texts, "feature bigint, clean int, toxic int")
+def _telling_features(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams whose share of the toxic class most surely exceeds that of the clean one, and their log ratios."""
+    sums, totals = materialize_measured(
+        examples.mapInArrow(_sum_values, "feature bigint, clean bigint, toxic bigint")
         .groupBy("feature")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where("toxic > 0")
-        .orderBy((ratio - 2 * error).desc(), "feature")
-        .limit(count)
-        .select("feature", ratio.alias("ratio"))
-        .toArrow()
-        .sort_by("feature")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
+        clean=F.sum("clean"),
+        toxic=F.sum("toxic"),
     )
+    toxic, clean = (F.col(name) * _UNIT + _SMOOTHING for name in ("toxic", "clean"))
+    ratio = F.log(toxic / clean * ((totals["clean"] or 1) / (totals["toxic"] or 1)))
+    # Adding 2 keeps an n-gram that no clean text has from counting as uncertain for that very reason.
+    error = F.sqrt(1 / toxic + 1 / (clean + 2))
+    best = sums.where("toxic > 0").orderBy((ratio - _STANDARD_ERRORS * error).desc(), "feature").limit(count)
+    best = best.select("feature", ratio.alias("ratio")).toArrow().sort_by("feature")
     return best["feature"].to_numpy(), best["ratio"].to_numpy()
 
 
-def _fit(bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Logistic regression on presence times ratio. Trust is never negative, and a lasso penalty keeps it sparse."""
-    scales = ratios.astype(np.float32)
+def _fit(units: np.ndarray, labels: np.ndarray, ratios: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+    """Logistic regression on value times ratio. Trust is never negative, and a lasso penalty keeps it sparse."""
+    scales = (_UNIT * ratios).astype(np.float32)
     trust, bias = np.zeros_like(scales), np.array([prior], np.float32)
-    optimizers = Adam([trust], _RATE, _STEPS), Adam([bias], 2 * _RATE, _STEPS)
+    optimizers = Adam([trust], _RATE, _STEPS), Adam([bias], 3 * _RATE, _STEPS)
     for rows in np.random.default_rng(0).integers(len(labels), size=(_STEPS, _BATCH)):
-        inputs = np.unpackbits(bits[rows], axis=1, count=len(scales)) * scales
+        inputs = units[rows] * scales
         errors = ((_logistic(inputs @ trust + bias) - labels[rows]) / _BATCH).astype(np.float32)
         for optimizer, gradient in zip(optimizers, (errors @ inputs + _PENALTY / len(labels), errors.sum())):
             optimizer.step([gradient])
@@ -124,52 +130,73 @@ def _fit(bits: np.ndarray, labels: np.ndarray, ratios: np.ndarray, prior: float)
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(odds / 2)
+    return np.exp(-np.logaddexp(0, -odds))
+
 
+def _value(counts: np.ndarray, n_chars: int) -> np.ndarray:
+    return np.log2(1 + counts, dtype=np.float32) / (1 + n_chars / 1000) ** 0.5
 
-def _ngrams(text: bytes) -> Iterator[np.ndarray]:
-    """The hashes of all n-grams of a text, for a bounded piece and one length at a time."""
-    characters = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), np.uint32)
-    for start in range(0, len(characters), _PIECE):
-        piece = np.maximum(characters[start : start + _PIECE + LONGEST - 1], 0x20)
-        hashes = piece * _MULTIPLIER
-        for length in range(2, LONGEST + 1):
-            hashes = (hashes[:-1] ^ piece[length - 1 :]) * _MULTIPLIER
-            if length >= SHORTEST:
-                yield hashes >> (32 - HASH_BITS)
 
+def _passages(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    """The length and the n-gram hashes of each passage. A passage ends at a space, unless it has none."""
+    spaced = f" {text.translate(_PUNCTUATION_TO_SPACE).decode(errors='replace').lower()} "
+    start = 0
+    while start < len(spaced) - 1:
+        space = spaced.rfind(" ", start + 1, start + PASSAGE_CHARS + 1)
+        stop = space if space > 0 else start + PASSAGE_CHARS
+        yield stop - start, _ngrams(np.frombuffer(spaced[start : stop + 1].encode("utf-32-le"), np.uint32))
+        start = stop
 
-class _FeatureFinder:
+
+def _ngrams(characters: np.ndarray) -> np.ndarray:
+    """The hashes of the n-grams that have a space at most at their ends."""
+    in_word, found = characters != _SPACE, []
+    hashes, unbroken = (characters[:-1] * _MULTIPLIER ^ characters[1:]) * _MULTIPLIER, in_word[1:]
+    for length in range(3, LONGEST + 1):
+        hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
+        unbroken = unbroken[:-1] & in_word[length - 2 : -1]
+        if length >= SHORTEST:
+            found.append(hashes.take(unbroken.nonzero()[0]))
+    return np.concatenate(found) >> (32 - HASH_BITS)
+
+
+class _FeatureCounter:
     def __init__(self, features: np.ndarray):
         self._count = len(features)
         self._places = np.full(1 << HASH_BITS, self._count, np.min_scalar_type(self._count))
         self._places[features] = np.arange(self._count)
 
-    def present(self, text: bytes) -> np.ndarray:
-        found = np.zeros(self._count, bool)
-        for hashes in _ngrams(text):
+    def values(self, text: bytes) -> Iterator[np.ndarray]:
+        """The values of the features in each passage of a text, taken to be of full length, and last in the whole."""
+        total, n_chars = np.zeros(self._count, np.int64), 0
+        for length, hashes in _passages(text):
             places = self._places.take(hashes)
-            found[places[places < self._count]] = True
-        return found
+            counts = np.bincount(places[places < self._count], minlength=self._count)
+            total, n_chars = total + counts, n_chars + length
+            if len(text) > PASSAGE_CHARS:
+                yield _value(counts, PASSAGE_CHARS)
+        yield _value(total, n_chars)
 
 
-def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each n-gram occurs."""
-    counts, last_text = np.zeros((2, 1 << HASH_BITS), np.int32), np.zeros(1 << HASH_BITS, np.int32)
-    examples = (pair for batch in batches for pair in zip(each_bytes(batch["text"]), batch["label"].to_pylist()))
-    number = 0
-    for number, (text, label) in enumerate(examples, 1):
-        for hashes in _ngrams(text):
+def _sum_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The units of each n-gram in a task's clean and toxic texts."""
+    sums, counts = np.zeros((2, 1 << HASH_BITS), np.uint32), np.zeros(1 << HASH_BITS, np.uint32)
+    for batch in batches:
+        for text, label in zip(each_bytes(batch["text"]), batch["label"].to_pylist()):
+            lengths, passages = zip(*_passages(text))
+            hashes = np.concatenate(passages).astype(np.intp)
+            np.add.at(counts, hashes, np.uint32(1))
             # An index that is repeated within one assignment counts once.
-            counts[label][hashes[last_text[hashes] != number]] += 1
-            last_text[hashes] = number
-    if number:
-        seen = np.flatnonzero(last_text)
-        yield pa.record_batch({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+            sums[label][hashes] += np.rint(_value(counts[hashes], sum(lengths)) / _UNIT).astype(np.uint32)
+            counts[hashes] = 0
+    seen = np.flatnonzero(sums.any(axis=0))
+    clean, toxic = sums[:, seen].astype(np.int64)
+    yield pa.record_batch({"feature": seen, "clean": clean, "toxic": toxic})
 
 
-def _presence_bits(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
-    finder = _FeatureFinder(features)
+def _feature_rows(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
+    counter = _FeatureCounter(features)
     for batch in batches:
-        bits = [np.packbits(finder.present(text)).tobytes() for text in each_bytes(batch["text"])]
-        yield pa.record_batch({"label": batch["label"], "bits": pa.array(bits, pa.binary())})
+        wholes = (whole for *_, whole in map(counter.values, each_bytes(batch["text"])))
+        units = [np.rint(values / _UNIT).astype(np.uint8).tobytes() for values in wholes]
+        yield pa.record_batch({"label": batch["label"], "units": pa.array(units, pa.binary())})
