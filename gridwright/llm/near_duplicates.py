@@ -29,7 +29,7 @@ from gridwright.llm.tables import only, without
 from gridwright.operators.components import with_component
 from gridwright.plans.checkpoints import materialize
 from gridwright.plans.shaping import spread
-from gridwright.plans.skew import Lookup, attach
+from gridwright.plans.skew import attach, salted_join
 
 _OUTPUT_BYTES = 1 << 21
 _BANDS = pa.list_(pa.struct([("band", pa.int64()), ("difference", pa.int64())]))
@@ -85,7 +85,7 @@ class JaccardJoin:
         docs = attach(described, copied, ["digest"])
         return materialize(docs.selectExpr("doc_id", "n_shingles", "bands", "coalesce(first, doc_id) representative"))
 
-    def _sets_in_doubt(self) -> Lookup:
+    def _sets_in_doubt(self) -> DataFrame:
         """The sets of the representatives that share enough blocks with other sets to be similar to one."""
         distinct = without(self._texts, self._docs.where("doc_id != representative"))
         filled_blocks = partial(_filled_blocks, width=self._width, threshold=self._threshold)
@@ -105,7 +105,7 @@ class JaccardJoin:
             .where("coalesce(own, 0) <= difference")
         )
         texts = only(self._texts, in_doubt).groupBy("doc_id").agg(F.min("text").alias("text"))
-        return Lookup(texts.mapInArrow(partial(_sets, width=self._width), "doc_id bigint, hashes binary"), ["doc_id"])
+        return materialize(texts.mapInArrow(partial(_sets, width=self._width), "doc_id bigint, hashes binary"))
 
     def _choose_buckets(self) -> DataFrame:
         """Per set and band: its size, its folded sketch and the buckets that it enters.
@@ -115,16 +115,16 @@ class JaccardJoin:
         the many blocks that only the same few sets share make one bucket.
         """
         schema = "doc_id bigint, band bigint, size bigint, spare bigint, sketch binary, keys array<bigint>"
-        sketches = materialize(self._sets.table.mapInArrow(partial(_sketches, threshold=self._threshold), schema))
+        sketches = materialize(self._sets.mapInArrow(partial(_sketches, threshold=self._threshold), schema))
         blocks = sketches.select("doc_id", "band", F.explode("keys").alias("key"))
-        shared = (
+        shared = materialize(
             blocks.groupBy("key")
             .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("bucket"))
             .where("holders > 1")
         )
         rarest = "slice(shared, 1, size(shared) - int(spare))"
         return materialize(
-            attach(blocks, shared, ["key"], "inner")
+            salted_join(blocks, shared, ["key"])
             .groupBy("doc_id", "band")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "bucket"))).alias("shared"))
             .join(sketches.drop("keys"), ["doc_id", "band"])
@@ -178,8 +178,10 @@ class JaccardJoin:
         return materialize(pairs.distinct())
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        half = self._sets.attach_to(pairs).selectExpr("doc_id first_id", "hashes first_hashes", "other_id doc_id")
-        both = self._sets.attach_to(half)
+        """Only the sets that the pairs name are shuffled. One that is in very many pairs is salted."""
+        sets = only(self._sets, pairs.selectExpr("stack(2, doc_id, other_id) doc_id").distinct())
+        half = salted_join(pairs, sets, ["doc_id"]).selectExpr("doc_id first_id", "hashes first_hashes", "other_id")
+        both = salted_join(half, sets.toDF("other_id", "hashes"), ["other_id"], like_left=pairs)
         return both.mapInArrow(partial(_similar, threshold=self._threshold), "doc_id bigint, other_id bigint")
 
 
@@ -257,7 +259,7 @@ def _candidates(batches: Batches, threshold: Threshold) -> Batches:
         sketches, sketch_at = byte_buffer(sets["sketch"])
         numbers = {name: sets[name].to_numpy() for name in sets.column_names if name != "sketch"}
         offsets = batch["sets"].offsets.to_numpy()
-        found = [np.empty((0, 2), np.int64)]
+        found, held = [], 0
         for row, (start, stop) in enumerate(pairwise(offsets - offsets[0])):
             tile = Tile(numbers["size"][start:stop], sketches[sketch_at[start] : sketch_at[stop]], threshold)
             if "component_id" in numbers:
@@ -266,10 +268,10 @@ def _candidates(batches: Batches, threshold: Threshold) -> Batches:
             else:
                 pairs = tile.spanning_forest()
             found.append(np.sort(numbers["doc_id"][start:stop][np.fromiter(pairs, (np.int64, 2))], axis=1))
-            if found[-1].nbytes > _OUTPUT_BYTES // len(found):
+            held += found[-1].nbytes
+            if held > _OUTPUT_BYTES or row == len(batch) - 1:
                 yield _distinct_pairs(found)
-                del found[1:]
-        yield _distinct_pairs(found)
+                found, held = [], 0
 
 
 def _distinct_pairs(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -280,5 +282,5 @@ def _distinct_pairs(found: list[np.ndarray]) -> pa.RecordBatch:
 def _similar(batches: Batches, threshold: Threshold) -> Batches:
     for batch in batches:
         similar = [threshold.similar(_hashes(a), _hashes(b)) for a, b in zip(batch["first_hashes"], batch["hashes"])]
-        pairs = pa.record_batch({"doc_id": batch["first_id"], "other_id": batch["doc_id"]})
+        pairs = pa.record_batch({"doc_id": batch["first_id"], "other_id": batch["other_id"]})
         yield pairs.filter(pa.array(similar, pa.bool_()))
