@@ -83,7 +83,8 @@ def leaked_spans(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overl
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row for each row of ``docs``: doc_id, contaminated, leaked_words and its ``leaked_spans`` as ``spans``."""
     spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words", "item_id")))
-    leaks = leaked_spans(docs, benchmark, overlap).groupBy("doc_id").agg(F.sum("n_words").alias("n"), spans.alias("all"))
+    per_doc = leaked_spans(docs, benchmark, overlap).groupBy("doc_id")
+    leaks = per_doc.agg(F.sum("n_words").alias("n"), spans.alias("all"))
     return (
         docs.select("doc_id")
         .join(leaks, "doc_id", "left")
@@ -134,7 +135,7 @@ def _seeds(rows: DataFrame, id_column: str, overlap: Overlap) -> DataFrame:
 
 
 def _probably_among(seeds: DataFrame, tests: DataFrame) -> DataFrame:
-    """Keep all rows whose seed is in ``tests``, and few others: a Bloom filter in which a seed sets 4 bits of a word."""
+    """Keep all rows whose seed is in ``tests``, and few others, by a Bloom filter of 4 bits in one word."""
     n_words = min(4 * tests.count() + 1, MAX_FILTER_WORDS)
     word = F.expr(f"pmod(seed >> 24, {n_words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {shift}) & 63))" for shift in (0, 6, 12, 18)))

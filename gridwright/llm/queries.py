@@ -60,7 +60,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the base notices stand in every document, all its licence labels, and how much they restrict reuse."""
     found = licenses.scan_licenses(_texts(spark, data_dir))
-    return found.withColumn("base", F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_NOTICES))).selectExpr(
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_NOTICES))
+    return found.withColumn("base", base).selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(base)) n_base",

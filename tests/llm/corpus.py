@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gridwright.llm.tables import SCHEMAS
 from gridwright.plans.shaping import small_table
 
-ODD_TEXTS = [None, "", " \t\r\n", "?!", "12 34", "x", "İstanbul ΣΊΣΥΦΟΣ 😀 \x00\x1f 漢字", "long " * 60_000, "y" * 50_000]
+ODD_TEXTS = [None, "", " \t\r\n", "?!", "12 34", "x", "İstanbul ΣΊΣΥΦΟΣ 😀 \x00\x1f 漢字"]
+ODD_TEXTS += ["long " * 60_000, "y" * 50_000]
 # Names of columns that the operators return or use on the way.
 CLASHING = """score predicted found label labels bytes words place seed key row order range first count band size digest
     payload original n n_words n_tokens token_ids component_id representative listed lang_pred part id""".split()

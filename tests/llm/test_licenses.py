@@ -21,7 +21,7 @@ def brute_force(text, notices):
 
 def test_notices_equal_brute_force():
     rng, scanner = random.Random(0), Scanner(NOTICES)
-    pieces = ["CC", "cc", "by", "BY", "nc", "acc", "byé", "all rights", "Reserved", "lesser", "general_public", "license"]
+    pieces = [*"CC cc by BY nc acc byé".split(), "all rights", "Reserved", "lesser", "general_public", "license"]
     for _ in range(2000):
         text = "".join(rng.choice(pieces) + rng.choice([" ", "-", ".\n", "", "\xa0", "\0"]) for _ in range(12))
         n_words, notices, *_ = scanner.scan(text.encode())
@@ -91,6 +91,7 @@ def test_the_query_equals_brute_force(spark, corpus_dir):
     for doc in table_rows(corpus_dir, "documents"):
         n_words, places = brute_force(doc["text"], BASE)
         starts, labels, row = [n for n, _ in places], sorted({label for _, label in places}), report.pop(doc["doc_id"])
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1
     assert not report

@@ -102,7 +102,8 @@ def test_a_crowd_of_near_copies_is_grouped_without_verifying_all_pairs(spark, mo
     original, verified = words(random.Random(0), 150), []
     texts = [" ".join([*original[: n % 150], f"own{n}", *original[n % 150 + 1 :]]) for n in range(1200)]
     join = JaccardJoin(documents(spark, texts), tile_rows=400)
-    monkeypatch.setattr(join, "_verify", lambda pairs: verified.append(pairs.count()) or JaccardJoin._verify(join, pairs))
+    verify = join._verify
+    monkeypatch.setattr(join, "_verify", lambda pairs: verified.append(pairs.count()) or verify(pairs))
     assert tuples(join.groups().groupBy("component_id").count()) == [(0, 1200)]
     assert sum(verified) < 15 * len(texts)
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -44,12 +47,13 @@ def test_empty_tables_give_the_columns_and_no_rows(spark, empty_dir, query):
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir, tmp_path):
-    texts = {doc["doc_id"]: doc for doc in table_rows(corpus_dir, "documents") if doc["lang"] == "en"}
+    texts = {doc["doc_id"]: doc["text"] for doc in table_rows(corpus_dir, "documents") if doc["lang"] == "en"}
     items = [item["text"] for item in table_rows(corpus_dir, "benchmark")]
-    labelled = [(label, texts[label["doc_id"]]["text"]) for label in table_rows(corpus_dir, "labels") if label["doc_id"] in texts]
-    toxic = max((text for label, text in labelled if label["toxic"]), key=len)
-    good = {text[500:550]: text for label, text in labelled if label["quality"] and not label["toxic"] and len(text) > 2000}
-    a, b, c, *_ = (text for text in good.values() if not any(item[:30] in text for item in items))
+    labels = [label for label in table_rows(corpus_dir, "labels") if label["quality"] and label["doc_id"] in texts]
+    toxic = max((texts[label["doc_id"]] for label in labels if label["toxic"]), key=len)
+    good = [texts[label["doc_id"]] for label in labels if not label["toxic"]]
+    unlike = {text[500:550]: text for text in good if len(text) > 2000}
+    a, b, c, *_ = (text for text in unlike.values() if not any(item[:30] in text for item in items))
     cases = {
         "toxicity": {10: toxic},
         "language_id": {20: None, 21: "", 22: "12 + 34"},
@@ -73,3 +77,9 @@ def test_groups_stay_whole_when_shuffle_output_is_lost(spark, data_root):
     with losing_shuffle_output(spark):
         rows = tuples(queries.near_duplicate_groups(spark, str(data_root / "sf0.001")))
     assert rows == sql_rows(data_root / "sf0.001", queries_sql.NEAR_DUPLICATE_GROUPS)
+
+
+def test_the_readme_example_runs(spark, data_root, tokenizer_dir, tmp_path):
+    [example] = re.findall(r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL)
+    exec(example, {"spark": spark, "tables": data_root / "sf0.001", "tokenizers": tokenizer_dir, "output": tmp_path})
+    assert 140 < spark.read.parquet(f"{tmp_path}/shards").count() < 189

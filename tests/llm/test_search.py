@@ -53,7 +53,7 @@ def test_a_shard_of_many_segments_equals_brute_force(monkeypatch, n_terms, fille
 
 
 def test_lists_of_weak_terms_are_probed_and_not_traversed(monkeypatch):
-    segment = search.Segment(as_table([(n, [0, 1][: 1 + (n % 100 == 0)], [1, 50][: 1 + (n % 100 == 0)]) for n in range(500)]))
+    segment = search.Segment(as_table([(n, [0], [1]) if n % 100 else (n, [0, 1], [1, 50]) for n in range(500)]))
     common, probed = segment.postings[0], []
     monkeypatch.setattr(common, "traverse", None)
     monkeypatch.setattr(common, "probe", lambda rows: probed.extend(rows) or search.Postings.probe(common, rows))
@@ -76,7 +76,8 @@ def test_odd_vectors(spark):
     rows += [(6, [-0.001]), (7, [1.0, 0.0, 9.0]), (7, [1.0, 0.0, 9.0]), (None, [9.0, 9.0])]
     table = with_clashing_columns(small_table(spark, rows, "vec_id bigint, embedding array<float>"))
     vectors = search.quantize(table, "vec_id", "embedding")
-    assert tuples(search.top_k(vectors.where("id = 0"), vectors, 5)) == [(0, 1, 7, 65536), (0, 2, 5, 0), (0, 3, 6, -256)]
+    found = search.top_k(vectors.where("id = 0"), vectors, 5)
+    assert tuples(found) == [(0, 1, 7, 65536), (0, 2, 5, 0), (0, 3, 6, -256)]
     assert search.top_k(vectors.limit(0), vectors, 5).count() == search.top_k(vectors, vectors.limit(0), 5).count() == 0
 
 

@@ -42,7 +42,8 @@ def test_growth_moves_an_even_share_into_the_new_shards_only(spark):
 
 
 def test_slots_are_gapless_and_repeatable_under_a_hot_key(spark, any_size):
-    rows = small_table(spark, [(n, "hot" if n % 3 else None if n % 2 else str(n)) for n in range(900)], "n int, k string")
+    keys = ["hot" if n % 3 else None if n % 2 else str(n) for n in range(900)]
+    rows = small_table(spark, enumerate(keys), "n int, k string")
     assigned = tuples(sharding.assign_shards(rows, "k", 5, ["n"]))
     assert_gapless(row[2:] for row in assigned)
     assert len(assigned) == 900 and len({shard for _, key, shard, _ in assigned if key == "hot"}) == 1
