@@ -1,16 +1,19 @@
 """SQL fragments about straight edges, from which the polygon functions are assembled.
 
 An edge is a ``struct<x1, y1, x2, y2>``, and arguments and results are SQL text (see ``sql_text``).
-Every decision rests on the sign of a cross product, never on a computed crossing point, so shared
-vertices and shared borders are recognised exactly.
+Every decision rests on the exact sign of a cross product, never on a computed crossing point, so the
+decisions about neighbouring edges agree, however nearly they line up.
 """
 
 from typing import NamedTuple
 
+from gridwright.functions.exact import dot_product
 from gridwright.functions.sql_text import SqlBox, first_that_applies, let
 
 # Bits for the two sides of a directed edge.
 LEFT, RIGHT = 1, 2
+# A difference of two products that keeps this share of their size is right to eleven digits.
+_TRUSTED_SHARE = "1E-4"
 
 
 def of_rings(rings: str, **fields: str) -> str:
@@ -22,7 +25,20 @@ def of_rings(rings: str, **fields: str) -> str:
 
 
 def turn(e: str, x: str, y: str) -> str:
-    """Positive if the position is left of the edge's line, negative if right, 0 if on it."""
+    """Positive if the position is left of the edge's line, negative if right, 0 if on it.
+
+    The sign is exact. Plain doubles serve unless their products nearly cancel (after Shewchuk, 1997). The other
+    case makes a long expression, so callers that need many turns loop over one copy of it.
+    """
+    rounded, x1, y1, x2, y2 = _rounded_turn(e, x, y), f"{e}.x1", f"{e}.y1", f"{e}.x2", f"{e}.y2"
+    return first_that_applies(
+        (f"abs({rounded}) >= {_TRUSTED_SHARE} * abs(({x2} - {x1}) * ({y} - {y1}))", rounded),
+        (f"{x} = {x2} AND {y} = {y2}", "0D"),
+        otherwise=dot_product([x1, x2, x, f"-{x2}", f"-({x})", f"-{x1}"], [y2, y, y1, y1, y2, y]),
+    )
+
+
+def _rounded_turn(e: str, x: str, y: str) -> str:
     return f"(({e}.x2 - {e}.x1) * ({y} - {e}.y1) - ({e}.y2 - {e}.y1) * ({x} - {e}.x1))"
 
 
@@ -38,6 +54,20 @@ class Turns(NamedTuple):
     def of(cls, e: str, f: str) -> "Turns":
         return cls(*(turn(line, f"{ends}.x{n}", f"{ends}.y{n}") for ends, line in ((e, f), (f, e)) for n in (1, 2)))
 
+    @staticmethod
+    def array(e: str, f: str) -> str:
+        """The four turns as an array, which ``Turns.listed`` takes apart."""
+        probes = (
+            f"struct({line}.x1, {line}.y1, {line}.x2, {line}.y2, {ends}.x{n} AS x, {ends}.y{n} AS y)"
+            for ends, line in ((e, f), (f, e))
+            for n in (1, 2)
+        )
+        return f"transform(array({', '.join(probes)}), probe -> {turn('probe', 'probe.x', 'probe.y')})"
+
+    @classmethod
+    def listed(cls, array: str) -> "Turns":
+        return cls(*(f"{array}[{n}]" for n in range(4)))
+
     @property
     def e_straddles(self) -> str:
         """-1 if the ends of ``e`` are on opposite sides of the line of ``f``, 0 if one is on it, else 1."""
@@ -63,20 +93,23 @@ def is_near(e: str, box: SqlBox) -> str:
 
 
 def meets_box(e: str, box: SqlBox) -> str:
-    corners = ", ".join(turn(e, x, y) for x in (box.min_x, box.max_x) for y in (box.min_y, box.max_y))
-    return f"({is_near(e, box)} AND least({corners}) <= 0D AND greatest({corners}) >= 0D)"
+    xs, ys = (box.min_x, box.min_x, box.max_x, box.max_x), (box.min_y, box.max_y) * 2
+    turns = f"zip_with(array({', '.join(xs)}), array({', '.join(ys)}), (at_x, at_y) -> {turn(e, 'at_x', 'at_y')})"
+    return f"({is_near(e, box)} AND {let('turns', turns, 'array_min(turns) <= 0D AND array_max(turns) >= 0D')})"
 
 
-def meet(e: str, f: str) -> str:
-    """The edges share at least one point."""
-    turns = Turns.of(e, f)
-    return f"({is_near(e, bounds(f))} AND {turns.e_straddles} <= 0D AND {turns.f_straddles} <= 0D)"
+def meet(e: str, f: str, turns: Turns | None = None) -> str:
+    """The edges share at least one point. Pass their ``turns`` if those are at hand."""
+    known = turns or Turns.listed("turns")
+    straddle = f"{known.e_straddles} <= 0D AND {known.f_straddles} <= 0D"
+    return f"({is_near(e, bounds(f))} AND {straddle if turns else let('turns', Turns.array(e, f), straddle)})"
 
 
 def cross(e: str, f: str) -> str:
     """The edges share exactly one point, and it is an end of neither."""
-    turns = Turns.of(e, f)
-    return f"({turns.e_straddles} < 0D AND {turns.f_straddles} < 0D)"
+    turns = Turns.listed("turns")
+    straddle = f"{turns.e_straddles} < 0D AND {turns.f_straddles} < 0D"
+    return f"({is_near(e, bounds(f))} AND {let('turns', Turns.array(e, f), straddle)})"
 
 
 def _projection(e: str, x: str, y: str) -> str:
@@ -97,7 +130,7 @@ def distance(e: str, x: str, y: str) -> str:
     return first_that_applies(
         (f"{_projection(e, x, y)} <= 0D", _span(x, y, *start)),
         (f"{_projection(e, x, y)} >= {_projection(e, *end)}", _span(x, y, *end)),
-        otherwise=f"try_divide(abs({turn(e, x, y)}), {length(e)})",
+        otherwise=f"try_divide(abs({_rounded_turn(e, x, y)}), {length(e)})",
     )
 
 
@@ -176,11 +209,13 @@ def side_events(e: str, edges: str) -> str:
         event = f"named_struct('t', {t}, 'sides', {sides}, 'along', {along})"
         return f"transform(filter(in_reach, cut -> {condition}), cut -> {event})"
 
-    turns = Turns.of(e, "cut")
+    turns = Turns.listed("cut.turns")
     ends = f"{fraction_at(e, 'cut.x1', 'cut.y1')}, {fraction_at(e, 'cut.x2', 'cut.y2')}"
     toggles = f"""concat(
         {events(encloses_start(e, "cut", turns), "0D", LEFT | RIGHT, 0)},
         {events(crosses_path(turns), crossing_at(e, "cut", turns), LEFT | RIGHT, 0)},
         {events(runs_along(turns), f"greatest(0D, least({ends}))", RIGHT, 1)},
         {events(runs_along(turns), f"greatest(0D, {ends})", RIGHT, -1)})"""
-    return let("in_reach", f"filter({edges}, cut -> {is_near('cut', bounds(e).open_to_the_right())})", toggles)
+    in_reach = f"filter({edges}, cut -> {is_near('cut', bounds(e).open_to_the_right())})"
+    with_turns = f"struct(cut.x1, cut.y1, cut.x2, cut.y2, {Turns.array(e, 'cut')} AS turns)"
+    return let("in_reach", f"transform({in_reach}, cut -> {with_turns})", toggles)

@@ -16,6 +16,8 @@ from gridwright.functions.strips import strip_index_sql
 from gridwright.geometry import Box
 
 MIN_RING_VERTICES = 4
+# Crossings in one point can differ in their last digits. This is the end of all that count as being ``here``.
+_HERE = "here.t * (1D + 1E-10)"
 
 
 def ring_defect(rings: str = "rings") -> Column:
@@ -45,6 +47,18 @@ def crosses_itself(rings: str = "rings") -> Column:
     return F.expr(f"exists({strip_index_sql(rings)}.strips, strip -> {crossing})")
 
 
+def plain_winding(rings: str, edges: str) -> Column:
+    """1 for one anticlockwise ring that is plainly simple, -1 for a clockwise one, and 0 for any other polygon.
+
+    A ring is plainly simple if it goes once around the mean of its corners and never turns back.
+    """
+    mean_x, mean_y = (f"aggregate({edges}.{axis}1, 0D, (total, v) -> total + v) / size({edges})" for axis in "xy")
+    ahead = f"aggregate({edges}, 0D, (total, e) -> total + signum({edge.turn('e', 'hub.x', 'hub.y')}))"
+    once = f"size(filter({edges}, e -> (e.y1 > hub.y) != (e.y2 > hub.y))) = 2"
+    winding = let("hub", f"struct({mean_x} AS x, {mean_y} AS y)", f"IF({once}, int({ahead} / size({edges})), 0)")
+    return F.expr(f"IF(size({rings}) = 1, {winding}, 0)")
+
+
 def polygon_bounds(rings: str = "rings") -> Box:
     """The extremes over the vertices of all rings."""
     return Box(*(F.expr(f"array_{extreme}(flatten({rings}).{axis})") for extreme in ("min", "max") for axis in "xy"))
@@ -128,15 +142,15 @@ def _is_cut_by(inner: str, outer: str) -> str:
 
 def _any_stretch(walked: str, inner: str, outer: str, condition: str) -> str:
     """Whether ``condition`` holds just after some event on one of the ``walked`` edges."""
-    found = f"exists(concat(inner_events, outer_events), here -> here.t < 1D AND ({condition}))"
+    found = f"exists(concat(inner_events, outer_events), here -> {_HERE} < 1D AND ({condition}))"
     found = let("outer_events", edge.side_events("e", outer), found)
     found = let("inner_events", edge.side_events("e", inner), found)
     return f"exists({walked}, e -> {edge.has_length('e')} AND {found})"
 
 
 def _sides(events: str) -> str:
-    return f"aggregate({events}, 0, (bits, event) -> IF(event.t <= here.t, bits ^ event.sides, bits))"
+    return f"aggregate({events}, 0, (bits, event) -> IF(event.t <= {_HERE}, bits ^ event.sides, bits))"
 
 
 def _edges_along(events: str) -> str:
-    return f"aggregate({events}, 0, (along, event) -> IF(event.t <= here.t, along + event.along, along))"
+    return f"aggregate({events}, 0, (along, event) -> IF(event.t <= {_HERE}, along + event.along, along))"

@@ -19,6 +19,8 @@ SINGLE_STRIP_VERTICES = 9
 # Strips are twice as high as the mean rise of an edge, which lists each edge about 1.5 times.
 RISES_PER_STRIP = 2
 MIN_STRIPS_PER_BAND = 12
+# The field ``no`` of an edge, in the terms of ``of_rings``.
+EDGE_NUMBER = "shiftleft(bigint(r), 32) + i"
 
 
 def strip_index(rings: str = "rings") -> Column:
@@ -28,7 +30,7 @@ def strip_index(rings: str = "rings") -> Column:
 def strip_index_sql(rings: str) -> str:
     edges = of_rings(
         rings,
-        no="shiftleft(bigint(r), 32) + i",
+        no=EDGE_NUMBER,
         lowest=_strip_number("frame", "least(ring[i].y, v.y)"),
         highest=_strip_number("frame", "greatest(ring[i].y, v.y)"),
     )
@@ -59,10 +61,11 @@ def with_edges_between(rows: DataFrame, low: str, high: str, **indexes: str) ->
 def explode_edges_between(rows: DataFrame, index: str, low: str, high: str, name: str) -> DataFrame:
     """Like ``with_edges_between``, with one row per edge. This form runs in generated code throughout."""
     return (
-        rows.selectExpr("*", f"posexplode({_strips_between(index, low, high)}) AS (_nth, _strip)")
+        rows.withColumn("_first", F.expr(_nearest_strip(index, low)))
+        .selectExpr("*", f"posexplode({_strips_between(index, low, high)}) AS (_nth, _strip)")
         .withColumn(name, F.explode("_strip"))
-        .where(f"_nth = 0 OR {name}.lowest = {_nearest_strip(index, low)} + _nth")
-        .drop("_nth", "_strip")
+        .where(f"_nth = 0 OR {name}.lowest = _first + _nth")
+        .drop("_first", "_nth", "_strip")
     )
 
 

@@ -3,11 +3,17 @@
 import numpy as np
 import pyarrow as pa
 
+# Fewer segments enclose nothing: they are a sliver whose corners were rounded onto each other.
 MIN_RING_SEGMENTS = 3
+# Rounding can part the ends of two segments by this share of an outline's length, and by this of a coordinate.
+GAP_PER_LENGTH, GAP_PER_COORDINATE = 1e-9, 1e-14
 
 
 def link_rings(outlines: pa.Array) -> pa.Array:
-    """Turn each list of segments ``(x1, y1, x2, y2)`` into a list of closed rings of ``(x, y)``."""
+    """Turn each list of segments ``(x1, y1, x2, y2)`` into a list of closed rings of ``(x, y)``.
+
+    Raises ``ValueError`` if an outline has a gap that rounding cannot explain.
+    """
     segments = outlines.flatten()
     owner = np.repeat(np.arange(len(outlines)), outlines.value_lengths().fill_null(0).to_numpy())
     x1, y1, x2, y2 = (segments.field(name).to_numpy(zero_copy_only=False) for name in ("x1", "y1", "x2", "y2"))
@@ -29,10 +35,14 @@ def _predecessors(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     previous[np.lexsort((start.imag, start.real, owner))] = np.lexsort((end.imag, end.real, owner))
     # Where three edges cross in one point, its copies can differ in the last bit: pair those by distance.
     loose = np.flatnonzero(end[previous] != start)
+    lengths = np.bincount(owner, np.abs(end - start))
     for group in np.split(loose, np.flatnonzero(np.diff(owner[loose])) + 1):
         free = previous[group]
         for segment in group:
-            nearest = np.argmin(np.abs(end[free] - start[segment]))
+            gaps = np.abs(end[free] - start[segment])
+            nearest = np.argmin(gaps)
+            if gaps[nearest] > GAP_PER_LENGTH * lengths[owner[segment]] + GAP_PER_COORDINATE * abs(start[segment]):
+                raise ValueError(f"an outline is open at ({start[segment].real}, {start[segment].imag})")
             previous[segment], free = free[nearest], np.delete(free, nearest)
     return previous
 

@@ -1,225 +1,165 @@
-"""The union of polygons, worked out edge by edge so that no task ever holds a whole group.
+"""The union of polygons, as pieces of polygons that touch.
 
-An edge belongs to the outline of a union wherever there are polygons on exactly one side of it. A
-self-join brings each edge together with the nearby edges of every polygon, its own included. These
-say where along the edge that polygon starts or stops covering its left and right (see
-``functions.edges``), and one window over these events cuts out the outline. Area and length are sums
-over the outline's segments; they are gathered only where a row has to hold the finished rings.
+1. Copies are combined. Where many different polygons crowd one spot, they are merged in small teams, round after
+   round, so that inner edges vanish before they can meet each other.
+2. One self-join brings runs of edges together with the polygons near them. Its events (see ``outlines``) tell
+   both which polygons touch and where their edges are covered.
+3. A simple polygon that touches nothing is a piece as it stands. The others are cut into segments.
 
-Ids must be unique integers.
+Area and length are sums over segments. Only if the ``rings`` are selected are the segments of a piece gathered,
+since one row has to hold them. Decisions are exact, but the point where two edges cross is rounded to doubles,
+and later rounds see it so. Ids must be integers.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions import edges as edge
 from gridwright.functions import polygons, strips
-from gridwright.functions.edges import Turns
-from gridwright.geometry import RINGS_TYPE
-from gridwright.kernels.rings import link_rings
-from gridwright.operators.cell_join import SHARED_BOUNDS, WINDOW_BOUNDS, JoinProfile, bounds_join
-from gridwright.operators.components import with_component
-from gridwright.operators.joins import index_polygons
+from gridwright.geometry import BOUNDS
+from gridwright.operators import outlines
+from gridwright.operators.cell_join import WINDOW_BOUNDS, JoinProfile, bounds_join
+from gridwright.operators.components import connected_components
 from gridwright.operators.layers import distinct_shapes
-from gridwright.plans.shaping import pin
+from gridwright.plans.checkpoints import materialize
+from gridwright.plans.limits import broadcast_bytes, shuffle_partitions
+from gridwright.plans.shaping import pin, small_table
+from gridwright.plans.skew import Lookup
 
-# Why an edge toggles a side of another; ``functions.edges`` explains the rules.
-_ENCLOSES, _CROSSES, _STARTS_ALONG, _ENDS_ALONG = 1, 2, 3, 4
+# More polygons of one size than this on a spot of that size are a crowd, which is merged in teams of about this many.
+CROWD, TEAM = 24, 8
+EDGES_PER_RUN = 64
 
 
 def covered_area(layer: DataFrame, id_column: str, by: Sequence[str]) -> DataFrame:
-    """``n_polygons`` and the ``area`` that they cover, overlaps counted once, without building any outline.
+    """``n_polygons`` and the ``area`` that they cover, overlaps counted once, without gathering any outline.
 
     There is one row per value of ``by``, and one that is marked ``overall`` for the whole layer.
     """
-    shapes = _Shapes(layer, id_column, by)
-    segments = _sweep(shapes.side_events(across_groups=True), in_group="same_group", in_layer="true")
-    # Summing per whole unit of x first keeps small areas accurate far from the origin.
-    columns = (
-        segments.selectExpr("*", "stack(2, _group, in_group, NULL, in_layer) AS (scope, direction)")
-        .where("direction != 0")
-        .groupBy("scope", F.rint("x1").alias("x"))
-        .agg(
-            F.expr("sum(direction * ((x1 - rint(x1)) + (x2 - rint(x1))) / 2 * (y2 - y1)) AS area"),
-            F.expr("sum(direction * (y2 - y1)) AS rise"),
-        )
-    )
-    totals = (
-        columns.selectExpr("scope", "0L AS n_polygons", "area + x * rise AS area")
-        .union(shapes.rows.selectExpr("_group", "n_polygons", "0D"))
-        .union(shapes.rows.selectExpr("NULL", "coalesce(sum(n_polygons), 0)", "0D"))
-        .groupBy("scope")
-        .agg(F.sum("n_polygons").alias("n_polygons"), F.sum("area").alias("area"))
-    )
-    overall = F.col("scope").isNull().alias("overall")
-    return totals.select(overall, *(f"scope.{name}" for name in by), "n_polygons", "area")
+    scoped = layer.withColumn("overall", F.explode(F.lit([False, True])))
+    scoped = scoped.withColumns({name: F.when(~F.col("overall"), F.col(name)) for name in by})
+    pieces = _union(scoped, id_column, ["overall", *by]).select("_group.*", "n_polygons", "area")
+    nothing = small_table(layer.sparkSession, [(True, 0, 0.0)], "overall boolean, n_polygons bigint, area double")
+    scopes = pieces.unionByName(nothing, allowMissingColumns=True).groupBy("overall", *by)
+    return scopes.agg(F.sum("n_polygons").alias("n_polygons"), F.sum("area").alias("area"))
 
 
 def dissolve(layer: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
     """Merge the polygons per value of ``by``: ``n_polygons``, ``area``, ``outline_length`` and ``rings``."""
-    shapes = _Shapes(layer, id_column, by)
-    merged = _assemble(shapes.rows, shapes.outline(), "_group")
-    return merged.select(*(f"_group.{name}" for name in by), *merged.columns[1:])
+    totals = [F.sum(name).alias(name) for name in ("n_polygons", "area", "outline_length")]
+    rings = F.flatten(F.sort_array(F.collect_list(F.struct("piece_id", "rings")))["rings"]).alias("rings")
+    return _union(layer, id_column, by).groupBy("_group").agg(*totals, rings).select("_group.*", "*").drop("_group")
 
 
 def connected_pieces(layer: DataFrame, id_column: str) -> DataFrame:
-    """Like ``dissolve`` for the whole layer, with one row per set of touching polygons, named ``piece_id``."""
-    shapes = _Shapes(layer, id_column, ())
-    pieces = with_component(shapes.rows.select("_shape", "n_polygons"), "_shape", shapes.touching(), "piece_id")
-    outline = shapes.outline().join(pieces.select("_shape", "piece_id"), "_shape")
-    return _assemble(pieces, outline, "piece_id")
-
-
-class _Shapes:
-    """The distinct polygons of each ``_group``, named ``_shape`` by their lowest id."""
-
-    def __init__(self, layer: DataFrame, id_column: str, by: Sequence[str]):
-        # As a struct, a group whose values are null still joins with itself.
-        group = F.struct(*by) if by else F.lit(0)
-        grouped = layer.withColumns({"_group": group, "_shape": F.col(id_column).cast("bigint")})
-        self.rows = index_polygons(distinct_shapes(grouped, "_shape", "n_polygons", within=["_group"]))
-        self._group_key = ["_group"] if by else []
-        self._profile = JoinProfile.measure(self.rows, self.rows)
-
-    def touching(self) -> DataFrame:
-        """The pairs of shapes of a group that share a point."""
-
-        def test(pairs: DataFrame) -> DataFrame:
-            ordered, heights = pairs.where("_shape < w__shape"), (SHARED_BOUNDS.min_y, SHARED_BOUNDS.max_y)
-            local = strips.with_edges_between(ordered, *heights, _a="edge_index", _b="w_edge_index")
-            return local.where(polygons.polygons_meet("_a", "_b", SHARED_BOUNDS)).select("_shape", "w__shape")
-
-        return bounds_join(self.rows, self.rows, self._group_key, test, self._profile)
-
-    def side_events(self, across_groups: bool) -> DataFrame:
-        """What the shapes of its own group, or of all groups, do along each edge of a shape."""
-        on, same_group = ([], "_group = w__group") if across_groups else (self._group_key, "true")
-
-        def events(pairs: DataFrame) -> DataFrame:
-            return _side_events(pairs.withColumn("same_group", F.expr(same_group)))
-
-        return bounds_join(self.rows, self.rows, on, events, self._profile)
-
-    def outline(self) -> DataFrame:
-        """Each ``segment`` of the boundary of a group's union, which lies on its left."""
-        forwards = "struct(x1, y1, x2, y2)"
-        backwards = "named_struct('x1', x2, 'y1', y2, 'x2', x1, 'y2', y1)"
-        bounding = _sweep(self.side_events(across_groups=False), direction="true").where("direction != 0")
-        return bounding.selectExpr("_shape", "_group", f"IF(direction > 0, {forwards}, {backwards}) AS segment")
-
-
-def _edge_pairs(pairs: DataFrame) -> DataFrame:
-    """Each edge ``e`` of a shape near the other shape, with each edge ``f`` of that which is beside or right of it."""
-    own = strips.explode_edges_between(pairs, "edge_index", SHARED_BOUNDS.min_y, SHARED_BOUNDS.max_y, "e")
-    own = own.where(f"{edge.is_near('e', WINDOW_BOUNDS)} AND {edge.has_length('e')}")
-    reach = edge.bounds("e").open_to_the_right()
-    both = strips.explode_edges_between(own, "w_edge_index", reach.min_y, reach.max_y, "f")
-    both = both.where(f"{edge.is_near('f', reach)} AND {edge.has_length('f')}")
-    return both.selectExpr("_shape", "_group", "w__shape AS other", "same_group", "e", "f")
-
-
-def _toggles(edge_pairs: DataFrame) -> DataFrame:
-    """One row for each ``cause`` by which ``f`` toggles a side of ``e``, with the ``vertex`` where, if it is one."""
-    turns = Turns(*Turns._fields)
-    causes = f"""array(
-        IF({edge.encloses_start("e", "f", turns)}, {_ENCLOSES}, 0),
-        IF({edge.crosses_path(turns)}, {_CROSSES}, IF({edge.runs_along(turns)}, {_STARTS_ALONG}, 0)),
-        IF({edge.runs_along(turns)}, {_ENDS_ALONG}, 0))"""
-
-    def vertex(axis: str) -> str:
-        return f"""CASE
-            WHEN cause = {_ENCLOSES} THEN e.{axis}1
-            WHEN cause != {_ENDS_ALONG} AND f_start = 0D THEN f.{axis}1
-            WHEN f_end = 0D THEN f.{axis}2 END AS vertex_{axis}"""
-
-    return (
-        edge_pairs.selectExpr("*", *(f"{value} AS {name}" for name, value in Turns.of("e", "f")._asdict().items()))
-        .selectExpr("*", f"explode({causes}) AS cause")
-        .where("cause != 0")
-        .selectExpr("*", vertex("x"), vertex("y"))
+    """Like ``dissolve`` for the whole layer, with one row per set of touching polygons, named by its lowest id."""
+    return _union(layer, id_column, ()).drop("_group")
+
+
+def _union(layer: DataFrame, id_column: str, by: Sequence[str]) -> DataFrame:
+    # As a struct, a group whose values are null still joins with itself.
+    grouped = layer.withColumns({"_group": F.struct(*by), "piece_id": F.col(id_column).cast("bigint")})
+    return _pieces(_merge_crowds(_indexed(distinct_shapes(grouped, "piece_id", "n_polygons", within=["_group"]))))
+
+
+def _indexed(shapes: DataFrame) -> DataFrame:
+    edged = pin(shapes, edges=F.expr(edge.of_rings("rings", no=strips.EDGE_NUMBER)), edge_index=strips.strip_index())
+    return _numbered(edged.withColumn("winding", polygons.plain_winding("rings", "edges")))
+
+
+def _numbered(shapes: DataFrame) -> DataFrame:
+    return materialize(shapes.withColumn("_shape", F.monotonically_increasing_id()))
+
+
+def _merge_crowds(shapes: DataFrame) -> DataFrame:
+    """Replace crowds by fewer polygons with the same points, for as long as that thins them out."""
+    size = F.pow(2, F.floor(F.log2(F.expr("greatest(max_x - min_x, max_y - min_y)"))))
+    # A ring that is a single point has no segment, and so would not survive a merge.
+    has_dot = F.expr("exists(rings, ring -> forall(ring, corner -> corner = ring[0]))")
+    spot = F.when(~has_dot, F.xxhash64("_group", size, F.floor(F.col("min_x") / size), F.floor(F.col("min_y") / size)))
+    settled, before = [], math.inf
+    while True:
+        spotted = pin(shapes, _spot=spot)
+        crowds = spotted.groupBy("_spot").count().where(f"_spot IS NOT NULL AND count > {CROWD}")
+        crowds = Lookup(crowds, ["_spot"], crowded=F.sum("count"))
+        if not 0 < (crowds.measured["crowded"] or 0) < 0.75 * before:
+            return _numbered(reduce(DataFrame.unionByName, settled, shapes)) if settled else shapes
+        before, marked = crowds.measured["crowded"], crowds.attach_to(spotted)
+        settled.append(marked.where("count IS NULL").select(*shapes.columns))
+        team = F.expr(f"struct(_group, _spot, pmod(xxhash64(piece_id), ceil(count / {TEAM})))")
+        merged = _pieces(marked.where("count IS NOT NULL").withColumn("_group", team), keep_lines=True)
+        merged = materialize(merged.select("_group._group", "piece_id", "n_polygons", "rings"))
+        shapes = _indexed(merged.withColumns(polygons.polygon_bounds()._asdict()))
+
+
+def _pieces(shapes: DataFrame, keep_lines: bool = False) -> DataFrame:
+    """One row per set of touching shapes of a group. With ``keep_lines``, parts without area stay as flat rings."""
+    events = _events(shapes)
+    contacts = (
+        events.where(f"_shape != other AND cause IN ({outlines.TOUCHES}, {outlines.ENCLOSES})")
+        .groupBy("_shape", "other")
+        # Without touching edges, a polygon may still hold a vertex: then an odd number of its edges enclose that.
+        .agg(F.expr(f"any(cause = {outlines.TOUCHES}) OR bit_xor(xxhash64(edge)) != 0").alias("touch"))
+        .where("touch")
+        .drop("touch")
     )
-
-
-def _side_events(pairs: DataFrame) -> DataFrame:
-    """The places ``t, x1, y1`` along each edge where the ``other`` polygon toggles its right side, or ``both_sides``.
-
-    Of several edges that run along each other only the first may draw the outline; ``senior`` goes
-    up and down where those begin and end that rank before this one.
-    """
-    t = f"coalesce({edge.fraction_at('e', 'vertex_x', 'vertex_y')}, {edge.zero_between('e_start', 'e_end')})"
-    events = pin(_toggles(_edge_pairs(pairs)), t=F.expr(f"greatest({t}, 0D)")).where("t < 1D")
-    f_first = "(other < _shape OR (other = _shape AND f.no < e.no))"
-    both_sides = f"cause IN ({_ENCLOSES}, {_CROSSES})"
-    run_begins = f"(cause = {_STARTS_ALONG}) = ({edge.alignment('e', 'f')} > 0D)"
-
-    def place(axis: str) -> str:
-        # Both edges of a crossing compute it from the first of the two, so their segments end in the same point.
-        return f"""CASE
-            WHEN t = 0D THEN e.{axis}1
-            WHEN vertex_{axis} IS NOT NULL THEN vertex_{axis}
-            WHEN {f_first} THEN f.{axis}1 + {edge.zero_between("f_start", "f_end")} * (f.{axis}2 - f.{axis}1)
-            ELSE e.{axis}1 + t * (e.{axis}2 - e.{axis}1) END"""
-
-    return events.selectExpr(
-        "_shape",
-        "_group",
-        "e.no AS edge",
-        "t",
-        f"{place('x')} AS x1",
-        f"{place('y')} AS y1",
-        "e.x2 AS end_x",
-        "e.y2 AS end_y",
-        "other",
-        "same_group",
-        f"{both_sides} AS both_sides",
-        f"IF({both_sides} OR NOT {f_first}, 0, IF({run_begins}, 1, -1)) AS senior",
+    links = contacts.union(shapes.where("winding = 0").select("_shape", "_shape"))
+    leaders = shapes.selectExpr("_shape AS component", "min_x AS origin")
+    involved = Lookup(connected_components(links).toDF("_shape", "component").join(leaders, "component"), ["_shape"])
+
+    members, carried = involved.attach_to(shapes, "inner"), ["component", "origin"]
+    own = outlines.own_events(members.where("winding != 0"), carried)
+    all_events = involved.attach_to(events, "inner").drop("cause").unionByName(own)
+    segments = outlines.sweep(all_events, carried, lambda covering: covering != 0)
+    start, end = (f"struct(segment.x{n} AS x, segment.y{n} AS y)" for n in (1, 2))
+    line = f"IF(bounds OR NOT {keep_lines}, NULL, array({start}, {end}, {end}, {start})) AS line"
+    assembled = (
+        segments.selectExpr(*carried, "IF(bounds, segment, NULL) AS segment", line)
+        .unionByName(members.select("component", "_group", "piece_id", "n_polygons"), allowMissingColumns=True)
+        .groupBy("component")
+        .agg(
+            F.any_value("_group", ignoreNulls=True).alias("_group"),
+            F.min("piece_id").alias("piece_id"),
+            F.sum("n_polygons").alias("n_polygons"),
+            *outlines.measures(),
+            F.collect_list("line").alias("lines"),
+        )
     )
+    assembled = assembled.withColumn("rings", F.concat("rings", "lines")) if keep_lines else assembled
+    return assembled.drop("component", "lines").unionByName(_as_pieces(involved.attach_to(shapes, "left_anti")))
 
 
-def _sweep(events: DataFrame, **unions: str) -> DataFrame:
-    """Cut the edges at their events into segments ``x1, y1, x2, y2``, and tell which unions they bound.
+def _events(shapes: DataFrame) -> DataFrame:
+    """What the shapes of a group do along each other's edges, and those that are not simple along their own."""
+    starts = f"sequence(1, size(edges), {EDGES_PER_RUN})"
+    run = f"explode(transform({starts}, start -> slice(edges, start, {EDGES_PER_RUN}))) AS run"
+    runs = shapes.selectExpr("_group", "_shape", "winding", run).selectExpr(
+        "*", *(f"array_{name[:3]}(run.{name[-1]}1 || run.{name[-1]}2) AS {name}" for name in BOUNDS)
+    )
+    windows = shapes.selectExpr("_group", "_shape AS other", "edge_index", *BOUNDS)
+    profile, spark = JoinProfile.measure(runs, windows), shapes.sparkSession
+    if profile.windows.n_bytes <= broadcast_bytes(spark):
+        # No shuffle of the join will deal out the runs of a large polygon.
+        runs = runs.repartition(shuffle_partitions(spark), "_shape", "min_x", "min_y")
 
-    Each union is given as the condition under which an event counts for it. Its column is 1 if the
-    union lies only on the left of a segment, -1 if only on the right, and otherwise 0.
-    """
-    along_edge = Window.partitionBy("_shape", "edge").orderBy("t", "x1", "y1")
-    so_far = along_edge.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def events(pairs: DataFrame) -> DataFrame:
+        edges = pairs.where("_shape != other OR winding = 0").withColumn("e", F.explode("run"))
+        return outlines.side_events(edges.where(edge.is_near("e", WINDOW_BOUNDS)), "edge_index")
 
-    def covered(toggles: str) -> Column:
-        # Two toggles by one polygon cancel out, which leaves the hashes of those that still cover the side.
-        return (F.expr(f"bit_xor(IF({toggles}, xxhash64(other), 0))").over(so_far) != 0).cast("int")
+    return materialize(bounds_join(runs, windows, ["_group"], events, profile))
 
-    def direction(counts: str) -> Column:
-        drawn_by_another = F.expr(f"sum(IF({counts}, senior, 0))").over(so_far) > 0
-        return F.when(drawn_by_another, 0).otherwise(covered(f"{counts} AND both_sides") - covered(counts))
 
-    segments = events.select(
-        "_shape",
+def _as_pieces(simple: DataFrame) -> DataFrame:
+    trapezoid = "((e.x1 - min_x) + (e.x2 - min_x)) / 2 * (e.y2 - e.y1)"
+    return simple.selectExpr(
         "_group",
-        "x1",
-        "y1",
-        F.coalesce(F.lead("x1").over(along_edge), "end_x").alias("x2"),
-        F.coalesce(F.lead("y1").over(along_edge), "end_y").alias("y2"),
-        (F.lead("t", default=1.0).over(along_edge) > F.col("t")).alias("advances"),
-        *(direction(counts).alias(name) for name, counts in unions.items()),
-    )
-    return segments.where("advances AND (x1 != x2 OR y1 != y2)")
-
-
-def _assemble(members: DataFrame, outline: DataFrame, key: str) -> DataFrame:
-    gathered = (
-        members.select(key, "n_polygons")
-        .unionByName(outline.select(key, "segment"), allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.sum("n_polygons").alias("n_polygons"), F.sort_array(F.collect_list("segment")).alias("segments"))
-    )
-    trapezoid = "((s.x1 - segments[0].x1) + (s.x2 - segments[0].x1)) / 2 * (s.y2 - s.y1)"
-    return gathered.select(
-        key,
+        "piece_id",
         "n_polygons",
-        F.expr(f"aggregate(segments, 0D, (total, s) -> total + {trapezoid}) AS area"),
-        F.expr(f"aggregate(segments, 0D, (total, s) -> total + {edge.length('s')}) AS outline_length"),
-        F.arrow_udf(link_rings, RINGS_TYPE)("segments").alias("rings"),
+        f"abs(aggregate(edges, 0D, (total, e) -> total + {trapezoid})) AS area",
+        f"aggregate(edges, 0D, (total, e) -> total + {edge.length('e')}) AS outline_length",
+        "IF(winding > 0, rings, array(reverse(rings[0]))) AS rings",
     )

@@ -32,6 +32,21 @@ def star(generator, x, y, radius, corners):
     return ring(*((x + round(r * math.cos(angle)), y + round(r * math.sin(angle))) for r, angle in spokes))
 
 
+# The origin, London and Georgia, each with the size of a step in decimal digits.
+PLACES = [(0, 0, 1), (0, 51.4, 4), (-84, 34, 4)]
+
+
+def slanted_lots(generator, x0, y0, digits, inwards=False):
+    """A slanted rectangle and one that stands on its side. As decimals, their corners miss that side by a hair."""
+    x, y, dx, dy = (generator.randint(-9, 9) for _ in range(4))
+
+    def lot(start, stop, height):
+        steps = [(x + a * (dx or 1) - b * dy, y + a * dy + b * (dx or 1)) for a, b in rectangle(start, 0, stop, height)]
+        return [[(round(x0 + i / 10**digits, digits), round(y0 + j / 10**digits, digits)) for i, j in steps]]
+
+    return lot(0, 7, 3), lot(generator.randint(0, 3), generator.randint(4, 8), 2 if inwards else -2)
+
+
 def boxes_of_all_sizes(seed, count):
     """Boxes from no size to the whole plane, a third of them copies of one."""
     generator = random.Random(seed)

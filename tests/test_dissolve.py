@@ -6,13 +6,18 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gridwright.operators import dissolve as unions
+from gridwright.operators import outlines
 from gridwright.operators.dissolve import connected_pieces, covered_area, dissolve
+from gridwright.plans.shaping import small_table
 from gridwright.queries import inputs_sql, layers
+from gridwright.sources.catalog import SCHEMAS
 from tests import exact_geometry as exact
-from tests.helpers import assert_same_rows, polygons_of, rectangle, sql_rows, tuples
-from tests.random_shapes import lattice_polygon, star
+from tests.helpers import assert_same_rows, plan_of, polygons_of, rectangle, ring, sql_rows, tuples
+from tests.random_shapes import PLACES, lattice_polygon, slanted_lots, star
 
 
 def ring_length(rings):
@@ -53,6 +58,82 @@ def test_groups_of_degenerate_polygons(spark, origin):
     assert_same_rows(areas.collect(), [row[:3] for row in merged])
 
 
+def test_a_lot_on_the_slanted_side_of_another_through_the_queries(spark, tmp_path):
+    lots = {
+        "origin": [
+            ring((-0.8, 0.8), (2.0, 7.1), (0.2, 7.9), (-2.6, 1.6)),
+            ring((-2.2, 2.5), (-1.0, 5.2), (-2.8, 6.0), (-4.0, 3.3)),
+        ],
+        "London": [
+            ring((0.0003, 51.3999), (0.0024, 51.4013), (0.002, 51.4019), (-0.0001, 51.4005)),
+            ring((0.0002, 51.4007), (0.0011, 51.4013), (0.0007, 51.4019), (-0.0002, 51.4013)),
+        ],
+    }
+    named = list(enumerate((name, [lot]) for name, pair in lots.items() for lot in pair))
+    parcels, counties = [(n, r, name, "") for n, (name, r) in named], [(n, "", name, r) for n, (name, r) in named]
+    for table, rows in (("parcels", parcels), ("counties", counties)):
+        small_table(spark, rows, SCHEMAS[table]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    areas = [("origin", 19.4), ("London", 2.6e-6)]
+    assert_same_rows(tuples(layers.dissolve_counties(spark, str(tmp_path)), "province", "area"), areas)
+    covered = layers.covered_area(spark, str(tmp_path))
+    assert_same_rows(tuples(covered, "land_use", "area"), [*areas, (None, 19.4000026)])
+    pieces = layers.polygon_union(spark, str(tmp_path)).collect()
+    for pair, (name, area) in enumerate(areas):
+        own = [piece for piece in pieces if piece.piece_id // 2 == pair]
+        assert sum(piece.area for piece in own) == pytest.approx(area, rel=1e-9)
+        check_rings([outline for piece in own for outline in piece.rings], [[lot] for lot in lots[name]], area)
+
+
+def test_slanted_decimal_borders(spark):
+    generator = random.Random(7)
+    pairs = [slanted_lots(generator, *place, inwards=n % 4 == 0) for place in PLACES for n in range(100)]
+    layer = polygons_of(spark, [lot for pair in pairs for lot in pair]).withColumn("pair", F.expr("id div 2"))
+    merged = dissolve(layer, "id", ["pair"]).collect()
+    assert len(merged) == len(pairs)
+    for row in merged:
+        assert row.area == pytest.approx(exact.union_area(pairs[row.pair]), rel=1e-10, abs=0)
+        assert row.outline_length == pytest.approx(exact.outline_length(pairs[row.pair]), rel=1e-10, abs=0)
+        check_rings(row.rings, pairs[row.pair], row.area)
+
+
+@pytest.mark.parametrize("column", ["area", "rings"])
+def test_an_open_outline_raises(spark, column):
+    sides = [((*a, *b), 0.0) for a, b in pairwise(rectangle(0, 0, 1, 1)[:4])]
+    segments = small_table(spark, sides, "segment struct<x1:double,y1:double,x2:double,y2:double>, origin double")
+    with pytest.raises(PySparkException, match="an outline is open"):
+        segments.groupBy("origin").agg(*outlines.measures()).select(column).collect()
+
+
+def test_areas_are_summed_without_gathering_segments(spark):
+    layer = polygons_of(spark, [[rectangle(n, 0, n + 2, 1)] for n in range(3)])
+    plan = plan_of(dissolve(layer, "id").drop("rings"))
+    assert "collect_list" not in plan and "link_rings" not in plan
+
+
+def test_merging_a_crowd_in_rounds_changes_no_piece(spark, monkeypatch):
+    generator = random.Random(8)
+    shapes = [lattice_polygon(generator, 8 * (n % 4), 0, size=3) for n in range(80)]
+    # Only a spike without area links the small square with the other polygons of its spot.
+    shapes += [[rectangle(64, 0, 65, 4 + n / 8)] for n in range(12)] + [[rectangle(70, 1, 70.1, 1.1)]]
+    shapes += [[ring((64, 0), (65, 1), (70, 1), (65, 1), (64, 2))]]
+    monkeypatch.setattr(unions, "CROWD", len(shapes))
+    direct = connected_pieces(polygons_of(spark, shapes), "id").drop("rings").collect()
+    monkeypatch.setattr(unions, "CROWD", 2)
+    monkeypatch.setattr(unions, "TEAM", 4)
+    assert_same_rows(connected_pieces(polygons_of(spark, shapes), "id").drop("rings").collect(), direct)
+    assert (80, 14) in [row[:2] for row in direct]
+
+
+def test_the_work_on_a_crowd_grows_with_its_size_and_not_with_its_pairs(spark, monkeypatch):
+    count, events, find_events = 1024, [], unions._events
+    monkeypatch.setattr(unions, "_events", lambda shapes: events.append(find_events(shapes)) or events[-1])
+    stairs = [[rectangle(n / count, n / count, n / count + 2, n / count + 2)] for n in range(count)]
+    [row] = connected_pieces(polygons_of(spark, stairs), "id").collect()
+    area = 4 + (count - 1) * (4 - (2 - 1 / count) ** 2)
+    assert row[:4] == (0, count, pytest.approx(area), pytest.approx(12 - 4 / count))
+    assert sum(found.count() for found in events) < 300 * count
+
+
 def test_shared_borders_vanish_and_holes_stay(spark):
     frame = [[rectangle(x, y, x + 1, y + 1)] for x in range(3) for y in range(3) if (x, y) != (1, 1)]
     [row] = dissolve(polygons_of(spark, frame * 2), "id", []).collect()

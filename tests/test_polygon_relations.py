@@ -1,10 +1,12 @@
 """Polygon predicates and joins against exact brute force."""
 
 import random
+from fractions import Fraction
 from itertools import product
 
 import pytest
 
+from gridwright.functions.edges import turn
 from gridwright.geometry import Box, Point
 from gridwright.operators.joins import index_polygons, locate_points, spatial_join
 from gridwright.operators.nearest import nearest
@@ -14,7 +16,7 @@ from gridwright.plans.shaping import small_table
 from gridwright.queries import inputs_sql, joins
 from tests import exact_geometry as exact
 from tests.helpers import assert_same_rows, boxes_of, points_of, polygons_of, rectangle, ring, sql_rows, tuples
-from tests.random_shapes import lattice_polygon, star
+from tests.random_shapes import PLACES, lattice_polygon, slanted_lots, star
 
 SQUARE, HOLE = rectangle(0, 0, 8, 8), rectangle(3, 3, 5, 5)
 BAY = [ring((0, 0), (8, 0), (8, 8), (6, 8), (6, 2), (2, 2), (2, 8), (0, 8))]
@@ -63,6 +65,30 @@ def test_polygon_join(spark, any_size, predicate, brute_force):
     assert tuples(found, "w_id", "id") == [(i, j) for (i, outer), (j, inner) in pairs if brute_force(outer, inner)]
 
 
+def test_turns_of_nearly_collinear_points_are_right_to_ten_digits(spark):
+    generator, rows = random.Random(9), []
+    for n in range(3000):
+        x1, y1, x2, y2 = (generator.uniform(-1, 1) * 10 ** generator.randint(-9, 3) for _ in range(4))
+        t = generator.choice([0, 1, 0.5, generator.uniform(-2, 2)])
+        rows.append((n, (x1, y1, x2, y2), x1 + t * (x2 - x1), y1 + t * (y2 - y1)))
+    table = small_table(spark, rows, "n int, e struct<x1:double,y1:double,x2:double,y2:double>, x double, y double")
+    for (_, ends, *position), (_, found) in zip(rows, tuples(table.selectExpr("n", turn("e", "x", "y"))), strict=True):
+        x1, y1, x2, y2, x, y = map(Fraction, (*ends, *position))
+        assert found == pytest.approx(float((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)), rel=1e-10, abs=0)
+
+
+def test_corners_within_rounding_of_a_slanted_border(spark):
+    generator = random.Random(10)
+    pairs = [slanted_lots(generator, *place, inwards=n % 3 > 0) for place in PLACES for n in range(200)]
+    outer, inner = (polygons_of(spark, [pair[side] for pair in pairs], "case") for side in (0, 1))
+    for predicate, brute_force in (("contains", exact.covers), ("meets", exact.meets)):
+        expected = [(n,) for n, pair in enumerate(pairs) if brute_force(*pair)]
+        assert tuples(spatial_join(inner, outer, predicate, on=["case"]), "case") == expected
+    corners = points_of(spark, [small[0][0] for _, small in pairs], "case")
+    inside = [(n,) for n, (large, small) in enumerate(pairs) if exact.locate(exact.edges_of(large), small[0][0]) > 0]
+    assert tuples(spatial_join(corners, outer, on=["case"]), "case") == inside
+
+
 def test_boxes_in_polygons_and_polygons_in_boxes(spark):
     shapes = mixed_polygons(4)
     corners = [(x, y, x + size, y + size // 2) for x, y, size in product(range(0, 20, 5), range(0, 20, 5), (0, 1, 4))]
