@@ -23,14 +23,18 @@ def constant_array(values: Iterable[float], element_type: str) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
 
 
-def with_bucket(rows: DataFrame, name: str, value: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the number of ascending ``cuts`` below ``value``, found by an unrolled binary search."""
-    rows = rows.withColumn(name, F.lit(0))
-    table = constant_array(cuts, rows.schema[value].dataType.simpleString())
+def with_bucket(rows: DataFrame, name: str, keys: Sequence[str], cuts: Sequence[Sequence[float]]) -> DataFrame:
+    """Add the number of ascending ``cuts`` that sort before the ``keys``, found by an unrolled binary search."""
+    types = [rows.schema[key].dataType.simpleString() for key in keys]
+    tables = {f"_cuts_{n}": constant_array(values, types[n]) for n, values in enumerate(zip(*cuts))}
+    rows = rows.withColumns({name: F.lit(0), **tables})
     for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col(name) + (1 << bit)
-        rows = rows.withColumn(name, F.when(F.get(table, further - 1) < F.col(value), further).otherwise(F.col(name)))
-    return rows
+        before = "false"
+        for key, table in reversed(list(zip(keys, tables))):
+            cut = f"get({table}, {name} + {(1 << bit) - 1})"
+            before = f"IF({cut} = `{key}`, {before}, {cut} < `{key}`)"
+        rows = rows.withColumn(name, F.expr(f"{name} + IF({before}, {1 << bit}, 0)"))
+    return rows.drop(*tables)
 
 
 def lottery(*values: Column | str, seed: int = 0) -> Column:

@@ -1,19 +1,22 @@
 """Range and nearest-neighbour queries on text files, directly or through a spatial store.
 
-A direct query writes no copy of the layer: only its answer and, as ``output/quarantine``, the unreadable lines.
+A direct query reads and parses each line once. It stores no copy of the layer: only its answer and, as
+``output/quarantine``, the unreadable lines.
 """
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridwright.geometry import Box, Kind, Point
 from gridwright.operators.layers import distinct_shapes
-from gridwright.operators.nearest import nearest, nearest_each
-from gridwright.operators.ranges import check_predicate, in_window, in_windows
+from gridwright.operators.nearest import distance_order, nearest_each, with_distance
+from gridwright.operators.ranges import check_predicate, in_windows, matches_window
+from gridwright.plans.ordering import top_rows
 from gridwright.sources.files import write_table
-from gridwright.sources.shape_files import TextSource, load_layer, read_layer
+from gridwright.sources.shape_files import TextSource, load_layer, sift_layer
 from gridwright.sources.spatial_store import SpatialStore
 
 log = logging.getLogger(__name__)
@@ -30,8 +33,13 @@ def range_job(
 ) -> DataFrame:
     """Write the shapes that match a window, with their source lines, to ``output/matches``."""
     check_predicate(predicate)
-    shapes = _readable_shapes(spark, kind, sources, output, partitions)
-    matches = write_table(in_window(shapes, window, predicate), output, "matches")
+
+    def judge(shapes: DataFrame) -> DataFrame:
+        return shapes.withColumn("wanted", matches_window(shapes, window, predicate))
+
+    sifted = sift_layer(spark, kind, sources, judge, partitions=partitions)
+    write_table(sifted.quarantine, output, "quarantine")
+    matches = write_table(sifted.shapes, output, "matches")
     log.info("%d shapes match the window", matches.count())
     return matches
 
@@ -46,8 +54,13 @@ def nearest_job(
     partitions: int | None = None,
 ) -> DataFrame:
     """Write the ``k`` shapes nearest to a point, with their source lines, to ``output/nearest``."""
-    shapes = _readable_shapes(spark, kind, sources, output, partitions)
-    return write_table(nearest(shapes, point, k, "line_id"), output, "nearest")
+
+    def judge(shapes: DataFrame) -> DataFrame:
+        return with_distance(shapes, point).withColumns({"wanted": F.lit(False), "cost": distance_order(shapes)})
+
+    sifted = sift_layer(spark, kind, sources, judge, k, partitions)
+    write_table(sifted.quarantine, output, "quarantine")
+    return write_table(top_rows(sifted.shapes, k, [distance_order(sifted.shapes), "line_id"]), output, "nearest")
 
 
 def store_job(
@@ -66,11 +79,3 @@ def stored_ranges(store: SpatialStore, windows: Sequence[Box], id_column: str, p
 def stored_nearest(store: SpatialStore, points: Sequence[Point], k: int, id_column: str) -> DataFrame:
     """Per ``query_no``, the ``k`` shapes of a store that are nearest to it."""
     return nearest_each(store.around(points, k), points, k, id_column)
-
-
-def _readable_shapes(
-    spark: SparkSession, kind: Kind, sources: Sequence[TextSource], output: str, partitions: int | None
-) -> DataFrame:
-    layer = read_layer(spark, kind, sources, partitions)
-    write_table(layer.quarantine, output, "quarantine")
-    return layer.shapes

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridwright.plans.shaping import small_table
 from gridwright.sources.batch_tables import AppendTable
-from gridwright.sources.files import escape_glob, find, list_inputs
+from gridwright.sources.files import escape_glob, find, list_inputs, write_parquet
 from gridwright.sources.lines import read_lines
 from gridwright.sources.trip_files import TRIP_FIELDS, parse_trips
 from gridwright.taxi import in_study_area
@@ -20,25 +20,28 @@ class TripLoader:
     """Keeps ``folder/lines``, split by load, status and (for good trips) pick-up date, and a ledger of files.
 
     A line's ``status`` is header, unreadable, outside (the study area) or ok. The header is the very
-    first line ever loaded, and every line equal to it. A load counts once its files are in the ledger;
-    one that stopped before that is ignored, and the next call loads its files again.
+    first line ever loaded, and every line equal to it. Plain lines are numbered on from the load before.
+    A load counts once its files are in the ledger; one that stopped before that is ignored, and the next
+    call loads its files again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self._lines = spark, f"{folder}/lines"
-        self._ledger = AppendTable(spark, f"{folder}/files", "source_file string, header string")
+        self._ledger = AppendTable(spark, f"{folder}/files", "source_file string, header string, last_line_id bigint")
 
     def load(self, path: str, numbered: bool = False) -> int:
         """Load the files under ``path`` that are new, and return how many there were."""
-        headers = dict(self._ledger.read().collect())
-        files = [file for file in list_inputs(self.spark, path) if file not in headers]
+        ledger = self._ledger.read()
+        offered = small_table(self.spark, zip(list_inputs(self.spark, path)), "source_file string")
+        files = sorted(file for (file,) in offered.join(ledger, "source_file", "left_anti").collect())
         if not files:
             return 0
-        lines, number = read_lines(self.spark, list(map(escape_glob, files)), numbered), self._next_load()
-        header = next(filter(None, headers.values()), None) or _first_line(lines)
+        header, last_id = ledger.agg(F.max("header"), F.max("last_line_id")).first()
+        lines = read_lines(self.spark, list(map(escape_glob, files)), numbered, first_id=(last_id or 0) + 1)
+        header, number = header or _first_line(lines), self._next_load()
         classified = _classify(lines, header).hint("rebalance", *_SPLIT)
-        classified.write.partitionBy(*_SPLIT).parquet(f"{self._lines}/load={number}")
-        entries = small_table(self.spark, [(file, header) for file in files], self._ledger.schema)
+        [last_id] = write_parquet(classified, f"{self._lines}/load={number}", _SPLIT).agg(F.max("line_id")).first()
+        entries = small_table(self.spark, [(file, header, last_id) for file in files], self._ledger.schema)
         self._ledger.commit(str(number), entries.coalesce(1))
         return len(files)
 

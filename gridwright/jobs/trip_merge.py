@@ -1,13 +1,13 @@
 """Merging deliveries of trip reports into a table of current trips, and into cell counts."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwright.hotspots.cube import plane_cell
-from gridwright.sources.batch_tables import CountTable, ReplaceTable, id_range_part, month_part
+from gridwright.sources.batch_tables import CountTable, KeyedTable, month_part
 from gridwright.taxi import CELLS_PER_DEGREE, pickups
 
 # Of two reports on a trip, the one that is greater in these columns, taken in this order, is current.
@@ -34,43 +34,28 @@ def deliveries(reports: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]
 class CurrentTrips:
     """One row per ``trip_id``, from its latest report. Order, grouping and repeats of deliveries do not matter.
 
-    Each stored batch also tells what its delivery did. A report's ``change`` is 1 if it became current,
-    0 if it stayed so, and -1 if it was replaced.
+    A delivery stores only what it changes: a report's ``change`` is 1 if it became current and -1 if it was replaced.
+    Replaced reports are left behind when the table is compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = ", ".join(["trip_id bigint", *map(" ".join, _REPORT.items()), "change int"])
-        self._table = ReplaceTable(spark, f"{folder}/trips", schema, id_range_part("trip_id"))
+        self._table = KeyedTable(spark, f"{folder}/trips", schema, _latest)
 
     @property
     def labels(self) -> list[str]:
         return self._table.labels
 
     def merge(self, label: str, delivery: DataFrame) -> None:
-        """Insert new trips and replace corrected ones, rewriting only the id ranges that the delivery touches."""
-        if label in self.labels:
-            return
-        parts = self._table.parts_of(delivery)
-        stored = self.read(parts).select("trip_id", F.struct(*_REPORT).alias("former"))
-        offered = delivery.select("trip_id", F.struct(*_REPORT).alias("offered"))
-        outcomes = "stack(2, IF(wins, offered, NULL), 1, former, IF(wins, -1, 0)) AS (report, change)"
-        merged = (
-            stored.unionByName(offered, allowMissingColumns=True)
-            .groupBy("trip_id")
-            .agg(F.max("offered").alias("offered"), F.max("former").alias("former"))
-            .withColumn("wins", F.expr("former IS NULL OR offered > former"))
-            .selectExpr("trip_id", outcomes)
-            .where("report IS NOT NULL")
-        )
-        self._table.commit(label, merged.select("trip_id", "report.*", "change"), len(parts))
-
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current trips, or only those of some id ranges."""
-        return self._table.read(parts).where("change >= 0").drop("change")
+        """Insert new trips and replace corrected ones. Only the delivery's own ids are looked up."""
+        self._table.update(label, _greatest(delivery, "offered"), _changes)
+
+    def read(self) -> DataFrame:
+        return _latest(self._table.read()).drop("change")
 
     def changes(self, label: str) -> DataFrame:
         """The reports that a delivery made current or replaced."""
-        return self._table.read_batch(label).where("change != 0")
+        return self._table.read_batch(label)
 
 
 class CurrentCellCounts:
@@ -99,3 +84,21 @@ def daily_pickups(trips: DataFrame, weight: Column) -> DataFrame:
     """The trips that start in the study area, as changes to a ``daily_count_table``."""
     day = F.to_date("time").alias("pickup_date")
     return pickups(trips).select(*plane_cell(CELLS_PER_DEGREE), day, weight.alias("n_trips"))
+
+
+def _greatest(reports: DataFrame, name: str) -> DataFrame:
+    return reports.groupBy("trip_id").agg(F.max(F.struct(*_REPORT)).alias(name))
+
+
+def _latest(log: DataFrame) -> DataFrame:
+    return _greatest(log.where("change = 1"), "report").select("trip_id", "report.*", F.lit(1).alias("change"))
+
+
+def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    return (
+        offered.join(_greatest(stored, "former"), "trip_id", "left")
+        .where("former IS NULL OR offered > former")
+        .selectExpr("trip_id", "stack(2, offered, 1, former, -1) AS (report, change)")
+        .where("report IS NOT NULL")
+        .select("trip_id", "report.*", "change")
+    )

@@ -1,21 +1,26 @@
 """Grids: small tables of cells (``grid_id`` and a box) that divide a layer into shares of work."""
 
+import logging
 import math
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwright.functions.hilbert import with_hilbert_value
-from gridwright.functions.numbers import with_bucket
+from gridwright.functions.numbers import constant_array, with_bucket
 from gridwright.functions.shapes import extent_aggregates
 from gridwright.geometry import BOUNDS, BOUNDS_SCHEMA, Box, Point, bounds_of, centre_of
 from gridwright.operators.layers import bounding_boxes, measure
 from gridwright.operators.nearest import with_nearest_site
-from gridwright.operators.sampling import draw, sample_size
-from gridwright.plans.ordering import with_rank
+from gridwright.operators.sampling import TooFewShapes, check_partitions, draw, sample_size
+from gridwright.plans.ordering import keys_at_ranks
 from gridwright.plans.shaping import small_table
 
+log = logging.getLogger(__name__)
+
 GRID_TYPES = ("equalgrid", "hilbert", "rtree", "voronoi")
 GRID_SCHEMA = f"grid_id int, {BOUNDS_SCHEMA}"
 
@@ -26,23 +31,24 @@ def check_grid_type(grid_type: str) -> None:
 
 
 class GridBuilder:
-    """Builds grids of about ``partitions`` cells for a layer, all from the same one-percent sample.
+    """Builds grids of about ``partitions`` cells for a layer. Those that need a sample share one of one percent.
 
-    A layer that is too small for a sample gets one cell. Cells that are fitted to a sample need not
-    cover the whole layer; ``tagging`` sends the rest to overflow.
+    Only if that has less than a shape per partition do they become one cell, with a warning. Cells that are
+    fitted to a sample need not cover the whole layer; ``tagging`` sends the rest to overflow.
     """
 
     def __init__(self, layer: DataFrame, id_column: str, partitions: int):
         self._layer, self._id_column, self._partitions = layer, id_column, partitions
         self.count, self.extent = measure(layer)
-        self._sample_size = sample_size(self.count, partitions) if self.count > partitions else 0
 
     def build(self, grid_type: str) -> DataFrame:
+        """Raises ``TooFewShapes`` if the layer has no more shapes than partitions."""
         check_grid_type(grid_type)
-        if self._sample_size == 0:
-            cells = equal_grid(self._layer.sparkSession, self.extent, 1)
-        elif grid_type == "equalgrid":
+        check_partitions(self.count, self._partitions)
+        if grid_type == "equalgrid":
             cells = equal_grid(self._layer.sparkSession, self.extent, self._partitions)
+        elif self.sample_size == 0:
+            cells = self.one_cell()
         elif grid_type == "hilbert":
             cells = hilbert_grid(self._sample, self._partitions, self.extent)
         elif grid_type == "rtree":
@@ -51,10 +57,25 @@ class GridBuilder:
             cells = voronoi_grid(self._sample, self._id_column, self._partitions)
         return cells.select("grid_id", *BOUNDS)
 
+    def build_or_one_cell(self, grid_type: str) -> DataFrame:
+        """For jobs that owe an answer on a layer of any size."""
+        try:
+            return self.build(grid_type)
+        except TooFewShapes as error:
+            log.warning("%s; one cell must serve", error)
+            return self.one_cell()
+
+    def one_cell(self) -> DataFrame:
+        return equal_grid(self._layer.sparkSession, self.extent, 1)
+
+    @cached_property
+    def sample_size(self) -> int:
+        return sample_size(self.count, self._partitions)
+
     @cached_property
     def _sample(self) -> DataFrame:
         boxes = bounding_boxes(self._layer).select(self._id_column, *BOUNDS)
-        return draw(boxes, self._id_column, self.count, self._sample_size).drop("rank")
+        return draw(boxes, self._id_column, self.count, self.sample_size).drop("rank")
 
 
 def equal_grid(spark: SparkSession, extent: Box | None, partitions: int) -> DataFrame:
@@ -80,7 +101,7 @@ def hilbert_grid(layer: DataFrame, partitions: int, extent: Box | None = None) -
     keyed = with_hilbert_value(layer, extent or measure(layer)[1] or Box(0, 0, 0, 0))
     shares = [(i + 1) / partitions for i in range(partitions)]
     [quantiles] = keyed.agg(F.percentile_approx("h", shares, max(10_000, 100 * partitions))).first()
-    runs = with_bucket(keyed, "grid_id", "h", (quantiles or [])[:-1]).groupBy("grid_id")
+    runs = with_bucket(keyed, "grid_id", ["h"], [(h,) for h in (quantiles or [])[:-1]]).groupBy("grid_id")
     return runs.agg(F.min("h").alias("h_min"), F.max("h").alias("h_max"), *_cell_aggregates(layer))
 
 
@@ -92,28 +113,39 @@ def str_grid(layer: DataFrame, id_column: str, partitions: int) -> DataFrame:
     n_slices = math.ceil(math.sqrt(partitions))
     n_tiles = math.ceil(partitions / n_slices)
     centre = Box.columns().centre
-    by_x, count = with_rank(bounding_boxes(layer).select(id_column, *BOUNDS), [centre.x, id_column])
-    sliced = by_x.withColumn("slice", F.expr(f"{n_slices} * rank div {max(count, 1)}")).drop("rank")
-    by_y, _ = with_rank(sliced, ["slice", centre.y, id_column])
-
-    def first_rank(slice_number: str) -> str:
-        return f"(({slice_number}) * {count}L + {n_slices - 1}) div {n_slices}"
-
-    placed = by_y.selectExpr("*", f"{first_rank('slice')} AS start", f"{first_rank('slice + 1')} AS stop")
-    grid_id = F.expr(f"int(slice * {n_tiles} + {n_tiles} * (rank - start) div (stop - start)) AS grid_id")
-    return placed.groupBy(grid_id).agg(*_cell_aggregates(placed))
+    boxes = bounding_boxes(layer).select(id_column, *BOUNDS, centre.x.alias("_x"), centre.y.alias("_y"))
+    slices = _even_runs(range(boxes.count()), n_slices)
+    tiles = [tile for ranks in slices for tile in _even_runs(ranks, n_tiles)]
+    sliced = _with_run(boxes, "_slice", ["_x", id_column], slices)
+    tiled = _with_run(sliced, "grid_id", ["_slice", "_y", id_column], tiles)
+    return tiled.groupBy("grid_id").agg(*_cell_aggregates(tiled))
 
 
 def voronoi_grid(layer: DataFrame, id_column: str, partitions: int) -> DataFrame:
     """Sites taken at even steps through the ids, each with the box around the shapes nearest to it."""
     centre = centre_of(layer)
-    ranked, count = with_rank(layer.select(id_column, centre.x.alias("x"), centre.y.alias("y")), [id_column])
-    ranks = [i * count // partitions for i in range(partitions)]
-    chosen = {row.rank: Point(row.x, row.y) for row in ranked.where(F.col("rank").isin(ranks)).collect()}
-    sites = [chosen.get(rank, Point(0.0, 0.0)) for rank in ranks]
+    centres = layer.select(id_column, centre.x.alias("x"), centre.y.alias("y"))
+    count = centres.count()
+    ranks = [i * count // partitions for i in range(partitions) if count]
+    chosen = keys_at_ranks(centres, centres.columns, count, ranks)
+    sites = [Point(*chosen[rank][1:]) for rank in ranks] or [Point(0.0, 0.0)]
     assigned = with_nearest_site(layer, sites).withColumnRenamed("site", "grid_id")
     return assigned.groupBy("grid_id", "site_x", "site_y").agg(*_cell_aggregates(layer))
 
 
+def _even_runs(ranks: range, count: int) -> list[range]:
+    """Place r of n goes to run ``floor(count * r / n)``."""
+    return [ranks[start:stop] for start, stop in pairwise(-(-run * len(ranks) // count) for run in range(count + 1))]
+
+
+def _with_run(rows: DataFrame, name: str, order: Sequence[str], runs: Sequence[range]) -> DataFrame:
+    """Add the number of the run that holds each row's rank. Only the last key of each run has to be found."""
+    filled = {number: ranks[-1] for number, ranks in enumerate(runs) if ranks} or {0: 0}
+    last_ranks = list(filled.values())[:-1]
+    last_keys = keys_at_ranks(rows, order, sum(map(len, runs)), last_ranks)
+    numbered = with_bucket(rows, name, order, [last_keys[rank] for rank in last_ranks])
+    return numbered.withColumn(name, constant_array(filled, "int")[F.col(name)])
+
+
 def _cell_aggregates(layer: DataFrame) -> list[Column]:
     return [F.count("*").alias("n_shapes"), *extent_aggregates(bounds_of(layer))]

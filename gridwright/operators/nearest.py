@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions.numbers import constant_array
 from gridwright.functions.polygons import polygon_distance
-from gridwright.functions.shapes import as_array, box_distance, point_distance
+from gridwright.functions.shapes import as_array, box_distance, boxes_meet, point_distance
 from gridwright.functions.sql_text import SqlBox, sql_double
 from gridwright.geometry import Box, Kind, Point, centre_of, kind_of
-from gridwright.plans.limits import shuffle_partitions
-from gridwright.plans.ordering import top_rows
+from gridwright.plans.ordering import top_per_group, top_rows
 from gridwright.plans.shaping import pin
 
 # The distance to a border that two polygons share depends on the direction of their rings in the last bits.
@@ -32,25 +31,37 @@ def shape_distance(kind: Kind, x: str, y: str) -> Column:
 
 
 def nearest(layer: DataFrame, point: Point, k: int, id_column: str) -> DataFrame:
-    """The ``k`` nearest shapes with their ``place`` and ``dist``; ties go to the lower id."""
-    measured = pin(layer, dist=shape_distance(kind_of(layer), *map(sql_double, point)))
-    return top_rows(measured, k, _by_distance(layer, id_column))
+    """The ``k`` nearest shapes with their ``place`` and ``dist``; ties go to the lower id.
+
+    Polygons are measured edge by edge only if their box is as near as the first corners of ``k`` of them.
+    """
+    if kind_of(layer) == "polygons":
+        corner = F.col("rings")[0][0]
+        corners = layer.select(point_distance(Point(corner["x"], corner["y"]), point).alias("dist"))
+        [reach] = corners.orderBy("dist").limit(k).agg(F.max("dist")).first()
+        layer = layer.where(boxes_meet(Box.columns(), within_reach(point, reach or 0.0)))
+    return top_rows(with_distance(layer, point), k, [distance_order(layer), id_column])
 
 
 def nearest_each(layer: DataFrame, points: Sequence[Point], k: int, id_column: str) -> DataFrame:
     """Answer a short list of points in one scan; ``query_no`` is the place in the list. Join for many points."""
     measured = layer.select("*", F.posexplode(as_array(points)).alias("query_no", "_query"))
     measured = measured.withColumn("dist", shape_distance(kind_of(layer), "_query.x", "_query.y")).drop("_query")
+    return top_per_group(measured, ["query_no"], k, [distance_order(layer), id_column])
+
+
+def with_distance(layer: DataFrame, point: Point) -> DataFrame:
+    return pin(layer, dist=shape_distance(kind_of(layer), *map(sql_double, point)))
 
-    def best(rows: DataFrame, *groups: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*_by_distance(layer, id_column)))
-        return rows.withColumn("place", place).where(F.col("place") <= k)
 
-    # Up to this k, Spark itself cuts every task's rows to its best k before the shuffle.
-    spark = layer.sparkSession
-    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        measured = best(measured, "query_no", F.pmod(F.hash(id_column), shuffle_partitions(spark)))
-    return best(measured, "query_no")
+def distance_order(layer: DataFrame) -> Column:
+    """What ``dist`` is ranked by."""
+    return F.round("dist", POLYGON_TIE_DECIMALS) if kind_of(layer) == "polygons" else F.col("dist")
+
+
+def within_reach(point: Point, reach: float) -> Box:
+    """The box that every shape meets which is at most, or tied with, ``reach`` away."""
+    return Box(*point, *point).grown(reach * (1 + 1e-9) + 1e-9)
 
 
 def with_nearest_site(layer: DataFrame, sites: Sequence[Point]) -> DataFrame:
@@ -73,7 +84,3 @@ def with_nearest_site(layer: DataFrame, sites: Sequence[Point]) -> DataFrame:
         .selectExpr("*", "_xs[site] AS site_x", "_ys[site] AS site_y")
         .drop(*inputs, "_squares")
     )
-
-
-def _by_distance(layer: DataFrame, id_column: str) -> list[Column | str]:
-    return [F.round("dist", POLYGON_TIE_DECIMALS) if kind_of(layer) == "polygons" else "dist", id_column]

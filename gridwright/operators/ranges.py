@@ -1,6 +1,7 @@
 """Range queries: the shapes of one layer in a given window or circle."""
 
 from collections.abc import Sequence
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from gridwright.functions import shapes
 from gridwright.functions.polygons import polygon_meets_box
 from gridwright.functions.sql_text import SqlBox, sql_double
 from gridwright.geometry import Box, Circle, Point, bounds_of, kind_of
+from gridwright.operators.layers import CORNERS, as_boxes
 
 # contains: wholly in the window. meets: shares a point with it. bounds: the shape's bounding box does.
 PREDICATES = ("contains", "meets", "bounds")
@@ -20,8 +22,26 @@ def check_predicate(predicate: str) -> None:
 
 
 def in_window(layer: DataFrame, window: Box, predicate: str = "contains") -> DataFrame:
-    """The shapes that match one window, edges included. The comparisons are pushed down to the scan."""
-    return layer.where(_matches(layer, window, SqlBox(*map(sql_double, window)), predicate))
+    """The shapes that match one window, edges included. Comparisons of stored columns are pushed down."""
+    return layer.where(matches_window(layer, window, predicate))
+
+
+def matches_window(layer: DataFrame, window: Box, predicate: str) -> Column:
+    return _matches(layer, window, SqlBox(*map(sql_double, window)), predicate)
+
+
+def boxes_in_window(
+    rows: DataFrame, window: Box, predicate: str = "contains", corners: Sequence[str] = CORNERS
+) -> DataFrame:
+    """``in_window`` for boxes that are stored as two corners in either order.
+
+    A scan cannot test the lesser of two columns, so the window is also put to it in terms of the corners.
+    """
+    x1, y1, x2, y2 = map(F.col, corners)
+    combine = and_ if predicate == "contains" else or_
+    for first, second, low, high in ((x1, x2, window.min_x, window.max_x), (y1, y2, window.min_y, window.max_y)):
+        rows = rows.where(combine(first >= low, second >= low) & combine(first <= high, second <= high))
+    return in_window(as_boxes(rows, corners), window, predicate)
 
 
 def in_windows(layer: DataFrame, windows: Sequence[Box], predicate: str = "contains") -> DataFrame:

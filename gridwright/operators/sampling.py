@@ -1,4 +1,4 @@
-"""The repeatable random sample from which grids are built."""
+"""Random samples that do not depend on how the input is split, such as those from which grids are built."""
 
 import logging
 import math
@@ -14,16 +14,32 @@ log = logging.getLogger(__name__)
 ROWS_PER_SAMPLED_ROW = 100
 
 
-def sample_size(count: int, partitions: int) -> int:
-    """One percent of ``count``, cut down to a multiple of the square of the partition count."""
-    if not 0 < partitions < count:
-        raise ValueError(f"cannot divide {count} shapes into {partitions} partitions")
-    size = count // ROWS_PER_SAMPLED_ROW // partitions**2 * partitions**2
-    if size == 0:
+class TooFewShapes(ValueError):
+    """A layer has no more shapes than partitions."""
+
+
+def check_partitions(count: int, partitions: int) -> None:
+    if partitions < 1:
+        raise ValueError(f"cannot make {partitions} partitions")
+    if count <= partitions:
+        raise TooFewShapes(f"cannot divide {count} shapes into {partitions} partitions")
+
+
+def sample_size(count: int, partitions: int, multiple_of: int = 1) -> int:
+    """One percent of ``count``, cut down to a multiple; 0 if that leaves less than a shape per partition."""
+    check_partitions(count, partitions)
+    size = count // ROWS_PER_SAMPLED_ROW // multiple_of * multiple_of
+    if size < partitions:
         log.warning("%d shapes are too few to sample for %d partitions; one cell must serve", count, partitions)
+        return 0
     return size
 
 
+def sample_stored_rows(table: DataFrame, share: float, *columns: str) -> DataFrame:
+    """Each row of a Parquet table with the chance ``share``, by its place in its file: equal rows draw apart."""
+    return table.where(lottery("_metadata.file_name", "_metadata.row_index", *columns) < share)
+
+
 def draw(rows: DataFrame, id_column: str, count: int, size: int, seed: int = 0) -> DataFrame:
     """Exactly ``size`` of the ``count`` rows, each with the same chance. Every prefix by ``rank`` is such a sample too.
 

@@ -1,16 +1,22 @@
 """Ranks over a whole table without gathering it in one partition."""
 
-from collections.abc import Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Collection, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwright.functions.numbers import constant_array
+from gridwright.functions.numbers import constant_array, lottery, with_bucket
 from gridwright.plans.checkpoints import materialize
+from gridwright.plans.limits import shuffle_partitions, task_rows
+from gridwright.plans.shaping import pin
 
 # monotonically_increasing_id() holds the partition above this bit and the row number below it.
 _PARTITION_SHIFT = 33
+# A histogram keeps about one row in half this many.
+BUCKETS_PER_RANK = 64
 
 
 def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
@@ -18,6 +24,20 @@ def top_rows(rows: DataFrame, k: int, order: Sequence[Column | str]) -> DataFram
     return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def top_per_group(rows: DataFrame, groups: Sequence[str], k: int, order: Sequence[Column | str]) -> DataFrame:
+    """The first ``k`` rows of each group with their ``place``, from 1. No task gets all rows of a large group."""
+
+    def best(candidates: DataFrame, *salt: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups, *salt).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= k)
+
+    # Up to this k, Spark itself cuts every task's rows to its best k before the shuffle.
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows, F.pmod(F.hash(*order), shuffle_partitions(spark)))
+    return best(rows)
+
+
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Number all rows from 0 in the column ``rank``, and count them.
 
@@ -29,3 +49,31 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
     rank = constant_array(offsets, "bigint")[partition] + F.col("_serial") % (1 << _PARTITION_SHIFT)
     return ordered.withColumn("rank", rank).drop("_serial"), offsets[-1]
+
+
+def keys_at_ranks(rows: DataFrame, keys: Sequence[str], count: int, ranks: Collection[int]) -> dict[int, tuple]:
+    """The numeric ``keys`` that stand at some ranks, from 0, of the ``count`` rows, without sorting the table.
+
+    A sample cuts the keys into buckets, and their sizes tell in which bucket each rank lies. Only those buckets
+    are sorted; if they are still too large for a task, they are cut again.
+    """
+    if not ranks:
+        return {}
+    rows, limit = rows.select(*keys), task_rows(rows.sparkSession)
+    n_buckets = max(BUCKETS_PER_RANK * len(ranks), 4 * math.isqrt(len(ranks) * count // limit))
+    cuts = rows.where(lottery(*keys, seed=count) < n_buckets / count).orderBy(*keys).take(2 * n_buckets)
+    bucketed = pin(with_bucket(rows, "_found", keys, cuts), _bucket=F.col("_found"))
+    sizes = dict(bucketed.groupBy("_bucket").count().collect())
+    starts = list(accumulate((sizes.get(bucket, 0) for bucket in range(len(cuts))), initial=0))
+    homes = {rank: bisect_right(starts, rank) - 1 for rank in ranks}
+    wanted = sorted(set(homes.values()))
+    near = bucketed.where(F.col("_bucket").isin(wanted))
+    *near_starts, n_near = accumulate((sizes[bucket] for bucket in wanted), initial=0)
+    if max(map(sizes.get, wanted)) > limit and 2 * n_near < count:
+        skipped = {bucket: starts[bucket] - start for bucket, start in zip(wanted, near_starts)}
+        near_ranks = {rank: rank - skipped[home] for rank, home in homes.items()}
+        found = keys_at_ranks(materialize(near), keys, n_near, near_ranks.values())
+        return {rank: found[near_rank] for rank, near_rank in near_ranks.items()}
+    in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)) - 1
+    ranked = near.select((constant_array(starts, "bigint")[F.col("_bucket")] + in_bucket).alias("_rank"), *keys)
+    return {rank: tuple(key) for rank, *key in ranked.where(F.col("_rank").isin(*ranks)).collect()}

@@ -52,17 +52,17 @@ def box_knn_stored_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_window_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct positions of the point files lie in each distinct window of the window files."""
-    return _join_files(spark, data_dir, "points", "contains", None).sizes("n_points")
+    return _join_files(spark, data_dir, "points", "contains").sizes("n_points")
 
 
 def box_join_contains_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct boxes of the box files lie wholly in each distinct window."""
-    return _join_files(spark, data_dir, "boxes", "contains", "equalgrid").sizes("n_boxes")
+    return _join_files(spark, data_dir, "boxes", "contains").sizes("n_boxes")
 
 
 def box_join_meets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct boxes that each distinct window meets, or null for a window that meets none."""
-    return _join_files(spark, data_dir, "boxes", "meets", "equalgrid").pairs().toDF("window_line_id", "box_line_id")
+    return _join_files(spark, data_dir, "boxes", "meets").pairs().toDF("window_line_id", "box_line_id")
 
 
 def point_polygon_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def _box_store(spark: SparkSession, data_dir: str) -> SpatialStore:
     return store_job(spark, "boxes", inputs.map_files(spark, data_dir, folder, ["boxes"], DELIMITED), folder)
 
 
-def _join_files(spark: SparkSession, data_dir: str, kind: Kind, predicate: str, grid_type: str | None) -> WindowSets:
+def _join_files(spark: SparkSession, data_dir: str, kind: Kind, predicate: str) -> WindowSets:
     folder = work_folder(spark, "join-job")
     objects, windows = (inputs.map_files(spark, data_dir, folder, [layer], DELIMITED) for layer in (kind, "windows"))
-    return join_job(spark, kind, objects, windows, folder, grid_type=grid_type, predicate=predicate)
+    return join_job(spark, kind, objects, windows, folder, predicate=predicate)

@@ -10,7 +10,7 @@ from gridwright.jobs.layer_tables import tagging_job
 from gridwright.operators import grids
 from gridwright.operators.layers import measure
 from gridwright.operators.quadtree import quadtree_grid
-from gridwright.operators.sampling import draw, sample_size
+from gridwright.operators.sampling import TooFewShapes, draw, sample_size
 from gridwright.operators.tagging import Grid
 from gridwright.plans.checkpoints import work_folder
 from gridwright.queries import inputs
@@ -58,8 +58,8 @@ def grid_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     count, sizes = landmarks.count(), dict.fromkeys(SAMPLED_PARTITIONS, 0)
     for partitions in sizes:
         try:
-            sizes[partitions] = sample_size(count, partitions)
-        except ValueError as error:
+            sizes[partitions] = sample_size(count, partitions, multiple_of=partitions**2)
+        except TooFewShapes as error:
             log.error("no sample: %s", error)
     uses = F.array(*(F.when(F.col("rank") < size, partitions) for partitions, size in sizes.items()))
     drawn = draw(landmarks, "point_id", count, max(sizes.values()))

@@ -7,8 +7,9 @@ is offered again is recognised by its label. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,21 @@ from pyspark.sql.types import StructType
 
 from gridwright.plans.checkpoints import materialize_measured
 from gridwright.plans.shaping import small_table
+from gridwright.plans.skew import Lookup
 from gridwright.sources.files import COMPLETE, find
 
-IDS_PER_PART = 1 << 22
-MAX_ID_PARTS = 1024
+# A part holds 2 ** 22 ids or, where that is more, those that agree in their ten leading bits.
+ID_BITS_PER_PART, LEADING_BITS = 22, 10
 # Beyond this many parts, a batch is first shuffled by part, so that not every task writes a file to each.
 FEW_PARTS = 16
+# This many batches are compacted into a run, this many such runs into a larger one, and so on.
+FAN_IN = 8
 
 
 def id_range_part(id_column: str) -> Column:
-    """Runs of consecutive ids share a part, so a delivery of recent ids touches few parts."""
-    return F.expr(f"pmod({id_column} div {IDS_PER_PART}, {MAX_ID_PARTS})")
+    """Runs of consecutive ids share a part, so a delivery of recent ids touches few parts, and no old ones."""
+    bits = f"greatest(length(bin({id_column} ^ ({id_column} >> 63))) - {LEADING_BITS}, {ID_BITS_PER_PART})"
+    return F.expr(f"shiftleft(shiftright({id_column}, {bits}), {bits})")
 
 
 def month_part(time_column: str) -> Column:
@@ -34,54 +39,88 @@ def month_part(time_column: str) -> Column:
 
 
 @dataclass(frozen=True)
-class _Batch:
-    label: str
-    parts: dict[int, str]
+class _Folder:
+    """Holds the batches from ``first`` up to ``stop``."""
+
+    spark: SparkSession
+    path: str
+    first: int
+    stop: int
+
+    @cached_property
+    def parts(self) -> dict[int, str]:
+        return {int(part.rsplit("=", 1)[1]): part for part in find(self.spark, self.path, "part=*")}
 
 
 class AppendTable:
-    """The rows of all batches. ``part`` is an integer expression that splits them into folders."""
+    """The rows of all batches. ``part`` is an integer expression that splits them into folders.
+
+    Batches are compacted into runs of growing size. A read therefore opens a number of folders that grows with the
+    logarithm of the number of batches, and that is also how often a row is written again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column | None = None):
         self.spark, self.folder, self.schema = spark, folder, schema
         self.part = F.lit(0) if part is None else part
-        markers = find(spark, folder, f"batch-*/{COMPLETE}")
-        self._batches = [self._describe(marker.removesuffix(f"/{COMPLETE}")) for marker in markers]
+        self._batches, self._runs = {}, []
+        for marker in find(spark, folder, f"{{batch,run}}-*/{COMPLETE}"):
+            self._register(marker.removesuffix(f"/{COMPLETE}"))
 
     @property
     def labels(self) -> list[str]:
         """The committed batches, oldest first."""
-        return [batch.label for batch in self._batches]
+        return list(self._batches)
 
     def commit(self, label: str, rows: DataFrame, n_parts: int = 1) -> None:
         """Store a batch that falls into about ``n_parts`` parts, unless the table already has one with this label."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if label in self.labels:
-            return
-        path = f"{self.folder}/batch-{len(self._batches):08d}-{uuid.uuid4().hex[:8]}-{label}"
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        rows = rows.select(*columns, self.part.alias("part"))
-        (rows.hint("rebalance", "part") if n_parts > FEW_PARTS else rows).write.partitionBy("part").parquet(path)
-        self._batches.append(self._describe(path))
+        if label not in self._batches:
+            self._write(rows, "batch", len(self._batches), label, rebalance=n_parts > FEW_PARTS)
+            self._compact()
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The table, or only some of its parts."""
-        return self._scan([path for part, path in self._live_parts() if parts is None or part in parts])
+        return self._scan([path for part, path in self._live_parts(0) if parts is None or part in parts])
 
     def read_batch(self, label: str) -> DataFrame:
-        return self._scan(list(self._batches[self.labels.index(label)].parts.values()))
-
-    def parts_of(self, rows: DataFrame) -> set[int]:
-        """The parts into which some rows would fall."""
-        return set(rows.agg(F.collect_set(self.part)).first()[0])
-
-    def _live_parts(self) -> list[tuple[int, str]]:
-        return [entry for batch in self._batches for entry in batch.parts.items()]
-
-    def _describe(self, path: str) -> _Batch:
-        label = path.rsplit("/", 1)[1].split("-", 3)[3]
-        return _Batch(label, {int(part.rsplit("=", 1)[1]): part for part in find(self.spark, path, "part=*")})
+        return self._scan(list(self._batches[label].parts.values()))
+
+    def _compact(self) -> None:
+        count, span = len(self._batches), 1
+        while count % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        if span > 1:
+            rows = self._scan([path for _, path in self._live_parts(count - span)])
+            self._write(self._condense(rows), "run", count - span, str(count), rebalance=True)
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _live_parts(self, first: int) -> list[tuple[int, str]]:
+        """The parts of the fewest folders that hold the batches from ``first`` on, oldest first."""
+        widest = {run.first: run for run in sorted([*self._batches.values(), *self._runs], key=lambda run: run.stop)}
+        parts = []
+        while first < len(self._batches):
+            parts += widest[first].parts.items()
+            first = widest[first].stop
+        return parts
+
+    def _write(self, rows: DataFrame, kind: str, first: int, name: str, rebalance: bool) -> None:
+        """Files are sorted by the first column, so that Parquet statistics can narrow down a search for it."""
+        path = f"{self.folder}/{kind}-{first:08d}-{uuid.uuid4().hex[:8]}-{name}"
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+        rows = rows.withColumn("part", self.part)
+        rows = rows.hint("rebalance", "part") if rebalance else rows
+        rows.sortWithinPartitions("part", rows.columns[0]).write.partitionBy("part").parquet(path)
+        self._register(path)
+
+    def _register(self, path: str) -> None:
+        kind, first, _, name = path.rsplit("/", 1)[1].split("-", 3)
+        if kind == "batch":
+            self._batches[name] = _Folder(self.spark, path, int(first), int(first) + 1)
+        else:
+            self._runs.append(_Folder(self.spark, path, int(first), int(name)))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -89,33 +128,58 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-class ReplaceTable(AppendTable):
-    """A batch replaces the parts in which it has rows; the other parts are neither read nor rewritten."""
+class KeyedTable(AppendTable):
+    """A log of rows that are looked up by their first column, a bigint id. Runs keep what ``condense`` leaves."""
 
-    def _live_parts(self) -> list[tuple[int, str]]:
-        return list(dict(super()._live_parts()).items())
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, condense: Callable[[DataFrame], DataFrame] | None = None
+    ):
+        self._id = StructType.fromDDL(schema).names[0]
+        super().__init__(spark, folder, schema, id_range_part(f"bigint({self._id})"))
+        self._condense = condense or self._condense
+
+    def update(self, label: str, offered: DataFrame, news: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Append ``news(offered, stored)``, where ``stored`` are the rows with one of the offered ids.
+
+        Only the parts and the range of those ids are read, and few ids are sent to the scan instead of shuffling it.
+        """
+        if label in self._batches:
+            return
+        wanted = Lookup(offered, [self._id], parts=F.collect_set(self.part), low=F.min(self._id), high=F.max(self._id))
+        parts, low, high = (wanted.measured[name] for name in ("parts", "low", "high"))
+        stored = wanted.attach_to(self.read(set(parts)).where(F.col(self._id).between(low, high)), "left_semi")
+        self.commit(label, news(wanted.table, stored), len(parts))
 
 
 class SnapshotTable(AppendTable):
     """Each batch replaces the whole table."""
 
-    def _live_parts(self) -> list[tuple[int, str]]:
-        return list(self._batches[-1].parts.items()) if self._batches else []
+    def _live_parts(self, first: int) -> list[tuple[int, str]]:
+        return super()._live_parts(max(len(self._batches) - 1, first))
 
+    def _compact(self) -> None:
+        """Only the last batch is ever read."""
 
-class CountTable(ReplaceTable):
-    """Running totals: the ``counters`` of a batch are added to those stored under the same key."""
+
+class CountTable(AppendTable):
+    """Running totals: the ``counters`` of a batch are added to those stored under the same key.
+
+    A batch replaces the parts in which it has rows; the other parts are neither read nor rewritten.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, key_schema: str, counters: Sequence[str], part: Column):
         super().__init__(spark, folder, ", ".join([key_schema, *(f"{name} bigint" for name in counters)]), part)
         self._keys, self._counters = StructType.fromDDL(key_schema).names, counters
 
     def add(self, label: str, changes: DataFrame) -> None:
-        if label in self.labels:
+        if label in self._batches:
             return
         changes, measured = materialize_measured(self._summed(changes), parts=F.collect_set(self.part))
         parts = set(measured["parts"])
         self.commit(label, self._summed(self.read(parts).unionByName(changes)), len(parts))
 
+    def _live_parts(self, first: int) -> list[tuple[int, str]]:
+        return list(dict(super()._live_parts(first)).items())
+
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._keys).agg(*(F.sum(name).alias(name) for name in self._counters))

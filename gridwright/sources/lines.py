@@ -2,14 +2,18 @@
 
 Plain files are numbered from 1 through all files in the order of their paths. Numbered files carry
 their own ids, as ``<line_id><tab><text>``; archives of raw lines are exported in that form.
+
+The number of a plain line is known only once the input splits before its own have been counted. Lines are therefore
+scanned with provisional ids, parsed and thinned out, and only what is left is checkpointed and numbered.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwright.plans.checkpoints import materialize
+from gridwright.plans.limits import shuffle_partitions
 from gridwright.plans.shaping import small_table
 from gridwright.plans.skew import attach
 from gridwright.sources.files import write_text_table
@@ -18,6 +22,10 @@ LINE_SCHEMA = "line_id bigint, source_file string, line_text string"
 
 Parser = Callable[[DataFrame], DataFrame]
 
+_SPLIT = ["source_file", "_block"]
+# A provisional id holds the number of its task above this bit, and counts the task's lines below it.
+_TASK_SHIFT = 33
+
 
 def read_lines(
     spark: SparkSession,
@@ -25,23 +33,45 @@ def read_lines(
     numbered: bool = False,
     parse: Parser = lambda lines: lines,
     parse_once: bool = False,
+    first_id: int = 1,
 ) -> DataFrame:
-    """Read ``line_id``, ``source_file`` and ``line_text``.
+    """Read ``line_id``, ``source_file`` and ``line_text`` of every line. Plain ones count from ``first_id``.
 
     ``parse`` may add or replace columns but must keep every row. Plain lines are checkpointed to be
     numbered, and parsing first keeps that checkpoint small. Numbered lines need none, but get one
     with ``parse_once``, for a result that is used several times.
     """
+    parsed = parse(_scan(spark, paths, numbered))
     if numbered:
-        parsed = parse(split_numbered(spark.read.text(paths, lineSep="\n")))
-        return materialize(parsed) if parse_once else parsed
-    scanned = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
-    )
-    return _renumber(materialize(parse(scanned)))
+        return materialize(parsed.drop("_block")) if parse_once else parsed.drop("_block")
+    stored = materialize(parsed)
+    return _renumber(stored, stored, first_id)
+
+
+def sift_lines(spark: SparkSession, paths: str | list[str], numbered: bool, parse: Parser, k: int = 0) -> DataFrame:
+    """Read and parse every line once, and store only those that are wanted, with their true numbers.
+
+    ``parse`` keeps every row and adds the flag ``wanted``. With ``k``, it also adds a ``cost``, and the ``k`` other
+    lines of least cost are sure to be kept too, earlier lines winning ties.
+    """
+    parsed = parse(_scan(spark, paths, numbered))
+    line = F.struct(*(name for name in parsed.columns if name not in ("wanted", "cost")))
+    stored = materialize(_cheapest(parsed, line, k) if k else _wanted(parsed, line))
+    kept = stored.where("line IS NOT NULL").select("line.*")
+    return kept.drop("_block") if numbered else _renumber(kept, stored)
+
+
+def number_within_files(batch: DataFrame, parse: Parser) -> DataFrame:
+    """Parse and checkpoint a batch of ``streaming.feeds.watch_lines``. Plain lines count from 1 in each file."""
+    if "line_id" in batch.columns:
+        return materialize(parse(batch))
+    stored = materialize(parse(batch.withColumn("line_id", F.monotonically_increasing_id())))
+    return _renumber(stored, stored, per_file=True)
+
+
+def split_plain(text: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text source, with the input split that each comes from."""
+    return text.selectExpr("_metadata.file_path source_file", "_metadata.file_block_start _block", "value line_text")
 
 
 def split_numbered(text: DataFrame) -> DataFrame:
@@ -59,13 +89,48 @@ def write_numbered(lines: DataFrame, folder: str, name: str, split_by: Sequence[
     return write_text_table(text, folder, name, split_by)
 
 
-def _renumber(lines: DataFrame) -> DataFrame:
-    """Close the gaps between the ids of input splits. One row per split is collected, as for the file listing."""
-    split = ["source_file", "_block"]
-    splits = lines.groupBy(split).agg(F.min("line_id"), F.count("*")).collect()
-    shifts, next_id = [], 1
-    for source_file, block, first_id, n_lines in sorted(splits):
-        shifts.append((source_file, block, next_id - first_id))
-        next_id += n_lines
+def _scan(spark: SparkSession, paths: str | list[str], numbered: bool) -> DataFrame:
+    if numbered:
+        return split_numbered(spark.read.text(paths, lineSep="\n")).withColumn("_block", F.lit(None).cast("bigint"))
+    return split_plain(spark.read.text(paths)).select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+def _wanted(parsed: DataFrame, line: Column) -> DataFrame:
+    """A row for each wanted ``line``. Partial aggregation leaves one row per split of all the others."""
+    return parsed.groupBy(*_SPLIT, F.when(F.col("wanted"), line).alias("line")).agg(F.max("line_id").alias("line_id"))
+
+
+def _cheapest(parsed: DataFrame, line: Column, k: int) -> DataFrame:
+    """Rows for the wanted and the cheapest lines, and rows without a ``line`` for the last ones of each split.
+
+    One ranking does all three, since a wanted line runs in a race of its own. Up to Spark's window group limit
+    (1,000 by default), each task passes on only the best ``k`` of every race.
+    """
+    heat = F.pmod(F.xxhash64(*_SPLIT), shuffle_partitions(parsed.sparkSession))
+    race = F.when(F.col("wanted"), F.xxhash64(*_SPLIT, "line_id")).otherwise(heat)
+    contender = race, F.col("cost").cast("double"), line
+    witness = F.xxhash64(*_SPLIT), -(F.col("line_id") % (1 << _TASK_SHIFT)).cast("double"), F.lit(None)
+    entries = parsed.select(*_SPLIT, "line_id", F.stack(F.lit(2), *contender, *witness).alias("race", "cost", "line"))
+    is_plain = F.col("_block").isNotNull()
+    ranking = Window.partitionBy("race").orderBy("cost", F.when(is_plain, F.col("source_file")), "_block", "line_id")
+    ranked = entries.where(is_plain | F.col("line").isNotNull()).withColumn("place", F.row_number().over(ranking))
+    return ranked.where(F.col("place") <= k).select(*_SPLIT, "line_id", "line")
+
+
+def _renumber(lines: DataFrame, witnesses: DataFrame, first_id: int = 1, per_file: bool = False) -> DataFrame:
+    """Close the gaps between the provisional ids of input splits; ``witnesses`` holds the last id of each.
+
+    One row per split is collected, as for the file listing.
+    """
+    ends = witnesses.groupBy(_SPLIT).agg(F.max("line_id").alias("last")).select("last", *_SPLIT)
+    spans, start = [], 0
+    for last, *split in sorted(ends.collect()):
+        spans.append((*split, max(start, last >> _TASK_SHIFT << _TASK_SHIFT), last))
+        start = last + 1
+    shifts, next_id = [], first_id
+    for source_file, block, first, last in sorted(spans):
+        next_id = first_id if per_file and block == 0 else next_id
+        shifts.append((source_file, block, next_id - first))
+        next_id += last - first + 1
     table = small_table(lines.sparkSession, shifts, "source_file string, _block bigint, _shift bigint")
-    return attach(lines, table, split).withColumn("line_id", F.expr("line_id + _shift")).drop("_block", "_shift")
+    return attach(lines, table, _SPLIT).withColumn("line_id", F.expr("line_id + _shift")).drop("_block", "_shift")

@@ -2,9 +2,9 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from gridwright.functions import geojson
 from gridwright.functions.polygons import polygon_bounds
 from gridwright.geometry import Kind
 from gridwright.plans.shaping import with_min_partitions
-from gridwright.sources.files import find, write_table, write_text_table
-from gridwright.sources.lines import read_lines, write_numbered
+from gridwright.sources.files import find, write_table
+from gridwright.sources.lines import Parser, read_lines, sift_lines, write_numbered
 from gridwright.sources.shape_formats import check_format, parse_shapes
 
 
@@ -42,8 +42,7 @@ class LoadedLayer:
     @property
     def shapes(self) -> DataFrame:
         """The good rows as a layer."""
-        good = self.lines.where("status = 'ok'").drop("status", "reason", "source_file")
-        return good.withColumns(polygon_bounds()._asdict()) if "rings" in good.columns else good
+        return _with_bounds(self.lines.where("status = 'ok'").drop("status", "reason", "source_file"))
 
     @property
     def quarantine(self) -> DataFrame:
@@ -53,20 +52,32 @@ class LoadedLayer:
 def read_layer(
     spark: SparkSession, kind: Kind, sources: Sequence[TextSource], partitions: int | None = None
 ) -> LoadedLayer:
-    """Parse the files each time the result is used. The whole line is kept as ``user_data``.
+    """Every line with its shape. The whole line is kept as ``user_data``.
 
     ``partitions`` is a minimum for all sources together; inputs with more splits keep them.
     """
+    parsers = _parsers(kind, sources, partitions)
+    return _combined(read_lines(spark, source.path, source.numbered, parse) for source, parse in parsers)
 
-    def with_share_of_partitions(scan: DataFrame) -> DataFrame:
-        return with_min_partitions(scan, math.ceil(partitions / len(sources))) if partitions else scan
 
-    def read(source: TextSource) -> DataFrame:
-        lines = read_lines(spark, source.path, source.numbered, with_share_of_partitions)
-        return parse_shapes(lines, kind, source.file_format, source.field_offset)
+def sift_layer(
+    spark: SparkSession,
+    kind: Kind,
+    sources: Sequence[TextSource],
+    judge: Parser,
+    k: int = 0,
+    partitions: int | None = None,
+) -> LoadedLayer:
+    """Parse the files once, storing only the unreadable lines and the shapes that ``judge`` picks.
 
-    lines = reduce(DataFrame.unionByName, map(read, sources)).withColumnRenamed("line_text", "user_data")
-    return LoadedLayer(lines.withColumn("status", F.expr("IF(reason IS NULL, 'ok', 'quarantine')")))
+    ``judge`` gets a layer, and adds the columns that ``lines.sift_lines`` describes.
+    """
+
+    def judged(parse: Parser, lines: DataFrame) -> DataFrame:
+        return judge(_with_bounds(parse(lines))).withColumn("wanted", F.expr("reason IS NOT NULL OR wanted"))
+
+    parsers = _parsers(kind, sources, partitions)
+    return _combined(sift_lines(spark, file.path, file.numbered, partial(judged, parse), k) for file, parse in parsers)
 
 
 def load_layer(
@@ -83,16 +94,44 @@ def load_layer(
 
 
 def export_geojson(points: DataFrame, output: str) -> DataFrame:
-    """Write one GeoJSON Point per line as the text table ``output/geojson``; return the points with those lines."""
+    """Make the folder ``output/geojson`` hold exactly one GeoJSON line per point; return the points with those lines.
+
+    A rerun writes only the lines that are missing. Nothing is deleted, so a folder that holds other lines raises
+    ``FileExistsError``.
+    """
+    spark, folder = points.sparkSession, f"{output}/geojson"
     exported = points.withColumn("geojson", geojson.point_text("x", "y"))
-    write_text_table(exported.select("geojson"), output, "geojson")
+    missing = exported.select("geojson")
+    if find(spark, folder, "[^_.]*"):
+        present = spark.read.text(folder)
+        if not present.exceptAll(missing).isEmpty():
+            raise FileExistsError(f"{folder} holds lines of other points; export to another folder")
+        missing = missing.exceptAll(present)
+    missing.write.mode("append").text(folder)
     return exported
 
 
-def unpack_archive(lines: DataFrame, folder: str, name: str) -> list[TextSource]:
+def unpack_archive(lines: DataFrame, folder: str, name: str, empty_as: str = "csv") -> list[TextSource]:
     """Restore archived lines (``line_id, line_text, file_format, field_offset``) as files, one source per layout."""
     path = write_numbered(lines, folder, name, split_by=["file_format", "field_offset"])
     layouts = find(lines.sparkSession, path, "file_format=*/field_offset=*")
     matches = [re.search(r"file_format=([^/]+)/field_offset=([^/]+)$", layout) for layout in layouts]
     sources = [TextSource(match.string, match[1], int(match[2]), numbered=True) for match in matches]
-    return sources or [TextSource(path, numbered=True)]
+    return sources or [TextSource(path, empty_as, numbered=True)]
+
+
+def _parsers(kind: Kind, sources: Sequence[TextSource], partitions: int | None) -> list[tuple[TextSource, Parser]]:
+    def parse(source: TextSource, scan: DataFrame) -> DataFrame:
+        lines = with_min_partitions(scan, math.ceil(partitions / len(sources))) if partitions else scan
+        return parse_shapes(lines, kind, source.file_format, source.field_offset)
+
+    return [(source, partial(parse, source)) for source in sources]
+
+
+def _combined(parsed: Iterable[DataFrame]) -> LoadedLayer:
+    lines = reduce(DataFrame.unionByName, parsed).withColumnRenamed("line_text", "user_data")
+    return LoadedLayer(lines.withColumn("status", F.expr("IF(reason IS NULL, 'ok', 'quarantine')")))
+
+
+def _with_bounds(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(polygon_bounds()._asdict()) if "rings" in rows.columns else rows

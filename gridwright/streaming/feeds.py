@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from gridwright.plans.limits import SHUFFLE_PARTITIONS
 from gridwright.sources.files import list_inputs, write_parquet
-from gridwright.sources.lines import split_numbered, write_numbered
+from gridwright.sources.lines import split_numbered, split_plain, write_numbered
 
 
 def watch_lines(spark: SparkSession, path: str, files_per_batch: int, numbered: bool = False) -> DataFrame:
-    """The lines of text files as they arrive in a folder. Plain lines have a ``source_file`` but no ``line_id``."""
+    """The lines of text files as they arrive in a folder. Pass each batch to ``lines.number_within_files``."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if numbered:
-        return split_numbered(reader.text(path, lineSep="\n"))
-    text = reader.text(path)
-    return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_path AS source_file", "value AS line_text")
+    return split_numbered(reader.text(path, lineSep="\n")) if numbered else split_plain(reader.text(path))
 
 
 def replay_table(table: DataFrame, key: str, folder: str, batches: int) -> DataFrame:

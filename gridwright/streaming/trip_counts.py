@@ -16,8 +16,8 @@ from gridwright.jobs.trip_merge import daily_count_table, daily_pickups
 from gridwright.operators.zones import ZoneMap
 from gridwright.plans.checkpoints import materialize
 from gridwright.plans.limits import shuffle_partitions, task_rows
-from gridwright.sources.batch_tables import AppendTable, CountTable, SnapshotTable, id_range_part, month_part
-from gridwright.sources.lines import LINE_SCHEMA
+from gridwright.sources.batch_tables import AppendTable, CountTable, KeyedTable, SnapshotTable, month_part
+from gridwright.sources.lines import LINE_SCHEMA, number_within_files
 from gridwright.sources.trip_files import parse_pickups, unreadable_lines
 from gridwright.streaming.feeds import run_batches
 from gridwright.taxi import CELLS_PER_DEGREE, pickups
@@ -36,7 +36,7 @@ def count_trip_lines(lines: DataFrame, output: str, interval: str | None = None)
     quarantine = AppendTable(spark, f"{output}/quarantine", LINE_SCHEMA)
 
     def handle(batch: DataFrame, label: str) -> None:
-        parsed = materialize(parse_pickups(batch))
+        parsed = number_within_files(batch, parse_pickups)
         quarantine.commit(label, unreadable_lines(parsed))
         counts.add(label, daily_pickups(parsed, weight=F.lit(1)))
 
@@ -47,12 +47,11 @@ def count_trip_lines(lines: DataFrame, output: str, interval: str | None = None)
 def count_distinct_trips(trips: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep ``output/counts`` of distinct trips per cell and hour; ``output/seen`` tells repeats however late."""
     spark = trips.sparkSession
-    seen = AppendTable(spark, f"{output}/seen", f"trip_id bigint, {_CELL_HOUR}", id_range_part("trip_id"))
+    seen = KeyedTable(spark, f"{output}/seen", f"trip_id bigint, {_CELL_HOUR}")
     counts = CountTable(spark, f"{output}/counts", _CELL_HOUR, ["n_trips"], month_part("hour_start"))
 
     def handle(batch: DataFrame, label: str) -> None:
-        parts = seen.parts_of(batch)
-        seen.commit(label, batch.distinct().join(seen.read(parts), batch.columns, "left_anti"), len(parts))
+        seen.update(label, batch.distinct(), lambda offered, stored: offered.join(stored, batch.columns, "left_anti"))
         counts.add(label, seen.read_batch(label).withColumn("n_trips", F.lit(1)))
 
     reports = pickups(trips).select("trip_id", *plane_cell(CELLS_PER_DEGREE), _hour_start("time"))

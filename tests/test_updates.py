@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from gridwright import taxi
 from gridwright.jobs.trip_ingest import TripLoader
-from gridwright.jobs.trip_merge import CurrentCellCounts, CurrentTrips
+from gridwright.jobs.trip_merge import CurrentCellCounts, CurrentTrips, deliveries
 from gridwright.operators.zones import Geofences, ZoneMap
 from gridwright.plans.shaping import small_table
-from gridwright.sources.batch_tables import AppendTable, CountTable
+from gridwright.queries import inputs, updates_sql
+from gridwright.sources.batch_tables import FAN_IN, AppendTable, CountTable, id_range_part
 from gridwright.sources.files import read_latest, write_table
 from gridwright.streaming import trip_counts
 from gridwright.streaming.feeds import watch_lines
 from gridwright.streaming.geofence import answer_positions
-from tests.helpers import TRIP_HEADER, polygons_of, rectangle, trip_line, tuples
+from tests.helpers import TRIP_HEADER, assert_same_rows, polygons_of, rectangle, sql_rows, trip_line, tuples
 
 REPORT = """trip_id bigint, received_ts timestamp_ntz, pickup_ts timestamp_ntz,
     pickup_lon double, pickup_lat double, fare_amount double"""
@@ -96,17 +97,47 @@ def test_counts_rewrite_only_the_parts_that_change(spark, tmp_path):
 
 @pytest.mark.parametrize("order", ["abc", "cbab"])
 def test_the_latest_report_wins_in_any_order(spark, tmp_path, order):
-    deliveries = {
+    sent = {
         "a": [report(1), report(2, fare=None), report(1 << 40)],
         "b": [report(1, 30, lon=None), report(2, fare=-1.0), report(3), report(3)],
         "c": [report(1, 5, lon=EAST), report(3, fare=math.inf), report(-7)],
     }
     for number, name in enumerate(order):
-        CurrentTrips(spark, str(tmp_path)).merge(f"{name}{number}", small_table(spark, deliveries[name], REPORT))
+        CurrentTrips(spark, str(tmp_path)).merge(f"{name}{number}", small_table(spark, sent[name], REPORT))
     expected = [report(-7), report(1, 30, lon=None), report(2, fare=-1.0), report(3, fare=math.inf), report(1 << 40)]
     assert tuples(CurrentTrips(spark, str(tmp_path)).read()) == expected
 
 
+def test_a_delivery_writes_only_what_it_changes(spark, tmp_path):
+    table = CurrentTrips(spark, str(tmp_path))
+    for label, reports in (("all", map(report, range(5000))), ("one", [report(7, 1)]), ("again", [report(8)])):
+        table.merge(label, small_table(spark, reports, REPORT))
+    assert tuples(table.changes("one")) == [(*report(7), -1), (*report(7, 1), 1)]
+    assert table.changes("again").isEmpty() and table.read().count() == 5000
+
+
+def test_a_replay_day_by_day_gives_the_same_trips_from_few_folders(spark, data_root, tmp_path):
+    table = CurrentTrips(spark, str(tmp_path))
+    for label, delivery in deliveries(inputs.trips(spark, str(data_root / "sf0.001")), 366):
+        table.merge(label, delivery)
+    current = CurrentTrips(spark, str(tmp_path)).read()
+    assert_same_rows(current.collect(), sql_rows(data_root / "sf0.001", updates_sql.CURRENT_TRIPS))
+    assert len(table.labels) >= 31 and len(current.inputFiles()) <= len(table.labels) // FAN_IN + FAN_IN
+
+
+def test_new_ids_never_share_a_part_with_old_ones(spark):
+    ids = [-(1 << 63), -1, 0, *(1 << bit for bit in range(22, 63)), (1 << 63) - 1]
+    parts = [part for _, part in tuples(small_table(spark, zip(ids), "id bigint").select("id", id_range_part("id")))]
+    assert parts == sorted(set(parts))
+
+
+def test_counts_survive_compaction(spark, tmp_path):
+    for number in range(FAN_IN + 1):
+        table = CountTable(spark, str(tmp_path), "id bigint", ["n"], F.col("id"))
+        table.add(str(number), small_table(spark, [(number % 3, 1)], "id bigint, n bigint"))
+    assert tuples(table.read()) == [(0, 3), (1, 3), (2, 3)]
+
+
 def test_a_corrected_trip_leaves_its_cell_also_after_a_stop(spark, tmp_path):
     def merge(label, *reports):
         table = CurrentCellCounts(spark, str(tmp_path))
@@ -134,7 +165,7 @@ def test_trip_files_are_loaded_once(spark, tmp_path):
         load()
     assert load() == 1
     loader = TripLoader(spark, str(tmp_path / "out"))
-    assert tuples(loader.trips(), "load", "line_id", "pickup_date") == [(0, 2, NOON.date()), (2, 1, NOON.date())]
+    assert tuples(loader.trips(), "load", "line_id", "pickup_date") == [(0, 2, NOON.date()), (2, 6, NOON.date())]
     assert tuples(loader.quarantine(), "line_id", "status") == [(3, "unreadable"), (5, "outside")]
 
 
@@ -153,7 +184,7 @@ def test_watched_files_are_counted_once(spark, tmp_path, after_commit):
         run()
     (inbox / "c.csv").write_text(trip_line(datetime(2014, 3, 1), WEST, LATITUDE))
     assert run() == [(-7401, 4070, date(2014, 3, 1), 1), (-7401, 4070, NOON.date(), 2)]
-    assert AppendTable(spark, str(output / "quarantine"), "line_text string").read().count() == 2
+    assert tuples(AppendTable(spark, str(output / "quarantine"), "line_id bigint").read()) == [(3,), (3,)]
 
 
 def test_repeats_are_recognised_across_batches_and_restarts(spark, tmp_path):
