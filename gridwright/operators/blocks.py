@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwright.functions.numbers import constant_array, lottery
@@ -12,8 +12,9 @@ from gridwright.geometry import centre_of
 from gridwright.kernels.box_tree import halve
 from gridwright.plans.limits import task_rows
 from gridwright.plans.shaping import pin
+from gridwright.plans.skew import attach
 
-# These bound the sample that is collected to place the cuts.
+# These bound the sample that is collected to place the cuts. Blocks that stay too large are split again.
 MAX_DEPTH = 17
 SAMPLES_PER_BLOCK = 16
 MIN_SAMPLES = 1024
@@ -58,3 +59,15 @@ class MedianCuts:
             rows = pin(rows, _next=F.expr(f"2 * block + int({above})"))
             rows = rows.drop("block").withColumnRenamed("_next", "block")
         return rows.select(*layer.columns, "block")
+
+
+def split_overfull(blocked: DataFrame, id_column: str, overfull: DataFrame) -> DataFrame:
+    """Cut some blocks into strips that each fit a task. All strips but a block's first get new numbers.
+
+    ``overfull`` holds each such ``block`` and the ``spare_block`` number from which its strips count.
+    """
+    marked = attach(blocked, overfull, ["block"])
+    place = F.row_number().over(Window.partitionBy("block").orderBy(*centre_of(blocked), id_column)) - 1
+    strips = marked.where("spare_block IS NOT NULL").withColumn("_strip", place / task_rows(blocked.sparkSession))
+    renumbered = strips.withColumn("block", F.expr("IF(_strip < 1, block, spare_block + int(_strip) - 1)"))
+    return marked.where("spare_block IS NULL").select(*blocked.columns).union(renumbered.select(*blocked.columns))

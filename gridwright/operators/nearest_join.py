@@ -12,7 +12,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,11 +21,13 @@ from gridwright.functions.shapes import extent_aggregates
 from gridwright.geometry import BOUNDS, POSITION, Box, bounds_of, kind_of, shape_columns
 from gridwright.kernels import box_tree
 from gridwright.kernels.block_search import RESULT, search_block
-from gridwright.operators.blocks import MedianCuts
+from gridwright.operators.blocks import MedianCuts, split_overfull
 from gridwright.operators.layers import distinct_shapes
 from gridwright.operators.nearest import shape_distance
 from gridwright.plans.checkpoints import materialize, materialize_counted
 from gridwright.plans.limits import task_rows
+from gridwright.plans.ordering import top_per_group
+from gridwright.plans.shaping import small_table
 from gridwright.plans.skew import attach
 
 
@@ -39,9 +41,8 @@ def nearest_join(
     """
     if kind_of(targets) not in ("points", "boxes"):
         raise ValueError("targets must be points or boxes; use snap_to_nearest for other shapes")
-    copies = Window.partitionBy(*shape_columns(targets)).orderBy(target_id)
-    eligible = targets.select(target_id, *shape_columns(targets), F.row_number().over(copies).alias("_copy"))
-    candidates = _candidates(queries, eligible.where(F.col("_copy") <= k), k, query_id, target_id, 0.0, stretch)
+    eligible = top_per_group(targets.select(target_id, *shape_columns(targets)), shape_columns(targets), k, [target_id])
+    candidates = _candidates(queries, eligible, k, query_id, target_id, 0.0, stretch)
     place = F.row_number().over(Window.partitionBy("query").orderBy("near", "target"))
     ranked = candidates.select("query", place.alias("place"), "target", "near").where(F.col("place") <= k)
     return ranked.toDF(query_id, "place", target_id, "dist")
@@ -72,22 +73,39 @@ def _candidates(
     bounds = (side.alias(name) for name, side in bounds_of(targets)._asdict().items())
     boxes, count = materialize_counted(targets.select(F.col(target_id).cast("bigint").alias("target"), *bounds))
     cuts = MedianCuts.fitted_to(boxes, "target", count)
-    boxes = cuts.with_block(boxes)
+    boxes, blocks = _blocks(cuts.with_block(boxes), 1 << cuts.depth)
+    directory = _directory(boxes.sparkSession, blocks) if count and (cuts.depth or len(blocks) > 1) else None
     asked = queries.select(F.col(query_id).cast("bigint").alias("query"), *POSITION, F.lit(math.inf).alias("reach"))
-    at_home = _search(cuts.with_block(asked), boxes, k, slack, _directory(boxes) if cuts.depth else None, stretch)
-    if cuts.depth:
+    at_home = _search(cuts.with_block(asked), boxes, k, slack, directory, stretch)
+    if directory:
         at_home = materialize(at_home)
         referred = at_home.where("block IS NOT NULL").select(*asked.columns, "block")
         at_home = at_home.union(_search(referred, boxes, k, slack, None, stretch))
     return at_home.where("target IS NOT NULL").select("query", *POSITION, "target", "near")
 
 
-def _directory(boxes: DataFrame) -> Broadcast:
-    """A search tree over the extents of the non-empty blocks, whose number ``MedianCuts`` bounds."""
-    blocks = boxes.groupBy("block").agg(F.count("*").alias("n"), *extent_aggregates(Box.columns())).toArrow()
+def _blocks(boxes: DataFrame, n_blocks: int) -> tuple[DataFrame, pa.Table]:
+    """The targets in blocks of at most twice the rows of a task, and the size and extent of each such block."""
+
+    def describe(blocked: DataFrame) -> pa.Table:
+        return blocked.groupBy("block").agg(F.count("*").alias("n"), *extent_aggregates(Box.columns())).toArrow()
+
+    blocks, limit = describe(boxes), task_rows(boxes.sparkSession)
+    sizes = zip(blocks["block"].to_pylist(), blocks["n"].to_pylist())
+    extra = {block: (size - 1) // limit for block, size in sizes if size > 2 * limit}
+    if not extra:
+        return boxes, blocks
+    spare = zip(extra, accumulate(extra.values(), initial=n_blocks))
+    overfull = small_table(boxes.sparkSession, spare, "block int, spare_block int")
+    boxes = materialize(split_overfull(boxes, "target", overfull))
+    return boxes, describe(boxes)
+
+
+def _directory(spark: SparkSession, blocks: pa.Table) -> Broadcast:
+    """A search tree over the extents of the non-empty blocks: about one entry for each task."""
     extents = np.vstack([blocks[name].to_numpy() for name in BOUNDS])
     tree = box_tree.build(extents, blocks["n"].to_numpy(), leaf_size=2)
-    return boxes.sparkSession.sparkContext.broadcast({"tree": tree, "blocks": blocks["block"].to_numpy()})
+    return spark.sparkContext.broadcast({"tree": tree, "blocks": blocks["block"].to_numpy()})
 
 
 def _search(

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridwright.geometry import BOUNDS, Circle
 from gridwright.jobs.file_queries import stored_nearest
 from gridwright.operators.nearest import nearest
-from gridwright.operators.ranges import in_circle, in_window
+from gridwright.operators.ranges import boxes_in_window, in_circle, in_window
 from gridwright.plans.checkpoints import work_folder
 from gridwright.queries import inputs
 from gridwright.queries.inputs import NEIGHBOURS, QUERY_POINT, WINDOW
+from gridwright.sources.catalog import read_table
 from gridwright.sources.spatial_store import SpatialStore
 
 CIRCLE = Circle(x=-84.0, y=34.0, radius=1.0)
@@ -32,13 +33,13 @@ def range_points_circle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_boxes_contained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature boxes that lie wholly in the standing window."""
-    return in_window(inputs.feature_boxes(spark, data_dir, "user_data"), WINDOW).select("box_id", *BOUNDS, "user_data")
+    return boxes_in_window(read_table(spark, data_dir, "feature_boxes"), WINDOW).select("box_id", *BOUNDS, "user_data")
 
 
 def range_boxes_meeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature boxes that share a point with the standing window."""
-    boxes = inputs.feature_boxes(spark, data_dir, "user_data")
-    return in_window(boxes, WINDOW, "meets").select("box_id", *BOUNDS, "user_data")
+    boxes = read_table(spark, data_dir, "feature_boxes")
+    return boxes_in_window(boxes, WINDOW, "meets").select("box_id", *BOUNDS, "user_data")
 
 
 def range_polygons_contained(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ each of its files. Both are ordinary Parquet tables, and a new version of the st
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,6 +16,7 @@ from gridwright.functions.hilbert import with_hilbert_value
 from gridwright.functions.shapes import boxes_meet, extent_aggregates, meets_any
 from gridwright.geometry import BOUNDS, Box, Point, bounds_of
 from gridwright.operators.layers import measure
+from gridwright.operators.nearest import nearest_each, within_reach
 from gridwright.sources.files import COMPLETE, latest_version, new_version, write_parquet
 
 ROWS_PER_FILE = 4_000_000
@@ -53,24 +54,30 @@ class SpatialStore:
 
     def meeting(self, windows: Sequence[Box]) -> DataFrame:
         """The shapes whose bounding box meets one of the windows. Other files are not opened."""
-        names = [file.file_name for file in self._listing if any(boxes_meet(_extent(file), w) for w in windows)]
-        if not names:
-            return self.shapes.limit(0)
-        reader = self.shapes.sparkSession.read.schema(self.shapes.schema)
-        scan = reader.parquet(*(f"{self.path}/shapes/{name}" for name in names))
+        scan = self._scan(file for file in self._listing if any(boxes_meet(_extent(file), w) for w in windows))
         return scan.where(meets_any(bounds_of(scan), windows))
 
     def around(self, points: Sequence[Point], k: int) -> DataFrame:
-        """A part of the layer that is sure to hold the ``k`` shapes nearest to each of the points."""
-        return self.meeting([Box(*point, *point).grown(self._reach(point, k)) for point in points])
-
-    def _reach(self, point: Point, k: int) -> float:
-        """A distance within which whole files with ``k`` shapes between them lie, padded against rounding."""
-        for distance, n_rows in sorted((_farthest(_extent(file), point), file.n_rows) for file in self._listing):
-            k -= n_rows
-            if k <= 0:
-                return distance * (1 + 1e-9) + 1e-9
-        return math.inf
+        """A part of the layer that is sure to hold the ``k`` shapes nearest to each of the points.
+
+        The nearest files give each point a true k-th distance, and nothing beyond that is needed.
+        """
+        nearest_files = self._scan(file for point in points for file in self._nearest_files(point, k))
+        reaches = dict(nearest_each(nearest_files, points, k, "h").groupBy("query_no").agg(F.max("dist")).collect())
+        return self.meeting([within_reach(point, reaches.get(number, 0.0)) for number, point in enumerate(points)])
+
+    def _nearest_files(self, point: Point, k: int) -> Iterator[Row]:
+        """The files whose extent holds the point, and as many of the next nearest as it takes to have ``k`` shapes."""
+        for gap, file in sorted((_gap(_extent(file), point), file) for file in self._listing):
+            if k <= 0 < gap:
+                return
+            k -= file.n_rows
+            yield file
+
+    def _scan(self, files: Iterable[Row]) -> DataFrame:
+        paths = sorted({f"{self.path}/shapes/{file.file_name}" for file in files})
+        reader = self.shapes.sparkSession.read.schema(self.shapes.schema)
+        return reader.parquet(*paths) if paths else self.shapes.limit(0)
 
     @cached_property
     def _listing(self) -> list[Row]:
@@ -82,5 +89,6 @@ def _extent(file: Row) -> Box:
     return Box(*(file[name] for name in BOUNDS))
 
 
-def _farthest(box: Box, point: Point) -> float:
-    return math.hypot(max(point.x - box.min_x, box.max_x - point.x), max(point.y - box.min_y, box.max_y - point.y))
+def _gap(box: Box, point: Point) -> float:
+    dx, dy = max(box.min_x - point.x, 0, point.x - box.max_x), max(box.min_y - point.y, 0, point.y - box.max_y)
+    return math.hypot(dx, dy)

@@ -7,11 +7,14 @@ import pytest
 
 from gridwright.geometry import BOUNDS, Box, Point
 from gridwright.jobs.file_queries import stored_nearest
+from gridwright.operators import blocks
+from gridwright.operators import nearest as one_point
+from gridwright.operators import nearest_join as many_points
 from gridwright.operators.blocks import MedianCuts
 from gridwright.operators.nearest import FEW_SITES, nearest, nearest_each, with_nearest_site
 from gridwright.operators.nearest_join import nearest_join, snap_to_nearest
 from gridwright.plans.limits import TASK_ROWS
-from gridwright.queries import inputs_sql, joins, joins_sql
+from gridwright.queries import inputs, inputs_sql, joins, joins_sql
 from gridwright.sources.spatial_store import SpatialStore
 from tests import exact_geometry as exact
 from tests.helpers import assert_same_rows, boxes_of, points_of, polygons_of, session_settings, sql_rows, tuples
@@ -55,8 +58,27 @@ def test_fewer_targets_than_neighbours(spark, targets):
 def test_blocks_stay_even_when_a_third_of_the_points_share_one_coordinate(spark):
     points = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, 5D, 10 * rand(1)) AS x", "rand(2) AS y")
     with session_settings(spark, {TASK_ROWS: "2000"}):
-        blocks = MedianCuts.fitted_to(points, "id", 60_000).with_block(points)
-    assert max(size for _, size in blocks.groupBy("block").count().collect()) <= 4000
+        blocked = MedianCuts.fitted_to(points, "id", 60_000).with_block(points)
+    assert max(size for _, size in blocked.groupBy("block").count().collect()) <= 4000
+
+
+def test_blocks_beyond_the_sampled_cuts_are_split_again(spark, monkeypatch):
+    asked, targets, listed, directory = crowded_points(1, 60), crowded_points(2, 500), [], many_points._directory
+    monkeypatch.setattr(blocks, "MAX_DEPTH", 1)
+    monkeypatch.setattr(many_points, "_directory", lambda *args: listed.append(args[1]) or directory(*args))
+    with session_settings(spark, {TASK_ROWS: "20", "spark.sql.optimizer.windowGroupLimitThreshold": "2"}):
+        found = nearest_join(points_of(spark, asked, "query"), points_of(spark, targets), 4, "query", "id").collect()
+    assert_same_rows(found, brute_force(asked, [point * 2 for point in targets], 4))
+    assert max(listed[0]["n"].to_pylist()) == 20
+
+
+def test_few_polygons_are_measured_exactly(spark, data_root, tmp_path, monkeypatch):
+    parcels, measured, measure = inputs.parcels(spark, str(data_root / "sf0.1")), [], one_point.with_distance
+    monkeypatch.setattr(one_point, "with_distance", lambda *args: measured.append(args[0].count()) or measure(*args))
+    assert nearest(parcels, inputs.QUERY_POINT, 1000, "parcel_id").count() == 1000
+    assert measured[0] < parcels.count() / 10
+    near = SpatialStore.write(parcels, "parcel_id", str(tmp_path), min_files=16).around([inputs.QUERY_POINT], 1000)
+    assert 1000 <= near.count() < 2000 and len(near.inputFiles()) <= 6
 
 
 def test_snapping_to_polygons(spark, any_size):
@@ -94,7 +116,7 @@ def test_a_store_opens_only_the_files_that_matter(spark, tmp_path):
     assert len(store.meeting([Box(1, 1, 5, 5)]).inputFiles()) == 1
     assert store.meeting([Box(1, 1, 5, 5)]).count() == 25
     assert store.meeting([Box(200, 200, 300, 300)]).count() == 0
-    assert len(store.around([corner], 20).inputFiles()) < 8
+    assert len(store.around([corner], 20).inputFiles()) == 1
     found = stored_nearest(store, [corner], 20, "id")
     assert tuples(found, "place", "id") == tuples(nearest(lattice, corner, 20, "id"), "place", "id")
     with pytest.raises(FileNotFoundError, match="has no complete version"):

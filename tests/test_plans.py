@@ -11,7 +11,7 @@ from gridwright.operators.joins import spatial_join
 from gridwright.operators.zones import Geofences
 from gridwright.plans.checkpoints import CHECKPOINT_DIR, shared_folder
 from gridwright.plans.limits import BROADCAST_BYTES, TASK_ROWS, row_bytes
-from gridwright.plans.ordering import with_rank
+from gridwright.plans.ordering import keys_at_ranks, with_rank
 from gridwright.plans.shaping import small_table
 from gridwright.plans.skew import attach, salt, salted_join
 from gridwright.queries import inputs, joins, selections, trips
@@ -55,6 +55,20 @@ def test_a_key_with_few_enough_rows_but_too_many_pairs_is_split(spark):
     assert left.select(keys).distinct().count() >= 16
 
 
+def test_no_hot_key_stays_overloaded_however_many_and_heavy_they_are(spark):
+    rows = spark.range(900_000).selectExpr("id", "IF(id % 3 = 0, -1, id div 3 % 12000) AS key")
+    with session_settings(spark, {TASK_ROWS: "5"}):
+        salted, _, keys = salt(rows, rows.select("key").limit(1), ["key"], split_right=False)
+    assert salted.groupBy(keys).count().agg(F.max("count")).first()[0] < 25
+
+
+def test_keys_at_ranks_with_ties_and_buckets_that_are_cut_again(spark, any_size):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0.5D, sin(id)) AS x", "id")
+    ordered, ranks = tuples(rows), [0, 1, 17_000, 29_999]
+    assert keys_at_ranks(rows, ["x", "id"], len(ordered), ranks) == {rank: ordered[rank] for rank in ranks}
+    assert keys_at_ranks(rows, ["x"], len(ordered), ranks) == {rank: ordered[rank][:1] for rank in ranks}
+
+
 def test_row_sizes_count_strings_and_nested_arrays(spark):
     values = [(None, None), ("x" * 5000, None), ("", [[1.0] * 400] * 2)]
     rows = small_table(spark, values, "text string, nested array<array<double>>")
@@ -85,6 +99,17 @@ def test_range_filters_reach_the_scan(spark, data_root):
     assert "user_data" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (selections.range_boxes_contained, "GreaterThanOrEqual(x1,-90.01), GreaterThanOrEqual(x2,-90.01)"),
+        (selections.range_boxes_meeting, "Or(GreaterThanOrEqual(x1,-90.01),GreaterThanOrEqual(x2,-90.01))"),
+    ],
+)
+def test_windows_on_unordered_corners_reach_the_scan(spark, data_root, query, pushed):
+    assert pushed in plan_of(query(spark, str(data_root / "sf0.001")))
+
+
 def test_nearest_shapes_are_found_without_a_full_sort(spark, data_root):
     plan = plan_of(selections.knn_points(spark, str(data_root / "sf0.001")))
     assert "TakeOrderedAndProject" in plan
