@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.hotspots.cube import CELL, Cube
-from gridwright.plans.limits import task_rows
 from gridwright.plans.ordering import top_rows
 from gridwright.plans.shaping import pin
-from gridwright.plans.skew import attach
 
 # Two-sided 95% confidence.
 HOT_Z = 1.96
@@ -63,13 +61,13 @@ def to_block(cells: DataFrame, offsets: list[tuple[int, int, int]] = BLOCK) -> D
     return moved.withColumns({name: F.expr(f"{name} + _{name}") for name in CELL}).drop("_cx", "_cy", "_step")
 
 
-def block_sums(cube: Cube, empty_cells: bool = False, cells: DataFrame | None = None) -> DataFrame:
+def block_sums(cube: Cube, empty_cells: bool = False) -> DataFrame:
     """Each cell with the ``block_sum`` and the number of ``block_cells`` of its 3 x 3 x 3 block within the cube.
 
     Only non-empty cells send their value to their neighbours, so the work follows the data rather than
     the size of the cube, unless ``empty_cells`` are asked for too.
     """
-    sent = to_block(cube.cells if cells is None else cells).where(cube.holds())
+    sent = to_block(cube.cells).where(cube.holds())
     if empty_cells:
         sent = sent.union(cube.every_cell().selectExpr("*", "0L AS value", "true AS own"))
     sums = sent.groupBy(*CELL).agg(F.expr("sum(IF(own, value, NULL)) AS value"), F.sum("value").alias("block_sum"))
@@ -93,28 +91,5 @@ def score_every_cell(cube: Cube) -> DataFrame:
 def hottest(cube: Cube, k: int, population: Population | None = None, whole_numbers: bool = False) -> DataFrame:
     """The ``k`` non-empty cells of highest score with their ``place``; ties go to the lower step, cx and cy."""
     population = population or Population.of(cube)
-    is_large = cube.n_filled > max(k, len(BLOCK), task_rows(cube.cells.sparkSession) // len(BLOCK))
-    blocks = block_sums(cube, cells=_around_contenders(cube, k, population) if is_large and not whole_numbers else None)
-    scored = with_z(blocks, population, whole_numbers).where("z IS NOT NULL")
+    scored = with_z(block_sums(cube), population, whole_numbers).where("z IS NOT NULL")
     return top_rows(scored, k, [F.col("z").desc(), "step", "cx", "cy"])
-
-
-def _around_contenders(cube: Cube, k: int, population: Population) -> DataFrame:
-    """The cells that can add to one of the ``k`` best blocks, which in a skewed cube are few.
-
-    The k-th best block scores at least what the k-th largest value would score alone. That takes a
-    certain sum, so such a block has a cell with a 27th of that sum, and all its cells are within two of
-    that one. Other blocks may lose cells here, which only lowers their losing scores.
-    """
-    [kth_value] = cube.cells.orderBy(F.col("value").desc()).limit(k).agg(F.min("value")).first()
-    smallest_block = math.prod(min(len(axis), 2) for axis in cube.axes)
-    spreads = {width: math.sqrt(width * (population.n - width)) for width in range(smallest_block, len(BLOCK) + 1)}
-    least_score = min((kth_value - population.mean * width) / spread for width, spread in spreads.items())
-    least_value = math.floor(min(least_score * spread / width + population.mean for width, spread in spreads.items()))
-    if least_value <= 1:
-        return cube.cells
-    tiles = cube.cells.where(F.col("value") >= least_value)
-    for name in CELL:
-        tiles = tiles.withColumn(f"{name}_tile", F.expr(f"explode(sequence(({name} - 2) >> 2, ({name} + 2) >> 2))"))
-    keys = {f"{name}_tile": F.shiftright(name, 2) for name in CELL}
-    return attach(cube.cells.withColumns(keys), tiles.select(*keys).distinct(), list(keys), "left_semi").drop(*keys)
