@@ -17,6 +17,7 @@ from gridwright.operators.ranges import PREDICATES
 from gridwright.queries.index import all_queries
 from gridwright.session import build_session
 from gridwright.sources.files import write_table
+from gridwright.sources.geometry_parts import load_parts
 from gridwright.sources.shape_files import TextSource, export_geojson, load_layer
 from gridwright.sources.shape_formats import FORMATS, READABLE_KINDS
 from gridwright.sources.spatial_store import SpatialStore
@@ -63,6 +64,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
     log.info("loaded %d shapes and quarantined %d lines", loaded.shapes.count(), loaded.quarantine.count())
 
 
+def parts(spark: SparkSession, args: Namespace) -> None:
+    """Split the geometries of a GeoJSON or WKT file into single points, lines and polygons."""
+    load_parts(spark, _input(args), args.output)
+
+
 def to_geojson(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a text file of points with one GeoJSON geometry per line."""
     export_geojson(load_layer(spark, "points", _input(args), args.output).shapes, args.output)
@@ -117,6 +123,17 @@ def distance_join(spark: SparkSession, args: Namespace) -> None:
     file_joins.distance_join_job(spark, args.kind, _input(args), centres, args.radius, args.output, args.partitions)
 
 
+def partition(spark: SparkSession, args: Namespace) -> None:
+    """Load a text file of shapes into OUTPUT/cells, split by the cells of a grid, for many later joins."""
+    file_joins.partition_job(spark, args.kind, _input(args), args.grid_type, args.partitions, args.output)
+
+
+def stored_join(spark: SparkSession, args: Namespace) -> None:
+    """List the shapes of a partitioned layer for each distinct window of a text file."""
+    windows = [TextSource(args.windows, args.windows_format, args.windows_offset)]
+    file_joins.stored_join_job(spark, args.input, windows, args.output, args.predicate, args.windows_kind)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of the standard tables and write its result as OUTPUT/NAME."""
     write_table(all_queries()[args.name](spark, args.input), args.output, args.name)
@@ -171,6 +188,9 @@ def _add_trip_jobs(add_job: Callable[..., ArgumentParser]) -> None:
 
 def _add_shape_jobs(add_job: Callable[..., ArgumentParser]) -> None:
     _add_layout(add_job(to_geojson))
+    job = add_job(parts)
+    job.add_argument("--format", choices=("geojson", "wkt"), required=True)
+    job.add_argument("--offset", type=int, default=0, help="field, from 0, that holds the WKT")
     _add_shape_input(add_job(load))
     _add_shape_input(add_job(store))
 
@@ -185,11 +205,13 @@ def _add_shape_jobs(add_job: Callable[..., ArgumentParser]) -> None:
 
 def _add_join_jobs(add_job: Callable[..., ArgumentParser]) -> None:
     job = _add_shape_input(add_job(join, "windows"), file_joins.DEFAULT_PARTITIONS)
-    _add_layout(job, prefix="windows-")
-    job.add_argument("--windows-kind", choices=("boxes", "polygons"), default="boxes")
-    job.add_argument("--predicate", choices=PREDICATES, default="contains")
+    _add_window_input(job)
     job.add_argument("--grid-type", choices=GRID_TYPES, help="also key the join by the cells of such a grid")
 
+    job = _add_shape_input(add_job(partition), file_joins.DEFAULT_PARTITIONS)
+    job.add_argument("--grid-type", choices=GRID_TYPES, default="rtree")
+    _add_window_input(add_job(stored_join, "windows"))
+
     job = _add_shape_input(add_job(distance_join, "centres"), file_joins.DEFAULT_PARTITIONS)
     _add_layout(job, prefix="centres-")
     job.add_argument("--radius", type=float, required=True)
@@ -202,6 +224,12 @@ def _add_shape_input(job: ArgumentParser, partitions: int | None = None) -> Argu
     return job
 
 
+def _add_window_input(job: ArgumentParser) -> None:
+    _add_layout(job, prefix="windows-")
+    job.add_argument("--windows-kind", choices=("boxes", "polygons"), default="boxes")
+    job.add_argument("--predicate", choices=PREDICATES, default="contains")
+
+
 def _add_layout(job: ArgumentParser, prefix: str = "") -> None:
     job.add_argument(f"--{prefix}format", choices=FORMATS, default="csv")
     job.add_argument(f"--{prefix}offset", type=int, default=0, help="field, from 0, where the geometry starts")

@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 NESTING = {"Point": 0, "MultiPoint": 1, "LineString": 1, "MultiLineString": 2, "Polygon": 2, "MultiPolygon": 3}
 
 _NUMBER = r"-?+[0-9][0-9.E+-]*+"
+_SIMPLE = "type: string, coordinates: variant"
+_GEOMETRY = f"{_SIMPLE}, geometries: array<struct<{_SIMPLE}>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def parse_line(line: Column) -> Column:
     """The line as a variant if it is exactly one JSON value, otherwise null.
 
     The parser stops after the first value. To notice text beyond it, the line is read as the first
-    element of a list that has to end with the line's own hash.
+    element of a list that has to end with the line's own hash. A variant cannot hold a key twice, so
+    of a line that repeats one, only the members that make up a geometry are read.
     """
-    seal = F.xxhash64(line).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), seal, F.lit('"]')))
+    needed = _read_sealed(line, f"{_GEOMETRY}, geometry: struct<{_GEOMETRY}>")
+    return F.coalesce(F.try_parse_json(_sealed(line)), F.to_variant_object(needed))
 
 
 def geometry(parsed: Column, line: Column) -> Column:
     """The geometry in the result of ``parse_line``: the object itself, or that of a Feature."""
-    complete = F.try_variant_get(parsed, "$[1]", "string") == F.xxhash64(line).cast("string")
+    complete = F.try_variant_get(parsed, "$[1].type", "string") == _seal(line)
     is_feature = F.try_variant_get(parsed, "$[0].type", "string") == "Feature"
     return F.when(complete & is_feature, F.try_variant_get(parsed, "$[0].geometry", "variant")).when(
         complete, F.try_variant_get(parsed, "$[0]", "variant")
@@ -61,11 +65,68 @@ def polygon_rings(shape: Column) -> Column:
     return F.transform(F.split(coordinates(shape, "Polygon"), between_rings), positions)
 
 
+def members(line: Column) -> Column:
+    """The ``coordinates`` of all geometries in a line, collections opened to any depth. A malformed one is null.
+
+    Collections are opened as text, a level at a time, so that keys may repeat at any depth.
+    """
+
+    def value(text: Column, name: str, data_type: str = "string") -> Column:
+        return F.from_json(text, f"{name} {data_type}")[name]
+
+    def objects(text: Column, name: str, around: str = "{}") -> Column:
+        are_objects = value(text, name, around.format("struct<type: string>")).isNotNull()
+        return F.when(are_objects, value(text, name, around.format("string")))
+
+    def opened(text: Column) -> Column:
+        is_collection = value(text, "type") == "GeometryCollection"
+        return F.when(is_collection, objects(text, "geometries", "array<{}>")).otherwise(F.array(text))
+
+    def checked(shape: Column) -> Column:
+        is_empty_point = (shape["type"] == "Point") & (F.to_json(shape["coordinates"]) == "[]")
+        return F.when(is_empty_point, "Point[]").otherwise(coordinates(F.to_variant_object(shape), *NESTING))
+
+    outermost = F.when(value(line, "type") == "Feature", objects(line, "geometry")).otherwise(line)
+    levels = F.regexp_extract_all(line, F.lit("GeometryCollection"), 0)
+    flat = F.aggregate(levels, F.array(outermost), lambda found, _: F.flatten(F.transform(found, opened)))
+    shapes = F.transform(flat, lambda text: F.from_json(text, f"struct<{_SIMPLE}>"))
+    return F.when(F.get(_read_sealed(line, "type: string"), 1)["type"] == _seal(line), F.transform(shapes, checked))
+
+
+def parts(text: Column) -> Column:
+    """The ``kind`` and ``paths`` of each point, line or polygon in checked coordinates."""
+
+    def found(kind: str, depth: int) -> Column:
+        def paths(part: Column) -> Column:
+            return F.transform(F.regexp_extract_all(part, F.lit(_nested(min(depth, 1))), 0), positions).alias("paths")
+
+        listed = F.regexp_extract_all(text, F.lit(_nested(depth)), 0)
+        return F.transform(listed, lambda part: F.struct(F.lit(kind).alias("kind"), paths(part)))
+
+    points_or_lines = F.when(text.contains("Point"), found("point", 0)).when(text.contains("Line"), found("line", 1))
+    return points_or_lines.otherwise(found("polygon", 2))
+
+
 def point_text(x: Column | str, y: Column | str) -> Column:
     """A Point geometry on one line, with enough digits to read back the same doubles."""
     return F.to_json(F.struct(F.lit("Point").alias("type"), F.array(x, y).alias("coordinates")))
 
 
+def _seal(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
+
+
+def _sealed(line: Column) -> Column:
+    return F.concat(F.lit("["), line, F.lit(',{"type":"'), _seal(line), F.lit('"}]'))
+
+
+def _read_sealed(line: Column, fields: str) -> Column:
+    """Some fields of the line and of its seal, or null if anything is wrong with them or with the syntax."""
+    text = F.concat(F.lit('{"items":'), _sealed(line), F.lit("}"))
+    read = F.from_json(text, f"items array<struct<{fields}>>, fault string", _STRICT)
+    return F.get(F.filter(F.array(read), lambda result: result["fault"].isNull()), 0)["items"]
+
+
 def _nested(depth: int) -> str:
     if depth == 0:
         return rf"\[{_NUMBER}(?:,{_NUMBER})++\]"

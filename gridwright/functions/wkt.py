@@ -38,6 +38,9 @@ _SIMPLE_GEOMETRY = "|".join(
 )
 _GEOMETRY = _whole_text(f"{_SIMPLE_GEOMETRY}|{_tagged('GEOMETRYCOLLECTION', _list_of(_SIMPLE_GEOMETRY))}")
 _POLYGON = _whole_text(f"POLYGON *+{_list_of(_PATH)}")
+# What is left of nested collections once every other geometry is a #, apart from the balance of the parentheses.
+_MEMBER = r"(?:GEOMETRYCOLLECTION *+\( *+)*+(?:#|GEOMETRYCOLLECTION ++EMPTY)(?: *+\))*+"
+_SKELETON = _whole_text(rf"{_MEMBER}(?: *+, *+{_MEMBER})*+")
 
 
 def positions(text: Column) -> Column:
@@ -51,6 +54,35 @@ def polygon_rings(text: Column) -> Column:
     return F.when(text.rlike(_POLYGON), F.transform(rings, _positions_in))
 
 
+def members(text: Column) -> Column:
+    """The texts of all geometries in one, collections opened to any depth; null if anything is malformed."""
+    member = F.lit(f"(?i){_SIMPLE_GEOMETRY}")
+    skeleton = F.regexp_replace(text, member, "#")
+
+    def deeper(depth: Column, sign: Column) -> Column:
+        return F.when(sign == "(", depth + 1).when(depth > 0, depth - (sign == ")").cast("int"))
+
+    is_balanced = F.aggregate(F.regexp_extract_all(skeleton, F.lit("[(),]"), 0), F.lit(0), deeper) == 0
+    return F.when(~text.contains("#") & skeleton.rlike(_SKELETON) & is_balanced, F.regexp_extract_all(text, member, 0))
+
+
+def parts(member: Column) -> Column:
+    """The ``kind`` and ``paths`` of each point, line or polygon of one of the ``members``."""
+
+    def found(kind: str, part_pattern: str, path_pattern: str) -> Column:
+        def paths(part: Column) -> Column:
+            return F.transform(F.regexp_extract_all(part, F.lit(f"(?i){path_pattern}"), 0), _positions_in)
+
+        listed = F.regexp_extract_all(member, F.lit(f"(?i){part_pattern}"), 0)
+        return F.transform(listed, lambda part: F.struct(F.lit(kind).alias("kind"), paths(part).alias("paths")))
+
+    return (
+        F.when(member.rlike(r"(?i)\A(MULTI)?POINT"), found("point", _POSITION, _POSITION))
+        .when(member.rlike(r"(?i)\A(MULTI)?LINE"), found("line", _PATH, _PATH))
+        .otherwise(found("polygon", _PATHS, f"{_PATH}|EMPTY"))
+    )
+
+
 def _positions_in(text: Column) -> Column:
     pair = F.lit(f"({DECIMAL}) ++({DECIMAL})")
     xs, ys = (F.regexp_extract_all(text, pair, group) for group in (1, 2))

@@ -16,6 +16,7 @@ from gridwright.operators.tagging import Grid
 from gridwright.operators.window_totals import with_totals
 from gridwright.plans.checkpoints import materialize, materialize_counted
 from gridwright.sources.files import write_table
+from gridwright.sources.gridded_store import GriddedStore
 from gridwright.sources.shape_files import TextSource, load_layer
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,8 @@ def join_job(
     if grid_type is None:
         pairs = spatial_join(shapes, frames, predicate)
     else:
-        pairs = Grid(GridBuilder(shapes, "line_id", partitions).build(grid_type)).join(shapes, frames, predicate)
+        cells = GridBuilder(shapes, "line_id", partitions).build_or_one_cell(grid_type)
+        pairs = Grid(cells).join(shapes, frames, predicate)
     return WindowSets(frames, write_table(pairs.select(WINDOW_ID, *shapes.columns), output, "members"), n_windows)
 
 
@@ -88,6 +90,30 @@ def distance_join_job(
     return WindowSets(frames, write_table(members, output, "members"), n_windows)
 
 
+def partition_job(
+    spark: SparkSession, kind: Kind, objects: Sequence[TextSource], grid_type: str, partitions: int, output: str
+) -> GriddedStore:
+    """Load the distinct shapes of the files and store them by grid cell in ``output/cells``."""
+    check_grid_type(grid_type)
+    shapes = materialize(_load_distinct(spark, kind, objects, output, "objects", partitions))
+    return GriddedStore.write(shapes, "line_id", grid_type, partitions, f"{output}/cells")
+
+
+def stored_join_job(
+    spark: SparkSession,
+    cells: str,
+    windows: Sequence[TextSource],
+    output: str,
+    predicate: str = "contains",
+    window_kind: Kind = "boxes",
+) -> WindowSets:
+    """Like ``join_job`` for objects that ``partition_job`` has stored. Only the cells that a window meets are read."""
+    store = GriddedStore.open(spark, cells)
+    frames, n_windows = _load_windows(spark, window_kind, windows, output)
+    members = store.join(frames, predicate).select(WINDOW_ID, *store.shapes.drop("grid_id").columns)
+    return WindowSets(frames, write_table(members, output, "members"), n_windows)
+
+
 def _load_distinct(
     spark: SparkSession, kind: Kind, sources: Sequence[TextSource], output: str, name: str, partitions: int | None
 ) -> DataFrame:

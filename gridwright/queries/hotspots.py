@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridwright import taxi
 from gridwright.hotspots import patterns, significance
+from gridwright.hotspots.autocorrelation import morans_i
 from gridwright.hotspots.cube import Cube, fitted_cube
 from gridwright.hotspots.scores import Population, block_sums, hottest, score_every_cell, with_z
 from gridwright.jobs.hotspot_report import save_cube
+from gridwright.operators.sampling import sample_stored_rows
 from gridwright.plans.checkpoints import work_folder
 from gridwright.queries import inputs
 from gridwright.taxi import CELLS_PER_DEGREE, REPORTED_HOT_SPOTS
 
 PREVIEW_SHARE = 0.1
+REACHES = range(1, 6)
 _CELL = ("cx", "cy", "step AS day")
 
 
@@ -56,7 +59,7 @@ def hotspot_dropoff_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the 50 hottest cells from a repeatable random tenth of the trips."""
-    sample = taxi.pickups(inputs.trips(spark, data_dir)).sample(fraction=PREVIEW_SHARE, seed=0)
+    sample = taxi.pickups(sample_stored_rows(inputs.trips(spark, data_dir), PREVIEW_SHARE, "trip_id"))
     return hottest(taxi.study_layout().cube(sample), REPORTED_HOT_SPOTS).selectExpr("place", *_CELL, "z AS est_z")
 
 
@@ -94,6 +97,11 @@ def emerging_hotspot_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.emerging_patterns(_month(spark, data_dir)).withColumnsRenamed(days)
 
 
+def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether pick-ups cluster at all, and at which size of neighbourhood most strongly, by Moran's I."""
+    return morans_i(_month(spark, data_dir), REACHES)
+
+
 def _month(spark: SparkSession, data_dir: str) -> Cube:
     return taxi.study_layout().cube(taxi.pickups(inputs.trips(spark, data_dir)))
 

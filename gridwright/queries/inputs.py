@@ -60,9 +60,10 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_files(
     spark: SparkSession, data_dir: str, folder: str, layers: Sequence[str], formats: Sequence[str]
 ) -> list[TextSource]:
-    """Restore the archived map files of some layers and formats into ``folder``."""
-    wanted = F.col("layer").isin(*layers) & F.col("file_format").isin(*formats)
-    return unpack_archive(read_table(spark, data_dir, "geo_lines").where(wanted), folder, f"{layers[0]}_files")
+    """Restore the archived map files of some formats and layers (all, if none is named) into ``folder``."""
+    wanted = F.col("file_format").isin(*formats) & (F.col("layer").isin(*layers) if layers else F.lit(True))
+    lines = read_table(spark, data_dir, "geo_lines").where(wanted)
+    return unpack_archive(lines, folder, f"{layers[0] if layers else 'map'}_files", empty_as=formats[0])
 
 
 def trip_files(spark: SparkSession, data_dir: str, folder: str) -> str:

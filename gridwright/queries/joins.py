@@ -1,19 +1,30 @@
 """Joins between the map layers."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridwright.jobs.grid_comparison import compare_grids
 from gridwright.operators import window_totals
 from gridwright.operators.joins import distance_join, overlapping_boxes, spatial_join, square_join, unmatched
 from gridwright.operators.nearest_join import nearest_join, snap_to_nearest
+from gridwright.operators.overlay import overlay
+from gridwright.operators.sampling import TooFewShapes
 from gridwright.operators.zones import assign_to_zones
-from gridwright.plans.shaping import spread
+from gridwright.plans.checkpoints import materialize, work_folder
+from gridwright.plans.shaping import small_table, spread
 from gridwright.queries import inputs
 from gridwright.queries.inputs import NEAR
+from gridwright.sources.gridded_store import GriddedStore
+
+log = logging.getLogger(__name__)
 
 JOINED_NEIGHBOURS = 5
 NEIGHBOUR_STRETCH = 1.25
-COMPARED_PARTITIONS = 20
+COMPARED_PARTITIONS = STORED_PARTITIONS = 20
+# A smaller share of a parcel is a sliver along a border that is meant to be shared.
+LEAST_SHARE = 1e-6
 
 
 def join_point_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +168,35 @@ def join_grid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     landmarks, windows = inputs.landmarks(spark, data_dir), inputs.postal_windows(spark, data_dir)
     compared = compare_grids(landmarks, windows, "point_id", "window_id", COMPARED_PARTITIONS)
     return compared.drop("seconds").withColumnRenamed("max_cell_shapes", "max_cell_points")
+
+
+def partition_once_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landmarks by grid cell once, then list those in each postal window, district and query circle."""
+    folder = work_folder(spark, "gridded-store")
+    try:
+        GriddedStore.write(inputs.landmarks(spark, data_dir), "point_id", "rtree", STORED_PARTITIONS, folder)
+    except TooFewShapes as error:
+        log.error("nothing is stored: %s", error)
+        return small_table(spark, [], "layer string, shape_id bigint, point_id bigint")
+    store = GriddedStore.open(spark, folder)
+    boxes, districts = materialize(inputs.postal_windows(spark, data_dir)), inputs.districts(spark, data_dir)
+    centres = inputs.query_points(spark, data_dir)
+
+    def listed(layer: str, shapes: DataFrame, id_column: str, pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs.select(id_column, "point_id"))
+        empty = shapes.select(id_column).join(pairs.select(id_column).distinct(), id_column, "left_anti")
+        everyone = pairs.unionByName(empty, allowMissingColumns=True)
+        return everyone.selectExpr(f"'{layer}' AS layer", f"{id_column} AS shape_id", "point_id")
+
+    answers = [
+        listed("box", boxes, "window_id", store.join(boxes)),
+        listed("polygon", districts, "district_id", store.join(districts)),
+        listed("circle", centres, "query_id", store.distance_join(centres, NEAR)),
+    ]
+    return reduce(DataFrame.union, answers)
+
+
+def polygon_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline, area and share of the ground that each parcel has in each district."""
+    parcels, districts = spread(inputs.parcels(spark, data_dir)), inputs.districts(spark, data_dir)
+    return overlay(parcels, districts, "parcel_id", "district_id").where(f"share > {LEAST_SHARE}")

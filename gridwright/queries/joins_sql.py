@@ -84,3 +84,10 @@ SELECT query_id, parcel_id, dist FROM {QUERY_POINTS} LEFT JOIN (
         SELECT * FROM {sql.polygon_distances(QUERY_POINTS, "parcels", "parcel_id")}
         QUALIFY dist <= min(dist) OVER (PARTITION BY x, y) + 1e-12)
     GROUP BY x, y) USING (x, y)"""
+
+POINTS_IN_THREE_LAYERS = f"""
+SELECT 'box' layer, window_id shape_id, point_id FROM {POSTAL_WINDOWS} LEFT JOIN ({POINTS_IN_WINDOWS}) USING (window_id)
+UNION ALL
+SELECT 'polygon', district_id, point_id FROM {_DISTRICTS} LEFT JOIN ({POINTS_IN_DISTRICTS}) USING (district_id)
+UNION ALL
+SELECT 'circle', query_id, point_id FROM {QUERY_POINTS} LEFT JOIN ({NEAR_POINTS}) USING (query_id)"""

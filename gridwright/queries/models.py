@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridwright import taxi
 from gridwright.models.categories import predict_categories
 from gridwright.models.centres import find_centres
+from gridwright.models.colocation import colocation
 from gridwright.models.demand import DemandModel, count_demand, with_actual
 from gridwright.models.density_clusters import find_clusters
 from gridwright.plans.checkpoints import materialize, materialize_measured, work_folder
@@ -18,6 +19,7 @@ from gridwright.sources.files import write_table
 log = logging.getLogger(__name__)
 
 MIN_CLUSTER_POINTS = 5
+BAND_WIDTH, BANDS = 1 / 4096, 8
 CENTRES = 20
 TRAINING_DAYS = (date(2015, 1, 1), date(2015, 1, 24))
 FORECAST_DAYS = (date(2015, 1, 25), date(2015, 1, 31))
@@ -29,6 +31,11 @@ def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered.select("point_id", "kind", "cluster_id")
 
 
+def category_colocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of landmark occur near each other, at eight distances from about 25 to 200 metres."""
+    return colocation(inputs.landmarks(spark, data_dir, "category"), BAND_WIDTH, BANDS)
+
+
 def pickup_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty centres of pick-up demand, saved as a table of sites for stands or for a Voronoi grid."""
     centres = find_centres(taxi.places(inputs.trips(spark, data_dir)), taxi.STUDY_AREA, CENTRES)

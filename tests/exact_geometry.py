@@ -56,6 +56,11 @@ def union_area(shapes):
     return float(sum(area for area, inside in _trapezoids([edges_of(rings) for rings in shapes]) if inside))
 
 
+def common_area(large, small):
+    pieces = _trapezoids([_within_x(large, small), edges_of(small)])
+    return float(sum(area for area, inside in pieces if len(inside) == 2))
+
+
 def mismatched_area(rings, shapes):
     """The area that belongs to only one of a polygon and the union of the shapes."""
     pieces = _trapezoids([edges_of(shape) for shape in (rings, *shapes)])

@@ -32,6 +32,26 @@ def read_wkt(text):
     return shape
 
 
+def read_parts(text, file_format):
+    """The ``(kind, paths)`` of all points, lines and polygons that are not empty, out of collections of any depth."""
+    if file_format == "wkt":
+        tokens = [*re.findall(r"[(),]|[^ (),]+", text.upper()), "<end>"]
+        members = _wkt_members(tokens)
+        _require(tokens == ["<end>"])
+    else:
+        value = json.loads(text, parse_constant=_reject)
+        _require(isinstance(value, dict))
+        members = _json_members(value.get("geometry") if value.get("type") == "Feature" else value)
+    parts = []
+    for name, content in members:
+        singles = content if name.startswith("Multi") else [content]
+        if name.endswith("Point"):
+            parts += [("point", [[position]]) for position in positions_in(content)]
+        else:
+            parts += [("polygon", single) if name.endswith("Polygon") else ("line", [single]) for single in singles]
+    return [(kind, paths) for kind, paths in parts if positions_in(paths)]
+
+
 def positions_in(content):
     return [content] if isinstance(content, tuple) else [point for part in content for point in positions_in(part)]
 
@@ -45,6 +65,21 @@ def _require(condition):
         _reject("malformed geometry")
 
 
+def _json_members(value):
+    _require(isinstance(value, dict))
+    if value.get("type") != "GeometryCollection":
+        return [] if (value.get("type"), value.get("coordinates")) == ("Point", []) else [_json_geometry(value)]
+    _require(isinstance(value.get("geometries"), list))
+    return [member for inner in value["geometries"] for member in _json_members(inner)]
+
+
+def _wkt_members(tokens):
+    if tokens[0] != "GEOMETRYCOLLECTION":
+        return [_wkt_geometry(tokens)]
+    tokens.pop(0)
+    return [member for inner in _wkt_list(tokens, lambda: _wkt_members(tokens)) for member in inner]
+
+
 def _json_geometry(value):
     _require(isinstance(value, dict) and value.get("type") in list(DEPTHS))
     return value["type"], _json_content(value.get("coordinates"), DEPTHS[value["type"]])

@@ -102,9 +102,17 @@ def test_joins(run, written, caplog):
     assert written("members", "window_line_id", "line_id") == [(1, 1), (1, 5), (2, 1), (2, 3), (3, 5), (4, 3)]
 
 
+def test_joins_with_a_layer_that_was_partitioned_once(run, written):
+    run(f"partition @/points.tsv @/stored {POINTS} --grid-type equalgrid --partitions 2")
+    run("stored-join @/stored/cells @/windows.csv @/out")
+    assert written("members", "window_line_id", "line_id") == [(1, 1), (3, 1), (3, 3), (3, 5)]
+
+
 def test_conversions(run, written):
+    run("parts @/polygons.wkt @/out --format wkt")
+    assert written("parts", "line_id", "kind", "max_x") == [(1, "polygon", 6)]
     run("to-geojson @/points.tsv @/exported --format tsv --offset 1")
-    run("load @/exported/geojson/v00001 @/out --kind points --format geojson")
+    run("load @/exported/geojson @/out --kind points --format geojson")
     assert written("points", "x", "y") == [(-3, 2), (1, 1), (1, 1), (5, 5)]
 
 

@@ -11,9 +11,10 @@ from gridwright.geometry import BOUNDS, Box
 from gridwright.jobs.grid_comparison import compare_grids
 from gridwright.operators.grids import GRID_TYPES, GridBuilder
 from gridwright.operators.joins import spatial_join
-from gridwright.operators.sampling import draw, sample_size
+from gridwright.operators.sampling import TooFewShapes, draw, sample_size
 from gridwright.operators.tagging import OVERFLOW, Grid
 from gridwright.queries import grids, inputs_sql, joins, joins_sql
+from gridwright.sources.gridded_store import GriddedStore
 from gridwright.sources.spatial_store import SpatialStore
 from tests.exact_geometry import bounds_meet, bounds_of
 from tests.helpers import boxes_of, points_of, sql_rows, tuples
@@ -103,8 +104,10 @@ def test_quadtree(spark, tables):
 
 
 def test_sample_sizes(caplog):
-    assert [sample_size(count, 2) for count in (400, 1010, 100_000)] == [4, 8, 1000]
-    assert sample_size(39_999, 20) == 0
+    assert [sample_size(count, 2) for count in (400, 1010, 100_000)] == [4, 10, 1000]
+    assert sample_size(1010, 2, multiple_of=4) == 8
+    assert [sample_size(count, 20) for count in (1999, 2000)] == [0, 20]
+    assert sample_size(39_999, 20, multiple_of=400) == 0
     assert "one cell must serve" in caplog.text
     with pytest.raises(ValueError, match="cannot divide"):
         sample_size(20, 20)
@@ -152,6 +155,40 @@ def test_a_small_layer_gets_one_cell_and_unknown_grid_types_are_refused(spark):
         builder.build("honeycomb")
 
 
+def test_the_grid_asked_for_is_built_and_too_many_partitions_are_refused(spark, caplog):
+    points = spark.range(2500).selectExpr("id", "sin(id) AS x", "cos(3 * id) AS y")
+    assert [GridBuilder(points, "id", 20).build(grid_type).count() for grid_type in GRID_TYPES] == [16, 20, 20, 20]
+    assert GridBuilder(points, "id", 2000).build("equalgrid").count() == 44 * 44
+    with pytest.raises(TooFewShapes):
+        GridBuilder(points, "id", 2500).build("equalgrid")
+    assert GridBuilder(points, "id", 2500).build_or_one_cell("rtree").count() == 1
+    assert "cannot divide 2500 shapes" in caplog.text
+
+
+def test_a_stored_layer_is_joined_from_the_cells_that_the_windows_meet(spark, tmp_path):
+    lattice = spark.range(10_000).selectExpr("id", "double(id % 100) AS x", "double(id div 100) AS y")
+    with pytest.raises(TooFewShapes):
+        GriddedStore.write(lattice.limit(9), "id", "rtree", 9, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        GriddedStore.open(spark, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+    GriddedStore.write(lattice, "id", "rtree", 9, str(tmp_path))
+    store = GriddedStore.open(spark, str(tmp_path))
+    assert tuples(store.grid, "grid_type", "sample_size") == [("rtree", 100)] * 9
+    assert store.shapes.count() == 10_000
+    windows = boxes_of(spark, [(-1, -1, 12, 12), (200, 200, 300, 300)], "window")
+    assert tuples(store.join(windows), "window", "id") == tuples(spatial_join(lattice, windows), "window", "id")
+    assert {path.split("/")[-2] for path in store.near(windows).inputFiles()} == {"grid_id=0", "grid_id=-1"}
+
+
+def test_grid_comparison_on_a_layer_large_enough_for_real_grids(spark, data_root):
+    rows = {row.grid_type: row for row in joins.join_grid_comparison(spark, str(data_root / "sf0.1")).collect()}
+    counts = [n_points for _, n_points, _ in sql_rows(data_root / "sf0.1", joins_sql.POINTS_PER_WINDOW)]
+    assert {row[1:4] for row in rows.values()} == {(len(counts), counts.count(0), sum(counts))}
+    assert (rows.pop("none").n_cells, rows.pop("equalgrid").n_cells) == (1, 16)
+    assert len(rows) == 3 and all(15 <= row.n_cells <= 25 for row in rows.values())
+
+
 def test_grid_comparison(spark, tables):
     counts = [n_points for _, n_points, _ in sql_rows(tables, joins_sql.POINTS_PER_WINDOW)]
     answer = len(counts), counts.count(0), sum(counts), 1, len(landmarks(tables))

@@ -7,15 +7,17 @@ from itertools import combinations, product
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from gridwright.hotspots import patterns, significance
+from gridwright.hotspots.autocorrelation import morans_i
 from gridwright.hotspots.cube import Cube
 from gridwright.hotspots.scores import Population, hottest
 from gridwright.plans.shaping import small_table
 from gridwright.queries import hotspots, hotspots_sql, inputs_sql, trips
 from tests.exact_geometry import components
-from tests.helpers import assert_same_rows, sql_rows, tuples
+from tests.helpers import assert_same_rows, session_settings, sql_rows, tuples
 
 AXES = range(-6, 6), range(40, 50), range(1, 9)
 
@@ -42,8 +44,9 @@ def all_scores(tables):
 
 
 @pytest.mark.parametrize("with_empty_cells", [True, False])
-def test_hottest_cells(spark, any_size, with_empty_cells):
-    counts, cells = skewed_counts(1), set(product(*AXES))
+@pytest.mark.parametrize("refunds", [{}, {(3, 44, 4): -9000, (-2, 47, 7): -700}], ids=["counts", "negative"])
+def test_hottest_cells(spark, any_size, with_empty_cells, refunds):
+    counts, cells = skewed_counts(1) | refunds, set(product(*AXES))
     values = np.array([counts.get(cell, 0) for cell in (cells if with_empty_cells else counts)])
     n, scores = len(values), {}
     for cell in counts:
@@ -65,6 +68,27 @@ def test_equal_counts_have_no_hot_spots_and_huge_ones_do_not_overflow(spark):
     assert_same_rows(tuples(hottest(huge, 5), *ranking), tuples(hottest(plain, 5), *ranking))
 
 
+def test_the_preview_does_not_depend_on_input_splits(spark, data_root, tmp_path):
+    pq.write_table(pq.read_table(data_root / "sf0.01" / "taxi_trips.parquet"), tmp_path / "taxi_trips.parquet", 1000)
+    whole = tuples(hotspots.approx_hotspots(spark, str(tmp_path)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        assert tuples(hotspots.approx_hotspots(spark, str(tmp_path))) == whole != []
+
+
+def test_morans_i_equals_its_definition(spark):
+    counts, cells, expected = skewed_counts(3), np.array(list(product(*AXES))), []
+    values, n = np.array([counts.get(cell, 0) for cell in product(*AXES)]), len(cells)
+    deviations, apart = values - values.mean(), np.abs(cells[:, None] - cells).max(axis=2)
+    for reach in range(1, 6):
+        linked = (0 < apart) & (apart <= reach)
+        links, squares, mean = int(linked.sum()), int((linked.sum(axis=1) ** 2).sum()), -1 / (n - 1)
+        moran = float(n * (deviations @ linked @ deviations) / (links * deviations @ deviations))
+        variance = (2 * n * n * links - 4 * n * squares + 3 * links**2) / ((n * n - 1) * links**2) - mean**2
+        expected.append((reach, links, moran, (moran - mean) / math.sqrt(variance)))
+    assert_same_rows(morans_i(cube_of(spark, counts), range(1, 6)).collect(), expected)
+    assert morans_i(cube_of(spark, {}), range(1, 6)).isEmpty()
+
+
 def test_significant_cells(spark, tables):
     scores = all_scores(tables)
     ranked = sorted((1 - NormalDist().cdf(z), cell, z) for cell, (_, z) in scores.items())

@@ -2,18 +2,24 @@
 
 import gzip
 import json
+from contextlib import suppress
+from functools import reduce
 
 import pytest
 
-from gridwright.geometry import BOUNDS, POSITION
+from gridwright.functions.shapes import extent_aggregates
+from gridwright.geometry import BOUNDS, POSITION, Box, Point
+from gridwright.jobs.file_queries import nearest_job, range_job
 from gridwright.plans.shaping import small_table
 from gridwright.queries import inputs_sql, readers
-from gridwright.sources.files import latest_version
+from gridwright.sources import lines as text_lines
+from gridwright.sources.files import read_latest
+from gridwright.sources.geometry_parts import load_parts
 from gridwright.sources.lines import read_lines, write_numbered
 from gridwright.sources.shape_files import TextSource, export_geojson, load_layer
 from gridwright.sources.shape_formats import parse_shapes
 from tests import plain_parsers
-from tests.helpers import points_of, session_settings, sql_rows, tuples
+from tests.helpers import assert_same_rows, points_of, session_settings, sql_rows, tuples
 
 SHAPE_COLUMNS = {"points": POSITION, "boxes": BOUNDS, "polygons": ("rings",)}
 LONG_RING = [(n, n % 7) for n in range(20_000)] + [(0, 0)]
@@ -64,6 +70,12 @@ ODD_GEOJSON = [
     '{"type":"Point","coordinates":[1,1e999]}',
     '{"type":"Point","coordinates":[[1,2]]}',
     '{"type":"Feature","properties":{"coordinates":[8,9]},"geometry":{"type":"Point","coordinates":[1,2]}}',
+    '{"type":"Feature","properties":{"a":1,"a":2},"geometry":{"type":"Point","coordinates":[0.1,2e-3]}}',
+    '{"type":"Polygon","a":1,"a":{"type":1,"type":2},"coordinates":[[[0,0],[4,0],[0,4],[0,0]]]}',
+    '{"type":"GeometryCollection","geometries":[{"a":1,"a":2,"type":"Point","coordinates":[1,2]}]}',
+    '{"type":"Point","a":1,"a":2,"coordinates":"[1,2]"}',
+    '{"type":"Point","a":1,"a":tru,"coordinates":[1,2]}',
+    '{"type":"Point","a":1,"a":2,"coordinates":[1,2]},{}',
     '{"type":"Feature","geometry":null}',
     '{"type":"FeatureCollection","features":[]}',
     '{"type":"LineString","coordinates":[]}',
@@ -150,6 +162,55 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         assert tuples(read_lines(spark, str(tmp_path)), "line_id", "line_text") == list(enumerate(lines, 1))
 
 
+def test_range_and_nearest_store_little_more_than_their_answer(spark, tmp_path, monkeypatch):
+    lines = ["broken" if n % 700 == 5 else f"{n % 1000},0" for n in range(1, 6001)]
+    (tmp_path / "in").mkdir()
+    for name, start, stop in (("a", 0, 4000), ("b", 4000, 4003), ("c", 4003, 4010), ("d", 4010, 6000)):
+        (tmp_path / "in" / name).write_text("\n".join(lines[start:stop]))
+    sources, output, stored, store = [TextSource(str(tmp_path / "in"))], str(tmp_path), [], text_lines.materialize
+    monkeypatch.setattr(text_lines, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
+        matches = range_job(spark, "points", sources, Box(7, 0, 7, 0), output)
+        assert tuples(matches, "line_id", "user_data") == [(n, "7,0") for n in range(7, 6000, 1000)]
+        found = nearest_job(spark, "points", sources, Point(7, 0), 8, output, partitions=20)
+        assert tuples(found, "place", "line_id") == list(enumerate([*range(7, 6000, 1000), 6, 8], 1))
+    assert tuples(read_latest(spark, output, "quarantine"), "line_id") == [(n,) for n in range(5, 6000, 700)]
+    assert len(stored) == 2 and all(rows.count() < 200 for rows in stored)
+
+
+def expected_parts(lines):
+    for line_id, text, file_format in lines:
+        with suppress(ValueError):
+            for number, (kind, paths) in enumerate(plain_parsers.read_parts(text, file_format)):
+                xs, ys = zip(*plain_parsers.positions_in(paths))
+                yield line_id, number, kind, paths, min(xs), min(ys), max(xs), max(ys)
+
+
+@pytest.mark.parametrize("file_format", ["wkt", "geojson"])
+def test_parts_of_odd_geometries_in_nested_collections(spark, tmp_path, file_format):
+    if file_format == "wkt":
+        texts = [*ODD_WKT, "POINT (1 2), POINT (3 4)", "POINT (1 2))", "#", "MULTIPOLYGON (EMPTY, ((1 2), EMPTY))"]
+        wrapper = "GeometryCollection( MULTIPOINT (7 7, EMPTY, (8 9)),%s)"
+    else:
+        texts = [*ODD_GEOJSON, '{"type":"Point","coordinates":[]}', '{"type":"GeometryCollection","geometries":[]}']
+        wrapper = '{"geometries":[%s,{"type":"MultiPoint","coordinates":[[7,7],[8,9]]}],"type":"GeometryCollection"}'
+    short = [text for text in texts if len(text) < 1000]
+    texts += [reduce(lambda inner, _: wrapper % inner, range(depth), text) for depth in (1, 2, 30) for text in short]
+    (tmp_path / "mixed.txt").write_text("\n".join(texts))
+    parts = load_parts(spark, [TextSource(str(tmp_path / "mixed.txt"), file_format)], str(tmp_path))
+    assert_same_rows(parts.collect(), list(expected_parts((n, text, file_format) for n, text in enumerate(texts, 1))))
+    bounds, bad = (tuples(read_latest(spark, str(tmp_path), name)) for name in ("bounds", "quarantine"))
+    assert bounds == tuples(parts.groupBy("line_id").agg(*extent_aggregates(Box.columns())))
+    assert len(bounds) + len(bad) == len(texts)
+
+
+def test_parts_of_the_archived_map_files(spark, tables):
+    text = "IF(file_format = 'wkt', coalesce(string_split(line_text, chr(9))[field_offset + 1], ''), line_text)"
+    wanted = "file_format IN ('wkt', 'geojson')"
+    lines = sql_rows(tables, f"SELECT line_id, {text}, file_format FROM geo_lines WHERE {wanted}")
+    assert_same_rows(readers.geometry_parts_job(spark, str(tables)).collect(), list(expected_parts(lines)))
+
+
 def test_numbered_files_keep_every_character(spark, tmp_path):
     lines = [(-4, ""), (7, "\ttabs\t\t"), (8, " padéd  "), (9, '"quoted\\')]
     path = write_numbered(small_table(spark, lines, "line_id bigint, line_text string"), str(tmp_path), "lines")
@@ -158,10 +219,11 @@ def test_numbered_files_keep_every_character(spark, tmp_path):
 
 def test_exported_points_read_back_exactly_also_after_a_rerun(spark, tmp_path):
     positions = [(0.1 + 0.2, -1 / 3), (5e-324, 1.7976931348623157e308), (1, 2), (1, 2)]
-    export_geojson(points_of(spark, [(9, 9)] * 20), str(tmp_path))
-    export_geojson(points_of(spark, positions), str(tmp_path))
-    exported = TextSource(latest_version(spark, f"{tmp_path}/geojson"), "geojson")
-    loaded = load_layer(spark, "points", [exported], str(tmp_path))
+    for count in (3, 4, 4):
+        export_geojson(points_of(spark, positions[:count]), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        export_geojson(points_of(spark, [(9, 9)] * 20), str(tmp_path))
+    loaded = load_layer(spark, "points", [TextSource(f"{tmp_path}/geojson", "geojson")], str(tmp_path))
     assert tuples(loaded.lines, "x", "y") == sorted(positions)
 
 
