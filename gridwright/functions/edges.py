@@ -30,12 +30,14 @@ def turn(e: str, x: str, y: str) -> str:
     The sign is exact. Plain doubles serve unless their products nearly cancel (after Shewchuk, 1997). The other
     case makes a long expression, so callers that need many turns loop over one copy of it.
     """
-    rounded, x1, y1, x2, y2 = _rounded_turn(e, x, y), f"{e}.x1", f"{e}.y1", f"{e}.x2", f"{e}.y2"
-    return first_that_applies(
-        (f"abs({rounded}) >= {_TRUSTED_SHARE} * abs(({x2} - {x1}) * ({y} - {y1}))", rounded),
-        (f"{x} = {x2} AND {y} = {y2}", "0D"),
-        otherwise=dot_product([x1, x2, x, f"-{x2}", f"-({x})", f"-{x1}"], [y2, y, y1, y1, y2, y]),
-    )
+    x1, y1, x2, y2 = f"{e}.x1", f"{e}.y1", f"{e}.x2", f"{e}.y2"
+    exact = dot_product([x1, x2, x, f"-{x2}", f"-({x})", f"-{x1}"], [y2, y, y1, y1, y2, y])
+    return f"IF({_rounding_is_harmless(e, x, y)}, {_rounded_turn(e, x, y)}, {exact})"
+
+
+def _rounding_is_harmless(e: str, x: str, y: str) -> str:
+    product = f"({e}.x2 - {e}.x1) * ({y} - {e}.y1)"
+    return f"(abs({_rounded_turn(e, x, y)}) >= {_TRUSTED_SHARE} * abs({product}) OR {x} = {e}.x2 AND {y} = {e}.y2)"
 
 
 def _rounded_turn(e: str, x: str, y: str) -> str:
@@ -50,20 +52,19 @@ class Turns(NamedTuple):
     f_start: str
     f_end: str
 
-    @classmethod
-    def of(cls, e: str, f: str) -> "Turns":
-        return cls(*(turn(line, f"{ends}.x{n}", f"{ends}.y{n}") for ends, line in ((e, f), (f, e)) for n in (1, 2)))
-
     @staticmethod
     def array(e: str, f: str) -> str:
         """The four turns as an array, which ``Turns.listed`` takes apart."""
-        probes = (
-            f"struct({line}.x1, {line}.y1, {line}.x2, {line}.y2, {ends}.x{n} AS x, {ends}.y{n} AS y)"
-            for ends, line in ((e, f), (f, e))
-            for n in (1, 2)
-        )
+        probes = (f"struct({a}.x1, {a}.y1, {a}.x2, {a}.y2, {x} AS x, {y} AS y)" for a, x, y in _lines_and_ends(e, f))
         return f"transform(array({', '.join(probes)}), probe -> {turn('probe', 'probe.x', 'probe.y')})"
 
+    @staticmethod
+    def compiled_array(e: str, f: str) -> str:
+        """The same for use outside lambdas, where Spark generates code for all but the pairs in doubt."""
+        harmless = " AND ".join(_rounding_is_harmless(*probe) for probe in _lines_and_ends(e, f))
+        rounded = ", ".join(_rounded_turn(*probe) for probe in _lines_and_ends(e, f))
+        return f"IF({harmless}, array({rounded}), {Turns.array(e, f)})"
+
     @classmethod
     def listed(cls, array: str) -> "Turns":
         return cls(*(f"{array}[{n}]" for n in range(4)))
@@ -78,6 +79,10 @@ class Turns(NamedTuple):
         return f"signum({self.f_start}) * signum({self.f_end})"
 
 
+def _lines_and_ends(e: str, f: str) -> list[tuple[str, str, str]]:
+    return [(line, f"{ends}.x{n}", f"{ends}.y{n}") for ends, line in ((e, f), (f, e)) for n in (1, 2)]
+
+
 def bounds(e: str) -> SqlBox:
     xs, ys = f"({e}.x1, {e}.x2)", f"({e}.y1, {e}.y2)"
     return SqlBox(f"least{xs}", f"least{ys}", f"greatest{xs}", f"greatest{ys}")

@@ -47,7 +47,7 @@ def crosses_itself(rings: str = "rings") -> Column:
     return F.expr(f"exists({strip_index_sql(rings)}.strips, strip -> {crossing})")
 
 
-def plain_winding(rings: str, edges: str) -> Column:
+def plain_winding(rings: str = "rings", edges: str = "edges") -> Column:
     """1 for one anticlockwise ring that is plainly simple, -1 for a clockwise one, and 0 for any other polygon.
 
     A ring is plainly simple if it goes once around the mean of its corners and never turns back.
@@ -106,7 +106,7 @@ def polygon_relations(outer: str, inner_rings: str, inner_bounds: SqlBox, relati
         "contains": f"""CASE
             WHEN NOT forall(sides, e -> {edge.locate(outer, "e.x1", "e.y1")} >= 0D) THEN false
             WHEN NOT ({reaches_border}) THEN true
-            ELSE NOT ({_leaves("sides", outer)} OR {_is_cut_by("sides", "near")}) END""",
+            ELSE NOT {_sticks_out("sides", outer, "near")} END""",
     }
 
     def flags(values: dict[str, str]) -> str:
@@ -127,25 +127,25 @@ def _any_vertex_within(a: str, b: str, box: SqlBox) -> str:
     return f"exists({a}, e -> {box.holds('e.x1', 'e.y1')} AND {edge.locate(b, 'e.x1', 'e.y1')} >= 0D)"
 
 
-def _leaves(inner: str, outer: str) -> str:
-    """Some stretch of an inner edge is outside the outer polygon, or has the inner one on a side that is."""
-    uncovered_side = f"({_sides('inner_events')} & ~{_sides('outer_events')}) != 0"
-    adrift = f"{_sides('outer_events')} = 0 AND {_edges_along('outer_events')} = 0"
-    return _any_stretch(inner, inner, outer, f"{uncovered_side} OR ({adrift})")
+def _sticks_out(inner: str, outer: str, border: str) -> str:
+    """Walk the inner edges and the outer ``border`` near them, and look just after every event on the way.
 
-
-def _is_cut_by(inner: str, outer: str) -> str:
-    """Some stretch of the outer border runs through the inner polygon. An edge that is drawn twice is no border."""
-    through = f"{_sides('inner_events')} = {LEFT | RIGHT} AND {_edges_along('outer_events')} % 2 = 1"
-    return _any_stretch(outer, inner, outer, through)
-
-
-def _any_stretch(walked: str, inner: str, outer: str, condition: str) -> str:
-    """Whether ``condition`` holds just after some event on one of the ``walked`` edges."""
-    found = f"exists(concat(inner_events, outer_events), here -> {_HERE} < 1D AND ({condition}))"
-    found = let("outer_events", edge.side_events("e", outer), found)
-    found = let("inner_events", edge.side_events("e", inner), found)
-    return f"exists({walked}, e -> {edge.has_length('e')} AND {found})"
+    A stretch of an inner edge must not be outside the outer polygon, nor have the inner one on a side that is.
+    A stretch of the border must not run through the inner polygon; an edge that is drawn twice is no border.
+    """
+    of_inner, of_outer = "events[0]", "events[1]"
+    uncovered_side = f"({_sides(of_inner)} & ~{_sides(of_outer)}) != 0"
+    adrift = f"{_sides(of_outer)} = 0 AND {_edges_along(of_outer)} = 0"
+    through = f"{_sides(of_inner)} = {LEFT | RIGHT} AND {_edges_along(of_outer)} % 2 = 1"
+    fault = f"IF(nth < size({inner}), {uncovered_side} OR {adrift}, {through})"
+    events = f"transform(both_shapes, shape -> {edge.side_events('e', 'shape')})"
+    found = let("events", events, f"exists(flatten(events), here -> {_HERE} < 1D AND {fault})")
+    walk = f"transform(concat({inner}, {_bare(border)}), (e, nth) -> {edge.has_length('e')} AND {found})"
+    return let("both_shapes", f"array({inner}, {_bare(outer)})", f"array_contains({walk}, true)")
+
+
+def _bare(edges: str) -> str:
+    return f"transform({edges}, e -> struct(e.x1, e.y1, e.x2, e.y2))"
 
 
 def _sides(events: str) -> str:

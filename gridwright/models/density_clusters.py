@@ -2,7 +2,8 @@
 
 Cells are so small that all points of one are near each other. A dense cell, one with enough points,
 is thus all cores and acts as one node of the graph. Neighbours are listed only for the positions in
-the other cells, which have few points each, so the work stays linear however crowded a place is.
+the other cells, which have few points each, so one crowded place costs linear work. Only two crowds
+that barely miss each other are compared point by point, in a salted join.
 """
 
 from pyspark.sql import DataFrame

@@ -25,9 +25,9 @@ from gridwright.operators import outlines
 from gridwright.operators.cell_join import WINDOW_BOUNDS, JoinProfile, bounds_join
 from gridwright.operators.components import connected_components
 from gridwright.operators.layers import distinct_shapes
-from gridwright.plans.checkpoints import materialize
-from gridwright.plans.limits import broadcast_bytes, shuffle_partitions
-from gridwright.plans.shaping import pin, small_table
+from gridwright.plans.checkpoints import materialize, materialize_measured
+from gridwright.plans.limits import shuffle_partitions, task_rows
+from gridwright.plans.shaping import pin, small_table, spread
 from gridwright.plans.skew import Lookup
 
 # More polygons of one size than this on a spot of that size are a crowd, which is merged in teams of about this many.
@@ -63,16 +63,7 @@ def connected_pieces(layer: DataFrame, id_column: str) -> DataFrame:
 def _union(layer: DataFrame, id_column: str, by: Sequence[str]) -> DataFrame:
     # As a struct, a group whose values are null still joins with itself.
     grouped = layer.withColumns({"_group": F.struct(*by), "piece_id": F.col(id_column).cast("bigint")})
-    return _pieces(_merge_crowds(_indexed(distinct_shapes(grouped, "piece_id", "n_polygons", within=["_group"]))))
-
-
-def _indexed(shapes: DataFrame) -> DataFrame:
-    edged = pin(shapes, edges=F.expr(edge.of_rings("rings", no=strips.EDGE_NUMBER)), edge_index=strips.strip_index())
-    return _numbered(edged.withColumn("winding", polygons.plain_winding("rings", "edges")))
-
-
-def _numbered(shapes: DataFrame) -> DataFrame:
-    return materialize(shapes.withColumn("_shape", F.monotonically_increasing_id()))
+    return _pieces(_merge_crowds(materialize(distinct_shapes(grouped, "piece_id", "n_polygons", within=["_group"]))))
 
 
 def _merge_crowds(shapes: DataFrame) -> DataFrame:
@@ -87,18 +78,22 @@ def _merge_crowds(shapes: DataFrame) -> DataFrame:
         crowds = spotted.groupBy("_spot").count().where(f"_spot IS NOT NULL AND count > {CROWD}")
         crowds = Lookup(crowds, ["_spot"], crowded=F.sum("count"))
         if not 0 < (crowds.measured["crowded"] or 0) < 0.75 * before:
-            return _numbered(reduce(DataFrame.unionByName, settled, shapes)) if settled else shapes
+            return reduce(DataFrame.unionByName, settled, shapes)
         before, marked = crowds.measured["crowded"], crowds.attach_to(spotted)
         settled.append(marked.where("count IS NULL").select(*shapes.columns))
         team = F.expr(f"struct(_group, _spot, pmod(xxhash64(piece_id), ceil(count / {TEAM})))")
         merged = _pieces(marked.where("count IS NOT NULL").withColumn("_group", team), keep_lines=True)
-        merged = materialize(merged.select("_group._group", "piece_id", "n_polygons", "rings"))
-        shapes = _indexed(merged.withColumns(polygons.polygon_bounds()._asdict()))
+        merged = merged.select("_group._group", "piece_id", "n_polygons", "rings")
+        shapes = materialize(merged.withColumns(polygons.polygon_bounds()._asdict()))
 
 
 def _pieces(shapes: DataFrame, keep_lines: bool = False) -> DataFrame:
     """One row per set of touching shapes of a group. With ``keep_lines``, parts without area stay as flat rings."""
-    events = _events(shapes)
+    edges = F.expr(edge.of_rings("rings", no=strips.EDGE_NUMBER))
+    shapes = spread(shapes).withColumns({"_shape": F.monotonically_increasing_id(), "edges": edges})
+    shapes = shapes.withColumns({"edge_index": strips.strip_index(), "winding": polygons.plain_winding()})
+    shapes, measured = materialize_measured(shapes, most_edges=F.max(F.size("edges")))
+    events = _events(shapes, measured["most_edges"] or 0)
     contacts = (
         events.where(f"_shape != other AND cause IN ({outlines.TOUCHES}, {outlines.ENCLOSES})")
         .groupBy("_shape", "other")
@@ -133,21 +128,26 @@ def _pieces(shapes: DataFrame, keep_lines: bool = False) -> DataFrame:
     return assembled.drop("component", "lines").unionByName(_as_pieces(involved.attach_to(shapes, "left_anti")))
 
 
-def _events(shapes: DataFrame) -> DataFrame:
-    """What the shapes of a group do along each other's edges, and those that are not simple along their own."""
+def _events(shapes: DataFrame, most_edges: int) -> DataFrame:
+    """What the shapes of a group do along each other's edges, and those that are not simple along their own.
+
+    A polygon of very many edges is copied, and each copy meets its share of the runs in a task of its own.
+    """
     starts = f"sequence(1, size(edges), {EDGES_PER_RUN})"
     run = f"explode(transform({starts}, start -> slice(edges, start, {EDGES_PER_RUN}))) AS run"
-    runs = shapes.selectExpr("_group", "_shape", "winding", run).selectExpr(
-        "*", *(f"array_{name[:3]}(run.{name[-1]}1 || run.{name[-1]}2) AS {name}" for name in BOUNDS)
-    )
-    windows = shapes.selectExpr("_group", "_shape AS other", "edge_index", *BOUNDS)
-    profile, spark = JoinProfile.measure(runs, windows), shapes.sparkSession
-    if profile.windows.n_bytes <= broadcast_bytes(spark):
-        # No shuffle of the join will deal out the runs of a large polygon.
-        runs = runs.repartition(shuffle_partitions(spark), "_shape", "min_x", "min_y")
+    bounds = {name: F.expr(f"array_{name[:3]}(run.{name[-1]}1 || run.{name[-1]}2)") for name in BOUNDS}
+    runs = pin(shapes.selectExpr("_group", "_shape", "winding", run), **bounds)
+    windows = shapes.selectExpr("_group", "_shape AS other", "edge_index", "size(edges) AS n_edges", *BOUNDS)
+    profile, wanted = JoinProfile.measure(runs, windows), F.expr("_shape != other OR winding = 0")
+    share = task_rows(shapes.sparkSession) // EDGES_PER_RUN + EDGES_PER_RUN
+    if most_edges > share:
+        copies, partitions = f"ceil(n_edges / {share})", shuffle_partitions(shapes.sparkSession)
+        windows = windows.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
+        windows, runs = windows.repartition(partitions, "other", "copy"), runs.repartition(partitions, *BOUNDS)
+        wanted &= F.expr(f"pmod(hash(run[0]), {copies}) = copy")
 
     def events(pairs: DataFrame) -> DataFrame:
-        edges = pairs.where("_shape != other OR winding = 0").withColumn("e", F.explode("run"))
+        edges = pairs.where(wanted).withColumn("e", F.explode("run"))
         return outlines.side_events(edges.where(edge.is_near("e", WINDOW_BOUNDS)), "edge_index")
 
     return materialize(bounds_join(runs, windows, ["_group"], events, profile))

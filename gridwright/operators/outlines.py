@@ -144,7 +144,8 @@ def _causes(edge_pairs: DataFrame) -> DataFrame:
             WHEN f_end = 0D THEN f.{axis}2 END AS vertex_{axis}"""
 
     return (
-        edge_pairs.selectExpr("*", *(f"{value} AS {name}" for name, value in Turns.of("e", "f")._asdict().items()))
+        edge_pairs.withColumn("turns", F.expr(Turns.compiled_array("e", "f")))
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in Turns.listed("turns")._asdict().items()))
         .selectExpr("*", f"explode({causes}) AS cause")
         .where("cause != 0")
         .selectExpr("*", vertex("x"), vertex("y"))

@@ -126,7 +126,7 @@ def test_merging_a_crowd_in_rounds_changes_no_piece(spark, monkeypatch):
 
 def test_the_work_on_a_crowd_grows_with_its_size_and_not_with_its_pairs(spark, monkeypatch):
     count, events, find_events = 1024, [], unions._events
-    monkeypatch.setattr(unions, "_events", lambda shapes: events.append(find_events(shapes)) or events[-1])
+    monkeypatch.setattr(unions, "_events", lambda *args: events.append(find_events(*args)) or events[-1])
     stairs = [[rectangle(n / count, n / count, n / count + 2, n / count + 2)] for n in range(count)]
     [row] = connected_pieces(polygons_of(spark, stairs), "id").collect()
     area = 4 + (count - 1) * (4 - (2 - 1 / count) ** 2)
