@@ -34,10 +34,10 @@ def range_job(
     """Write the shapes that match a window, with their source lines, to ``output/matches``."""
     check_predicate(predicate)
 
-    def judge(shapes: DataFrame) -> DataFrame:
+    def mark(shapes: DataFrame) -> DataFrame:
         return shapes.withColumn("wanted", matches_window(shapes, window, predicate))
 
-    sifted = sift_layer(spark, kind, sources, judge, partitions=partitions)
+    sifted = sift_layer(spark, kind, sources, mark, partitions=partitions)
     write_table(sifted.quarantine, output, "quarantine")
     matches = write_table(sifted.shapes, output, "matches")
     log.info("%d shapes match the window", matches.count())
@@ -55,10 +55,10 @@ def nearest_job(
 ) -> DataFrame:
     """Write the ``k`` shapes nearest to a point, with their source lines, to ``output/nearest``."""
 
-    def judge(shapes: DataFrame) -> DataFrame:
+    def mark(shapes: DataFrame) -> DataFrame:
         return with_distance(shapes, point).withColumns({"wanted": F.lit(False), "cost": distance_order(shapes)})
 
-    sifted = sift_layer(spark, kind, sources, judge, k, partitions)
+    sifted = sift_layer(spark, kind, sources, mark, k, partitions)
     write_table(sifted.quarantine, output, "quarantine")
     return write_table(top_rows(sifted.shapes, k, [distance_order(sifted.shapes), "line_id"]), output, "nearest")
 

@@ -12,7 +12,7 @@ from gridwright.hotspots.scores import Population, hottest
 from gridwright.plans.shaping import small_table
 from gridwright.sources.files import write_report, write_table
 from gridwright.sources.lines import read_lines
-from gridwright.sources.trip_files import parse_pickups, unreadable_lines
+from gridwright.sources.trip_files import first_line, parse_pickups, unreadable_lines
 from gridwright.taxi import CELLS_PER_DEGREE, REPORTED_HOT_SPOTS, STUDY_AREA, pickups
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def report_hot_spots(
     """
     started = time.monotonic()
     lines = read_lines(spark, path, numbered, parse_pickups, parse_once=True)
-    write_table(unreadable_lines(lines), output, "quarantine")
+    write_table(unreadable_lines(lines, first_line(lines)), output, "quarantine")
     cube, extent = fitted_cube(pickups(lines), CELLS_PER_DEGREE)
     corner = extent or STUDY_AREA
     best = hottest(cube, REPORTED_HOT_SPOTS, Population.of(cube, with_empty_cells=False), whole_numbers).selectExpr(

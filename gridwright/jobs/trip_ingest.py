@@ -7,7 +7,7 @@ from gridwright.plans.shaping import small_table
 from gridwright.sources.batch_tables import AppendTable
 from gridwright.sources.files import escape_glob, find, list_inputs, write_parquet
 from gridwright.sources.lines import read_lines
-from gridwright.sources.trip_files import TRIP_FIELDS, parse_trips
+from gridwright.sources.trip_files import TRIP_FIELDS, first_line, parse_trips
 from gridwright.taxi import in_study_area
 
 _SCHEMA = """line_id bigint, source_file string, line_text string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz,
@@ -38,7 +38,7 @@ class TripLoader:
             return 0
         header, last_id = ledger.agg(F.max("header"), F.max("last_line_id")).first()
         lines = read_lines(self.spark, list(map(escape_glob, files)), numbered, first_id=(last_id or 0) + 1)
-        header, number = header or _first_line(lines), self._next_load()
+        header, number = header or first_line(lines), self._next_load()
         classified = _classify(lines, header).hint("rebalance", *_SPLIT)
         [last_id] = write_parquet(classified, f"{self._lines}/load={number}", _SPLIT).agg(F.max("line_id")).first()
         entries = small_table(self.spark, [(file, header, last_id) for file in files], self._ledger.schema)
@@ -63,11 +63,6 @@ class TripLoader:
         return 1 + max((int(path.rsplit("=", 1)[1]) for path in find(self.spark, self._lines, "load=*")), default=-1)
 
 
-def _first_line(lines: DataFrame) -> str | None:
-    first = lines.select("line_id", "line_text").orderBy("line_id").first()
-    return first.line_text if first else None
-
-
 def _classify(lines: DataFrame, header: str | None) -> DataFrame:
     """Type the lines and give each its status. Good trips do not keep their text."""
     status = (

@@ -1,14 +1,14 @@
 """The union of polygons, as pieces of polygons that touch.
 
-1. Copies are combined. Where many different polygons crowd one spot, they are merged in small teams, round after
-   round, so that inner edges vanish before they can meet each other.
+1. Copies are combined. Where many different polygons crowd one spot, they are merged in small teams, again
+   and again, so that inner edges vanish before they can meet each other.
 2. One self-join brings runs of edges together with the polygons near them. Its events (see ``outlines``) tell
    both which polygons touch and where their edges are covered.
 3. A simple polygon that touches nothing is a piece as it stands. The others are cut into segments.
 
 Area and length are sums over segments. Only if the ``rings`` are selected are the segments of a piece gathered,
 since one row has to hold them. Decisions are exact, but the point where two edges cross is rounded to doubles,
-and later rounds see it so. Ids must be integers.
+and later merges see it so. Ids must be integers.
 """
 
 import math

@@ -64,20 +64,20 @@ def sift_layer(
     spark: SparkSession,
     kind: Kind,
     sources: Sequence[TextSource],
-    judge: Parser,
+    mark: Parser,
     k: int = 0,
     partitions: int | None = None,
 ) -> LoadedLayer:
-    """Parse the files once, storing only the unreadable lines and the shapes that ``judge`` picks.
+    """Parse the files once, storing only the unreadable lines and the shapes that ``mark`` picks.
 
-    ``judge`` gets a layer, and adds the columns that ``lines.sift_lines`` describes.
+    ``mark`` gets a layer, and adds the columns that ``lines.sift_lines`` describes.
     """
 
-    def judged(parse: Parser, lines: DataFrame) -> DataFrame:
-        return judge(_with_bounds(parse(lines))).withColumn("wanted", F.expr("reason IS NOT NULL OR wanted"))
+    def marked(parse: Parser, lines: DataFrame) -> DataFrame:
+        return mark(_with_bounds(parse(lines))).withColumn("wanted", F.expr("reason IS NOT NULL OR wanted"))
 
     parsers = _parsers(kind, sources, partitions)
-    return _combined(sift_lines(spark, file.path, file.numbered, partial(judged, parse), k) for file, parse in parsers)
+    return _combined(sift_lines(spark, file.path, file.numbered, partial(marked, parse), k) for file, parse in parsers)
 
 
 def load_layer(

@@ -46,9 +46,19 @@ def is_header(line: Column) -> Column:
     return line.rlike(r"(?i)\A[^,]*+,[^,0-9]*pickup[^,0-9]*+,")
 
 
-def unreadable_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to quarantine: all that are neither a trip nor a header."""
-    unreadable = parsed.where(~F.col("readable") & ~is_header(F.col("line_text")))
+def first_line(lines: DataFrame) -> str | None:
+    """The text of the line with the lowest id, which is the header of a set of files."""
+    first = lines.select("line_id", "line_text").orderBy("line_id").first()
+    return first.line_text if first else None
+
+
+def unreadable_lines(parsed: DataFrame, header: str | None = None) -> DataFrame:
+    """The lines to quarantine: all that are no trip, do not equal the ``header`` and do not look like one.
+
+    A stream has no first line to compare with, so there the look alone decides.
+    """
+    text = F.col("line_text")
+    unreadable = parsed.where(~F.col("readable") & ~text.eqNullSafe(header) & ~is_header(text))
     return unreadable.select("line_id", "source_file", "line_text")
 
 

@@ -110,7 +110,7 @@ def test_areas_are_summed_without_gathering_segments(spark):
     assert "collect_list" not in plan and "link_rings" not in plan
 
 
-def test_merging_a_crowd_in_rounds_changes_no_piece(spark, monkeypatch):
+def test_merging_a_crowd_in_teams_changes_no_piece(spark, monkeypatch):
     generator = random.Random(8)
     shapes = [lattice_polygon(generator, 8 * (n % 4), 0, size=3) for n in range(80)]
     # Only a spike without area links the small square with the other polygons of its spot.
