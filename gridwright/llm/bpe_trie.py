@@ -29,13 +29,13 @@ class TrieEncoder:
                 spellings[token] = spellings[left] + spellings[right]
         self._tokens = {spelling: token for token, spelling in spellings.items()}
         self._beginnings = {spelling[:stop] for spelling in self._tokens for stop in range(1, len(spelling) + 1)}
-        self._steps, self._verdicts = {}, {}
+        self._steps, self._pairs = {}, {}
 
     def encode(self, words: Sequence[bytes]) -> Iterator[tuple[int, list[int]]]:
         """The index and the tokens of each of these distinct, non-empty words, in the order of the walk."""
         last_token = [0] * (max(map(len, words), default=0) + 1)
         token_start = last_token.copy()
-        steps, verdicts = self._steps, self._verdicts
+        steps, pairs = self._steps, self._pairs
         stack = [(0, "", symbol, node) for symbol, node in self._trie(words).items()]
         while stack:
             depth, tail, symbol, node = stack.pop()
@@ -53,8 +53,8 @@ class TrieEncoder:
                 start = depth - length
                 if not start:
                     break
-                fits = verdicts.get(last_token[start] << 32 | token)
-                if fits or (fits is None and self._judge(last_token[start], token)):
+                fits = pairs.get(last_token[start] << 32 | token)
+                if fits or (fits is None and self._may_follow(last_token[start], token)):
                     break
             last_token[depth], token_start[depth] = token, start
             for symbol in node:
@@ -78,8 +78,8 @@ class TrieEncoder:
         tokens = tuple((len(end), self._tokens[end]) for end in ends if end in self._tokens)
         return _remember(self._steps, tail, (tail, tokens))
 
-    def _judge(self, left: int, right: int) -> bool:
-        return _remember(self._verdicts, left << 32 | right, self._stay_apart(left, right, math.inf))
+    def _may_follow(self, left: int, right: int) -> bool:
+        return _remember(self._pairs, left << 32 | right, self._stay_apart(left, right, math.inf))
 
     def _stay_apart(self, left: int, right: int, until: float) -> bool:
         """Whether no merge before ``until`` crosses the border of two tokens, seen by undoing theirs, latest first."""

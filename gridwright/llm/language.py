@@ -120,7 +120,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit(model: LanguageModel, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator):
-    """Half of the windows are cut short, so that the network also learns to judge a few words."""
+    """Half of the windows are cut short, so that the network also learns from a few words."""
     optimizer = Adam([*model.filters, model.weights, model.biases], _RATE, steps)
     for rows in random.integers(len(labels), size=(steps, _TRAINING_BATCH)):
         kept = np.arange(WINDOW)[:, None] < random.integers(WINDOW // 8, 2 * WINDOW, len(rows))
