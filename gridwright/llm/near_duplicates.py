@@ -5,7 +5,8 @@
    similar set could differ in is done. That is most of a corpus, and only the rest is kept.
 3. Each remaining set enters the buckets of its rarest blocks, one more than it can have differences. Blocks of
    boilerplate are common, so they are the ones left out.
-4. Buckets are cut into tiles of bounded size. In a tile, folded sketches rule out pairs.
+4. Large buckets lose the sets with too many shingles of their own. All are cut into tiles of bounded size, in
+   which folded sketches rule out pairs.
 5. The pairs that are left are verified on their sets.
 
 Groups do not need every link. ``groups`` first verifies a spanning forest of each tile, which connects a crowd of
@@ -27,11 +28,12 @@ from gridwright.llm.parity import BAND_MASK, Threshold, Tile, block_keys, folded
 from gridwright.llm.shingles import shingle_sets
 from gridwright.llm.tables import only, without
 from gridwright.operators.components import with_component
-from gridwright.plans.checkpoints import materialize
+from gridwright.plans.checkpoints import materialize, materialize_measured
 from gridwright.plans.shaping import spread
 from gridwright.plans.skew import attach, salted_join
 
 _OUTPUT_BYTES = 1 << 21
+_KEYS = "doc_id bigint, keys array<bigint>"
 _BANDS = pa.list_(pa.struct([("band", pa.int64()), ("difference", pa.int64())]))
 
 Batches = Iterable[pa.RecordBatch]
@@ -54,7 +56,10 @@ class JaccardJoin:
         self._texts = spread(docs.selectExpr("bigint(doc_id) doc_id", "string(text) text").dropna(subset="doc_id"))
         self._docs = self._collapse_copies()
         self._sets = self._sets_in_doubt()
-        self._entries = self._choose_buckets()
+        self._entries, fullest = self._choose_buckets()
+        self._hub_pairs = None
+        if fullest > tile_rows:
+            self._entries, self._hub_pairs = self._thin_crowds(self._entries)
 
     def members(self) -> DataFrame:
         """Per document: doc_id, n_shingles and ``representative``, the smallest doc_id with the same set."""
@@ -90,11 +95,7 @@ class JaccardJoin:
         distinct = without(self._texts, self._docs.where("doc_id != representative"))
         filled_blocks = partial(_filled_blocks, width=self._width, threshold=self._threshold)
         own_blocks = (
-            distinct.mapInArrow(filled_blocks, "doc_id bigint, keys array<bigint>")
-            .select("doc_id", F.explode("keys").alias("key"))
-            .groupBy("key")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-            .where("holders = 1")
+            _unshared(distinct.mapInArrow(filled_blocks, _KEYS))
             .groupBy("doc_id", F.col("key").bitwiseAND(BAND_MASK).alias("band"))
             .agg(F.count("*").alias("own"))
         )
@@ -107,8 +108,8 @@ class JaccardJoin:
         texts = only(self._texts, in_doubt).groupBy("doc_id").agg(F.min("text").alias("text"))
         return materialize(texts.mapInArrow(partial(_sets, width=self._width), "doc_id bigint, hashes binary"))
 
-    def _choose_buckets(self) -> DataFrame:
-        """Per set and band: its size, its folded sketch and the buckets that it enters.
+    def _choose_buckets(self) -> tuple[DataFrame, int]:
+        """Per set and band: its size, its folded sketch and the buckets that it enters. Also the most holders of any.
 
         All sets order their blocks alike, rarest first, so the first block on which two similar sets agree is
         among the first ``difference + 1`` of both. A bucket is named after its holders rather than its block:
@@ -123,20 +124,45 @@ class JaccardJoin:
             .where("holders > 1")
         )
         rarest = "slice(shared, 1, size(shared) - int(spare))"
-        return materialize(
+        entries, measured = materialize_measured(
             salted_join(blocks, shared, ["key"])
             .groupBy("doc_id", "band")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "bucket"))).alias("shared"))
             .join(sketches.drop("keys"), ["doc_id", "band"])
             .where("size(shared) > spare")
-            .selectExpr("doc_id", "band", "size", "sketch", f"array_distinct({rarest}) buckets")
+            .selectExpr("doc_id", "band", "size", "sketch", f"array_distinct({rarest}) buckets"),
+            fullest=F.max(F.array_max("buckets.holders")),
         )
+        return entries, measured["fullest"] or 0
+
+    def _thin_crowds(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take sets out of the large buckets in which nobody can be similar to them, and pair the rest with a hub.
+
+        Such a bucket is typically one long passage with a few words added to it in many documents. Its hub is the
+        set with the largest margin. If even that cannot make up for a set's own shingles, no other can.
+        """
+        is_large, keys = F.col("holders") > self._tile_rows, ["band", "bucket"]
+        crowded = entries.where(F.array_max("buckets.holders") > self._tile_rows)
+        own = _unshared(only(self._sets, crowded).mapInArrow(_elements, _KEYS)).groupBy("doc_id").count()
+        margin = self._threshold.margin(F.col("size"), F.coalesce("count", F.lit(0))).alias("margin")
+        placed = materialize(entries.join(own, "doc_id", "left").select("doc_id", "band", margin, F.inline("buckets")))
+        hubs = placed.where(is_large).groupBy(keys).agg(F.max(F.struct("margin", "doc_id")).alias("hub"))
+        kept = materialize(
+            attach(placed, hubs, keys)
+            .where("hub IS NULL OR margin + hub.margin >= 0")
+            .groupBy("doc_id", "band")
+            .agg(F.collect_list(F.struct("holders", "bucket")).alias("buckets"), F.max("hub")["doc_id"].alias("hub"))
+            .join(entries.drop("buckets"), ["doc_id", "band"])
+        )
+        pairs = kept.where("hub != doc_id").selectExpr("least(doc_id, hub) doc_id", "greatest(doc_id, hub) other_id")
+        return kept.drop("hub"), pairs
 
     def _forest_pairs(self) -> DataFrame:
         """Each bucket is cut into tiles in another way, so the forests of a crowd's tiles overlap and connect it."""
         placed = self._entries.select("*", F.inline("buckets")).withColumn("tile", _tile(self._n_tiles("holders")))
         tiles = placed.groupBy("band", "bucket", "tile").agg(_gather().alias("sets"))
-        return self._compare(tiles.select("sets"))
+        pairs = self._compare(tiles.select("sets"))
+        return pairs.union(self._hub_pairs) if self._hub_pairs else pairs
 
     def _pairs_across(self, entries: DataFrame) -> DataFrame:
         """Candidates of different components. Tiles of a bucket's largest component never meet each other."""
@@ -174,11 +200,11 @@ class JaccardJoin:
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         candidates = partial(_candidates, threshold=self._threshold)
-        pairs = tiles.where("size(sets) > 1").mapInArrow(candidates, "doc_id bigint, other_id bigint")
-        return materialize(pairs.distinct())
+        return tiles.where("size(sets) > 1").mapInArrow(candidates, "doc_id bigint, other_id bigint")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Only the sets that the pairs name are shuffled. One that is in very many pairs is salted."""
+        pairs = materialize(pairs.distinct())
         sets = only(self._sets, pairs.selectExpr("stack(2, doc_id, other_id) doc_id").distinct())
         half = salted_join(pairs, sets, ["doc_id"]).selectExpr("doc_id first_id", "hashes first_hashes", "other_id")
         both = salted_join(half, sets.toDF("other_id", "hashes"), ["other_id"], like_left=pairs)
@@ -200,6 +226,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     return kept if repeated.isEmpty() else kept.unionByName(only(docs, repeated).dropDuplicates(["doc_id"]))
 
 
+def _unshared(keyed: DataFrame) -> DataFrame:
+    """The ``keys`` that only one document has, each with its doc_id. Partial aggregation absorbs the common ones."""
+    each = keyed.select("doc_id", F.explode("keys").alias("key"))
+    return each.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
+
+
 def _tile(n_tiles: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "bucket"), n_tiles)
 
@@ -239,6 +271,11 @@ def _hashes(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), np.uint64)
 
 
+def _elements(batches: Batches) -> Batches:
+    for batch in batches:
+        yield pa.record_batch({"doc_id": batch["doc_id"], "keys": long_lists(list(map(_hashes, batch["hashes"])))})
+
+
 def _sketches(batches: Batches, threshold: Threshold) -> Batches:
     """``spare`` is the number of blocks that a set may leave out."""
     for batch in batches:
@@ -249,7 +286,8 @@ def _sketches(batches: Batches, threshold: Threshold) -> Batches:
                     keys.append(block_keys(hashes, band, threshold.n_blocks(band)))
                     spare, sketch = len(keys[-1]) - difference - 1, folded_sketch(hashes, band)
                     records.append(dict(doc_id=doc_id, band=band, size=len(hashes), spare=spare, sketch=sketch))
-            yield pa.RecordBatch.from_pylist(records).append_column("keys", long_lists(keys))
+            if records:
+                yield pa.RecordBatch.from_pylist(records).append_column("keys", long_lists(keys))
 
 
 def _candidates(batches: Batches, threshold: Threshold) -> Batches:

@@ -37,6 +37,10 @@ class Threshold:
         """The largest symmetric difference of two similar sets of these sizes, for numbers or arrays."""
         return (self._below - self._above) * (size + other_size) // (self._below + self._above)
 
+    def margin(self, size, n_unshared):
+        """What a set has to spare if no other holds some of its elements. Those of similar sets add up to 0 or more."""
+        return (self._below - self._above) * size - (self._below + self._above) * n_unshared
+
     def bands(self, size: int) -> list[tuple[int, int]]:
         """The bands in which a set can meet a similar one, each with the largest difference that they can have."""
         if size == 0:

@@ -103,11 +103,23 @@ def test_a_crowd_of_near_copies_is_grouped_without_verifying_all_pairs(spark, mo
     texts = [" ".join([*original[: n % 150], f"own{n}", *original[n % 150 + 1 :]]) for n in range(1200)]
     join = JaccardJoin(documents(spark, texts), tile_rows=400)
     verify = join._verify
-    monkeypatch.setattr(join, "_verify", lambda pairs: verified.append(pairs.count()) or verify(pairs))
+    monkeypatch.setattr(join, "_verify", lambda pairs: verified.append(pairs.distinct().count()) or verify(pairs))
     assert tuples(join.groups().groupBy("component_id").count()) == [(0, 1200)]
     assert sum(verified) < 15 * len(texts)
 
 
+def test_texts_that_add_too_much_to_a_common_passage_are_not_compared(spark, monkeypatch):
+    # The passage has 96 shingles, so it is similar to the texts that add up to 24 words.
+    passage, compared = " ".join(words(random.Random(1), 100)), []
+    added = [0, *(1 + n % 40 for n in range(1200))]
+    texts = [" ".join([passage, *(f"own{n}x{word}" for word in range(count))]) for n, count in enumerate(added)]
+    join = JaccardJoin(documents(spark, texts), tile_rows=50)
+    compare = join._compare
+    monkeypatch.setattr(join, "_compare", lambda tiles: compared.append(tiles.count()) or compare(tiles))
+    assert tuples(join.groups()) == [(n, 96 + count, 0 if count <= 24 else n) for n, count in enumerate(added)]
+    assert compared[-1] == 0
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     expected = [(n, len(shingles(text, 5)), n) for n, text in enumerate(ODD_TEXTS)] + [(100, 1, 100)] * 2
