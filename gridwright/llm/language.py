@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 WINDOW = 64
 WIDTHS = (2, 3, 4)
 
+_LETTER = r"\p{L}"
 _WINDOWS_PER_BATCH = 2048
 _RUN_BYTES = 1 << 21
 _TRAINING_BATCH, _RATE = 128, 0.03
@@ -77,7 +78,7 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     """
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        network, has_letter = _Network(model), regex.compile(r"\p{L}").search
+        network, has_letter = _Network(model), regex.compile(_LETTER).search
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             best, scores = np.full(len(batch), -1), np.zeros(len(batch))
@@ -102,7 +103,12 @@ def identify_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, that are in one of the languages (by default, any that the model knows)."""
+    """The rows, with all their columns, that are in one of the languages (by default, any that the model knows).
+
+    A model that knows none can rule out only the texts without a letter.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(_LETTER))
     found = language_of("text", model)
     wanted = model.languages if languages is None else languages
     return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))

@@ -273,7 +273,8 @@ def _hashes(value: pa.Scalar) -> np.ndarray:
 
 def _elements(batches: Batches) -> Batches:
     for batch in batches:
-        yield pa.record_batch({"doc_id": batch["doc_id"], "keys": long_lists(list(map(_hashes, batch["hashes"])))})
+        for part in (batch[rows] for rows in runs(batch["hashes"], _OUTPUT_BYTES)):
+            yield pa.record_batch({"doc_id": part["doc_id"], "keys": long_lists(list(map(_hashes, part["hashes"])))})
 
 
 def _sketches(batches: Batches, threshold: Threshold) -> Batches:

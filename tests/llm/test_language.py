@@ -91,7 +91,9 @@ def test_odd_rows(spark, model):
 
 
 def test_nothing_to_learn_from(spark):
-    assert identified(spark, ["words", None], language.train(small_table(spark, [], DOCS))) == ["und", "und"]
+    model = language.train(small_table(spark, [], DOCS))
+    assert identified(spark, ["words", None], model) == ["und", "und"]
+    assert tuples(language.keep_languages(documents(spark, ["words", None]), model)) == [(0, "words")]
 
 
 def test_samples_are_bounded_balanced_and_repeatable(spark):
