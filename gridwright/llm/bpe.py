@@ -58,15 +58,24 @@ def _read_tokenizer(path: str | Path) -> str:
     return description
 
 
-def _encode_batches(batches: Iterable[pa.RecordBatch], description: str, packed: bool, decoded: bool):
+def _encode_batches(
+    batches: Iterable[pa.RecordBatch], description: str, packed: bool, decoded: bool
+) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(description)
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
-    for shared in (batch[rows] for batch in batches for rows in runs(batch["text"], SHARED_BYTES)):
+
+    def encode(shared: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows, ids in encoder.encode(shared["text"]):
             columns = {"doc_id": shared["doc_id"][rows], "n_tokens": ids.value_lengths().cast(pa.int64())}
             columns["token_ids"] = _pack(ids) if packed else ids
             yield pa.record_batch(columns | ({"decoded": decoder.decode(ids)} if decoded else {}))
 
+    for batch in batches:
+        for rows in runs(batch["text"], SHARED_BYTES):
+            yield from encode(batch[rows])
+            # The worker outlives the task, and Arrow would keep the work arrays' memory for it.
+            pa.default_memory_pool().release_unused()
+
 
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
