@@ -20,14 +20,16 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridwright.llm.chat_template import END, parse_turns, render_turn, unescape
+from gridwright.plans.skew import Lookup
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
+RANGE_TURNS = 1024
 
 PARTS = """conv_id bigint, turn_range bigint, part int, n_turns bigint, text string,
     loss_spans array<struct<start:bigint, stop:bigint>>"""
@@ -37,21 +39,27 @@ AUDIT = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigin
 _ROWS_PER_BATCH = 64
 
 
-def events_from_turns(turns: DataFrame) -> DataFrame:
+def events_from_turns(turns: DataFrame, range_turns: int = RANGE_TURNS) -> DataFrame:
     """A table of finished turns (conv_id, turn, role, text) as a log with one ``message`` event for each row.
 
-    Rows that share a turn, even equal ones, are messages of their own, in the order of role and text.
+    Rows that share a turn, even equal ones, are messages of their own, in the order of role and text. The log is
+    partitioned as ``format_conversations`` needs it for the same ``range_turns``, so the two share one shuffle.
     """
-    in_turn = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
-    rows = turns.select("conv_id", "turn", F.row_number().over(in_turn).alias("message_id"), "role", "text")
-    return rows.withColumns({"seq": F.lit(0), "kind": F.lit("message")})
+    keys = "conv_id", _turn_range(range_turns)
+    in_turn = Window.partitionBy(*keys, "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    return (
+        turns.selectExpr("bigint(conv_id) conv_id", "bigint(turn) turn", "role", "text")
+        .repartition(*keys)
+        .select("conv_id", "turn", F.row_number().over(in_turn).alias("message_id"), "role", "text")
+        .withColumns({"seq": F.lit(0), "kind": F.lit("message")})
+    )
 
 
 def format_conversations(
     events: DataFrame,
     trained_roles: Collection[str] = ("assistant",),
     train_on_end: bool = False,
-    range_turns: int = 1024,
+    range_turns: int = RANGE_TURNS,
     part_chars: int = 1 << 20,
 ) -> DataFrame:
     """Fold the events into final messages and render them. The result has the columns of ``PARTS``.
@@ -73,7 +81,7 @@ def format_conversations(
     order = [F.asc_nulls_last(name) for name in ("conv_id", "turn_range", "turn", "message_id")]
     ordered = (
         log.where(F.col("kind").isin(*KINDS))
-        .select("conv_id", F.expr(f"turn DIV {range_turns}").alias("turn_range"), *log.columns[1:])
+        .select("conv_id", _turn_range(range_turns).alias("turn_range"), *log.columns[1:])
         .repartition("conv_id", "turn_range")
         .sortWithinPartitions(*order, "seq", F.array_position(F.lit(list(KINDS)), F.col("kind")), "role", "text")
     )
@@ -85,11 +93,20 @@ def audit(parts: DataFrame) -> DataFrame:
     """Parse formatted conversations back and fingerprint them, to compare a training set with its source.
 
     The result has the columns of ``AUDIT``. ``turns_sha256`` covers role, line feed, text and line feed of each
-    turn; the loss columns cover the unescaped text under the loss spans. SHA-256 is sequential, so the parts of
-    a conversation stream through one task, one at a time.
+    turn; the loss columns cover the unescaped text under the loss spans. A conversation of one part is read where
+    it lies. Only the others are shuffled: SHA-256 is sequential, so their parts stream through one task, one at
+    a time. ``parts`` is read more than once and should be a stored table.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn_range"), "part")
-    return _map_rows(ordered.select("conv_id", "text", "loss_spans"), _fingerprints, AUDIT)
+    # As a struct, a null conv_id still joins with itself.
+    keyed = parts.selectExpr("struct(conv_id) conversation", "conv_id", "turn_range", "part", "text", "loss_spans")
+    several = Lookup(keyed.groupBy("conversation").count().where("count > 1"), ["conversation"])
+    whole, cut = (several.attach_to(keyed, how) for how in ("left_anti", "left_semi"))
+    ordered = cut.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn_range"), "part")
+
+    def fingerprinted(rows: DataFrame) -> DataFrame:
+        return _map_rows(rows.select("conv_id", "text", "loss_spans"), _fingerprints, AUDIT)
+
+    return fingerprinted(whole).union(fingerprinted(ordered))
 
 
 def fold(events: Iterable[tuple]) -> tuple[str, str] | None:
@@ -106,6 +123,10 @@ def fold(events: Iterable[tuple]) -> tuple[str, str] | None:
     return None if pieces is None else (final_role, "".join(pieces))
 
 
+def _turn_range(range_turns: int) -> Column:
+    return F.expr(f"turn DIV {range_turns}")
+
+
 def _render_parts(events: Iterable[tuple], trained_roles: set[str], loss_tail: int, part_chars: int) -> Iterator[tuple]:
     for key, in_range in groupby(events, itemgetter(0, 1)):
         messages = (fold(event[4:] for event in history) for _, history in groupby(in_range, itemgetter(2, 3)))

@@ -6,7 +6,7 @@ import random
 from gridwright.llm import chat
 from gridwright.llm.chat_template import END, START, escape, parse_turns, render_turn
 from gridwright.plans.shaping import small_table
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
 from tests.llm.corpus import with_clashing_columns
 
 EVENTS = "conv_id bigint, turn int, message_id int, seq int, kind string, role string, text string"
@@ -68,6 +68,19 @@ def test_a_long_conversation_is_cut_into_bounded_parts(spark):
     assert [row[:5] for row in tuples(chat.audit(parts))] == [fingerprint(1, turns)]
 
 
+def test_finished_turns_are_shuffled_once(spark):
+    turns = spark.range(100).selectExpr("int(id % 7) conv_id", "int(id) turn", "'user' role", "string(id) text")
+    assert plan_of(chat.format_conversations(chat.events_from_turns(turns))).count(") Exchange") == 1
+
+
+def test_whole_and_cut_conversations_are_audited_alike(spark, any_size):
+    lengths = {None: 90, 1: 3, 2: 200, 3: 1}
+    turns = {key: [(["user", "assistant"][n % 2], f"{key} {n}") for n in range(size)] for key, size in lengths.items()}
+    rows = small_table(spark, [(key, n, *turn) for key in turns for n, turn in enumerate(turns[key])], TURNS)
+    parts = chat.format_conversations(chat.events_from_turns(rows, 4), range_turns=4).repartition(5).checkpoint()
+    assert [row[:5] for row in tuples(chat.audit(parts))] == [fingerprint(*entry) for entry in turns.items()]
+
+
 def test_odd_turns(spark):
     long = "z" * 2_000_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
