@@ -4,6 +4,10 @@ A seed is the hash of the words under a fixed mask, such as ``###-###``, which i
 Tromp and Li, 2002). The masks are checked to be lossless: wherever the replaced words lie in a window, some mask
 fits between them. Seeds of the documents are joined with those of the benchmark, and each hit is verified on the
 words around it. Everything is a DataFrame expression, and the texts are read once and never shuffled.
+
+Items that follow a template share seeds, and every hit on such a crowded seed would have to be verified against
+all of them. The windows around it are instead hashed under masks of their full length, one for each choice of
+replaced words. That decides the match, at a cost per hit that does not grow with the benchmark.
 """
 
 from dataclasses import dataclass
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridwright.llm.tables import without
 from gridwright.plans.checkpoints import materialize
-from gridwright.plans.skew import Lookup
+from gridwright.plans.skew import Lookup, attach
 
 # The Bloom filter has at most this many rows of two numbers. A larger benchmark only makes it less selective.
 MAX_FILTER_WORDS = 1 << 22
@@ -60,6 +64,13 @@ class Overlap:
         """How many words before a seed a window around it can start."""
         return self.window - self.shortest_mask
 
+    @property
+    def full_masks(self) -> list[tuple[int, int]]:
+        """Every way for a window or a short item to match: its length, and a bit for each word that has to agree."""
+        ways = [(length, ()) for length in range(self.min_words, self.window)]
+        ways += [(self.window, replaced) for replaced in combinations(range(self.window), self.substitutions)]
+        return [(length, (1 << length) - 1 - sum(1 << place for place in replaced)) for length, replaced in ways]
+
 
 def leaked_spans(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The stretches of ``docs`` (doc_id, text) that leak items of ``benchmark`` (item_id, text).
@@ -109,12 +120,17 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     )
     likely = _probably_among(_seeds(docs.where(F.col("doc_id").isNotNull()), "doc_id", overlap), tests.table)
     likely = likely.selectExpr("doc_id", "seed", "place", f"{context} found")
-    hits = tests.attach_to(likely if tests.is_small else materialize(likely), "inner")
-    return (
-        _verify(hits, overlap)
-        .groupBy("doc_id", "start")
-        .agg(F.max(F.col("start") + F.col("length")).alias("stop"), F.min("item_id").alias("item_id"))
-    )
+    contexts = tests.table.groupBy("seed").count()
+    crowded = Lookup(contexts.where(F.col("count") > len(overlap.full_masks)), ["seed"], n=F.count("*"))
+    if crowded.measured["n"]:
+        likely = materialize(likely)
+        hits = attach(likely, crowded.attach_to(tests.table, "left_anti"), ["seed"], "inner")
+        in_crowds = (crowded.attach_to(side, "left_semi") for side in (likely, tests.table))
+        matches = _verify(hits, overlap).unionByName(_match_by_full_masks(*in_crowds, overlap))
+    else:
+        matches = _verify(tests.attach_to(likely if tests.is_small else materialize(likely), "inner"), overlap)
+    stop = F.max(F.col("start") + F.col("length")).alias("stop")
+    return matches.groupBy("doc_id", "start").agg(stop, F.min("item_id").alias("item_id"))
 
 
 def _seeds(rows: DataFrame, id_column: str, overlap: Overlap) -> DataFrame:
@@ -160,5 +176,34 @@ def _verify(hits: DataFrame, overlap: Overlap) -> DataFrame:
         hits.withColumn("differs", F.expr(bits_where("found[{0}] != expected[{0}]")))
         .withColumn("outside", F.expr(bits_where("found[{0}] IS NULL OR expected[{0}] IS NULL")))
         .selectExpr("doc_id", "item_id", "place", "length", f"explode({shifts}) shift")
-        .withColumn("start", F.col("place") - overlap.lead + F.col("shift"))
+        .selectExpr("doc_id", "item_id", f"place - {overlap.lead} + shift start", "length")
+    )
+
+
+def _match_by_full_masks(hits: DataFrame, tests: DataFrame, overlap: Overlap) -> DataFrame:
+    """What ``_verify`` finds, without pairing hits with tests: each masked window is looked up once."""
+    shift = f"explode(sequence(0, {overlap.lead})) shift"
+    found = hits.selectExpr("*", shift).selectExpr(
+        "doc_id", f"place - {overlap.lead} + shift start", f"slice(found, shift + 1, {overlap.window}) words"
+    )
+    expected = tests.selectExpr("*", shift).selectExpr("item_id", "slice(expected, shift + 1, length) words")
+    items = (
+        _masked(expected.distinct(), overlap)
+        .where("length = size(words)")
+        .groupBy("key")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    matches = attach(_masked(found.distinct(), overlap).drop("words"), items, ["key"], "inner")
+    return matches.select("doc_id", "item_id", "start", "length")
+
+
+def _masked(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """A row for each full mask that ``words`` fill: its ``length``, and the hash of the words under it as ``key``."""
+    masks = ", ".join(f"struct({length} AS length, {kept}L AS kept)" for length, kept in overlap.full_masks)
+    words = ", ".join(f"if(getbit(kept, {place}) = 1, get(words, {place}), 0L)" for place in range(overlap.window))
+    return (
+        windows.selectExpr("*", f"inline(array({masks}))")
+        .where("get(words, 0) IS NOT NULL AND get(words, length - 1) IS NOT NULL")
+        .withColumn("key", F.expr(f"xxhash64(length, kept, {words})"))
+        .drop("kept")
     )

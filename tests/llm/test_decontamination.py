@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 import regex
 
-from gridwright.llm import queries
+from gridwright.llm import decontamination, queries
 from gridwright.llm.decontamination import Overlap, contamination, drop_contaminated, leaked_spans
 from gridwright.plans.shaping import small_table
 from tests.helpers import plan_of, tuples
@@ -61,6 +61,24 @@ def test_spans_equal_brute_force(spark, any_size, overlap):
     assert tuples(leaked_spans(documents(spark, texts), benchmark(spark, items), overlap)) == expected
 
 
+def test_items_of_one_template_are_not_paired_with_every_text_that_quotes_it(spark, any_size, monkeypatch):
+    rng, verified = random.Random(2), []
+    template = words(rng, 9)
+    items = [words(rng, n % 3, 30) + template + words(rng, 1 + n % 5, 30) for n in range(240)] + [words(rng, 14)]
+    texts = [[word if rng.random() < 0.9 else "new" for word in item] for item in items[::8]]
+    texts += [template, ["new"] * 3 + template + ["new"] * 3, words(rng, 4, 30) + template + words(rng, 4, 30)]
+    texts, items = ([" ".join(row) for row in rows] for rows in (texts, items))
+    verify = decontamination._verify
+    monkeypatch.setattr(decontamination, "_verify", lambda hits, rule: verified.append(hits) or verify(hits, rule))
+
+    spans = leaked_spans(documents(spark, texts), benchmark(spark, items))
+    expected = list(brute_force(texts, items, Overlap()))
+    assert 10 < len(expected) < len(texts)
+    assert tuples(spans) == expected
+    assert verified[0].count() < len(texts) * len(items) / 4
+    assert not any(word in plan_of(spans) for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+
+
 def test_lossy_masks_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         Overlap(masks=("#####",))
