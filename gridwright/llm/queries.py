@@ -88,7 +88,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    assigned = sharding.assign_shards(docs, "doc_id", SHARDS)
+    assigned = sharding.assign_shards(docs, "doc_id", SHARDS, row_id=["size", "text_crc32"])
     return assigned.withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
 
 

@@ -60,6 +60,14 @@ def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     assert_gapless(tuples(written, "shard", "slot"))
 
 
+def test_the_query_orders_texts_of_one_id_whatever_their_order_in_the_table(spark, tmp_path):
+    rows, found = [(doc_id, f"text {n}") for doc_id in (None, 7) for n in range(20)], []
+    for name, ordered in (("rising", rows), ("falling", rows[::-1])):
+        small_table(spark, ordered, "doc_id bigint, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        found.append(tuples(queries.document_shards(spark, f"{tmp_path}/{name}")))
+    assert found[0] == found[1]
+
+
 def test_the_query(spark, corpus_dir):
     rows = {row.doc_id: row for row in queries.document_shards(spark, corpus_dir).collect()}
     assert_gapless((row.shard, row.slot) for row in rows.values())
