@@ -1,7 +1,7 @@
 """Web pages as a WARC archive of seekable Zstandard bundles, in which each payload is stored once.
 
     <folder>/bundles/<hash>.warc.zst   records in independent frames, and a seek table (see ``seekable``)
-    <folder>/index/                    Parquet: record_id, page_id, bundle, frame, offset in the frame, length
+    <folder>/index/                    Parquet: record_id, page_id, refers_to, bundle, frame, offset in the frame, length
 
 Tasks write the bundles, and Spark commits the index after all have finished. The archive is what the index lists,
 so files of a task that was lost or run twice do no harm.
@@ -23,12 +23,12 @@ from pyspark.sql.types import StructType
 
 from gridwright.llm.batches import runs
 from gridwright.llm.seekable import BundleWriter, open_bundle
-from gridwright.llm.warc_records import format_record, parse_record
+from gridwright.llm.warc_records import NO_URL, format_record, parse_record, revisited_id
 from gridwright.plans.checkpoints import materialize
 from gridwright.plans.limits import shuffle_partitions
 from gridwright.plans.skew import attach
 
-INDEX = "record_id string, page_id bigint, bundle string, frame int, offset bigint, length bigint"
+INDEX = "record_id string, page_id bigint, refers_to string, bundle string, frame int, offset bigint, length bigint"
 RECORDS = """record_id string, record_type string, page_id bigint, url string, digest string, refers_to string,
     payload binary"""
 
@@ -92,6 +92,21 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def read_pages(entries: DataFrame, folder: str) -> DataFrame:
+    """The page (page_id, url, html) of each of any rows of the index, with the url as its record spells it.
+
+    A revisit gets the html of its response, which need not be among the entries: the index finds it by its
+    identifier, and it is read once however many pages revisit it. The html of other responses is not shuffled.
+    """
+    responses, revisits = entries.where("refers_to IS NULL"), entries.where("refers_to IS NOT NULL")
+    wanted = revisits.selectExpr("refers_to record_id").distinct()
+    originals = read_index(entries.sparkSession, folder).join(wanted, "record_id").dropDuplicates(["record_id"])
+    payloads = read_records(originals, folder).selectExpr("record_id refers_to", "payload")
+    resolved = attach(materialize(read_records(revisits, folder).drop("payload")), payloads, ["refers_to"])
+    pages = read_records(responses, folder).unionByName(resolved)
+    return pages.selectExpr("page_id", f"nullif(url, '{NO_URL}') url", "string(payload) html")
+
+
 def inventory(records: DataFrame) -> DataFrame:
     """Per record: page_id, payload_bytes, payload_digest, record_type and refers_to, the revisited page_id.
 
@@ -139,13 +154,13 @@ def _write_bundles(
         bundle, entries, written = BundleWriter(frame_bytes, level), [], 0
         for page in chain([first], pages):
             identifier, record = format_record(page, date)
-            entries.append((identifier, page["page_id"], *bundle.add(record), len(record)))
+            entries.append((identifier, page["page_id"], revisited_id(page), *bundle.add(record), len(record)))
             written += len(record)
             if written >= bundle_bytes:
                 break
-        identifiers, page_ids, *places = map(list, zip(*entries))
+        identifiers, page_ids, revisited, *places = map(list, zip(*entries))
         names = [bundle.save(folder, ".warc.zst")] * len(entries)
-        yield pa.record_batch([identifiers, page_ids, names, *places], schema=schema)
+        yield pa.record_batch([identifiers, page_ids, revisited, names, *places], schema=schema)
 
 
 def _read_frames(batches: Iterable[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,12 @@ def record_id(page_id: int | None, url: str | None, digest: str) -> str:
     return uuid.uuid5(uuid.NAMESPACE_URL, f"{target_uri(url)} {page_id} {digest}").urn
 
 
+def revisited_id(page: dict) -> str | None:
+    """The identifier of the response that holds the page's payload, if the page names an ``original``."""
+    original = page["original"]
+    return original and record_id(original["page_id"], original["url"], page["digest"])
+
+
 def format_record(page: dict, date: str) -> tuple[str, bytes]:
     """The identifier and bytes of a page's record: a revisit if the page names an ``original``, else a response."""
     identifier, original = record_id(page["page_id"], page["url"], page["digest"]), page["original"]
@@ -39,7 +45,7 @@ def format_record(page: dict, date: str) -> tuple[str, bytes]:
     }
     if original:
         fields["WARC-Profile"] = REVISIT_PROFILE
-        fields["WARC-Refers-To"] = f"<{record_id(original['page_id'], original['url'], page['digest'])}>"
+        fields["WARC-Refers-To"] = f"<{revisited_id(page)}>"
         fields["WARC-Refers-To-Target-URI"] = target_uri(original["url"])
         fields["WARC-Refers-To-Date"] = date
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]

@@ -38,6 +38,15 @@ def test_odd_pages_round_trip(spark, any_size, tmp_path):
         assert row.payload.decode() == (htmls[row.page_id % 6] or "")
 
 
+def test_revisits_are_read_with_the_html_of_their_response(spark, any_size, tmp_path):
+    htmls = ["hot " * 2000, "hot " * 2000, "é" * 50, "short", ""]
+    pages = [(n, f"http://a.example/{n}" if n % 2 else None, htmls[n % 5]) for n in range(120)]
+    pages += [pages[0], pages[5], (None, None, htmls[2])]
+    index = warc.write_archive(small_table(spark, pages, PAGES), str(tmp_path), frame_bytes=2000)
+    assert_same_rows(warc.read_pages(index, str(tmp_path)).collect(), pages)
+    assert tuples(warc.read_pages(index.where("page_id IN (101, 102, 103)"), str(tmp_path))) == pages[101:104]
+
+
 def test_bundles_are_plain_zstandard_and_can_be_read_in_part(spark, tmp_path):
     pages = small_table(spark, [(n, f"http://a.example/{n}", f"<p>{n}</p>" * 30) for n in range(200)], PAGES)
     settings = {"captured": datetime(2020, 1, 2, tzinfo=UTC), "frame_bytes": 4000, "bundle_bytes": 50_000}
