@@ -2,20 +2,25 @@
 
 Cells are so small that all points of one are near each other. A dense cell, one with enough points,
 is thus all cores and acts as one node of the graph. Neighbours are listed only for the positions in
-the other cells, which have few points each, so one crowded place costs linear work. Only two crowds
-that barely miss each other are compared point by point, in a salted join.
+the other cells, which have few points each, so one crowded place costs linear work. Where two crowds
+barely miss each other, the points of one are looked up in a search tree of the other.
 """
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridwright.functions.shapes import box_distance, extent_aggregates, point_distance
+from gridwright.functions.sql_text import sql_double
 from gridwright.geometry import POSITION, Box, Point, bounds_of
-from gridwright.operators.cell_join import WINDOW, bounds_join
+from gridwright.kernels.block_search import RESULT, search_block
+from gridwright.operators.cell_join import bounds_join
 from gridwright.operators.components import with_component
 from gridwright.operators.joins import distance_join
-from gridwright.plans.checkpoints import materialize
-from gridwright.plans.skew import attach, salted_join
+from gridwright.plans.checkpoints import materialize, materialize_counted
+from gridwright.plans.limits import task_rows
+from gridwright.plans.skew import Lookup, attach
 
 _CELLS_PER_RADIUS = 1.5
 
@@ -89,7 +94,7 @@ def _dense_links(dense: DataFrame, radius: float) -> DataFrame:
     """The pairs of dense cells with a point each that are near one another.
 
     Each point is first tried against the four outermost points of the cells around it. That settles
-    nearly all pairs of cells; only for the others are the points in doubt compared with whole cells.
+    nearly all pairs of cells; only for the others are whole cells searched for the points in doubt.
     """
     pair = ["node", "w_node"]
     box, point = Box.columns("box."), Point.columns()
@@ -110,6 +115,30 @@ def _dense_links(dense: DataFrame, radius: float) -> DataFrame:
         .select(*pair, *POSITION, touches.alias("touches"))
     )
     settled = approaches.where("touches").select(pair).distinct()
-    in_doubt = approaches.where("NOT touches").join(settled, pair, "left_anti")
-    compared = salted_join(in_doubt, dense.toDF(*(WINDOW + name for name in dense.columns)), ["w_node"])
-    return settled.union(compared.where(point_distance(point, Point.columns(WINDOW)) < radius).select(pair).distinct())
+    in_doubt, n_in_doubt = materialize_counted(approaches.where("NOT touches").join(settled, pair, "left_anti"))
+    return settled.union(_searched_links(in_doubt, dense, radius)) if n_in_doubt else settled
+
+
+def _searched_links(in_doubt: DataFrame, dense: DataFrame, radius: float) -> DataFrame:
+    """The links of the points that have a neighbour in their cell ``w_node``. Crowds beyond a task meet in tiles."""
+    queries = in_doubt.selectExpr("w_node AS target", "node AS query", *POSITION, f"{sql_double(radius)} AS reach")
+    targets = dense.withColumnRenamed("node", "target").withColumns(bounds_of(dense)._asdict())
+    n_tiles = F.ceil(F.count("*") / task_rows(dense.sparkSession))
+    asked = queries.groupBy("target").agg(n_tiles.alias("query_tiles"))
+    tiles = Lookup(targets.groupBy("target").agg(n_tiles.alias("target_tiles")).join(asked, "target"), ["target"])
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        # Both sides stem from one table, and Spark tells their columns apart only under new aliases.
+        placed = tiles.attach_to(side, "inner").selectExpr(
+            *(f"{name} AS {name}" for name in side.columns),
+            f"pmod(xxhash64(x, y), {own}_tiles) AS {own}_tile",
+            f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
+        )
+        return placed.groupBy("target", "query_tile", "target_tile")
+
+    def search(points: pa.Table, cell: pa.Table) -> pa.Table:
+        return search_block(points, cell, k=1, slack=0.0, directory=None, stretch=1.0)
+
+    both = tiled(queries, "query", "target").cogroup(tiled(targets, "target", "query"))
+    nearest = both.applyInArrow(search, from_arrow_schema(RESULT))
+    return nearest.where(F.col("near") < radius).select("query", "target").distinct()

@@ -45,6 +45,18 @@ def test_clusters_with_long_chains_crowds_and_ties(spark, any_size):
     assert tuples(find_clusters(points_of(spark, positions), "id", 1.0, 4), "id", "kind", "cluster_id") == expected
 
 
+def test_crowds_that_barely_miss_each_other_are_joined_by_one_near_pair(spark, any_size):
+    def facing_rows(x):
+        """Two slanted rows that are 1.004 apart, each within a cell."""
+        steps = np.linspace(-0.2, 0.2, 151)
+        return [(x + shift + step, shift - step) for shift in (0, 0.71) for step in steps]
+
+    positions = [*facing_rows(0), *facing_rows(10), (10.004, 0.004)]
+    expected = brute_force_clusters([(n, *point) for n, point in enumerate(positions)], 1.0, 4)
+    assert {cluster for *_, cluster in expected} == {0, 151, 302}
+    assert tuples(find_clusters(points_of(spark, positions), "id", 1.0, 4), "id", "kind", "cluster_id") == expected
+
+
 def test_landmark_clusters(spark, tables):
     landmarks = sql_rows(tables, f"SELECT point_id, x, y FROM {inputs_sql.LANDMARKS}")
     assert tuples(models.density_clusters(spark, str(tables))) == brute_force_clusters(landmarks, NEAR, 5)
