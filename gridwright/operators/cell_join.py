@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwright.functions.sql_text import SqlBox
-from gridwright.geometry import kind_of, shape_columns
+from gridwright.geometry import BOUNDS, kind_of, shape_columns
 from gridwright.operators.ladder import CellGrid, Home, Ladder, cell_index, cell_key, grids_sql
 from gridwright.operators.profiles import Profile, profile_layers
 from gridwright.plans.limits import broadcast_bytes
-from gridwright.plans.skew import salted_join
+from gridwright.plans.skew import salt, salted_join
 
 WINDOW = "w_"
 OBJECT_BOUNDS, WINDOW_BOUNDS = SqlBox.columns(), SqlBox.columns(WINDOW)
@@ -83,6 +83,28 @@ def bounds_join(
     return reduce(DataFrame.union, map(refine, joined) if refine else joined)
 
 
+def points_outside(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The points that lie in no box and on no edge, found without listing any pair.
+
+    The levels of boxes, largest first, each remove the points that they cover. An anti-join leaves a point at its
+    first match, and only a level that is too large to broadcast shuffles the points that are left.
+    """
+    [profile] = profile_layers(boxes)
+    homes = Ladder.fitted_to([profile]).homes(profile)
+    windows = _Side(boxes.select(*BOUNDS).toDF(*WINDOW_BOUNDS), WINDOW_BOUNDS, homes, is_window=True)
+    outside = points.select("x", "y", F.struct("*").alias("point"))
+    for home in reversed(homes):
+        visitors, level = _Side(outside, SqlBox.of(outside), []), windows.only([home])
+        left, right, keys = visitors.in_cells(level), level.in_cells(visitors), ["_cell"]
+        is_small = level.fits(visitors, broadcast_bytes(points.sparkSession))
+        if not is_small:
+            left, right, keys = salt(left, right, keys, split_right=False)
+        right = right.withColumnsRenamed({key: WINDOW + key for key in keys}).hint("broadcast" if is_small else "merge")
+        covers = " AND ".join([*(f"{key} = {WINDOW}{key}" for key in keys), WINDOW_BOUNDS.holds("x", "y")])
+        outside = left.join(right, F.expr(covers), "left_anti").select(*outside.columns)
+    return outside.select("point.*")
+
+
 @dataclass(frozen=True)
 class _Side:
     """One input of the join. Points have no ``homes``; they only visit."""
@@ -102,11 +124,14 @@ class _Side:
     def split(self, other: "_Side", limit: int) -> tuple["_Side", "_Side | None"]:
         """Part the bulk of the shapes from as many of the largest as fit the limit."""
         for cut in range(1, len(self.homes)):
-            large = self._only(self.homes[cut:])
+            large = self.only(self.homes[cut:])
             if large.fits(other, limit):
-                return self._only(self.homes[:cut]), large
+                return self.only(self.homes[:cut]), large
         return self, None
 
+    def only(self, homes: list[Home]) -> "_Side":
+        return replace(self, rows=self.rows.where(self._by_home(lambda home: str(home in homes))), homes=homes)
+
     def in_cells(self, other: "_Side") -> DataFrame:
         """One row per ``_cell`` in which a shape can meet one of the other side.
 
@@ -140,9 +165,6 @@ class _Side:
         cases = " ".join(f"WHEN {side} <= pow(2, {home.largest_exponent}) THEN {value(home)}" for home in finer)
         return f"CASE {cases} ELSE {value(coarsest)} END" if finer else value(coarsest)
 
-    def _only(self, homes: list[Home]) -> "_Side":
-        return replace(self, rows=self.rows.where(self._by_home(lambda home: str(home in homes))), homes=homes)
-
 
 class _Part(NamedTuple):
     """Some objects against some windows. ``small`` is the side to broadcast, if either fits."""

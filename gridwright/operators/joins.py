@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridwright.functions import polygons, shapes, strips
 from gridwright.geometry import BOUNDS, Box, bounds_of, kind_of, shape_columns
-from gridwright.operators.cell_join import OBJECT_BOUNDS, WINDOW, WINDOW_BOUNDS, Refiner
+from gridwright.operators.cell_join import OBJECT_BOUNDS, WINDOW, WINDOW_BOUNDS, Refiner, points_outside
 from gridwright.operators.layers import bounding_boxes, buffer
 from gridwright.operators.nearest import shape_distance
 from gridwright.operators.ranges import check_predicate
@@ -76,7 +76,10 @@ def overlapping_boxes(boxes: DataFrame, id_column: str) -> DataFrame:
 
 def unmatched(objects: DataFrame, windows: DataFrame, id_column: str, predicate: str = "meets") -> DataFrame:
     """The objects that match no window. Ids must be unique, which also keeps the anti-join free of hot keys."""
+    check_predicate(predicate)
     distinct_windows = windows.select(*shape_columns(windows)).distinct()
+    if kind_of(objects) == "points" and kind_of(windows) == "boxes":
+        return points_outside(objects, materialize(distinct_windows))
     matched = spatial_join(objects.select(id_column, *shape_columns(objects)), distinct_windows, predicate)
     return objects.join(matched.select(id_column).distinct(), id_column, "left_anti")
 

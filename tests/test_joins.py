@@ -14,7 +14,7 @@ from gridwright.operators.profiles import profile_layers
 from gridwright.queries import inputs_sql, joins
 from gridwright.queries.inputs import NEAR
 from tests.exact_geometry import bounds_meet
-from tests.helpers import boxes_of, points_of, polygons_of, ring, sql_rows, tuples
+from tests.helpers import boxes_of, plan_of, points_of, polygons_of, ring, sql_rows, tuples
 from tests.random_shapes import boxes_of_all_sizes, crowded_points
 
 
@@ -42,7 +42,9 @@ def test_points_in_boxes(spark, any_size):
 
     covered = {j for i, j in pairs if i > 100}
     left_out = unmatched(points, windows.where("id > 100"), "id")
-    assert tuples(left_out, "id") == [(j,) for j in range(len(positions)) if j not in covered]
+    assert tuples(left_out) == [(j, *position) for j, position in enumerate(positions) if j not in covered]
+    assert "Inner" not in plan_of(left_out)
+    assert any_size == "large" or "hashpartitioning(_cell" not in plan_of(left_out)
 
 
 @pytest.mark.parametrize(("predicate", "brute_force"), [("contains", contains), ("meets", bounds_meet)])
