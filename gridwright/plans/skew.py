@@ -67,20 +67,28 @@ def salt(
         return left, right, list(keys)
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
-    if n_hot * _HOT_KEY_BYTES <= broadcast_bytes(left.sparkSession):
-        splits = F.broadcast(splits)
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            side.join(F.broadcast(splits), F.xxhash64(*keys) == F.col("_key"), "left")
-            .withColumn(f"_{own}_salt", F.pmod(_row_hash(side), F.expr(f"coalesce(_{own}_splits, 1)")))
+            _with_splits(side.withColumn("_row_hash", _row_hash(side)), keys, splits, n_hot)
+            .withColumn(f"_{own}_salt", F.pmod("_row_hash", F.expr(f"coalesce(_{own}_splits, 1)")))
             .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0, coalesce(_{other}_splits, 1) - 1))"))
-            .drop(*splits.columns)
+            .drop("_row_hash", *splits.columns)
         )
 
     return salted(left, "left", "right"), salted(right, "right", "left"), [*keys, *_SALTS]
 
 
+def _with_splits(side: DataFrame, keys: Sequence[str], splits: DataFrame, n_hot: int) -> DataFrame:
+    """Add the splits of each row's key. If they are too many to broadcast, only the heaviest are spared a shuffle."""
+    listed, room = F.xxhash64(*keys) == F.col("_key"), broadcast_bytes(side.sparkSession) // _HOT_KEY_BYTES
+    if n_hot <= room:
+        return side.join(F.broadcast(splits), listed, "left")
+    heaviest = F.broadcast(splits.orderBy(F.greatest("_left_splits", "_right_splits").desc(), "_key").limit(room))
+    lighter = side.join(heaviest, listed, "left_anti").join(splits.hint("merge"), listed, "left")
+    return side.join(heaviest, listed).union(lighter)
+
+
 def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None) -> DataFrame:
     """Estimate from a sample which keys have too many rows or pairs for a task, and how to split each side.
 

@@ -62,6 +62,17 @@ def test_no_hot_key_stays_overloaded_however_many_and_heavy_they_are(spark):
     assert salted.groupBy(keys).count().agg(F.max("count")).first()[0] < 25
 
 
+def test_only_as_many_hot_keys_are_broadcast_as_fit_the_limit(spark, monkeypatch):
+    rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, -1, id div 3 % 100) AS key")
+    lookup, sent, broadcast = spark.range(-1, 50).selectExpr("id AS key", "id + 1 AS value"), [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(table.count()) or broadcast(table))
+    with session_settings(spark, {TASK_ROWS: "5", BROADCAST_BYTES: "320"}):
+        salted, _, keys = salt(rows, lookup, ["key"], split_right=False)
+        assert salted.groupBy(keys).count().agg(F.max("count")).first()[0] < 25
+        assert tuples(attach(rows, lookup, ["key"])) == tuples(rows.join(lookup, "key", "left"))
+    assert set(sent) == {10}
+
+
 def test_keys_at_ranks_with_ties_and_buckets_that_are_cut_again(spark, any_size):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0.5D, sin(id)) AS x", "id")
     ordered, ranks = tuples(rows), [0, 1, 17_000, 29_999]
