@@ -62,7 +62,9 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 16_000, n_features
     if not (counts["toxic"] and counts["clean"]):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
     features, ratios = _telling_features(examples, n_features)
-    rows = examples.mapInArrow(partial(_feature_rows, features=features), "label int, units binary").toArrow()
+    rows = examples.mapInArrow(partial(_feature_rows, features=features), "label int, units binary")
+    # The sample bounds the ids, but one id may stand for many texts.
+    rows = rows.orderBy(F.xxhash64("units"), "label").limit(max_docs).toArrow()
     rows = rows.sort_by([("units", "ascending"), ("label", "ascending")])
     units = byte_buffer(rows["units"].combine_chunks())[0].reshape(len(rows), len(features))
     return ToxicityModel(features, *_fit(units, rows["label"].to_numpy(), ratios, prior))

@@ -54,6 +54,14 @@ def test_the_model_does_not_depend_on_partitions(training, model):
     assert all(np.array_equal(a, b) for a, b in zip(model, again))
 
 
+def test_many_texts_under_one_id_do_not_enlarge_the_sample(spark, monkeypatch):
+    docs = small_table(spark, ((n % 4, text) for n, text in enumerate(examples(3, 200))), "doc_id bigint, text string")
+    fit, fitted = toxicity._fit, []
+    monkeypatch.setattr(toxicity, "_fit", lambda units, *more: fitted.append(len(units)) or fit(units, *more))
+    toxicity.train(docs, small_table(spark, [(0, 1), (1, 0)], LABELS), max_docs=40)
+    assert fitted == [40]
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     scored = toxicity.score_documents(docs, model).collect()
