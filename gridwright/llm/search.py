@@ -4,6 +4,10 @@ A vector is a row of ``id``, ``terms array<int>`` and ``weights array<bigint>``.
 shards and queries into blocks, both of bounded size, and a task answers one block from the inverted index of
 one shard. Nothing is broadcast, so both sides may be of any size. The shards' answers are merged by a window
 that Spark trims to k rows per query before the shuffle.
+
+Shards are searched in waves of growing size. Each query takes its k-th best hit so far into the next wave as the
+bar to beat. Those shards prune from their first row on and return few rows, so that what has to be merged grows
+with the logarithm of the number of shards.
 """
 
 import math
@@ -14,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwright.plans.checkpoints import materialize_counted
+from gridwright.plans.checkpoints import materialize, materialize_counted
 
 # A shard starts with a short segment, which gives each query a threshold before the long ones are searched.
 FIRST_SEGMENT_ROWS = 1024
 SEGMENT_ROWS = 16_384
+# The first wave has a task for each core. Every later one multiplies the number of searched shards by this.
+WAVE_GROWTH = 8
 
 _NO_THRESHOLD = np.iinfo(np.int64).min
 
@@ -59,19 +65,32 @@ def top_k(
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def each_of(start: int, stop: int) -> Column:
+        return F.explode(F.sequence(F.lit(start), F.lit(stop - 1)))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return search_shard(block, shard, k, skip_self)
 
-    asked = queries.select("*", each_of(shards).alias("shard"), one_of(blocks).alias("block"))
-    indexed = candidates.select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
-    found = (
-        asked.groupBy("shard", "block")
-        .cogroup(indexed.groupBy("shard", "block"))
-        .applyInArrow(search, "query_id bigint, id bigint, score bigint")
-    )
+    def wave(asking: DataFrame, start: int, stop: int) -> DataFrame:
+        asked = asking.select("*", each_of(start, stop).alias("shard"), one_of(blocks).alias("block"))
+        indexed = candidates.withColumn("shard", one_of(shards)).where(F.col("shard").between(start, stop - 1))
+        return (
+            asked.groupBy("shard", "block")
+            .cogroup(indexed.withColumn("block", each_of(0, blocks)).groupBy("shard", "block"))
+            .applyInArrow(search, "query_id bigint, id bigint, score bigint")
+        )
+
+    searched = min(math.ceil(cores / blocks), shards)
+    best = _merge(wave(queries, 0, searched), k)
+    while searched < shards:
+        best, stop = materialize(best), min(WAVE_GROWTH * searched, shards)
+        bars = best.where(F.col("rank") == k).selectExpr("struct(score, id) bar", "query_id id")
+        found = wave(queries.join(bars.hint("merge"), "id", "left"), searched, stop)
+        best, searched = _merge(found.unionByName(best.drop("rank")), k), stop
+    return best
+
+
+def _merge(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
@@ -159,17 +178,24 @@ class Segment:
 
 
 def search_shard(block: pa.Table, shard: pa.Table, k: int, skip_self: bool) -> pa.Table:
-    """The best ``k`` of a shard for each query. Segments rise by id, so a later row has to beat the k-th score."""
+    """The best ``k`` of a shard for each query, of those that rank before its ``bar`` (score, id) if it has one.
+
+    Segments rise by id, so a later row has to beat the k-th score.
+    """
     shard = shard.sort_by("id")
     cuts = [0, *range(FIRST_SEGMENT_ROWS, len(shard), SEGMENT_ROWS), len(shard)]
     segments = [Segment(shard[start:stop]) for start, stop in pairwise(cuts) if stop > start]
     answers = [np.empty((3, 0), np.int64)]
-    for query_id, terms, weights in zip(block["id"].to_pylist(), block["terms"], block["weights"]):
+    bars = block["bar"].to_pylist() if "bar" in block.column_names else [None] * len(block)
+    for query_id, terms, weights, bar in zip(block["id"].to_pylist(), block["terms"], block["weights"], bars):
         terms, weights = terms.values.to_numpy().tolist(), weights.values.to_numpy().tolist()
         ids = scores = np.empty(0, np.int64)
+        below_bar = bar["score"] - 1 if bar else _NO_THRESHOLD
         for segment in segments:
-            new_ids, new_scores = segment.above(terms, weights, int(scores[-1]) if len(ids) == k else _NO_THRESHOLD)
+            new_ids, new_scores = segment.above(terms, weights, int(scores[-1]) if len(ids) == k else below_bar)
             allowed = (new_ids != query_id) | (not skip_self)
+            if bar:
+                allowed &= (new_scores > bar["score"]) | (new_ids < bar["id"])
             ids, scores = np.append(ids, new_ids[allowed]), np.append(scores, new_scores[allowed])
             best = np.argsort(-scores, kind="stable")[:k]
             ids, scores = ids[best], scores[best]

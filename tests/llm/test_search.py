@@ -71,6 +71,18 @@ def test_shards_and_blocks_are_merged(spark, skip_self):
     assert not any(word in plan_of(found) for word in ("Cartesian", "Broadcast"))
 
 
+@pytest.mark.parametrize("weights", [range(-50, 50), [1]], ids=["spread", "ties"])
+def test_later_waves_return_only_what_beats_the_hits_so_far(spark, monkeypatch, weights):
+    vectors, merged, merge = random_vectors(random.Random(2), 2000, 6, 6, weights), [], search._merge
+    monkeypatch.setattr(search, "WAVE_GROWTH", 4)
+    monkeypatch.setattr(search, "_merge", lambda found, k: merged.append(found.count()) or merge(found, k))
+    table = small_table(spark, vectors, VECTORS)
+    found = search.top_k(table.where("id % 200 = 0"), table, 3, shard_rows=16)
+    assert tuples(found) == list(brute_force(vectors[::200], vectors, 3))
+    n_queries, n_shards = 10, 125
+    assert sum(merged) < n_queries * n_shards * 3 / 2
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.5]), (1, None), (2, [None, 1.0]), (3, [math.nan, 1.0]), (4, [-math.inf, 1.0]), (5, [])]
     rows += [(6, [-0.001]), (7, [1.0, 0.0, 9.0]), (7, [1.0, 0.0, 9.0]), (None, [9.0, 9.0])]
