@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwright.plans.limits import shuffle_partitions
-from gridwright.plans.skew import attach
+from gridwright.plans.limits import shuffle_partitions, task_rows
+from gridwright.plans.ordering import with_rank
+from gridwright.plans.skew import Lookup, attach
 
 # The multiplier of the published generator.
 _MULTIPLIER = 2862933555777941757
 _RANGES_PER_PARTITION = 16
+_RANGE = ["shard", "range"]
 
 
 def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -46,13 +48,13 @@ def shard_of(key: Column | str, n_shards: int) -> Column:
 def assign_shards(rows: DataFrame, key: str, n_shards: int, row_id: Sequence[str] = ()) -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in its shard, gapless from 0, in a repeatable scrambled order.
 
-    Slots follow a hash of the key and the ``row_id`` columns. Name those if many rows share a key; rows that are
-    equal in all of them get neighbouring slots. No task numbers a whole shard: each is cut into hash ranges,
-    whose sizes give their first slots. Every row comes out, nulls and repeats included, with all its columns;
-    any named shard or slot are replaced. An empty table gives no rows.
+    Slots follow a hash of the key and the ``row_id`` columns; rows that are equal in all of them get neighbouring
+    slots, in any order. No task numbers a whole shard: each is cut into hash ranges, whose sizes give their first
+    slots, and a range that such equal rows overfill is numbered by many tasks. Every row comes out, nulls and
+    repeats included, with all its columns; any named shard or slot are replaced. An empty table gives no rows.
     """
-    rows = rows.drop("shard", "slot")
-    ranges = max(_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession) // n_shards, 1)
+    rows, spark = rows.drop("shard", "slot"), rows.sparkSession
+    ranges = max(_RANGES_PER_PARTITION * shuffle_partitions(spark) // n_shards, 1)
     position = F.xxhash64(F.lit("slot"), key, *row_id)
     placed = rows.select(
         F.struct("*").alias("row"),
@@ -61,10 +63,29 @@ def assign_shards(rows: DataFrame, key: str, n_shards: int, row_id: Sequence[str
         F.shiftright(position, 64 - ranges.bit_length()).alias("range"),
     )
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
-    sizes = placed.groupBy("shard", "range").count()
-    firsts = sizes.select("shard", "range", (so_far - F.col("count")).alias("first"))
-    slot = F.col("first") + F.row_number().over(Window.partitionBy("shard", "range").orderBy("order")) - 1
-    return attach(placed, firsts, ["shard", "range"]).select("row.*", "shard", slot.alias("slot"))
+    firsts = placed.groupBy(_RANGE).count().withColumn("first", so_far - F.col("count"))
+    sizes = Lookup(firsts, _RANGE, total=F.sum("count"), largest=F.max("count"))
+    placed = sizes.attach_to(placed)
+    room = max(task_rows(spark), (sizes.measured["total"] or 0) // shuffle_partitions(spark))
+    if (sizes.measured["largest"] or 0) <= room:
+        return _number_in_one_task(placed)
+    fits = F.col("count") <= room
+    return _number_in_one_task(placed.where(fits)).union(_number_across_tasks(placed.where(~fits)))
+
+
+def _number_in_one_task(placed: DataFrame) -> DataFrame:
+    return _with_slot(placed, F.row_number().over(Window.partitionBy(_RANGE).orderBy("order")) - 1)
+
+
+def _number_across_tasks(placed: DataFrame) -> DataFrame:
+    """The input partition tells equal rows apart, so that a range sort can cut between them."""
+    ranked, _ = with_rank(placed.withColumn("origin", F.spark_partition_id()), [*_RANGE, "order", "origin"])
+    starts = ranked.groupBy(_RANGE).agg(F.min("rank").alias("start"))
+    return _with_slot(attach(ranked, starts, _RANGE), F.col("rank") - F.col("start"))
+
+
+def _with_slot(placed: DataFrame, place_in_range: Column) -> DataFrame:
+    return placed.select("row.*", "shard", (F.col("first") + place_in_range).alias("slot"))
 
 
 def moved_rows(rows: DataFrame, key: str, n_shards: int, grown_shards: int) -> DataFrame:

@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from gridwright.llm import queries, sharding
+from gridwright.plans.limits import TASK_ROWS
 from gridwright.plans.shaping import small_table
-from tests.helpers import tuples
+from tests.helpers import session_settings, tuples
 from tests.llm.corpus import odd_documents, table_rows
 
 
@@ -50,6 +52,16 @@ def test_slots_are_gapless_and_repeatable_under_a_hot_key(spark, any_size):
     assert assigned == tuples(sharding.assign_shards(rows.repartition(3), "k", 5, ["n"]))
 
 
+def test_a_crowd_of_equal_rows_is_numbered_by_many_tasks(spark):
+    rows = spark.range(6000, numPartitions=16).selectExpr("if(id % 2 = 0, -1, id) k", "'extra' rank", "'extra' origin")
+    expected = tuples(sharding.assign_shards(rows, "k", 5))
+    with session_settings(spark, {TASK_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = tuples(sharding.assign_shards(rows, "k", 5).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == expected
+    assert_gapless(row[-2:] for row in expected)
+    assert max(Counter(task for key, *_, task in found if key == -1).values()) < 1000
+
+
 def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     docs = odd_documents(spark)
     assigned = sharding.assign_shards(docs.selectExpr("*", "'old' shard", "'old' slot"), "doc_id", 3)
