@@ -30,7 +30,7 @@ from gridwright.llm.tables import only, without
 from gridwright.operators.components import with_component
 from gridwright.plans.checkpoints import materialize, materialize_measured
 from gridwright.plans.shaping import spread
-from gridwright.plans.skew import attach, salted_join
+from gridwright.plans.skew import Lookup, attach, salted_join
 
 _OUTPUT_BYTES = 1 << 21
 _KEYS = "doc_id bigint, keys array<bigint>"
@@ -44,16 +44,17 @@ class JaccardJoin:
 
     A text of fewer words has one shingle. A null text, or one without words, has none and links with nothing.
     Texts are read whole, whatever their length. A pair exactly at the threshold is linked. Rows without a doc_id
-    are left out, a repeated row gives a repeated result, and other columns are ignored. One id must not stand
-    for two different texts. An empty table gives empty results. A task compares about ``tile_rows`` sets with as
-    many others at a time.
+    are left out, and other columns are ignored. Rows that repeat a doc_id are one document, with the greatest of
+    their texts, and each gets its result. An empty table gives empty results. A task compares about ``tile_rows``
+    sets with as many others at a time.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, similarity: float = 0.8, tile_rows: int = 2048):
         if width < 1:
             raise ValueError("a shingle has at least one word")
         self._width, self._threshold, self._tile_rows = width, Threshold(similarity), tile_rows
-        self._texts = spread(docs.selectExpr("bigint(doc_id) doc_id", "string(text) text").dropna(subset="doc_id"))
+        rows = docs.selectExpr("bigint(doc_id) doc_id", "string(text) text").dropna(subset="doc_id")
+        self._texts, self._repeats = _one_text_per_id(rows)
         self._docs = self._collapse_copies()
         self._sets = self._sets_in_doubt()
         self._entries, fullest = self._choose_buckets()
@@ -63,7 +64,11 @@ class JaccardJoin:
 
     def members(self) -> DataFrame:
         """Per document: doc_id, n_shingles and ``representative``, the smallest doc_id with the same set."""
-        return self._docs.select("doc_id", "n_shingles", "representative")
+        members = self._docs.select("doc_id", "n_shingles", "representative")
+        if not self._repeats:
+            return members
+        ids = self._repeats.distinct()
+        return without(members, ids).unionByName(attach(self._repeats, only(members, ids), ["doc_id"]))
 
     def links(self) -> DataFrame:
         """Every link between representatives, once: ``doc_id`` below ``other_id``."""
@@ -105,7 +110,7 @@ class JaccardJoin:
             .join(own_blocks, ["doc_id", "band"], "left")
             .where("coalesce(own, 0) <= difference")
         )
-        texts = only(self._texts, in_doubt).groupBy("doc_id").agg(F.min("text").alias("text"))
+        texts = only(self._texts, in_doubt)
         return materialize(texts.mapInArrow(partial(_sets, width=self._width), "doc_id bigint, hashes binary"))
 
     def _choose_buckets(self) -> tuple[DataFrame, int]:
@@ -214,7 +219,8 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows without a doc_id or without words are groups of their own. Of rows that repeat a doc_id, one stays.
+    Rows without a doc_id or without words are groups of their own. Of rows that repeat a doc_id, only one with the
+    greatest text can stay, since that is the text that was compared.
     """
     groups = JaccardJoin(docs, width, similarity).groups()
     ids = materialize(
@@ -223,7 +229,20 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
         .where("NOT leads OR n_rows > 1")
     )
     kept, repeated = without(docs, ids), ids.where("leads")
-    return kept if repeated.isEmpty() else kept.unionByName(only(docs, repeated).dropDuplicates(["doc_id"]))
+    if repeated.isEmpty():
+        return kept
+    compared = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    return kept.unionByName(only(docs, repeated).groupBy("doc_id").agg(compared).select("row.*"))
+
+
+def _one_text_per_id(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Also the doc_id of each row that shares it with another, if there are any. Only their texts are shuffled."""
+    repeated = Lookup(rows.groupBy("doc_id").count().where("count > 1"), ["doc_id"], n=F.count("*"))
+    if not repeated.measured["n"]:
+        return spread(rows), None
+    repeats = repeated.attach_to(rows, "left_semi")
+    greatest = materialize(repeats.groupBy("doc_id").agg(F.max("text").alias("text")))
+    return repeated.attach_to(spread(rows), "left_anti").unionByName(greatest), repeats.select("doc_id")
 
 
 def _unshared(keyed: DataFrame) -> DataFrame:

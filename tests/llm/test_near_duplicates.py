@@ -10,6 +10,7 @@ from gridwright.llm import queries, queries_sql
 from gridwright.llm.near_duplicates import JaccardJoin, drop_near_duplicates
 from gridwright.llm.parity import Threshold, Tile, block_keys, folded_sketch
 from gridwright.llm.shingles import shingle_sets
+from gridwright.plans.shaping import small_table
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, sql_rows, words
 
@@ -127,6 +128,14 @@ def test_odd_rows(spark):
     assert tuples(drop_near_duplicates(docs)) == tuples(docs.distinct())
 
 
+def test_an_id_with_several_texts_is_one_document(spark):
+    low, high = (" ".join(f"{letter}{n}" for n in range(54)) for letter in "az")
+    rows = [(0, low), (1, low), (1, high), (1, None), (2, f"{high} more"), (3, None), (3, None)]
+    docs = small_table(spark, rows, "doc_id bigint, text string")
+    assert tuples(JaccardJoin(docs).groups()) == [(0, 50, 0), *[(1, 50, 1)] * 3, (2, 51, 1), *[(3, 0, 3)] * 2]
+    assert tuples(drop_near_duplicates(docs)) == [(0, low), (1, high), (3, None)]
+
+
 def test_the_query_matches_its_sql(spark, corpus_dir):
     expected = sql_rows(corpus_dir, queries_sql.NEAR_DUPLICATE_GROUPS)
     assert tuples(queries.near_duplicate_groups(spark, corpus_dir)) == expected
