@@ -2,21 +2,22 @@
 
 The method is that of Wang and Manning (2012). A feature is a hashed n-gram of a lower-cased word with a space on
 either side. Its value is the logarithm of its count, damped by the length of the text. Spark sums the values of
-both classes and picks the most telling n-grams; logistic regression then learns how far to trust each one's ratio.
+both classes, and then the gradients of a logistic regression that learns how far to trust each n-gram's ratio.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwright.llm.batches import byte_buffer, each_bytes
-from gridwright.llm.training import Adam, balanced_sample
-from gridwright.plans.checkpoints import materialize_measured
+from gridwright.llm.batches import each_bytes
+from gridwright.llm.training import balanced_sample, minimize
+from gridwright.plans.checkpoints import materialize_counted, materialize_measured
 
 SHORTEST, LONGEST = 3, 10
 HASH_BITS = 22
@@ -28,25 +29,33 @@ _SPACE = 0x20
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256))
 # In training, values are whole numbers of this unit: they fit a byte, and their sums do not depend on any order.
 _UNIT = 1 / 24
-_SMOOTHING, _STANDARD_ERRORS = 0.5, 3
-_STEPS, _BATCH, _RATE, _PENALTY = 800, 256, 0.01, 0.5
+# Losses and errors are whole numbers too, of this unit.
+_ERROR_UNIT = 2.0**-22
+_SMOOTHING, _PENALTY = 0.5, 0.5
+# N-grams whose values add up to more than this take shorter steps. That speeds up the fit and leaves its optimum.
+_COMMON = 50
+# Each task returns a sum for every n-gram, so more tasks would cost more than they save.
+_MAX_TASKS = 16
+
+# The label of a text, the hashes of its distinct n-grams, and the units of each.
+_Row = tuple[int, np.ndarray, np.ndarray]
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the chosen n-grams, the log-odds per unit of each one's value, and the log-odds of none."""
+    """The hashes of the n-grams with a weight, the log-odds per unit of each one's value, and the log-odds of none."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = 16_000, n_features: int = 1024) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = 16_000) -> ToxicityModel:
     """Learn from the whole texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    At most ``max_docs`` labelled documents are used, up to half of them from each class; a byte for each of them
-    and each feature is all that leaves the cluster. Rows with a null label, id or text teach nothing. Equal
-    texts count once, as toxic if any of them is. With one class the model gives its smoothed share to every text,
-    and with no example a score below the threshold.
+    At most ``max_docs`` labelled documents are used, up to half of them from each class. Every n-gram in them takes
+    part in the fit, and only sums per n-gram leave the cluster. Rows with a null label, id or text teach nothing.
+    Equal texts count once, as toxic if any of them is. With one class the model gives its smoothed share to every
+    text, and with no example a score below the threshold.
     """
     chosen = balanced_sample(labels.selectExpr("doc_id", "int(toxic) label").where("label IN (0, 1)"), max_docs)
     examples, counts = materialize_measured(
@@ -61,13 +70,11 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 16_000, n_features
     prior = float(np.log((counts["toxic"] + _SMOOTHING) / (counts["clean"] + 1)))
     if not (counts["toxic"] and counts["clean"]):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
-    features, ratios = _telling_features(examples, n_features)
-    rows = examples.mapInArrow(partial(_feature_rows, features=features), "label int, units binary")
     # The sample bounds the ids, but one id may stand for many texts.
-    rows = rows.orderBy(F.xxhash64("units"), "label").limit(max_docs).toArrow()
-    rows = rows.sort_by([("units", "ascending"), ("label", "ascending")])
-    units = byte_buffer(rows["units"].combine_chunks())[0].reshape(len(rows), len(features))
-    return ToxicityModel(features, *_fit(units, rows["label"].to_numpy(), ratios, prior))
+    if counts["toxic"] + counts["clean"] > max_docs:
+        draws = examples.select(F.xxhash64("text").alias("draw")).orderBy("draw").limit(max_docs)
+        examples = examples.where(F.xxhash64("text") <= draws.agg(F.max("draw")).first()[0])
+    return _fit(_SparseRows(examples), prior)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -99,36 +106,59 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(toxicity("text", model) < THRESHOLD)
 
 
-def _telling_features(examples: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose share of the toxic class most surely exceeds that of the clean one, and their log ratios."""
-    sums, totals = materialize_measured(
-        examples.mapInArrow(_sum_values, "feature bigint, clean bigint, toxic bigint")
-        .groupBy("feature")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")),
-        clean=F.sum("clean"),
-        toxic=F.sum("toxic"),
-    )
-    toxic, clean = (F.col(name) * _UNIT + _SMOOTHING for name in ("toxic", "clean"))
-    ratio = F.log(toxic / clean * ((totals["clean"] or 1) / (totals["toxic"] or 1)))
-    # Adding 2 keeps an n-gram that no clean text has from counting as uncertain for that very reason.
-    error = F.sqrt(1 / toxic + 1 / (clean + 2))
-    best = sums.where("toxic > 0").orderBy((ratio - _STANDARD_ERRORS * error).desc(), "feature").limit(count)
-    best = best.select("feature", ratio.alias("ratio")).toArrow().sort_by("feature")
-    return best["feature"].to_numpy(), best["ratio"].to_numpy()
+class _SparseRows:
+    """The n-grams of each example, stored once in the shared folder and summed where they lie."""
+
+    def __init__(self, examples: DataFrame):
+        self.context = examples.sparkSession.sparkContext
+        dealt = examples.repartition(min(self.context.defaultParallelism, _MAX_TASKS))
+        self._rows, self._count = materialize_counted(dealt.mapInArrow(_pack_rows, "label int, entries binary"))
+
+    def __len__(self) -> int:
+        return self._count
+
+    def total(self, task_sums: Callable[[Iterable[_Row]], np.ndarray]) -> np.ndarray:
+        """Add up the 64-bit integers that ``task_sums`` makes of the rows of each task."""
+
+        def compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = task_sums(_unpack_rows(batches))
+            yield pa.record_batch({"size": [sums.nbytes], "sums": [pa.compress(sums, "zstd", asbytes=True)]})
+
+        parts = self._rows.mapInArrow(compressed, "size bigint, sums binary").toArrow().to_pylist()
+        return sum(np.frombuffer(pa.decompress(part["sums"], part["size"], "zstd"), np.int64) for part in parts)
 
 
-def _fit(units: np.ndarray, labels: np.ndarray, ratios: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+def _fit(rows: _SparseRows, prior: float) -> ToxicityModel:
     """Logistic regression on value times ratio. Trust is never negative, and a lasso penalty keeps it sparse."""
-    scales = (_UNIT * ratios).astype(np.float32)
-    trust, bias = np.zeros_like(scales), np.array([prior], np.float32)
-    optimizers = Adam([trust], _RATE, _STEPS), Adam([bias], 3 * _RATE, _STEPS)
-    for rows in np.random.default_rng(0).integers(len(labels), size=(_STEPS, _BATCH)):
-        inputs = units[rows] * scales
-        errors = ((_logistic(inputs @ trust + bias) - labels[rows]) / _BATCH).astype(np.float32)
-        for optimizer, gradient in zip(optimizers, (errors @ inputs + _PENALTY / len(labels), errors.sum())):
-            optimizer.step([gradient])
-        np.maximum(trust, 0, out=trust)
-    return trust * ratios, float(bias[0])
+    features, ratios, strides = _ratios(rows)
+    scales, seen = strides * ratios, rows.context.broadcast(features.astype(np.int32))
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean loss and its gradient. A point is the trust in each n-gram, counted in strides, and the bias."""
+        used = np.flatnonzero(point[:-1])
+        model = rows.context.broadcast(model_at(point, used))
+        sums = rows.total(partial(_gradient_sums, model=model, features=seen)) * _ERROR_UNIT
+        model.destroy()
+        gradient = np.append(sums[:-2] * _UNIT * scales + _PENALTY * strides, sums[-2])
+        return (sums[-1] + _PENALTY * (point[used] * strides[used]).sum()) / len(rows), gradient / len(rows)
+
+    def model_at(point: np.ndarray, used: np.ndarray) -> ToxicityModel:
+        return ToxicityModel(features[used], point[used] * scales[used], float(point[-1]))
+
+    no_trust = np.zeros(len(features), np.float32)
+    best = minimize(objective, start=np.append(no_trust, prior), floor=np.append(no_trust, -np.inf))
+    seen.destroy()
+    return model_at(best, np.flatnonzero(best[:-1]))
+
+
+def _ratios(rows: _SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams of the rows, the log ratios of their shares of the two classes, and their strides in the fit."""
+    sums = rows.total(_class_sums).reshape(2, -1)
+    features = np.flatnonzero(sums.any(axis=0))
+    clean, toxic = sums[:, features] * _UNIT
+    all_clean, all_toxic = np.maximum(sums.sum(axis=1), 1)
+    ratios = np.log((toxic + _SMOOTHING) / (clean + _SMOOTHING) * (all_clean / all_toxic))
+    return features, ratios, (1 + (clean + toxic) / _COMMON) ** -0.5
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
@@ -180,25 +210,41 @@ class _FeatureCounter:
         yield _value(total, n_chars)
 
 
-def _sum_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The units of each n-gram in a task's clean and toxic texts."""
-    sums, counts = np.zeros((2, 1 << HASH_BITS), np.uint32), np.zeros(1 << HASH_BITS, np.uint32)
+def _pack_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Four bytes for each distinct n-gram of a text: its hash, and its units in the lowest byte."""
     for batch in batches:
-        for text, label in zip(each_bytes(batch["text"]), batch["label"].to_pylist()):
+        entries = []
+        for text in each_bytes(batch["text"]):
             lengths, passages = zip(*_passages(text))
-            hashes = np.concatenate(passages).astype(np.intp)
-            np.add.at(counts, hashes, np.uint32(1))
-            # An index that is repeated within one assignment counts once.
-            sums[label][hashes] += np.rint(_value(counts[hashes], sum(lengths)) / _UNIT).astype(np.uint32)
-            counts[hashes] = 0
-    seen = np.flatnonzero(sums.any(axis=0))
-    clean, toxic = sums[:, seen].astype(np.int64)
-    yield pa.record_batch({"feature": seen, "clean": clean, "toxic": toxic})
-
-
-def _feature_rows(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
-    counter = _FeatureCounter(features)
+            hashes, counts = np.unique(np.concatenate(passages), return_counts=True)
+            entries.append((hashes << 8 | np.rint(_value(counts, sum(lengths)) / _UNIT).astype(np.uint8)).tobytes())
+        yield pa.record_batch({"label": batch["label"], "entries": pa.array(entries, pa.binary())})
+
+
+def _unpack_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[_Row]:
     for batch in batches:
-        wholes = (whole for *_, whole in map(counter.values, each_bytes(batch["text"])))
-        units = [np.rint(values / _UNIT).astype(np.uint8).tobytes() for values in wholes]
-        yield pa.record_batch({"label": batch["label"], "units": pa.array(units, pa.binary())})
+        for label, packed in zip(batch["label"].to_pylist(), each_bytes(batch["entries"])):
+            entries = np.frombuffer(packed, np.uint32).astype(np.int64)
+            yield label, entries >> 8, entries & 0xFF
+
+
+def _class_sums(rows: Iterable[_Row]) -> np.ndarray:
+    """The units of each hash in the clean texts, and then in the toxic ones."""
+    sums = np.zeros((2, 1 << HASH_BITS), np.int64)
+    for label, hashes, units in rows:
+        np.add.at(sums[label], hashes, units)
+    return sums.ravel()
+
+
+def _gradient_sums(rows: Iterable[_Row], model: Broadcast, features: Broadcast) -> np.ndarray:
+    """The sum of error times units for each of the features, then that of the errors, and last that of the losses."""
+    weights, sums = np.zeros(1 << HASH_BITS, np.float32), np.zeros(1 << HASH_BITS, np.int64)
+    weights[model.value.features] = model.value.weights * _UNIT
+    bias, errors, losses = model.value.bias, 0, 0
+    for label, hashes, units in rows:
+        odds = (weights.take(hashes) * units).sum() + bias
+        error = round((_logistic(odds) - label) / _ERROR_UNIT)
+        np.add.at(sums, hashes, error * units)
+        errors += error
+        losses += round(np.logaddexp(0, -odds if label else odds) / _ERROR_UNIT)
+    return np.append(sums.take(features.value), [errors, losses])

@@ -1,6 +1,7 @@
-"""What the trained models share: a bounded, repeatable sample, folds and an optimizer."""
+"""What the trained models share: a bounded, repeatable sample, folds and optimizers."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from gridwright.functions.numbers import lottery
 from gridwright.plans.skew import Lookup
 
+_MEMORY, _TOLERANCE = 6, 0.01
+_STEP_LENGTHS = [4.0**-n for n in range(10)]
+
 
 def fold(folds: int) -> Column:
     """The fold of a document: the CRC-32 of its doc_id as text, modulo ``folds``."""
@@ -42,3 +46,50 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+def minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, floor: np.ndarray
+) -> np.ndarray:
+    """Projected L-BFGS for a positive loss, over the points that lie nowhere below ``floor``.
+
+    ``objective`` gives the loss and its gradient. The search ends once the last six steps together have gained
+    less than a hundredth of the loss, or no step gains anything.
+    """
+    point, (loss, gradient) = start, objective(start)
+    history, losses = deque(maxlen=_MEMORY), deque([np.inf], maxlen=_MEMORY)
+    while losses[0] - loss > _TOLERANCE * loss:
+        free = np.flatnonzero((point > floor) | (gradient < 0))
+        if not gradient[free].any():
+            break
+        direction = _direction(gradient[free], ((move[free], change[free]) for move, change in history))
+        for length in _STEP_LENGTHS:
+            trial = point.copy()
+            trial[free] = np.maximum(point[free] + length * direction, floor[free])
+            trial_loss, trial_gradient = objective(trial)
+            if trial_loss < loss:
+                history.append(((trial - point).astype(np.float32), (trial_gradient - gradient).astype(np.float32)))
+                losses.append(loss)
+                point, loss, gradient = trial, trial_loss, trial_gradient
+                break
+        else:
+            if not history:
+                break
+            history.clear()
+    return point
+
+
+def _direction(gradient: np.ndarray, history: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The way down, corrected by the curvature that earlier moves and their changes of the gradient show."""
+    curved = [(move, change, curvature) for move, change in history if (curvature := (move * change).sum()) > 1e-16]
+    if not curved:
+        return -gradient / np.square(gradient).sum() ** 0.5
+    direction, shares = -gradient, []
+    for move, change, curvature in reversed(curved):
+        shares.append((move * direction).sum() / curvature)
+        direction -= shares[-1] * change
+    _, change, curvature = curved[-1]
+    direction *= curvature / np.square(change).sum()
+    for (move, change, curvature), share in zip(curved, reversed(shares)):
+        direction += (share - (change * direction).sum() / curvature) * move
+    return direction

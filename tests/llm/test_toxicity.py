@@ -49,6 +49,14 @@ def test_an_insult_is_found_anywhere_in_a_long_text(spark, model):
     assert predictions(spark, [filler, *texts], model) == [0, 1, 1, 1]
 
 
+def test_near_copies_of_one_toxic_text_do_not_hide_the_other_insults(spark):
+    original = " ".join([INSULTS[0], *words(random.Random(4), 200, 100_000)])
+    texts = [*examples(0, 300), *(f"{original} copy{n}" for n in range(150))]
+    labels = small_table(spark, ((n, int(n % 4 == 0 or n >= 300)) for n in range(450)), LABELS)
+    model = toxicity.train(documents(spark, texts), labels)
+    assert predictions(spark, examples(1, 200), model) == [int(n % 4 == 0) for n in range(200)]
+
+
 def test_the_model_does_not_depend_on_partitions(training, model):
     again = toxicity.train(*(table.repartition(3) for table in training))
     assert all(np.array_equal(a, b) for a, b in zip(model, again))
