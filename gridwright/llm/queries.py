@@ -80,16 +80,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard and slot of every document among 24 shards, and its shard once there is one more."""
+    """Write all documents to 24 shards in the shared folder, and list what is read back from them.
+
+    Every document has its shard and slot, the size and checksum of its text, and its shard once there is one more.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    docs = read_table(spark, data_dir, "documents").select(
+    size, checksum = F.length(content).cast("bigint") + ROW_OVERHEAD_BYTES, F.crc32(content)
+    # These order the texts of one id, which spares the sort key a second copy of the text.
+    row_id = {"order_size": size, "order_crc32": checksum}
+    docs = read_table(spark, data_dir, "documents").withColumns(row_id)
+    assigned = sharding.assign_shards(docs, "doc_id", SHARDS, list(row_id)).drop(*row_id)
+    folder = work_folder(spark, "shards")
+    sharding.write_shards(assigned, folder)
+    written = spark.read.schema(assigned.schema).parquet(folder)
+    return written.select(
         "doc_id",
-        (F.length(content).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(content).alias("text_crc32"),
+        size.alias("size"),
+        checksum.alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        sharding.shard_of("doc_id", SHARDS + 1).alias("grown_shard"),
     )
-    assigned = sharding.assign_shards(docs, "doc_id", SHARDS, row_id=["size", "text_crc32"])
-    return assigned.withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,18 @@ def test_the_query_orders_texts_of_one_id_whatever_their_order_in_the_table(spar
     assert found[0] == found[1]
 
 
+def test_the_query_writes_whole_documents_and_reports_what_the_shards_hold(spark, tmp_path):
+    docs = odd_documents(spark)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_shards(spark, str(tmp_path))
+    [folder] = {path.split("/shard=")[0] for path in found.inputFiles()}
+    written = spark.read.parquet(folder)
+    assert tuples(written, *docs.columns) == tuples(docs)
+    texts = {(row.shard, row.slot): (row.text or "").encode() for row in written.collect()}
+    expected = [(*place, len(text) + 8, zlib.crc32(text)) for place, text in sorted(texts.items())]
+    assert sorted(tuples(found, "shard", "slot", "size", "text_crc32")) == expected
+
+
 def test_the_query(spark, corpus_dir):
     rows = {row.doc_id: row for row in queries.document_shards(spark, corpus_dir).collect()}
     assert_gapless((row.shard, row.slot) for row in rows.values())
