@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwright.llm.batches import each_bytes
+from gridwright.llm.batches import each_bytes, runs
 from gridwright.llm.training import balanced_sample, minimize
 from gridwright.plans.checkpoints import materialize_counted, materialize_measured
 
@@ -36,6 +36,10 @@ _SMOOTHING, _PENALTY = 0.5, 0.5
 _COMMON = 50
 # Each task returns a sum for every n-gram, so more tasks would cost more than they save.
 _MAX_TASKS = 16
+# Sums are sent, added up and turned into ratios in blocks of this many, which keeps the work arrays small.
+_BLOCK = 1 << 16
+# The n-grams of a text take many times its size, so only this much text is packed at once.
+_RUN_BYTES = 1 << 18
 
 # The label of a text, the hashes of its distinct n-grams, and the units of each.
 _Row = tuple[int, np.ndarray, np.ndarray]
@@ -117,48 +121,72 @@ class _SparseRows:
     def __len__(self) -> int:
         return self._count
 
-    def total(self, task_sums: Callable[[Iterable[_Row]], np.ndarray]) -> np.ndarray:
-        """Add up the 64-bit integers that ``task_sums`` makes of the rows of each task."""
+    def total(self, task_sums: Callable[[Iterable[_Row]], np.ndarray], size: int) -> np.ndarray:
+        """Add up the ``size`` 64-bit integers that ``task_sums`` makes of the rows of each task."""
 
         def compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = task_sums(_unpack_rows(batches))
-            yield pa.record_batch({"size": [sums.nbytes], "sums": [pa.compress(sums, "zstd", asbytes=True)]})
+            starts = list(range(0, size, _BLOCK))
+            blocks = [pa.compress(sums[start : start + _BLOCK], "zstd", asbytes=True) for start in starts]
+            yield pa.record_batch({"start": starts, "sums": blocks})
 
-        parts = self._rows.mapInArrow(compressed, "size bigint, sums binary").toArrow().to_pylist()
-        return sum(np.frombuffer(pa.decompress(part["sums"], part["size"], "zstd"), np.int64) for part in parts)
+        parts = self._rows.mapInArrow(compressed, "start bigint, sums binary").toArrow()
+        total = np.zeros(size, np.int64)
+        for start, sums in zip(parts["start"].to_pylist(), parts["sums"]):
+            block = total[start : start + _BLOCK]
+            block += np.frombuffer(pa.decompress(sums.as_buffer(), block.nbytes, "zstd", asbytes=True), np.int64)
+        return total
 
 
 def _fit(rows: _SparseRows, prior: float) -> ToxicityModel:
     """Logistic regression on value times ratio. Trust is never negative, and a lasso penalty keeps it sparse."""
-    features, ratios, strides = _ratios(rows)
-    scales, seen = strides * ratios, rows.context.broadcast(features.astype(np.int32))
+    features, scales, strides = _scales(rows)
+    seen = rows.context.broadcast(features)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean loss and its gradient. A point is the trust in each n-gram, counted in strides, and the bias."""
         used = np.flatnonzero(point[:-1])
         model = rows.context.broadcast(model_at(point, used))
-        sums = rows.total(partial(_gradient_sums, model=model, features=seen)) * _ERROR_UNIT
+        sums = rows.total(partial(_gradient_sums, model=model, features=seen), len(point) + 1) * _ERROR_UNIT
         model.destroy()
-        gradient = np.append(sums[:-2] * _UNIT * scales + _PENALTY * strides, sums[-2])
-        return (sums[-1] + _PENALTY * (point[used] * strides[used]).sum()) / len(rows), gradient / len(rows)
+        slopes = sums[:-2]
+        slopes *= _UNIT
+        slopes *= scales
+        slopes += _PENALTY * strides
+        sums[-1] += _PENALTY * (point[used] * strides[used]).sum()
+        sums /= len(rows)
+        return sums[-1], sums[:-1]
 
     def model_at(point: np.ndarray, used: np.ndarray) -> ToxicityModel:
-        return ToxicityModel(features[used], point[used] * scales[used], float(point[-1]))
+        return ToxicityModel(features[used].astype(np.int64), point[used] * scales[used], float(point[-1]))
 
-    no_trust = np.zeros(len(features), np.float32)
-    best = minimize(objective, start=np.append(no_trust, prior), floor=np.append(no_trust, -np.inf))
+    start, floor = np.zeros(len(features) + 1), np.zeros(len(features) + 1, np.float32)
+    start[-1], floor[-1] = prior, -np.inf
+    best = minimize(objective, start, floor)
     seen.destroy()
     return model_at(best, np.flatnonzero(best[:-1]))
 
 
-def _ratios(rows: _SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All n-grams of the rows, the log ratios of their shares of the two classes, and their strides in the fit."""
-    sums = rows.total(_class_sums).reshape(2, -1)
-    features = np.flatnonzero(sums.any(axis=0))
-    clean, toxic = sums[:, features] * _UNIT
+def _scales(rows: _SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that can earn trust, the log ratios of their shares of the classes times their strides, and those.
+
+    No error exceeds 1, so the loss pulls at an n-gram's trust by at most its ratio times its values in the class that
+    it speaks for. Where the penalty is stronger still, the trust is 0 at every step, and needs no room in the fit.
+    """
+    sums, found = rows.total(_class_sums, 2 << HASH_BITS).reshape(2, -1), []
     all_clean, all_toxic = np.maximum(sums.sum(axis=1), 1)
-    ratios = np.log((toxic + _SMOOTHING) / (clean + _SMOOTHING) * (all_clean / all_toxic))
-    return features, ratios, (1 + (clean + toxic) / _COMMON) ** -0.5
+    for start in range(0, 1 << HASH_BITS, _BLOCK):
+        features = start + np.flatnonzero(sums[:, start : start + _BLOCK].any(axis=0)).astype(np.int32)
+        clean, toxic = sums[:, features] * _UNIT
+        ratios = np.log((toxic + _SMOOTHING) / (clean + _SMOOTHING) * (all_clean / all_toxic))
+        strides, movable = (1 + (clean + toxic) / _COMMON) ** -0.5, _can_earn_trust(ratios, clean, toxic)
+        found.append((features[movable], (strides * ratios)[movable], strides[movable]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _can_earn_trust(ratios: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Whether the strongest possible pull reaches the penalty, with room for rounding."""
+    return np.maximum(ratios * toxic, -ratios * clean) > _PENALTY * (1 - 1e-9)
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
@@ -212,7 +240,7 @@ class _FeatureCounter:
 
 def _pack_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Four bytes for each distinct n-gram of a text: its hash, and its units in the lowest byte."""
-    for batch in batches:
+    for batch in (whole[run] for whole in batches for run in runs(whole["text"], _RUN_BYTES)):
         entries = []
         for text in each_bytes(batch["text"]):
             lengths, passages = zip(*_passages(text))

@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -53,32 +54,50 @@ def minimize(
 ) -> np.ndarray:
     """Projected L-BFGS for a positive loss, over the points that lie nowhere below ``floor``.
 
-    ``objective`` gives the loss and its gradient. The search ends once the last six steps together have gained
-    less than a hundredth of the loss, or no step gains anything.
+    ``objective`` gives the loss and its gradient; the point that it is shown changes in place afterwards. The search
+    ends once the last six steps together have gained less than a hundredth of the loss, or no step gains anything.
     """
-    point, (loss, gradient) = start, objective(start)
+    point, (loss, gradient) = start.copy(), objective(start)
     history, losses = deque(maxlen=_MEMORY), deque([np.inf], maxlen=_MEMORY)
     while losses[0] - loss > _TOLERANCE * loss:
         free = np.flatnonzero((point > floor) | (gradient < 0))
         if not gradient[free].any():
             break
-        direction = _direction(gradient[free], ((move[free], change[free]) for move, change in history))
+        direction, origin = _direction(gradient[free], (step.at(free) for step in history)), point[free]
         for length in _STEP_LENGTHS:
-            trial = point.copy()
-            trial[free] = np.maximum(point[free] + length * direction, floor[free])
-            trial_loss, trial_gradient = objective(trial)
+            point[free] = np.maximum(origin + length * direction, floor[free])
+            trial_loss, trial_gradient = objective(point)
             if trial_loss < loss:
-                history.append(((trial - point).astype(np.float32), (trial_gradient - gradient).astype(np.float32)))
+                history.append(_Step.of(free, point[free] - origin, trial_gradient - gradient))
                 losses.append(loss)
-                point, loss, gradient = trial, trial_loss, trial_gradient
+                loss, gradient = trial_loss, trial_gradient
                 break
         else:
+            point[free] = origin
             if not history:
                 break
             history.clear()
     return point
 
 
+class _Step(NamedTuple):
+    """A move, kept only at the ``places`` where it is not zero, and the ``change`` of the whole gradient."""
+
+    places: np.ndarray
+    move: np.ndarray
+    change: np.ndarray
+
+    @classmethod
+    def of(cls, places: np.ndarray, move: np.ndarray, change: np.ndarray) -> "_Step":
+        moved, place_type = move != 0, np.min_scalar_type(len(change))
+        return cls(places[moved].astype(place_type), move[moved].astype(np.float32), change.astype(np.float32))
+
+    def at(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        move = np.zeros_like(self.change)
+        move[self.places] = self.move
+        return move[places], self.change[places]
+
+
 def _direction(gradient: np.ndarray, history: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The way down, corrected by the curvature that earlier moves and their changes of the gradient show."""
     curved = [(move, change, curvature) for move, change in history if (curvature := (move * change).sum()) > 1e-16]

@@ -1,4 +1,6 @@
 import random
+import string
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -23,6 +25,11 @@ def examples(seed, count):
         yield " ".join(text)
 
 
+def gibberish(rng, n_words):
+    """Made-up words that share few n-grams."""
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(n_words))
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     labels = [*((n, int(n % 4 == 0)) for n in range(300)), (0, 1), (None, 1), (300, 1), (301, None), (999, 1)]
@@ -62,6 +69,35 @@ def test_the_model_does_not_depend_on_partitions(training, model):
     assert all(np.array_equal(a, b) for a, b in zip(model, again))
 
 
+def test_ngrams_that_cannot_earn_trust_make_no_difference_to_the_model(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = documents(spark, [f"{text} {gibberish(rng, 20)}" for text in examples(0, 60)])
+    labels = small_table(spark, ((n, int(n % 4 == 0)) for n in range(60)), LABELS)
+    model, can_earn_trust, verdicts = toxicity.train(docs, labels), toxicity._can_earn_trust, []
+
+    def admit_all(ratios, *sums):
+        verdicts.extend(can_earn_trust(ratios, *sums))
+        return np.ones(len(ratios), bool)
+
+    monkeypatch.setattr(toxicity, "_can_earn_trust", admit_all)
+    assert all(np.array_equal(a, b) for a, b in zip(model, toxicity.train(docs, labels)))
+    assert len(model.features) and not all(verdicts)
+
+
+def test_millions_of_ngrams_are_fitted_in_little_memory(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [f"{gibberish(rng, 500)} {INSULTS[0] * (n % 2)}" for n in range(200)])
+    labels = small_table(spark, ((n, n % 2) for n in range(200)), LABELS)
+    tracemalloc.start()
+    try:
+        model = toxicity.train(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 150e6
+    assert predictions(spark, [gibberish(rng, 500), f"{gibberish(rng, 500)} {INSULTS[0]}"], model) == [0, 1]
+
+
 def test_many_texts_under_one_id_do_not_enlarge_the_sample(spark, monkeypatch):
     docs = small_table(spark, ((n % 4, text) for n, text in enumerate(examples(3, 200))), "doc_id bigint, text string")
     fit, fitted = toxicity._fit, []
