@@ -10,8 +10,9 @@ from gridwright.operators import outlines
 from gridwright.operators.cell_join import OBJECT_BOUNDS
 from gridwright.operators.dissolve import dissolve
 from gridwright.operators.joins import index_polygons, relate_polygons
-from gridwright.plans.checkpoints import materialize
-from gridwright.plans.skew import attach
+from gridwright.plans.checkpoints import materialize_measured
+from gridwright.plans.limits import task_rows
+from gridwright.plans.skew import Lookup
 
 _PAIR = ["_id", "_zone"]
 
@@ -25,8 +26,11 @@ def overlay(shapes: DataFrame, zones: DataFrame, shape_id: str, zone_id: str) ->
     shapes = shapes.select(F.col(shape_id).alias("_id"), "rings", *BOUNDS)
     indexed = index_polygons(zones.select(F.col(zone_id).alias("_zone"), "rings", *BOUNDS))
     meeting = relate_polygons(shapes, indexed, "meets", flags=["contains"])
-    meeting = materialize(meeting.selectExpr(*_PAIR, "contains", "IF(contains, NULL, rings) AS rings", *BOUNDS))
-    cut = _cut(meeting.where("NOT contains"), indexed)
+    meeting, measured = materialize_measured(
+        meeting.selectExpr(*_PAIR, "contains", "IF(contains, NULL, rings) AS rings", *BOUNDS),
+        n_edges=F.sum(F.array_size(F.flatten("rings"))),
+    )
+    cut = _cut(meeting.where("NOT contains"), measured["n_edges"] or 0, indexed)
     pieces = cut.unionByName(meeting.where("contains").select(*_PAIR), allowMissingColumns=True)
     wholes = dissolve(shapes, "_id", ["_id"]).selectExpr("_id", "area AS whole_area", "rings AS whole_rings")
     return pieces.join(wholes.where("whole_area > 0"), "_id").select(
@@ -38,13 +42,22 @@ def overlay(shapes: DataFrame, zones: DataFrame, shape_id: str, zone_id: str) ->
     )
 
 
-def _cut(pairs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Within a pair, the polygon is shape 0 and the zone shape 1. The edges of each meet those of both."""
-    indexed = index_polygons(pairs).selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (_shape, other)")
-    roles = attach(indexed, zones.selectExpr("_zone", "edge_index AS zone_index"), ["_zone"], "inner")
+def _cut(pairs: DataFrame, n_edges: int, zones: DataFrame) -> DataFrame:
+    """Within a pair, the polygon is shape 0 and the zone shape 1. The edges of each meet those of both.
+
+    Every edge has several events to sort, so the number of tasks follows the ``n_edges`` of the polygons and the
+    edges of the zones. Events are dealt by edge; else all those of a zone would stay in the task that joined it.
+    """
+    spark, indexes = pairs.sparkSession, zones.selectExpr("_zone", "edge_index AS zone_index")
+    borders = Lookup(indexes, ["_zone"], n_edges=F.sum(F.array_size(F.flatten("zone_index.strips"))))
+    all_edges = n_edges + (borders.measured["n_edges"] or 0)
+    tasks = max(all_edges // task_rows(spark) + 1, spark.sparkContext.defaultParallelism)
+    joined = borders.attach_to(index_polygons(pairs), "inner", tasks)
+    roles = joined.selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (_shape, other)")
     edges = strips.explode_edges_between(roles, "IF(_shape = 0, edge_index, zone_index)", "min_y", "max_y", "e")
     edges = edges.where(edge.is_near("e", OBJECT_BOUNDS)).withColumn("origin", F.col("min_x"))
     carried, both = [*_PAIR, "origin"], F.expr("xxhash64(0) ^ xxhash64(1)")
     events = outlines.side_events(edges, "IF(other = 0, edge_index, zone_index)", carried)
+    events = events.repartition(tasks, *_PAIR, "_shape", "edge")
     segments = outlines.sweep(events, carried, lambda covering: covering == both)
-    return segments.where("bounds").groupBy(*_PAIR).agg(*outlines.measures())
+    return segments.where("bounds").repartition(tasks, *_PAIR).groupBy(*_PAIR).agg(*outlines.measures())

@@ -4,11 +4,14 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridwright.operators import outlines
 from gridwright.operators.overlay import overlay
+from gridwright.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from gridwright.queries import inputs_sql, joins
 from tests import exact_geometry as exact
-from tests.helpers import assert_same_rows, polygons_of, sql_rows
+from tests.helpers import assert_same_rows, polygons_of, rectangle, session_settings, sql_rows, tuples
 from tests.random_shapes import lattice_polygon, slanted_lots, star
 
 
@@ -35,6 +38,19 @@ def test_degenerate_and_slanted_polygons(spark, any_size):
     check(found.where("share > 1e-6").collect(), dict(enumerate(shapes)), dict(enumerate(zones)))
 
 
+def test_more_cut_polygons_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    n_pairs, limit, sweep, swept = 2000, 400, outlines.sweep, []
+    monkeypatch.setattr(outlines, "sweep", lambda *given: swept.append(sweep(*given)) or swept[-1])
+    shapes = polygons_of(spark, [[rectangle(4 * n, 0, 4 * n + 2, 2)] for n in range(n_pairs)])
+    zones = polygons_of(spark, [[rectangle(4 * n + 1, 1, 4 * n + 3, 3)] for n in range(n_pairs)], "zone")
+    with session_settings(spark, {BROADCAST_BYTES: "3000", TASK_ROWS: str(limit)}):
+        found = tuples(overlay(shapes, zones, "id", "zone"), "zone", "id", "area", "share")
+        [segments] = [rows for rows in swept if "_zone" in rows.columns]
+        loads = [count for _, count in segments.groupBy(F.spark_partition_id()).count().collect()]
+    assert found == [(n, n, 1.0, 0.25) for n in range(n_pairs)]
+    assert max(loads) <= 2 * limit
+
+
 def test_parcels_in_districts(spark, data_root):
     tables = data_root / "sf0.001"
     parcels, districts = (
