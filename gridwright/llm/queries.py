@@ -89,9 +89,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     # These order the texts of one id, which spares the sort key a second copy of the text.
     row_id = {"order_size": size, "order_crc32": checksum}
     docs = read_table(spark, data_dir, "documents").withColumns(row_id)
-    assigned = sharding.assign_shards(docs, "doc_id", SHARDS, list(row_id)).drop(*row_id)
+    assigned = sharding.assign_shards(docs, "doc_id", SHARDS, list(row_id), sharding.ROWS_PER_FILE).drop(*row_id)
     folder = work_folder(spark, "shards")
-    sharding.write_shards(assigned, folder)
+    sharding.write_shards(assigned, folder, in_runs=True)
     written = spark.read.schema(assigned.schema).parquet(folder)
     return written.select(
         "doc_id",

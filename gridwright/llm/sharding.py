@@ -15,6 +15,8 @@ from gridwright.plans.limits import shuffle_partitions, task_rows
 from gridwright.plans.ordering import with_rank
 from gridwright.plans.skew import Lookup, attach
 
+ROWS_PER_FILE = 100_000
+
 # The multiplier of the published generator.
 _MULTIPLIER = 2862933555777941757
 _RANGES_PER_PARTITION = 16
@@ -45,13 +47,18 @@ def shard_of(key: Column | str, n_shards: int) -> Column:
     return F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string")))
 
 
-def assign_shards(rows: DataFrame, key: str, n_shards: int, row_id: Sequence[str] = ()) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, key: str, n_shards: int, row_id: Sequence[str] = (), run_rows: int | None = None
+) -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in its shard, gapless from 0, in a repeatable scrambled order.
 
     Slots follow a hash of the key and the ``row_id`` columns; rows that are equal in all of them get neighbouring
     slots, in any order. No task numbers a whole shard: each is cut into hash ranges, whose sizes give their first
     slots, and a range that such equal rows overfill is numbered by many tasks. Every row comes out, nulls and
     repeats included, with all its columns; any named shard or slot are replaced. An empty table gives no rows.
+
+    With ``run_rows`` the slots are the same, and each run of so many comes out whole in one task. ``write_shards``
+    can then make a file of each run without shuffling the rows again.
     """
     rows, spark = rows.drop("shard", "slot"), rows.sparkSession
     ranges = max(_RANGES_PER_PARTITION * shuffle_partitions(spark) // n_shards, 1)
@@ -64,8 +71,27 @@ def assign_shards(rows: DataFrame, key: str, n_shards: int, row_id: Sequence[str
     )
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
     firsts = placed.groupBy(_RANGE).count().withColumn("first", so_far - F.col("count"))
-    sizes = Lookup(firsts, _RANGE, total=F.sum("count"), largest=F.max("count"))
+    in_one_run = F.col("first") % run_rows + F.col("count") <= run_rows if run_rows else F.lit(True)
+    sizes = Lookup(firsts, _RANGE, total=F.sum("count"), largest=F.max("count"), straddling=F.count_if(~in_one_run))
     placed = sizes.attach_to(placed)
+    if not run_rows:
+        return _number_ranges(placed, sizes).select("row.*", "shard", "slot")
+    # The first slot of a range tells the run of all its rows, unless a run ends within it.
+    routed = _with_slot(placed.where(in_one_run), F.lit(0))
+    if sizes.measured["straddling"]:
+        routed = routed.union(_number_ranges(placed.where(~in_one_run), sizes))
+    return _number_runs(routed, run_rows).select("row.*", "shard", "slot")
+
+
+def _number_runs(routed: DataFrame, run_rows: int) -> DataFrame:
+    """Give rows that have any slot of the right run their own."""
+    place_in_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order")) - 1
+    runs = routed.withColumn("run", F.floor(F.col("slot") / run_rows))
+    return runs.withColumn("slot", F.col("run") * run_rows + place_in_run)
+
+
+def _number_ranges(placed: DataFrame, sizes: Lookup) -> DataFrame:
+    spark = placed.sparkSession
     room = max(task_rows(spark), (sizes.measured["total"] or 0) // shuffle_partitions(spark))
     if (sizes.measured["largest"] or 0) <= room:
         return _number_in_one_task(placed)
@@ -85,7 +111,7 @@ def _number_across_tasks(placed: DataFrame) -> DataFrame:
 
 
 def _with_slot(placed: DataFrame, place_in_range: Column) -> DataFrame:
-    return placed.select("row.*", "shard", (F.col("first") + place_in_range).alias("slot"))
+    return placed.select("row", "order", "shard", (F.col("first") + place_in_range).alias("slot"))
 
 
 def moved_rows(rows: DataFrame, key: str, n_shards: int, grown_shards: int) -> DataFrame:
@@ -96,8 +122,12 @@ def moved_rows(rows: DataFrame, key: str, n_shards: int, grown_shards: int) -> D
     return rows.withColumns(shards).where(F.col("shard") >= n_shards)
 
 
-def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write assigned rows to the new folder ``path/shard=N``, in files that are sorted by slot."""
-    run = F.floor(F.col("slot") / rows_per_file)
-    ordered = assigned.repartition("shard", run).sortWithinPartitions("shard", "slot")
+def write_shards(assigned: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, in_runs: bool = False) -> None:
+    """Write assigned rows to the new folder ``path/shard=N``, in files that are sorted by slot.
+
+    Set ``in_runs`` for rows that come straight from ``assign_shards`` with ``run_rows=rows_per_file``. They give the
+    same files without a shuffle.
+    """
+    runs = assigned if in_runs else assigned.repartition("shard", F.floor(F.col("slot") / rows_per_file))
+    ordered = runs.sortWithinPartitions("shard", "slot")
     ordered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)

@@ -1,15 +1,18 @@
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridwright.llm import queries, sharding
 from gridwright.plans.limits import TASK_ROWS
 from gridwright.plans.shaping import small_table
-from tests.helpers import session_settings, tuples
+from tests.helpers import plan_of, session_settings, tuples
 from tests.llm.corpus import odd_documents, table_rows
 
 
@@ -72,6 +75,28 @@ def test_odd_rows_are_written_and_read_back(spark, tmp_path):
     assert_gapless(tuples(written, "shard", "slot"))
 
 
+@pytest.mark.parametrize("run_rows", [70, 1000])
+def test_rows_assigned_in_runs_give_the_same_files(spark, tmp_path, any_size, run_rows):
+    rows = spark.range(900).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id > 5 THEN id END k", "'extra' run")
+
+    def files(folder):
+        found = [(path.parent.name, pq.ParquetFile(path).read().to_pylist()) for path in folder.glob("*/*.parquet")]
+        return sorted(found, key=lambda file: (file[0], file[1][0]["slot"]))
+
+    sharding.write_shards(sharding.assign_shards(rows, "k", 3), str(tmp_path / "plain"), run_rows)
+    in_runs = sharding.assign_shards(rows, "k", 3, run_rows=run_rows)
+    sharding.write_shards(in_runs, str(tmp_path / "runs"), run_rows, in_runs=True)
+    assert files(tmp_path / "runs") == files(tmp_path / "plain")
+    assert sum(len(held) for _, held in files(tmp_path / "runs")) == 900
+
+
+def test_the_query_shuffles_the_texts_once(spark, corpus_dir, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    queries.document_shards(spark, corpus_dir)
+    assert len(re.findall(r"\) Exchange\nInput .*(?:row|text)#", "".join(plans))) == 1
+
+
 def test_the_query_orders_texts_of_one_id_whatever_their_order_in_the_table(spark, tmp_path):
     rows, found = [(doc_id, f"text {n}") for doc_id in (None, 7) for n in range(20)], []
     for name, ordered in (("rising", rows), ("falling", rows[::-1])):
