@@ -9,15 +9,17 @@ import pytest
 from gridwright.functions.hilbert import LAST_INDEX, with_hilbert_value
 from gridwright.geometry import BOUNDS, Box
 from gridwright.jobs.grid_comparison import compare_grids
-from gridwright.operators.grids import GRID_TYPES, GridBuilder
+from gridwright.operators import tagging
+from gridwright.operators.grids import GRID_SCHEMA, GRID_TYPES, GridBuilder
 from gridwright.operators.joins import spatial_join
 from gridwright.operators.sampling import TooFewShapes, draw, sample_size
 from gridwright.operators.tagging import OVERFLOW, Grid
+from gridwright.plans.shaping import small_table
 from gridwright.queries import grids, inputs_sql, joins, joins_sql
 from gridwright.sources.gridded_store import GriddedStore
 from gridwright.sources.spatial_store import SpatialStore
 from tests.exact_geometry import bounds_meet, bounds_of
-from tests.helpers import boxes_of, points_of, sql_rows, tuples
+from tests.helpers import boxes_of, plan_of, points_of, sql_rows, tuples
 from tests.random_shapes import boxes_of_all_sizes, crowded_points
 
 
@@ -206,6 +208,42 @@ def test_fitted_grids_balance_a_skewed_layer_better_than_equal_cells(spark):
     assert max(rows["hilbert"].max_cell_shapes, rows["rtree"].max_cell_shapes) < rows["equalgrid"].max_cell_shapes
 
 
+def overlapping_cells(spark):
+    return Grid(small_table(spark, [(7, 4, 0, 12, 8), (2, 0, 0, 8, 8), (9, 14, 0, 16, 8)], GRID_SCHEMA))
+
+
+def test_a_few_cells_are_tried_without_a_join_and_give_the_same_homes(spark, monkeypatch):
+    grid, places = overlapping_cells(spark), [(x, y) for x in range(-1, 18) for y in (0, 5, 8, 9)]
+    layers = points_of(spark, places), boxes_of(spark, [(x, y, x + 2, y + 3) for x, y in places])
+    homed = [grid.with_home_cell(layer) for layer in layers]
+    assert not any("Join" in plan or "lambda" in plan for plan in map(plan_of, homed))
+    monkeypatch.setattr(tagging, "FEW_CELLS", 0)
+    assert [tuples(grid.with_home_cell(layer)) for layer in layers] == [tuples(rows) for rows in homed]
+
+
+def test_a_window_visits_only_the_cells_where_its_contents_can_be_at_home(spark, monkeypatch):
+    grid, places = overlapping_cells(spark), [(x, y) for x in range(-1, 18) for y in (1, 8, 9)]
+    windows = boxes_of(spark, [(5, 1, 8, 8), (7, 1, 12, 2), (11, 1, 15, 2), (0, 9, 1, 9)], "window")
+    points, boxes = points_of(spark, places), boxes_of(spark, [(x, y, x + 2, y + 1) for x, y in places])
+    for objects, predicate in ((points, "meets"), (boxes, "contains"), (boxes, "meets")):
+        expected = tuples(spatial_join(objects, windows, predicate), "window", "id")
+        assert tuples(grid.join(objects, windows, predicate), "window", "id") == expected
+    monkeypatch.setattr(tagging, "spatial_join", lambda objects, visitors, predicate, on: visitors)
+    visits = [(0, 2), (1, 2), (1, 7), (2, OVERFLOW), (2, 7), (2, 9), (3, OVERFLOW)]
+    assert tuples(grid.join(points, windows), "window", "grid_id") == visits
+
+
+def test_grid_comparison_groups_by_window_once_and_keeps_null_and_repeated_ids(spark, monkeypatch):
+    points = points_of(spark, [(1, 1), (1, 1), (5, 5), (None, 1)]).selectExpr("nullif(id div 2, 1) AS id", "x", "y")
+    windows = boxes_of(spark, [(0, 0, 2, 2), (0, 0, 6, 6), (4, 4, 6, 6), (5, 5, 5, 5), (8, 8, 9, 9)])
+    windows = windows.selectExpr("nullif(id div 2, 1) AS window", *BOUNDS)
+    keys, group_by = [], type(points).groupBy
+    monkeypatch.setattr(type(points), "groupBy", lambda rows, *by: keys.append(str(by)) or group_by(rows, *by))
+    compared = compare_grids(points, windows, "id", "window", 4)
+    assert tuples(compared, "n_windows", "n_empty_windows", "n_pairs") == [(5, 3, 7)] * 5
+    assert sum("window" in key for key in keys) == 1
+
+
 def test_grid_comparison_fails_if_a_join_loses_pairs(spark, monkeypatch):
     monkeypatch.setattr(Grid, "join", lambda grid, objects, windows: spatial_join(objects.where("id > 0"), windows))
     with pytest.raises(RuntimeError, match="disagree"):
